@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _HEADER_START = "appid,"
+_EMPTY_RECORD = "," * (len(CLEANED_RECORD) - 1)
 _RECORDS_FOLDER = "records"
 
 _TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
@@ -47,8 +48,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Turn ``(file_name, line_text)`` rows into checked lines."""
     line = F.col("line_text")
     is_raw = _has_shape(line, RAW_RECORD)
-    six_fields = F.when(~F.col("has_date"), F.concat(line, F.lit(","))).when(
-        _has_shape(line, CLEANED_RECORD), line
+    six_fields = (
+        F.when(~F.col("has_date"), F.concat(line, F.lit(",")))
+        .when(_has_shape(line, CLEANED_RECORD), line)
+        # Not null, for which Spark 4.1's generated code parses the previous line again.
+        .otherwise(_EMPTY_RECORD)
     )
     record = F.from_csv(
         six_fields,

@@ -1,0 +1,89 @@
+"""The backtest queries against one NumPy fit per fold."""
+
+from collections import defaultdict
+
+import numpy as np
+
+from playtide.plans import backtests
+from tests.support import series
+from tests.support.compare import assert_same_rows
+from tests.support.series import LAG1, SEASONAL, errors
+
+
+def fold_rows(data_dir, alpha=0, last=None):
+    return [
+        (name, pos, row["date"], row["y"], prediction, row["lag1"])
+        for name, (rows, predictions) in series.backtests(data_dir, 24, SEASONAL, alpha).items()
+        for pos, (row, prediction) in enumerate(zip(rows, predictions), 25)
+        if last is None or pos > 24 + len(rows) - last
+    ]
+
+
+def test_backtest_seasonal(spark, data_dir):
+    assert_same_rows(backtests.backtest_seasonal(spark, data_dir), fold_rows(data_dir), abs_=1e-6)
+
+
+def test_backtest_tail(spark, data_dir):
+    expected = fold_rows(data_dir, last=5)
+    assert_same_rows(backtests.backtest_tail(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_backtest_ridge(spark, data_dir):
+    expected = fold_rows(data_dir, alpha=10)
+    assert_same_rows(backtests.backtest_ridge(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_backtest_suite(spark, data_dir):
+    setups = [("seasonal", window, SEASONAL, 0) for window in (12, 24, 36)]
+    setups += [("lag1", 24, LAG1, 0), ("ridge", 24, SEASONAL, 10)]
+    expected = []
+    for model, *setup in setups:
+        for name, (rows, predictions) in series.backtests(data_dir, *setup).items():
+            own, naive = errors(rows["y"], predictions), errors(rows["y"], rows["lag1"])
+            gain = 100 * (naive[0] - own[0]) / naive[0] if naive[0] else None
+            expected.append((name, model, setup[0], len(rows), *own, *naive, gain))
+    assert_same_rows(backtests.backtest_suite(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_ridge_alpha_sweep(spark, data_dir):
+    expected = [
+        (name, alpha, len(rows), *errors(rows["y"], predictions))
+        for alpha in (1, 10, 100)
+        for name, (rows, predictions) in series.backtests(data_dir, 24, SEASONAL, alpha).items()
+    ]
+    assert_same_rows(backtests.ridge_alpha_sweep(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_select_best_window(spark, data_dir):
+    runs = {window: series.backtests(data_dir, window, SEASONAL, 0) for window in (12, 24, 36)}
+    expected = []
+    for name, (rows, _) in runs[36].items():
+        maes = {size: errors(rows["y"], run[name][1][-len(rows) :])[0] for size, run in runs.items()}
+        best = min(size for size, mae in maes.items() if mae <= min(maes.values()) + 1e-4)
+        expected.append((name, len(rows), *maes.values(), errors(rows["y"], rows["lag1"])[0], best))
+    assert_same_rows(backtests.select_best_window(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_backtest_error_by_month(spark, data_dir):
+    months = defaultdict(list)
+    for name, _, date, y, model, naive in fold_rows(data_dir):
+        months[date].append((name, abs(y - model), abs(y - naive)))
+    expected = []
+    for date, folds in months.items():
+        names, own, naive = zip(*folds)
+        wins = int((np.subtract(naive, own) > 1e-4).sum())
+        expected.append((date, len(folds), len(set(names)), np.mean(own), np.mean(naive), wins))
+    assert_same_rows(backtests.backtest_error_by_month(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_backtest_custom_estimator(spark, data_dir):
+    expected = []
+    for name, rows in series.stored_series(data_dir).items():
+        for index, row in enumerate(rows[12:], 12):
+            window = rows[index - 12 : index]
+            known = [pair for pair in zip(window["peak"], window["lag1"]) if pair[0] is not None]
+            ratios = [peak / lag1 for peak, lag1 in known if lag1]
+            model = row["lag1"] * np.median(ratios) if ratios else None
+            if len(known) >= 3:
+                expected.append((name, index + 1, row["date"], row["peak"], model, row["lag1"]))
+    assert_same_rows(backtests.backtest_custom_estimator(spark, data_dir), expected)

@@ -1,0 +1,44 @@
+"""The diagnostics against direct Yule-Walker solutions and singular value decompositions."""
+
+import numpy as np
+
+from playtide.plans import features
+from tests.support.compare import assert_same_rows
+from tests.support.series import FULL, matrix, stored_series, with_train_rows
+
+
+def correlogram_rows(data_dir):
+    """``(name, lag, n_train, acf, acf_band, pacf, pacf_band)``."""
+    for name, train, _, _ in with_train_rows(stored_series(data_dir)):
+        n, z = len(train), train["y"] - train["y"].mean()
+        if np.ptp(train["y"]) == 0:
+            yield from ((name, lag, n, None, None, None, None) for lag in range(25))
+            continue
+        acf = np.array([z[lag:] @ z[: max(n - lag, 0)] for lag in range(25)]) / (z @ z)
+        yield name, 0, n, 1.0, 0.0, 1.0, 0.0
+        for lag in range(1, 25):
+            band = 1.959964 * np.sqrt((1 + 2 * (acf[1:lag] ** 2).sum()) / n)
+            partial = None, None
+            if lag <= n / 2:
+                toeplitz = acf[np.abs(np.subtract.outer(range(lag), range(lag)))]
+                partial = np.linalg.solve(toeplitz, acf[1 : lag + 1])[-1], 1.959964 / np.sqrt(n)
+            yield name, lag, n, acf[lag], band, *partial
+
+
+def test_pacf(spark, data_dir):
+    expected = [(*row[:3], row[5]) for row in correlogram_rows(data_dir)]
+    assert_same_rows(features.pacf(spark, data_dir), expected)
+
+
+def test_correlogram(spark, data_dir):
+    expected = [(*row[:2], *row[3:]) for row in correlogram_rows(data_dir)]
+    assert_same_rows(features.correlogram(spark, data_dir), expected)
+
+
+def test_condition_number(spark, data_dir):
+    expected = []
+    for name, train, _, _ in with_train_rows(stored_series(data_dir)):
+        singular = np.linalg.svd(matrix(train, FULL), compute_uv=False)
+        is_regular = singular[-1] >= 1e-10 * singular[0]
+        expected.append((name, len(train), singular[0] / singular[-1] if is_regular else None))
+    assert_same_rows(features.condition_number(spark, data_dir), expected)

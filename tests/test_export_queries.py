@@ -1,0 +1,54 @@
+"""The export queries against the standard library's CSV reader."""
+
+from playtide.plans import exports
+from tests.support import records
+from tests.support.compare import assert_same_rows
+
+
+def lines_of(data_dir, file_name):
+    lines = records.read(data_dir, "export_lines")
+    return [line["line_text"] for line in lines if line["file_name"] == file_name]
+
+
+def records_of(data_dir, file_name):
+    return list(filter(None, map(records.parse_line, lines_of(data_dir, file_name))))
+
+
+def is_eligible(file_name):
+    return file_name.endswith(".csv") and "players" in file_name.lower()
+
+
+def newest(data_dir):
+    files = records.read(data_dir, "export_files")
+    return max((f["modified_at"], f["file_name"]) for f in files if is_eligible(f["file_name"]))[1]
+
+
+def test_read_export_csv(spark, data_dir):
+    expected = [
+        (line["file_name"], *record, None)[:7]
+        for line in records.read(data_dir, "export_lines")
+        if (record := records.parse_line(line["line_text"]))
+    ]
+    assert_same_rows(exports.read_export_csv(spark, data_dir), expected)
+
+
+def test_export_file_audit(spark, data_dir):
+    expected = []
+    for name in (file["file_name"] for file in records.read(data_dir, "export_files")):
+        lines = lines_of(data_dir, name)
+        headers = sum(line.startswith("appid,") for line in lines)
+        counts = lines.count(""), headers, len(records_of(data_dir, name))
+        marks = is_eligible(name), name == newest(data_dir)
+        expected.append((name, *marks, len(lines), *counts, len(lines) - sum(counts)))
+    assert_same_rows(exports.export_file_audit(spark, data_dir), expected)
+
+
+def test_clean_history_csv(spark, data_dir):
+    expected = records.clean(records_of(data_dir, exports.RAW_EXPORT))
+    assert_same_rows(exports.clean_history_csv(spark, data_dir), expected)
+
+
+def test_load_newest_export(spark, data_dir):
+    games, history = records.load(records_of(data_dir, newest(data_dir)))
+    assert_same_rows(exports.load_newest_export(spark, data_dir), history)
+    assert_same_rows(spark.table("games"), games)

@@ -1,0 +1,142 @@
+"""The model queries against one NumPy fit per game."""
+
+import numpy as np
+import pytest
+
+from playtide.plans import models, streams
+from tests.support import records, series
+from tests.support.compare import assert_same_rows
+from tests.support.series import FULL, LAG1, SEASONAL, errors, fit, predict, stored_series
+
+
+def split_of(pos, length):
+    return "test" if pos > length - 2 else "validation" if pos > length - 8 else "train"
+
+
+def test_forecast_holdout(spark, data_dir):
+    expected = series.final_scores(stored_series(data_dir))
+    assert_same_rows(models.forecast_holdout(spark, data_dir), expected, abs_=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("query", "features"), [(models.validate_full, FULL), (models.validate_seasonal, SEASONAL)]
+)
+def test_validation_scores(spark, data_dir, query, features):
+    expected = []
+    for name, train, validation, _ in series.with_train_rows(stored_series(data_dir)):
+        model = fit(train, features)
+        scores = errors(validation["y"], predict(model, validation, features))
+        expected.append((name, len(train), *model, *scores))
+    assert_same_rows(query(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_select_best_model(spark, data_dir):
+    expected = []
+    for name, train, validation, _ in series.with_train_rows(stored_series(data_dir)):
+        forecasts = {"naive": validation["lag1"]} | {
+            model: predict(fit(train, features), validation, features)
+            for model, features in [("lag1", LAG1), ("seasonal", SEASONAL), ("full", FULL)]
+        }
+        maes = {model: errors(validation["y"], values)[0] for model, values in forecasts.items()}
+        best = next(model for model, mae in maes.items() if mae <= min(maes.values()) + 1e-4)
+        expected.append((name, *maes.values(), best))
+    assert_same_rows(models.select_best_model(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_score_stored_models(spark, data_dir):
+    expected = []
+    for name, rows in stored_series(data_dir).items():
+        values = predict(fit(rows[:-8], SEASONAL), rows, SEASONAL) if len(rows) > 8 else None
+        for pos, row in enumerate(rows, 1):
+            scored = (None, None) if values is None else (values[pos - 1], row["y"] - values[pos - 1])
+            expected.append((name, pos, row["date"], split_of(pos, len(rows)), row["y"], *scored))
+    assert_same_rows(models.score_stored_models(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_forecast_twelve_months(spark, data_dir):
+    expected = [
+        (name, *step)
+        for name, rows in stored_series(data_dir).items()
+        if len(rows) >= 12
+        for step in series.months_ahead(rows, 12)
+    ]
+    assert_same_rows(models.forecast_twelve_months(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_stream_forecast_errors(spark, data_dir):
+    readings = sorted(
+        (row["scraped_at"], row["avg_players"], row["game_name"], row["month"])
+        for row in records.read(data_dir, "raw_history")
+        if None not in (row["game_name"], row["month"], row["avg_players"])
+        and not np.isnan(row["avg_players"])
+    )
+    actuals = {(name, month): value for _, value, name, month in readings}
+    expected = [
+        (name, date, forecast, rows["y"][-1], actuals[name, f"{date:%B %Y}"])
+        for name, rows in stored_series(data_dir).items()
+        if len(rows) >= 12
+        for _, date, forecast in series.months_ahead(rows, 1)
+        if (name, f"{date:%B %Y}") in actuals
+    ]
+    assert expected
+    assert_same_rows(streams.stream_forecast_errors(spark, data_dir), expected, abs_=1e-6)
+
+
+def huber_loss(model, rows, delta):
+    misses = np.abs(rows["y"] - predict(model, rows, SEASONAL))
+    return np.where(misses <= delta, misses**2 / 2, delta * (misses - delta / 2)).mean()
+
+
+def reweighted_fit(rows, delta):
+    design = np.column_stack([np.ones(len(rows)), series.matrix(rows, SEASONAL)])
+    model, loss = fit(rows, SEASONAL), np.inf
+    while loss > (loss := huber_loss(model, rows, delta)):
+        roots = np.sqrt(delta / np.maximum(np.abs(rows["y"] - design @ model), delta))
+        model = np.linalg.lstsq(design * roots[:, None], rows["y"] * roots, rcond=1e-12)[0]
+    return model
+
+
+def test_robust_seasonal_fit(spark, data_dir):
+    all_series, expected = stored_series(data_dir), []
+    for name, rows in all_series.items():
+        if len(rows) >= 12 and (delta := np.abs(rows["y"] - rows["lag1"]).mean()):
+            least = huber_loss(reweighted_fit(rows, delta), rows, delta)
+            expected.append((name, len(rows), delta, least, least))
+
+    fits = models.robust_seasonal_fit(spark, data_dir).collect()
+
+    reached = [huber_loss(np.array(row[4:]), all_series[row.game_name], row.delta) for row in fits]
+    assert_same_rows([(*row[:4], loss) for row, loss in zip(fits, reached)], expected, abs_=1e-7)
+
+
+def test_pooled_seasonal_model(spark, data_dir):
+    def pooled(part):
+        return np.concatenate([rows[part] for rows in stored_series(data_dir).values()])
+
+    train = pooled(slice(-8))
+    model = fit(train, SEASONAL)
+    expected = [
+        (split, len(train), len(rows), *model)
+        + errors(rows["y"], predict(model, rows, SEASONAL))
+        + errors(rows["y"], rows["lag1"])
+        for split, rows in [("validation", pooled(slice(-8, -2))), ("test", pooled(slice(-2, None)))]
+    ]
+    assert_same_rows(models.pooled_seasonal_model(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_pooled_learned_forecast_covers_the_held_out_rows(spark, data_dir):
+    expected = [
+        (name, pos, row["date"], split_of(pos, len(rows)), row["y"], row["lag1"])
+        for name, rows in stored_series(data_dir).items()
+        for pos, row in enumerate(rows, 1)
+        if pos > len(rows) - 8
+    ]
+    forecasts = models.pooled_learned_forecast(spark, data_dir).collect()
+    assert_same_rows([row[:-1] for row in forecasts], expected)
+    assert all(0 <= row.prediction < np.inf for row in forecasts)
+
+
+def test_pooled_learned_forecast_beats_the_naive_one(spark, sample_dir):
+    forecasts = models.pooled_learned_forecast(spark, sample_dir)
+    y, naive, model = np.log1p(forecasts.select("y", "naive", "prediction").collect()).T
+    assert ((y - model) ** 2).mean() < 0.9 * ((y - naive) ** 2).mean()

@@ -1,0 +1,77 @@
+"""The estimates stay within their stated distance of exact answers."""
+
+from collections import Counter, defaultdict
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from playtide.operators import sketches
+from playtide.plans import backtests, profiling
+from tests.support import records, series
+
+
+def rows_by_year(data_dir):
+    years = defaultdict(list)
+    for row in records.read(data_dir, "raw_history"):
+        if date := records.strict_date(row["month"]):
+            years[date.year].append(row)
+    return years
+
+
+def assert_is_quantile(estimate, share, values):
+    """The estimate is one of the values, at a rank within 0.1% of the quantile's."""
+    ranks = 1 + np.flatnonzero(np.isclose(np.sort(values), estimate, rtol=1e-9, atol=1e-6))
+    assert np.abs(ranks - share * len(values)).min() <= 0.001 * len(values) + 1
+
+
+def test_approx_games_per_year(spark, data_dir):
+    years = rows_by_year(data_dir)
+    estimates = profiling.approx_games_per_year(spark, data_dir).collect()
+    assert {row.year: row.n_rows for row in estimates} == {y: len(r) for y, r in years.items()}
+    for year, _, n_appids, n_names in estimates:
+        for estimate, column in [(n_appids, "appid"), (n_names, "game_name")]:
+            exact = len({row[column] for row in years[year]} - {None})
+            assert abs(estimate - exact) <= 0.03 * exact
+
+
+def test_approx_player_quantiles(spark, data_dir):
+    years = {}
+    for year, rows in rows_by_year(data_dir).items():
+        values = np.array([row["avg_players"] for row in rows], dtype=float)
+        if not np.isnan(values).all():
+            years[year] = values[~np.isnan(values)]
+    estimates = profiling.approx_player_quantiles(spark, data_dir).collect()
+    assert sorted(row.year for row in estimates) == sorted(years)
+    for year, n_values, n_active, *quantiles in estimates:
+        assert (n_values, n_active) == (len(years[year]), (years[year] >= 500).sum())
+        for estimate, share in zip(quantiles, (0.1, 0.5, 0.9, 0.99), strict=True):
+            assert_is_quantile(estimate, share, years[year])
+
+
+def test_approx_error_quantiles(spark, data_dir):
+    groups = defaultdict(list)
+    for rows, predictions in series.backtests(data_dir, 24, series.SEASONAL, 0).values():
+        for row, prediction in zip(rows[rows["y"] != 0], predictions[rows["y"] != 0]):
+            for model, forecast in [("seasonal", prediction), ("naive", row["lag1"])]:
+                groups[row["date"].year, model].append(100 * abs(1 - forecast / row["y"]))
+    estimates = backtests.approx_error_quantiles(spark, data_dir).collect()
+    assert {row[:2]: row.n_values for row in estimates} == {k: len(v) for k, v in groups.items()}
+    for year, model, _, *quantiles in estimates:
+        for estimate, share in zip(quantiles, (0.5, 0.9, 0.99), strict=True):
+            assert_is_quantile(estimate, share, groups[year, model])
+
+
+def test_approx_top_by_records(spark, data_dir):
+    counts = Counter(row["game_name"] for row in records.read(data_dir, "raw_history"))
+    del counts[None]
+    total = counts.total()
+    expected = {(name, n, total) for name, n in counts.items() if n / total >= 0.002}
+    assert set(profiling.approx_top_by_records(spark, data_dir).collect()) == expected
+
+
+def test_frequent_names_survive_a_sketch_that_overflows(spark):
+    row = F.col("id")
+    name = F.when(row < 100, "early").when(row % 499 == 1, "scattered").otherwise(row.cast("string"))
+    names = spark.range(50_000, numPartitions=7).select(name.alias("game_name"))
+    found = sketches.approx_top_by_records(names).collect()
+    assert set(found) == {("early", 100, 50_000), ("scattered", 100, 50_000)}
