@@ -10,20 +10,28 @@ end of the page closes the rest. Comments, scripts and styles hold neither text
 import re
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most of a history page is rows of bare cells. Taking such a row as one token, instead of a
+# dozen, makes the scan several times faster.
+_PLAIN_ATTRIBUTES = r"""(?:\s[\w-]++="[^"<>]*+")*+"""
+_PLAIN_ROW = rf"tr{_PLAIN_ATTRIBUTES}>((?:\s*+<td{_PLAIN_ATTRIBUTES}>[^<]*+</td>)++\s*+)</tr>"
+_PLAIN_TAG = re.compile(r"<[^>]++>")
+
 _MARKUP = re.compile(
-    r"""<(?:
-        !--.*?(?:-->|\Z)
+    rf"""<(?:
+        {_PLAIN_ROW}
+      | !--.*?(?:-->|\Z)
       | script[\s/>].*?(?:</script\s*>|\Z)
       | style[\s/>].*?(?:</style\s*>|\Z)
-      | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >
-      | [a-z].*
-      | [!?/][^>]*+>?
+      | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >  # a tag
+      | [a-z].*          # a tag that the page cuts off
+      | [!?/][^>]*+>?    # a declaration
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -31,16 +39,79 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 
+@dataclass
 class _Element:
-    """An element's attribute text and its extent among a page's texts and found elements."""
-
-    __slots__ = ("tag", "attributes", "text_start", "text_end", "inner_end")
-
-    def __init__(self, tag: str, attributes: str, text_start: int):
-        self.tag = tag
-        self.attributes = attributes
-        self.text_start = text_start
-        self.text_end = self.inner_end = None
+    """An element's attribute text and its extent among the page's texts and cells."""
+
+    attributes: str
+    text_start: int
+    cell_start: int
+    text_end: int | None = None
+    cell_end: int | None = None
+
+
+class _Page:
+    """A page's text nodes, and the rows, cells and links inside its wanted tables."""
+
+    def __init__(self, html: str, is_wanted_table: Callable[[str], bool]):
+        self.rows: list[_Element] = []
+        self.links: list[_Element] = []
+        self.cells: list[str] = []
+        self._is_wanted_table = is_wanted_table
+        self._inside = False
+        self._open: list[tuple[str, _Element, bool]] = []
+        self._open_tags = Counter()
+
+        parts = iter(_MARKUP.split(html))
+        self.texts = [unescape(next(parts))]
+        for plain_row, slash, tag, attributes, text in zip(*[parts] * 5):
+            if plain_row:
+                self._add_plain_row(plain_row)
+            elif slash:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            self.texts.append(unescape(text))
+        while self._open:
+            self._close_innermost()
+
+    def _add_plain_row(self, content: str) -> None:
+        if self._inside:
+            texts = _PLAIN_TAG.split(content)
+            if "&" in content:
+                texts = list(map(unescape, texts))
+            self.rows.append(row := _Element("", len(self.texts), len(self.cells)))
+            self.texts += texts
+            self.cells += map(str.strip, texts[1::2])
+            row.cell_end = len(self.cells)
+
+    def _start(self, tag: str, attributes: str) -> None:
+        element = _Element(attributes, len(self.texts), len(self.cells))
+        self._open.append((tag, element, self._inside))
+        self._open_tags[tag] += 1
+        if not self._inside:
+            self._inside = tag == "table" and self._is_wanted_table(attributes)
+        elif tag == "td":
+            self.cells.append("")
+        elif tag == "tr":
+            self.rows.append(element)
+        elif tag == "a":
+            self.links.append(element)
+        if attributes.endswith("/") and _SELF_CLOSING.search(attributes):
+            self._close_innermost()
+
+    def _end(self, tag: str) -> None:
+        depth = self._open_tags[tag]
+        while depth and self._open_tags[tag] == depth:
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        tag, element, self._inside = self._open.pop()
+        self._open_tags[tag] -= 1
+        element.text_end, element.cell_end = len(self.texts), len(self.cells)
+        if self._inside and tag == "td":
+            texts = self.texts[element.text_start :]
+            self.cells[element.cell_start] = "".join(map(str.strip, texts))
 
 
 def _attribute(attributes: str, name: str) -> str:
@@ -48,66 +119,24 @@ def _attribute(attributes: str, name: str) -> str:
     return unescape(values.get(name, ""))
 
 
-def _scan(
-    html: str, is_wanted_table: Callable[[str], bool], tags: tuple[str, ...]
-) -> tuple[list[_Element], list[str]]:
-    """The ``tags`` elements inside wanted tables in document order, and the page's texts."""
-    parts = _MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in parts[::4]]
-    found, open_elements, open_tags = [], [], Counter()
-    inside = False
-    for index, (slash, tag, attributes) in enumerate(zip(parts[1::4], parts[2::4], parts[3::4]), 1):
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if not slash:
-            element = _Element(tag, attributes, index) if inside and tag in tags else None
-            if element:
-                found.append(element)
-            open_elements.append((tag, element, inside))
-            open_tags[tag] += 1
-            inside = inside or (tag == "table" and is_wanted_table(attributes))
-            if not (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
-                continue
-        while open_tags[tag]:
-            closed, element, inside = open_elements.pop()
-            open_tags[closed] -= 1
-            if element:
-                element.text_end, element.inner_end = index, len(found)
-            if closed == tag:
-                break
-    return found, texts
-
-
 def read_table_rows(html: str, css_class: str) -> list[list[str]]:
     """The ``td`` texts of each row inside tables that have the class ``css_class``.
 
     A cell's text is its text nodes, each stripped, joined without a separator.
     """
-    found, texts = _scan(
-        html, lambda attributes: css_class in _attribute(attributes, "class").split(), ("tr", "td")
-    )
-    texts = [text.strip() for text in texts]
-    return [
-        [
-            "".join(texts[cell.text_start : cell.text_end])
-            for cell in found[index + 1 : row.inner_end]
-            if cell.tag == "td"
-        ]
-        for index, row in enumerate(found)
-        if row.tag == "tr"
-    ]
+    page = _Page(html, lambda attributes: css_class in _attribute(attributes, "class").split())
+    return [page.cells[row.cell_start : row.cell_end] for row in page.rows]
 
 
 def read_table_links(html: str, table_id: str) -> list[tuple[str, str]]:
     """Target and text, stripped at its ends, of each link inside tables with this id."""
-    found, texts = _scan(html, lambda attributes: _attribute(attributes, "id") == table_id, ("a",))
+    page = _Page(html, lambda attributes: _attribute(attributes, "id") == table_id)
     return [
         (
             _attribute(link.attributes, "href"),
-            "".join(texts[link.text_start : link.text_end]).strip(),
+            "".join(page.texts[link.text_start : link.text_end]).strip(),
         )
-        for link in found
+        for link in page.links
     ]
 
 

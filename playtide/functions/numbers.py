@@ -1,4 +1,8 @@
-"""Reading player counts from text and formatting them for reports."""
+"""Reading player counts from text, telling missing ones, and formatting them for reports."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +39,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def is_complete(columns: Sequence[str]) -> Column:
+    """True for a row that has a value in each of ``columns``."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
+
+
 def format_metric(value: Column, digits: int = 0) -> Column:
     """Text with thousands commas and halves rounded to even: 1234.5 gives ``1,234``."""
     return F.format_number(F.bround(value, digits), digits)

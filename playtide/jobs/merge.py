@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from playtide.operators import merging
 from playtide.schemas import TABLES, require_columns
-from playtide.sources.tables import replace_table, write_table
-from playtide.sources.versions import new_version
+from playtide.sources.storage import cached
+from playtide.sources.tables import (
+    replace_table,
+    scan_parquet,
+    scan_table,
+    table_path,
+    write_table,
+)
+from playtide.sources.versions import new_version, resolve
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +38,35 @@ def run_history_merge(
 
     ``history`` may be the current version of that same output; it is left untouched.
     """
-    require_columns(raw, TABLES["raw_history"])
     with new_version(history.sparkSession, output) as folder:
-        merged = write_table(merging.merge_history(history, raw, as_of), folder, "player_history")
-        set_aside = write_table(merging.rows_without_year(raw, as_of), folder, "rows_without_year")
-    counts = (F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS)
-    report = merged.agg(*counts).first().asDict()
-    log.info("merged into %s: %s", folder, report)
-    return Merged(merged, set_aside, report)
+        return _write_history(history, raw, folder, as_of)
 
 
 def run_name_merge(games: DataFrame, raw: DataFrame, output: str) -> DataFrame:
     """Write the stored and newly seen names, one marked current per id, as a new version."""
     return replace_table(merging.merge_game_names(games, raw), output, "games")
+
+
+def run_store_merge(store: str, raw: DataFrame, output: str, as_of: datetime.date) -> Merged:
+    """Merge into both tables of ``store``, as one new version of ``output``.
+
+    ``output`` may be the store itself, and can be opened like the output of a load.
+    """
+    spark = raw.sparkSession
+    stored = resolve(spark, store)
+    games = scan_parquet(spark, table_path(stored, "games"))
+    with new_version(spark, output) as folder:
+        merged = _write_history(scan_table(spark, stored, "player_history"), raw, folder, as_of)
+        write_table(merging.merge_game_names(games, raw), folder, "games")
+    return merged
+
+
+def _write_history(history: DataFrame, raw: DataFrame, folder: str, as_of: datetime.date) -> Merged:
+    require_columns(raw, TABLES["raw_history"])
+    with cached(merging.history_updates(history, raw, as_of)) as updates:
+        merged = write_table(merging.apply_updates(history, updates), folder, "player_history")
+    set_aside = write_table(merging.rows_without_year(raw, as_of), folder, "rows_without_year")
+    counts = (F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS)
+    report = merged.agg(*counts).first().asDict()
+    log.info("merged into %s: %s", folder, report)
+    return Merged(merged, set_aside, report)

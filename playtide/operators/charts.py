@@ -21,12 +21,9 @@ def sort_chronological(rows: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataF
 
 def trend_panels(raw: DataFrame, names: Names = None, rule: ActivityRule = JOB_RULE) -> DataFrame:
     """The requested games' cleaned average and peak lines, captioned with their date range."""
-    kept_date = F.when(F.col("kept"), F.col("date"))
-    series = mark_active(filter_games(raw, names), rule).with_totals(
-        start_date=F.min(kept_date), end_date=F.max(kept_date)
-    )
+    kept = mark_active(filter_games(raw, names), rule).where("kept")
     caption = range_label(F.col("start_date"), F.col("end_date")).alias("range_label")
-    return sort_chronological(series.rows.where("kept")).select(
+    return sort_chronological(kept).select(
         "game_name", "date", "avg_players", "peak_players", caption
     )
 

@@ -1,4 +1,11 @@
-"""Cutting the quiet start, such as a closed test before launch, off each game's history."""
+"""Cutting the quiet start, such as a closed test before launch, off each game's history.
+
+A constantly visited game repeats its months in every visit, but finding its cut does not
+need each of those rows. Neighbouring rows of one id and label on the same side of the
+threshold act as one *stretch* with a ``weight``. Long series are aggregated to stretches
+where they are read and then filtered by the resulting cut, so their rows are never
+shuffled. In a short series each row is a stretch of its own.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,8 +17,9 @@ from playtide.functions.months import parse_month_date
 from playtide.functions.numbers import nan_to_null
 from playtide.operators.joins import Names, filter_games, union_all
 from playtide.operators.ordering import top_rows_per_group
-from playtide.operators.series import GAME_KEY, SeriesSet
-from playtide.schemas import CLEANED_RECORD
+from playtide.operators.series import GAME_KEY, LongSeries, SeriesSet
+from playtide.schemas import RAW_RECORD
+from playtide.sources.storage import materialize
 
 # Undated rows come last. The other columns only make the order of equal dates repeatable.
 _ROW_ORDER = ("date", "appid", "month", "avg_players", "peak_players")
@@ -31,12 +39,15 @@ class ActivityRule:
         if self.run_length < 1:
             raise ValueError(f"run_length must be at least 1, got {self.run_length}")
 
-    def run_start(self, series: WindowSpec) -> Column:
-        """The position at which the run ending in this row starts; null if none ends here."""
-        before = self.run_length - 1
-        active = F.count_if(F.col("avg_players") >= self.threshold)
-        is_run = active.over(series.rowsBetween(-before, 0)) == self.run_length
-        return F.when(is_run, F.col("pos") - before)
+    def run_start(self, stretches: WindowSpec) -> Column:
+        """The position at which a run ending in this stretch starts; null if none ends here."""
+        start, unbroken, n_rows = F.lit(None), F.lit(True), F.lit(0)
+        for back in range(self.run_length):
+            unbroken &= F.lag("avg_players", back).over(stretches) >= self.threshold
+            n_rows += F.lag("weight", back).over(stretches)
+            is_run = unbroken & (n_rows >= self.run_length)
+            start = F.when(is_run, F.col("pos") - back).otherwise(start)
+        return start
 
 
 DEFAULT_RULE = ActivityRule()
@@ -51,17 +62,71 @@ def with_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def _dated_series(raw: DataFrame, keys: Sequence[str]) -> SeriesSet:
-    return SeriesSet.of(with_dates(raw), keys, [F.asc_nulls_last(name) for name in _ROW_ORDER])
+def _as_series(rows: DataFrame, keys: Sequence[str], long_series: LongSeries | None) -> SeriesSet:
+    order = [F.asc_nulls_last(name) for name in _ROW_ORDER if name in rows.columns]
+    return SeriesSet.arrange(rows, keys, order, long_series)
+
+
+def _row_by_row(short_rows: DataFrame, keys: Sequence[str]) -> SeriesSet:
+    return _as_series(with_dates(short_rows).withColumn("weight", F.lit(1)), keys, None)
 
 
-def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_KEY) -> SeriesSet:
-    """Series of dated rows whose ``kept`` is false before the first run, if there is one."""
+def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[float]) -> SeriesSet:
+    """Each stretch stands as a row with its label, its least average and its weight."""
+    average = nan_to_null(F.col("avg_players"))
+    level = sum((average >= threshold).cast("int") for threshold in thresholds)
+    stretches = materialize(
+        long_rows.groupBy(*dict.fromkeys([*keys, "appid", "month"]), level.alias("level"))
+        .agg(F.min(average).alias("avg_players"), F.count("*").alias("weight"))
+        .transform(with_dates)
+    )
+    # A name that very many ids share can be long even in stretches.
+    return _as_series(stretches, keys, LongSeries.find(stretches, keys))
+
+
+def _mark(stretches: SeriesSet, rule: ActivityRule) -> DataFrame:
+    kept_date = F.when(F.col("kept"), F.col("date"))
     return (
-        _dated_series(raw, keys)
-        .look_back(rule.run_length - 1, lambda series: {"run_start": rule.run_start(series)})
+        stretches.look_back(rule.run_length - 1, lambda each: {"run_start": rule.run_start(each)})
         .with_totals(first_run=F.min("run_start"))
         .with_columns({"kept": F.col("pos") >= F.coalesce("first_run", F.lit(1))})
+        .with_totals(start_date=F.min(kept_date), end_date=F.max(kept_date))
+        .rows
+    )
+
+
+def _place_in_series() -> Column:
+    """A value that compares as rows and stretches are ordered."""
+    parts = (F.struct(F.isnull(name).alias("last"), name).alias(name) for name in _ROW_ORDER[:-1])
+    return F.struct(*parts)
+
+
+def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_KEY) -> DataFrame:
+    """Add ``date`` and ``kept``, which is false before a series' first run if it has one.
+
+    ``start_date`` and ``end_date`` span the series' kept rows. Rows with a null key are dropped.
+    """
+    raw = raw.select(*dict.fromkeys([*RAW_RECORD.names, *keys]))
+    columns = [*raw.columns, "date", "kept", "start_date", "end_date"]
+    long_series = LongSeries.find(raw, keys)
+    if long_series is None:
+        return _mark(_row_by_row(raw, keys), rule).select(columns)
+
+    short_rows, long_rows = long_series.separate(raw)
+    cuts = (
+        _mark(_in_stretches(long_rows, keys, {rule.threshold}), rule)
+        .where("kept")
+        .groupBy(*keys, "start_date", "end_date")
+        .agg(F.min(_place_in_series()).alias("cut"))
+    )
+    # There is one cut per long series, and their number is bounded. The date alone decides
+    # for most rows, which spares them the full comparison.
+    long_rows = with_dates(raw.join(F.broadcast(cuts), list(keys)))
+    is_later = F.coalesce(F.col("date") > F.col("start_date"), F.lit(False))
+    kept = is_later | (_place_in_series() >= F.col("cut"))
+    return union_all(
+        _mark(_row_by_row(short_rows, keys), rule).select(columns),
+        long_rows.withColumn("kept", kept).select(columns),
     )
 
 
@@ -70,26 +135,38 @@ def trim_leading_inactive(
 ) -> DataFrame:
     """Cleaned history: each series from the start of its first active run, with ``date``.
 
-    Later dips stay, and a series that never becomes active stays whole. Rows with a null
-    key are dropped.
+    Later dips stay, and a series that never becomes active stays whole.
     """
-    columns = dict.fromkeys([*CLEANED_RECORD.names, *keys])
-    return mark_active(raw, rule, keys).rows.where("kept").select(*columns)
+    return mark_active(raw, rule, keys).where("kept").drop("kept", "start_date", "end_date")
 
 
 def _cuts(raw: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:
-    """Per game and ``rule`` index: ``n_rows``, whether it ``has_run``, and ``n_cut`` rows."""
-    names = [f"run_start_{index}" for index in range(len(rules))]
-    starts = _dated_series(raw, GAME_KEY).look_back(
+    """Per game and ``rule`` index: ``n_rows``, and ``n_cut``, which is null without a run."""
+    raw = raw.select("appid", "game_name", "month", "avg_players")
+    long_series = LongSeries.find(raw, GAME_KEY)
+    if long_series is None:
+        return _count_cuts(_row_by_row(raw, GAME_KEY), rules)
+    short_rows, long_rows = long_series.separate(raw)
+    stretches = _in_stretches(long_rows, GAME_KEY, {rule.threshold for rule in rules})
+    return union_all(
+        _count_cuts(_row_by_row(short_rows, GAME_KEY), rules), _count_cuts(stretches, rules)
+    )
+
+
+def _count_cuts(stretches: SeriesSet, rules: Sequence[ActivityRule]) -> DataFrame:
+    starts = {f"start{index}": rule for index, rule in enumerate(rules)}
+    first_runs = stretches.look_back(
         max(rule.run_length for rule in rules) - 1,
-        lambda series: {name: rule.run_start(series) for name, rule in zip(names, rules)},
+        lambda each: {name: rule.run_start(each) for name, rule in starts.items()},
+    ).with_totals(**{f"first_{name}": F.min(name) for name in starts})
+    cuts = (
+        F.sum((F.col("pos") < F.col(f"first_{name}")).cast("int") * F.col("weight"))
+        for name in starts
     )
     return (
-        starts.rows.groupBy("game_name")
-        .agg(F.count("*").alias("n_rows"), F.array(*map(F.min, names)).alias("first_runs"))
-        .select("game_name", "n_rows", F.posexplode("first_runs").alias("rule", "first_run"))
-        .withColumn("has_run", F.col("first_run").isNotNull())
-        .withColumn("n_cut", F.coalesce(F.col("first_run") - 1, F.lit(0)))
+        first_runs.rows.groupBy("game_name")
+        .agg(F.sum("weight").alias("n_rows"), F.array(*cuts).alias("cuts"))
+        .select("game_name", "n_rows", F.posexplode("cuts").alias("rule", "n_cut"))
     )
 
 
@@ -108,7 +185,7 @@ def cleaning_report(raw: DataFrame, rule: ActivityRule = JOB_RULE) -> DataFrame:
         .agg(
             F.when(F.grouping("game_name") == 1, "total").otherwise("game").alias("scope"),
             F.sum("n_rows").alias("rows_before"),
-            F.sum("n_cut").alias("rows_removed"),
+            _total("n_cut").alias("rows_removed"),
         )
         .where((F.col("scope") == "total") | F.col("game_name").isNotNull())
         .select(
@@ -137,7 +214,7 @@ def trim_parameter_sweep(
         .agg(
             F.get(F.lit([each.threshold for each in rules]), rule).alias("threshold"),
             F.get(F.lit([each.run_length for each in rules]), rule).alias("run_length"),
-            F.count_if("has_run").alias("games_with_run"),
+            F.count("n_cut").alias("games_with_run"),
             F.count_if(F.col("n_cut") > 0).alias("games_trimmed"),
             (_total("n_rows") - _total("n_cut")).alias("rows_kept"),
             _total("n_cut").alias("rows_removed"),
@@ -158,7 +235,7 @@ def before_after_sample(
     By default "first" goes by the label as text, so Aprils lead; pass ``"date"`` for time order.
     """
     stages = F.when(F.col("kept"), F.lit(["before", "after"])).otherwise(F.lit(["before"]))
-    staged = mark_active(filter_games(raw, names), rule).rows.withColumn("stage", F.explode(stages))
+    staged = mark_active(filter_games(raw, names), rule).withColumn("stage", F.explode(stages))
     order = [F.asc_nulls_last(name) for name in (order_by, "avg_players", "peak_players")]
     return top_rows_per_group(staged, ["game_name", "stage"], order, n, "pos").select(
         "game_name", "stage", "pos", "month", "avg_players", "peak_players"

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions import least_squares
-from playtide.operators.features import FULL_FEATURES, TARGET, is_complete
+from playtide.functions.numbers import is_complete
+from playtide.operators.features import FULL_FEATURES, TARGET
 from playtide.operators.moments import MomentAggregation
 from playtide.operators.series import GAME_KEY, SeriesSet
 

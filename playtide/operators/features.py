@@ -5,13 +5,14 @@ Lags and splits count rows, not calendar months: gaps are not filled and repeats
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from playtide.functions.least_squares import CONSTANT_SPREAD
 from playtide.functions.months import calendar_month, cyclical_month
+from playtide.functions.numbers import is_complete
 from playtide.operators.joins import Names, filter_games, join_games
 from playtide.operators.series import GAME_KEY, SeriesSet
 
@@ -33,11 +34,6 @@ def short_name(feature: str) -> str:
     return _SHORT_NAMES.get(feature, feature)
 
 
-def is_complete(columns: Sequence[str]) -> Column:
-    """True for a row that has a value in each of ``columns``."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
-
-
 def in_split(*splits: str) -> Column:
     """True for the rows of these splits."""
     return F.col("split").isin(*splits)
@@ -50,28 +46,23 @@ def game_series(games: DataFrame, history: DataFrame, keys: Sequence[str] = GAME
     return SeriesSet.of(rows, keys, [F.asc_nulls_last(name) for name in columns])
 
 
-def trailing_mean(value: str, n: int, series: WindowSpec) -> Column:
-    """The mean of the ``n`` rows before this one; null unless all have a value."""
-    return reduce(add, (F.lag(value, lag).over(series) for lag in range(1, n + 1))) / n
+def lag_features(series: WindowSpec, lags: Sequence[int], value: str = TARGET) -> dict[str, Column]:
+    """The columns ``lag<n>``: the value ``n`` rows earlier."""
+    return {f"lag{n}": F.lag(value, n).over(series) for n in lags}
 
 
-def lag_features(
-    series: SeriesSet, lags: Sequence[int] = (1, 2), means: Sequence[int] = (3,), value: str = TARGET
-) -> SeriesSet:
-    """Add earlier values as ``lag<n>`` and trailing means as ``ma<n>``."""
-    return series.look_back(
-        max([*lags, *means]),
-        lambda window: {
-            **{f"lag{n}": F.lag(value, n).over(window) for n in lags},
-            **{f"ma{n}": trailing_mean(value, n, window) for n in means},
-        },
-    )
+def trailing_mean(series: WindowSpec, n: int, value: str = TARGET) -> dict[str, Column]:
+    """The column ``ma<n>``: the mean of the ``n`` rows before, null unless all have a value."""
+    return {f"ma{n}": reduce(add, lag_features(series, range(1, n + 1), value).values()) / n}
+
 
+def add_features(series: SeriesSet, keep: Column | None = None) -> SeriesSet:
+    """Add the lag and calendar features, null where they cannot be had.
 
-def add_features(series: SeriesSet) -> SeriesSet:
-    """Add the lag and calendar features to every row, null where they cannot be had."""
+    ``keep`` selects rows by their lag features, as in ``SeriesSet.look_back``.
+    """
     return (
-        lag_features(series)
+        series.look_back(3, lambda rows: lag_features(rows, (1, 2)) | trailing_mean(rows, 3), keep)
         .with_columns({"month_num": calendar_month(F.col("date"))})
         .with_columns(cyclical_month(F.col("month_num")))
     )
@@ -85,8 +76,8 @@ def build_features(
     A row is usable if it is dated and both it and the three rows before it have an average.
     """
     dated = history.where(F.col("date").isNotNull())
-    series = add_features(game_series(filter_games(games, names), dated, keys))
-    return series.keep(is_complete([TARGET, *FULL_FEATURES]))
+    series = game_series(filter_games(games, names), dated, keys)
+    return add_features(series, keep=is_complete([TARGET, "ma3"]))
 
 
 def with_length(series: SeriesSet) -> SeriesSet:

@@ -1,14 +1,13 @@
 """Bringing the stored tables up to date with newly collected rows, without a full reload."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.numbers import nan_to_null
 from playtide.operators.joins import join_lookup, union_all
-from playtide.operators.loading import HISTORY_COLUMNS, project_history, with_periods
+from playtide.operators.loading import HISTORY_COLUMNS, drop_invalid_periods, with_periods
 from playtide.operators.ordering import greatest_per_key
 
 HISTORY_KEY = ("appid", "month")
@@ -19,45 +18,57 @@ ACTIONS = ("inserted", "updated", "kept")
 READING_PRECEDENCE = ("scraped_at", "avg_players", "peak_players")
 
 
-def newest_readings(raw: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
-    """The winning collected row of each key, with a NaN average as null."""
-    readings = raw.withColumn("avg_players", nan_to_null(F.col("avg_players")))
-    return greatest_per_key(readings, keys, READING_PRECEDENCE)
-
-
 def rows_without_year(raw: DataFrame, as_of: datetime.date) -> DataFrame:
     """The collected rows that cannot enter the history because their label gives no year."""
     return with_periods(raw, as_of).where(F.col("year").isNull()).select(*raw.columns)
 
 
-def merge_history(history: DataFrame, raw: DataFrame, as_of: datetime.date) -> DataFrame:
-    """The history after an upsert by id and label, with the ``action`` behind each row.
+def history_updates(history: DataFrame, raw: DataFrame, as_of: datetime.date) -> DataFrame:
+    """The newest reading of each id and label as a history row, with its ``action``.
 
-    A key's newest reading replaces all its stored rows (``updated``) or is new
-    (``inserted``). Other stored rows stay as they are (``kept``), repeats included.
+    That is ``updated`` if the history has rows of that id and label, else ``inserted``.
     """
-    updates = project_history(newest_readings(raw.drop("game_name")), as_of)
-    stored_keys = history.select(*HISTORY_KEY).distinct().withColumn("action", F.lit("updated"))
-    incoming = updates.join(stored_keys, list(HISTORY_KEY), "left").fillna({"action": "inserted"})
-    kept = join_lookup(history, updates.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-    merged = union_all(incoming, kept.withColumn("action", F.lit("kept")))
-    return merged.select(*HISTORY_COLUMNS, "action")
+    # The stored keys join the aggregation, so that both tables share one shuffle.
+    readings = raw.withColumn("avg_players", nan_to_null(F.col("avg_players"))).select(
+        *HISTORY_KEY, F.struct(*READING_PRECEDENCE).alias("reading")
+    )
+    action = F.when(F.bool_or(F.isnull("reading")), "updated").otherwise("inserted")
+    newest = (
+        union_all(readings, history.select(*HISTORY_KEY))
+        .groupBy(*HISTORY_KEY)
+        .agg(F.max("reading").alias("newest"), action.alias("action"))
+        .where(F.col("newest").isNotNull())
+        .select(*HISTORY_KEY, "newest.*", "action")
+    )
+    return drop_invalid_periods(with_periods(newest, as_of)).select(*HISTORY_COLUMNS, "action")
+
+
+def apply_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Let each update replace all stored rows of its key; the others are ``kept``, repeats too."""
+    replaced = updates.where(F.col("action") == "updated").select(*HISTORY_KEY)
+    kept = join_lookup(history, replaced, HISTORY_KEY, "left_anti")
+    return union_all(updates, kept.select(*HISTORY_COLUMNS, F.lit("kept").alias("action")))
 
 
 def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
     """Every stored or newly seen name of each id, with exactly one marked ``is_current``.
 
     The current name is the one seen last; ties go to the greatest name. Joining on the
-    current names only stops renamed games from doubling.
+    current names only stops renamed games from doubling. If ``games`` comes from an earlier
+    merge, its ``first_seen`` and ``last_seen`` carry over.
     """
-    sightings = union_all(
-        games.select("appid", "game_name", F.lit(True).alias("stored")),
-        raw.select("appid", "game_name", F.lit(False).alias("stored"), "scraped_at"),
-    ).where(F.col("game_name").isNotNull())
-    names = sightings.groupBy("appid", "game_name").agg(
-        F.bool_or("stored").alias("was_stored"),
-        F.min("scraped_at").alias("first_seen"),
-        F.max("scraped_at").alias("last_seen"),
+    visits = raw.select("appid", "game_name", "scraped_at").withColumns(
+        {"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at"), "stored": F.lit(False)}
+    )
+    names = (
+        union_all(visits, games.withColumn("stored", F.lit(True)))
+        .where(F.col("game_name").isNotNull())
+        .groupBy("appid", "game_name")
+        .agg(
+            F.bool_or("stored").alias("was_stored"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
     current = greatest_per_key(names, ["appid"], ["last_seen", "game_name"]).select(
         "appid", F.col("game_name").alias("current_name")

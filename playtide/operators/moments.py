@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from playtide.functions import least_squares
 from playtide.functions.batches import extend_rows, run_starts, to_lists, to_matrix, with_doubles
 from playtide.functions.least_squares import Moments
-from playtide.operators.features import is_complete
+from playtide.functions.numbers import is_complete
 
 Batches = Iterable[pa.RecordBatch]
 

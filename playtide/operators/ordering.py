@@ -24,18 +24,22 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     return rows.withColumn("_origin", _copy_spreader()).orderBy(*order, "_origin").drop("_origin")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, keys: Sequence[str] = (), n_tasks: int | None = None
+) -> DataFrame:
     """Number rows from 1 in ``order`` without gathering them in one task.
 
-    With ``keys``, numbering restarts for each key; there must be few of them.
+    With ``keys``, numbering restarts for each key; there must be few of them. Spark
+    chooses the number of ranges unless ``n_tasks`` is given.
     """
     ranges = (
         rows.withColumn("_origin", _copy_spreader())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(*([n_tasks] if n_tasks else []), *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .drop("_origin")
     )
-    return number_pieces(ranges, F.spark_partition_id(), F.monotonically_increasing_id(), name, keys)
+    piece, step = F.spark_partition_id(), F.monotonically_increasing_id()
+    return number_pieces(ranges, piece, step, name, keys)
 
 
 def number_pieces(

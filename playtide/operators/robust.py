@@ -18,7 +18,8 @@ from playtide.functions.batches import (
     with_doubles,
 )
 from playtide.functions.huber import HuberProblem
-from playtide.operators.features import NAIVE, SEASONAL_FEATURES, TARGET, is_complete
+from playtide.functions.numbers import is_complete
+from playtide.operators.features import NAIVE, SEASONAL_FEATURES, TARGET
 from playtide.operators.moments import MomentAggregation
 from playtide.operators.regression import MIN_SEASONAL_ROWS, model_columns
 from playtide.operators.series import SeriesSet

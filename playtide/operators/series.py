@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtide.functions.numbers import is_complete
 from playtide.operators.ordering import Order, number_pieces, number_rows
 
 # Series go by name unless a caller says otherwise, so ids that share a name interleave.
@@ -39,41 +40,71 @@ _MAX_BLOCKS = 50_000
 
 
 @dataclass(frozen=True)
-class SeriesSet:
-    """Rows grouped into series by ``keys`` and numbered from 1 in the column ``pos``."""
+class LongSeries:
+    """The series of a table that are too long for one task, and how to share them out."""
 
-    keys: tuple[str, ...]
-    short: DataFrame
-    long: DataFrame | None = None
-    block_rows: int = DEFAULT_MAX_ROWS
+    key_rows: DataFrame
+    block_rows: int
+    n_tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SeriesSet":
-        """Arrange ``rows`` as series, which runs a count. Rows with a null key are in none."""
-        spark, keys = rows.sparkSession, tuple(keys)
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "LongSeries | None":
+        """Count the rows per key, reading only the keys. None if all series are short."""
+        spark = rows.sparkSession
         max_rows = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_MAX_ROWS)))
-        for key in keys:
-            rows = rows.where(F.col(key).isNotNull())
         longest = (
-            rows.groupBy(*keys)
+            rows.where(is_complete(keys))
+            .groupBy(*keys)
             .agg(F.count("*").alias("_length"))
             .where(F.col("_length") > max_rows)
             .orderBy(F.desc("_length"))
             .limit(_MAX_LONG_SERIES)
             .toArrow()
         )
-        pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
         if not longest.num_rows:
-            return cls(keys, rows.withColumn("pos", pos))
-
-        key_schema = rows.select(*keys).schema
-        long_keys = F.broadcast(spark.createDataFrame(longest.select(keys), key_schema))
-        return cls(
-            keys,
-            short=rows.join(long_keys, list(keys), "left_anti").withColumn("pos", pos),
-            long=number_rows(rows.join(long_keys, list(keys), "left_semi"), order, "pos", keys),
-            block_rows=max(max_rows, math.ceil(sum(longest["_length"].to_pylist()) / _MAX_BLOCKS)),
+            return None
+        n_rows = sum(longest["_length"].to_pylist())
+        block_rows = max(max_rows, math.ceil(n_rows / _MAX_BLOCKS))
+        # The number of tasks is fixed because a hot series compresses so well that adaptive
+        # execution, which goes by bytes, would put it back into one.
+        most_tasks = max(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism,
         )
+        key_rows = spark.createDataFrame(longest.select(keys), rows.select(*keys).schema)
+        return cls(key_rows, block_rows, min(math.ceil(n_rows / block_rows), most_tasks))
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the short series and those of the long ones."""
+        long_keys, on = F.broadcast(self.key_rows), self.key_rows.columns
+        return rows.join(long_keys, on, "left_anti"), rows.join(long_keys, on, "left_semi")
+
+
+@dataclass(frozen=True)
+class SeriesSet:
+    """Rows grouped into series by ``keys`` and numbered from 1 in the column ``pos``."""
+
+    keys: tuple[str, ...]
+    short: DataFrame
+    long: DataFrame | None = None
+    long_series: LongSeries | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SeriesSet":
+        """Arrange ``rows`` as series, which runs a count. Rows with a null key are in none."""
+        return cls.arrange(rows, keys, order, LongSeries.find(rows, keys))
+
+    @classmethod
+    def arrange(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, long_series: LongSeries | None
+    ) -> "SeriesSet":
+        """Like ``of``, for a caller that already knows which series are long."""
+        short, long = rows.where(is_complete(keys)), None
+        if long_series:
+            short, long = long_series.separate(short)
+            long = number_rows(long, order, "pos", keys, long_series.n_tasks)
+        pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+        return cls(tuple(keys), short.withColumn("pos", pos), long, long_series)
 
     @property
     def rows(self) -> DataFrame:
@@ -100,28 +131,32 @@ class SeriesSet:
         return self._each(lambda rows: rows.withColumns(windowed), joined)
 
     def look_back(
-        self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+        self,
+        reach: int,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        keep: Column | None = None,
     ) -> "SeriesSet":
-        """Add window ``columns`` that read at most ``reach`` rows before the current one."""
+        """Add window ``columns`` that read at most ``reach`` rows before the current one.
 
-        def in_blocks(rows: DataFrame) -> DataFrame:
-            blocks = self._blocks(rows, reach).withColumns(columns(self._by_position("_block")))
-            return blocks.where(~F.col("_borrowed")).drop("_block", "_borrowed")
-
-        return self._each(lambda rows: rows.withColumns(columns(self._by_position())), in_blocks)
-
-    def keep(self, condition: Column) -> "SeriesSet":
-        """Keep the rows that meet ``condition`` and number them anew."""
+        If ``keep`` is given, only the rows that then meet it stay, and are numbered anew.
+        """
 
         def in_one_piece(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("pos", F.row_number().over(self._by_position()).cast("long"))
+            window = Window.partitionBy(*self.keys).orderBy("pos")
+            rows = rows.withColumns(columns(window))
+            if keep is None:
+                return rows
+            return rows.where(keep).withColumn("pos", F.row_number().over(window).cast("long"))
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            block = _block_of(F.col("pos"), self.block_rows)
-            step = F.row_number().over(self._by_position(block))
-            return number_pieces(rows, block, step, "pos", self.keys)
+            window = Window.partitionBy(*self.keys, "_block").orderBy("pos")
+            rows = self._blocks(rows, reach).withColumns(columns(window)).where(~F.col("_borrowed"))
+            if keep is not None:
+                step = F.row_number().over(window)
+                rows = number_pieces(rows.where(keep), F.col("_block"), step, "pos", self.keys)
+            return rows.drop("_block", "_borrowed")
 
-        return self.map_rows(lambda rows: rows.where(condition))._each(in_one_piece, in_blocks)
+        return self._each(in_one_piece, in_blocks)
 
     def map_batches(
         self,
@@ -143,14 +178,15 @@ class SeriesSet:
                 yield compute(batch, own + len(batch) - len(fresh))
                 carried = [batch.slice(max(len(batch) - reach, 0))]
 
-        def in_order(rows: DataFrame, *group: str) -> DataFrame:
-            ordered = rows.repartition(*group).sortWithinPartitions(*group, "pos")
-            return ordered.mapInArrow(run, schema)
+        def in_one_piece(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("_borrowed", F.lit(False)).repartition(*self.keys)
+            return rows.sortWithinPartitions(*self.keys, "pos").mapInArrow(run, schema)
 
-        return self._each(
-            lambda rows: in_order(rows.withColumn("_borrowed", F.lit(False)), *self.keys),
-            lambda rows: in_order(self._blocks(rows, reach), *self.keys, "_block"),
-        ).rows
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            rows = self._blocks(rows, reach)
+            return rows.sortWithinPartitions(*self.keys, "_block", "pos").mapInArrow(run, schema)
+
+        return self._each(in_one_piece, in_blocks).rows
 
     @contextmanager
     def cached(self) -> Iterator["SeriesSet"]:
@@ -165,17 +201,12 @@ class SeriesSet:
         long = None if self.long is None else on_long(self.long)
         return replace(self, short=on_short(self.short), long=long)
 
-    def _by_position(self, *block: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *block).orderBy("pos")
-
     def _blocks(self, rows: DataFrame, reach: int) -> DataFrame:
-        """Put each row in its block, and lend a block's last ``reach`` rows to the next."""
-        size = max(self.block_rows, reach)
-        own, last = _block_of(F.col("pos"), size), _block_of(F.col("pos") + reach, size)
-        return rows.withColumn("_block", F.explode(F.sequence(own, last))).withColumn(
-            "_borrowed", F.col("_block") != own
+        """Share rows out by block, lending each block's last ``reach`` rows to the next."""
+        size = max(self.long_series.block_rows, reach)
+        own, last = (F.floor((F.col("pos") + shift - 1) / size) for shift in (0, reach))
+        return (
+            rows.withColumn("_block", F.explode(F.sequence(own, last)))
+            .repartition(self.long_series.n_tasks, *self.keys, "_block")
+            .withColumn("_borrowed", F.col("_block") != own)
         )
-
-
-def _block_of(pos: Column, size: int) -> Column:
-    return F.floor((pos - 1) / size)

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -65,6 +65,11 @@ def is_versioned(spark: SparkSession, path: str) -> bool:
     return bool(_numbers(spark, path))
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The current version if ``path`` is a job's output, else ``path`` itself."""
+    return current_version(spark, path) if is_versioned(spark, path) else path
+
+
 def read_note(spark: SparkSession, folder: str) -> dict:
     """The note stored with a finished folder."""
     return json.loads(storage.read_text(spark, f"{folder}/{_MARKER}"))
