@@ -1,7 +1,46 @@
-"""Changing settings for a while, and looking at plans."""
+"""Building small DataFrames, changing settings for a while, and looking at plans."""
 
+import datetime
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from playtide.operators.features import build_features
+from playtide.operators.loading import load_tables
+from playtide.schemas import RAW_RECORD
+from tests.support.awkward import label
+
+AS_OF = datetime.date(2025, 8, 15)
+
+
+def frame(spark, schema, rows):
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def monthly_records(spark, games):
+    """Raw records of ``{name: averages}``, month by month from January 2012, newest first."""
+    rows = [
+        (appid, name, label(index), value, index)
+        for appid, (name, values) in enumerate(games.items(), 1)
+        for index, value in enumerate(values)
+    ]
+    return frame(spark, RAW_RECORD, rows[::-1])
+
+
+def monthly_features(spark, games):
+    return build_features(*load_tables(monthly_records(spark, games), AS_OF))
+
+
+def largest_task_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    partitions = rows.select(F.spark_partition_id()).toArrow().column(0)
+    return max(partitions.value_counts().field("counts").to_pylist()) / len(partitions)
+
 
 @contextmanager
 def settings(spark, values):
