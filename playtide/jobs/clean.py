@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.jobs.actions import cached, side_by_side
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.schemas import RAW_RECORD
 from playtide.sources import history_csv
-from playtide.sources.storage import cached
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
@@ -36,19 +36,23 @@ def run_cleaning(
     lines = history_csv.scan_csv(spark, source) if isinstance(source, str) else source
     with cached(lines), new_version(spark, output) as folder:
         raw = history_csv.good_records(lines).select(*RAW_RECORD.names)
-        records = history_csv.write_csv(trim_leading_inactive(raw, rule), folder)
-        bad_lines = write_table(history_csv.bad_lines(lines), folder, "bad_lines")
-        report = _count(lines, records)
+        records, bad_lines, report = side_by_side(
+            spark,
+            lambda: history_csv.write_csv(trim_leading_inactive(raw, rule), folder),
+            lambda: write_table(history_csv.bad_lines(lines), folder, "bad_lines"),
+            lambda: _count_input(lines),
+        )
+    report["rows_after"] = records.count()
+    report["rows_removed"] = report["rows_before"] - report["rows_after"]
     log.info("cleaned into %s: %s", folder, report)
     return Cleaned(records, bad_lines, report)
 
 
-def _count(lines: DataFrame, cleaned: DataFrame) -> dict[str, int]:
+def _count_input(lines: DataFrame) -> dict[str, int]:
     good = F.col("verdict") == "good"
-    before = lines.agg(
+    counts = lines.agg(
         F.count_if(F.col("verdict") == "bad").alias("bad_lines"),
         F.count_distinct(F.when(good, F.col("game_name"))).alias("games_before"),
         F.count_if(good).alias("rows_before"),
-    ).first()
-    after = cleaned.count()
-    return {**before.asDict(), "rows_after": after, "rows_removed": before.rows_before - after}
+    )
+    return counts.first().asDict()

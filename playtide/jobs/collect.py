@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE
+from playtide.jobs.actions import cached, side_by_side
 from playtide.operators import collection, extraction
 from playtide.schemas import RAW_RECORD
 from playtide.sources.history_csv import write_csv
-from playtide.sources.storage import cached
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
@@ -41,29 +41,31 @@ def run_collection(
     stored beside the CSV as ``failed_listings`` and ``rejected_rows``.
     """
     listed = collection.limit_ranking(extraction.extract_listings(ranking_pages), limit)
-    with (
-        cached(listed) as listings,
-        cached(collection.attach_pages(listings, game_pages, site)) as rows,
-        new_version(rows.sparkSession, output) as folder,
-    ):
-        accepted = extraction.accepted_rows(rows, *listings.columns)
-        rejected = extraction.rejected_rows(rows, *listings.columns, "row_pos", "cells")
-        failed = rows.where(~F.col("has_page")).select(*listings.columns, "url")
-        result = Collected(
-            records=write_csv(accepted.select(*RAW_RECORD.names), folder),
-            ranked_records=(
-                write_table(accepted.select("rank", *RAW_RECORD.names), folder, "ranked_records")
-                if limit
-                else None
-            ),
-            failed_listings=write_table(failed, folder, "failed_listings"),
-            rejected_rows=write_table(rejected, folder, "rejected_rows"),
-            report=_count(rows),
-        )
+    with cached(listed) as listings, new_version(listings.sparkSession, output) as folder:
+        if limit:
+            game_pages = collection.fetches_of(listings, game_pages, site)
+        with cached(collection.attach_pages(listings, game_pages, site)) as rows:
+            result = _write(rows, listings.columns, folder)
     log.info("collected into %s: %s", folder, result.report)
     return result
 
 
+def _write(rows: DataFrame, listing_columns: list[str], folder: str) -> Collected:
+    accepted = extraction.accepted_rows(rows, *listing_columns).drop(*collection.LIST_ORDER)
+    rejected = extraction.rejected_rows(rows, *listing_columns, "row_pos", "cells")
+    failed = rows.where(~F.col("has_page")).select(*listing_columns, "url")
+    is_ranked = "rank" in listing_columns
+    outputs = side_by_side(
+        rows.sparkSession,
+        lambda: write_csv(accepted.select(*RAW_RECORD.names), folder),
+        lambda: write_table(accepted, folder, "ranked_records") if is_ranked else None,
+        lambda: write_table(failed, folder, "failed_listings"),
+        lambda: write_table(rejected, folder, "rejected_rows"),
+        lambda: _count(rows),
+    )
+    return Collected(*outputs)
+
+
 def _count(rows: DataFrame) -> dict[str, int]:
     counts = rows.agg(
         F.count_if(F.coalesce("row_pos", F.lit(0)) == 0).alias("listings"),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.jobs.actions import side_by_side
 from playtide.operators import holdout, pooled
 from playtide.operators.features import (
     SEASONAL_FEATURES,
@@ -44,18 +45,21 @@ def run_forecast_study(
     n_test: int = 2,
 ) -> ForecastStudy:
     """Compare the models on validation, then test the seasonal one, for all or the named games."""
+    spark = games.sparkSession
     features = build_features(games, history.drop("peak_players"), names)
     with (
         chronological_split(features, n_validation, n_test).cached() as split,
-        new_version(games.sparkSession, output) as folder,
+        new_version(spark, output) as folder,
     ):
-        study = ForecastStudy(
-            write_table(split_summary(split), folder, "splits"),
-            write_table(holdout.compare_models(split), folder, "validation_scores"),
-            write_table(holdout.final_evaluation(split), folder, "test_scores"),
+        # The first table fills the cache, which the other two then share.
+        splits = write_table(split_summary(split), folder, "splits")
+        scores = side_by_side(
+            spark,
+            lambda: write_table(holdout.compare_models(split), folder, "validation_scores"),
+            lambda: write_table(holdout.final_evaluation(split), folder, "test_scores"),
         )
     log.info("wrote splits, validation_scores and test_scores into %s", folder)
-    return study
+    return ForecastStudy(splits, *scores)
 
 
 def store_models(

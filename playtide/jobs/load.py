@@ -6,13 +6,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtide.jobs.actions import cached, side_by_side
 from playtide.operators import views
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.operators.loading import load_tables
 from playtide.schemas import RAW_RECORD, require_columns
 from playtide.sources import history_csv
 from playtide.sources.exports import DEFAULT_NAME_TOKEN, ExportFolder, Exports
-from playtide.sources.storage import cached
 from playtide.sources.tables import scan_tables, write_table
 from playtide.sources.versions import current_version, new_version
 
@@ -45,16 +45,24 @@ def run_load(
     ``bad_lines`` are stored beside the tables.
     """
     require_columns(records, RAW_RECORD)
-    games, history = load_tables(records, as_of)
-    with new_version(records.sparkSession, output) as folder:
-        games = write_table(games, folder, "games")
-        # Sorted files let a reader of one game skip the others by Parquet's statistics.
-        history = write_table(history.sortWithinPartitions("appid"), folder, "player_history")
-        if bad_lines is not None:
-            write_table(bad_lines, folder, "bad_lines")
-    views.register_views(games, history)
-    summary = views.database_summary(games, history).first()
-    report = {"rows_read": records.count(), **summary.asDict()}
+    spark = records.sparkSession
+    game_rows, history_rows = load_tables(records, as_of)
+    # Sorted files let a reader of one game skip the others by Parquet's statistics.
+    history_rows = history_rows.sortWithinPartitions("appid")
+    with new_version(spark, output) as folder:
+        games, history, rows_read, _ = side_by_side(
+            spark,
+            lambda: write_table(game_rows, folder, "games"),
+            lambda: write_table(history_rows, folder, "player_history"),
+            records.count,
+            lambda: None if bad_lines is None else write_table(bad_lines, folder, "bad_lines"),
+        )
+    summary, _ = side_by_side(
+        spark,
+        views.database_summary(games, history).first,
+        lambda: views.register_views(games, history),
+    )
+    report = {"rows_read": rows_read, **summary.asDict()}
     log.info("loaded into %s: %s", folder, report)
     return Loaded(games, history, report)
 
@@ -89,10 +97,12 @@ def read_exports(spark: SparkSession, folder: str | Exports, output: str) -> Exp
         cached(_open_exports(spark, folder).scan_all()) as lines,
         new_version(spark, output) as version,
     ):
-        return ExportRecords(
-            write_table(history_csv.good_records(lines), version, "records"),
-            write_table(history_csv.bad_lines(lines), version, "bad_lines"),
+        tables = side_by_side(
+            spark,
+            lambda: write_table(history_csv.good_records(lines), version, "records"),
+            lambda: write_table(history_csv.bad_lines(lines), version, "bad_lines"),
         )
+    return ExportRecords(*tables)
 
 
 def _open_exports(spark: SparkSession, folder: str | Exports) -> Exports:

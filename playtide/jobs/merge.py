@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.jobs.actions import cached, side_by_side
 from playtide.operators import merging
 from playtide.schemas import TABLES, require_columns
-from playtide.sources.storage import cached
 from playtide.sources.tables import (
     replace_table,
     scan_parquet,
@@ -63,9 +63,16 @@ def run_store_merge(store: str, raw: DataFrame, output: str, as_of: datetime.dat
 
 def _write_history(history: DataFrame, raw: DataFrame, folder: str, as_of: datetime.date) -> Merged:
     require_columns(raw, TABLES["raw_history"])
-    with cached(merging.history_updates(history, raw, as_of)) as updates:
-        merged = write_table(merging.apply_updates(history, updates), folder, "player_history")
-    set_aside = write_table(merging.rows_without_year(raw, as_of), folder, "rows_without_year")
+
+    def write_merged() -> DataFrame:
+        with cached(merging.history_updates(history, raw, as_of)) as updates:
+            return write_table(merging.apply_updates(history, updates), folder, "player_history")
+
+    merged, set_aside = side_by_side(
+        raw.sparkSession,
+        write_merged,
+        lambda: write_table(merging.rows_without_year(raw, as_of), folder, "rows_without_year"),
+    )
     counts = (F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS)
     report = merged.agg(*counts).first().asDict()
     log.info("merged into %s: %s", folder, report)

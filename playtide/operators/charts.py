@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from playtide.functions.months import range_label
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, mark_active
 from playtide.operators.cohorts import cohort_rows
-from playtide.operators.joins import Names, filter_games, join_games, requested_names
+from playtide.operators.joins import Names, filter_games, join_games, join_lookup, requested_names
 from playtide.operators.ordering import sort_evenly
 from playtide.operators.profiling import distinct_names
 from playtide.operators.series import GAME_KEY, SeriesSet
+from playtide.sources.storage import materialize
+
+_PANEL_COLUMNS = ("game_name", "date", "avg_players", "peak_players", "range_label")
 
 
 def sort_chronological(rows: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataFrame:
@@ -22,10 +25,8 @@ def sort_chronological(rows: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataF
 def trend_panels(raw: DataFrame, names: Names = None, rule: ActivityRule = JOB_RULE) -> DataFrame:
     """The requested games' cleaned average and peak lines, captioned with their date range."""
     kept = mark_active(filter_games(raw, names), rule).where("kept")
-    caption = range_label(F.col("start_date"), F.col("end_date")).alias("range_label")
-    return sort_chronological(kept).select(
-        "game_name", "date", "avg_players", "peak_players", caption
-    )
+    points = kept.withColumn("range_label", range_label(F.col("start_date"), F.col("end_date")))
+    return sort_chronological(points).select(*_PANEL_COLUMNS)
 
 
 def missing_games(names: DataFrame | Collection[str], history: DataFrame) -> DataFrame:
@@ -58,6 +59,13 @@ def series_date_range(games: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def overview_panels(games: DataFrame, history: DataFrame) -> DataFrame:
+    """Every stored game's average and peak lines, captioned like ``trend_panels``."""
+    captions = series_date_range(games, history).select("game_name", "range_label")
+    points = history.join(materialize(join_lookup(games, captions, GAME_KEY)), "appid")
+    return sort_chronological(points).select(*_PANEL_COLUMNS)
+
+
 def first_groups(rows: DataFrame, n: int = 5) -> DataFrame:
     """All rows of the first ``n`` names in code point order."""
     return rows.join(distinct_names(rows).orderBy("game_name").limit(n), "game_name", "left_semi")

@@ -17,7 +17,7 @@ from playtide.functions.months import parse_month_date
 from playtide.functions.numbers import nan_to_null
 from playtide.operators.joins import Names, filter_games, union_all
 from playtide.operators.ordering import top_rows_per_group
-from playtide.operators.series import GAME_KEY, LongSeries, SeriesSet
+from playtide.operators.series import GAME_KEY, Layout, SeriesSet
 from playtide.schemas import RAW_RECORD
 from playtide.sources.storage import materialize
 
@@ -62,13 +62,13 @@ def with_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def _as_series(rows: DataFrame, keys: Sequence[str], long_series: LongSeries | None) -> SeriesSet:
-    order = [F.asc_nulls_last(name) for name in _ROW_ORDER if name in rows.columns]
-    return SeriesSet.arrange(rows, keys, order, long_series)
+def _series_order(rows: DataFrame) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _ROW_ORDER if name in rows.columns]
 
 
-def _row_by_row(short_rows: DataFrame, keys: Sequence[str]) -> SeriesSet:
-    return _as_series(with_dates(short_rows).withColumn("weight", F.lit(1)), keys, None)
+def _row_by_row(raw: DataFrame, layout: Layout) -> SeriesSet:
+    rows = with_dates(layout.short_rows(raw)).withColumn("weight", F.lit(1))
+    return SeriesSet.of_short(rows, layout, _series_order(rows))
 
 
 def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[float]) -> SeriesSet:
@@ -81,7 +81,7 @@ def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[flo
         .transform(with_dates)
     )
     # A name that very many ids share can be long even in stretches.
-    return _as_series(stretches, keys, LongSeries.find(stretches, keys))
+    return SeriesSet.of(stretches, keys, _series_order(stretches))
 
 
 def _mark(stretches: SeriesSet, rule: ActivityRule) -> DataFrame:
@@ -108,11 +108,11 @@ def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_K
     """
     raw = raw.select(*dict.fromkeys([*RAW_RECORD.names, *keys]))
     columns = [*raw.columns, "date", "kept", "start_date", "end_date"]
-    long_series = LongSeries.find(raw, keys)
-    if long_series is None:
-        return _mark(_row_by_row(raw, keys), rule).select(columns)
+    layout = Layout.measure(raw, keys)
+    marked = _mark(_row_by_row(raw, layout), rule).select(columns)
+    if (long_rows := layout.long_rows(raw)) is None:
+        return marked
 
-    short_rows, long_rows = long_series.separate(raw)
     cuts = (
         _mark(_in_stretches(long_rows, keys, {rule.threshold}), rule)
         .where("kept")
@@ -124,10 +124,7 @@ def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_K
     long_rows = with_dates(raw.join(F.broadcast(cuts), list(keys)))
     is_later = F.coalesce(F.col("date") > F.col("start_date"), F.lit(False))
     kept = is_later | (_place_in_series() >= F.col("cut"))
-    return union_all(
-        _mark(_row_by_row(short_rows, keys), rule).select(columns),
-        long_rows.withColumn("kept", kept).select(columns),
-    )
+    return union_all(marked, long_rows.withColumn("kept", kept).select(columns))
 
 
 def trim_leading_inactive(
@@ -143,14 +140,11 @@ def trim_leading_inactive(
 def _cuts(raw: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:
     """Per game and ``rule`` index: ``n_rows``, and ``n_cut``, which is null without a run."""
     raw = raw.select("appid", "game_name", "month", "avg_players")
-    long_series = LongSeries.find(raw, GAME_KEY)
-    if long_series is None:
-        return _count_cuts(_row_by_row(raw, GAME_KEY), rules)
-    short_rows, long_rows = long_series.separate(raw)
-    stretches = _in_stretches(long_rows, GAME_KEY, {rule.threshold for rule in rules})
-    return union_all(
-        _count_cuts(_row_by_row(short_rows, GAME_KEY), rules), _count_cuts(stretches, rules)
-    )
+    layout = Layout.measure(raw, GAME_KEY)
+    parts = [_row_by_row(raw, layout)]
+    if (long_rows := layout.long_rows(raw)) is not None:
+        parts.append(_in_stretches(long_rows, GAME_KEY, {rule.threshold for rule in rules}))
+    return union_all(*(_count_cuts(stretches, rules) for stretches in parts))
 
 
 def _count_cuts(stretches: SeriesSet, rules: Sequence[ActivityRule]) -> DataFrame:

@@ -19,7 +19,8 @@ def cohort_members(history: DataFrame, first_year: int) -> DataFrame:
 
 def cohort_rows(games: DataFrame, history: DataFrame, first_year: int) -> DataFrame:
     """All history rows of a cohort's games, named and in no particular order."""
-    return join_lookup(history, join_games(cohort_members(history, first_year), games), ["appid"])
+    members = games.join(cohort_members(history, first_year), "appid", "left_semi")
+    return join_lookup(history, members, ["appid"])
 
 
 def sort_by_game_period(named_history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE, page_url
 from playtide.operators import extraction
-from playtide.operators.joins import join_lookup
+from playtide.operators.joins import join_lookup, union_all
 from playtide.operators.ordering import greatest_per_key, number_rows, top_rows
 
 LIST_ORDER = ("listing_id", "link_pos")
@@ -34,15 +34,26 @@ def _with_url(listings: DataFrame, site: str) -> DataFrame:
     return listings.withColumn("url", page_url(F.col("appid"), site))
 
 
+def fetches_of(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """The fetches of the listed games. For a short list this spares later steps most pages."""
+    return join_lookup(game_pages, _with_url(listings, site).select("url"), ["url"], "left_semi")
+
+
 def listed_pages(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """``(url, table_rows)`` of the latest successful fetch of each listed game.
 
-    A page is parsed once, however often it was fetched or its game is listed.
+    Fetches and listings meet in one aggregation, so a page is shuffled at most once per
+    task and parsed once, however often it was fetched or its game is listed.
     """
-    fetched = extraction.filter_fetched(game_pages).select("url", *FETCH_ORDER, "html")
-    latest = greatest_per_key(fetched, ["url"], FETCH_ORDER).select("url", "html")
-    wanted = _with_url(listings, site).select("url").distinct()
-    return extraction.parse_pages(latest.join(wanted, "url", "left_semi"))
+    fetch = F.struct(*FETCH_ORDER, "html").alias("fetch")
+    fetches = extraction.filter_fetched(game_pages).select("url", fetch)
+    latest = (
+        union_all(fetches, _with_url(listings, site).select("url"))
+        .groupBy("url")
+        .agg(F.max("fetch")["html"].alias("html"), F.bool_or(F.isnull("fetch")).alias("is_listed"))
+        .where(F.col("is_listed") & F.col("html").isNotNull())
+    )
+    return extraction.parse_pages(latest.select("url", "html"))
 
 
 def attach_pages(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -50,7 +61,8 @@ def attach_pages(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT
 
     A listing without table rows stays as one row; ``has_page`` tells whether it had a page.
     """
-    pages = listed_pages(listings, game_pages, site)
+    # Pages compress far too well for their file size to justify a broadcast.
+    pages = listed_pages(listings, game_pages, site).hint("merge")
     attached = join_lookup(_with_url(listings, site), pages, ["url"], "left")
     attached = attached.withColumn("has_page", F.col("table_rows").isNotNull())
     return extraction.type_history_rows(extraction.explode_rows(attached))

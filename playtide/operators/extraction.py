@@ -38,12 +38,12 @@ def filter_fetched(pages: DataFrame) -> DataFrame:
     return pages.where(is_fetched())
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
+def spread_pages(pages: DataFrame, page_id: str = "fetch_id") -> DataFrame:
     """Give every core some pages when a few well-compressed files hold them all."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if not pages.isStreaming and len(pages.inputFiles()) >= cores:
         return pages
-    return pages.repartition(cores, "fetch_id")
+    return pages.repartition(cores, page_id)
 
 
 def extract_listings(ranking_pages: DataFrame, table_id: str = RANKING_TABLE_ID) -> DataFrame:
@@ -53,7 +53,8 @@ def extract_listings(ranking_pages: DataFrame, table_id: str = RANKING_TABLE_ID)
     """
     links = F.posexplode(table_links(F.col("html"), table_id)).alias("link_pos", "link")
     return (
-        ranking_pages.select("listing_id", links)
+        spread_pages(ranking_pages, "listing_id")
+        .select("listing_id", links)
         .select(
             "listing_id",
             "link_pos",

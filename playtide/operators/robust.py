@@ -71,10 +71,8 @@ class _RobustFit:
 
             return self._models(batch, starts, problem, problem.minimise(total_sums))
 
-        return (
-            rows.repartition(*self.keys)
-            .sortWithinPartitions(*self.keys)
-            .mapInArrow(lambda each: map(fit_batch, whole_runs(each, self.keys)), self._schema(rows))
+        return rows.sortWithinPartitions(*self.keys).mapInArrow(
+            lambda batches: map(fit_batch, whole_runs(batches, self.keys)), self._schema(rows)
         )
 
     def across_tasks(self, rows: DataFrame) -> DataFrame:

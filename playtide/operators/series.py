@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,73 +38,105 @@ DEFAULT_MAX_ROWS = 65_536
 _MAX_LONG_SERIES = 10_000
 _MAX_BLOCKS = 50_000
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 16_384
+
 
 @dataclass(frozen=True)
-class LongSeries:
-    """The series of a table that are too long for one task, and how to share them out."""
+class Layout:
+    """Which series of a table are long, and among how many tasks each kind is shared.
+
+    Tasks are counted by rows. Adaptive execution goes by bytes, and a hot series
+    compresses so well that it would be put back into one task.
+    """
 
-    key_rows: DataFrame
+    keys: tuple[str, ...]
+    long_keys: DataFrame | None
+    short_tasks: int
+    long_tasks: int
     block_rows: int
-    n_tasks: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "LongSeries | None":
-        """Count the rows per key, reading only the keys. None if all series are short."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Layout":
+        """Count the rows of each series, reading only the keys."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_MAX_ROWS)))
-        longest = (
+        # One row per long series, after one with null keys that stands for all short ones.
+        lengths = (
             rows.where(is_complete(keys))
             .groupBy(*keys)
             .agg(F.count("*").alias("_length"))
-            .where(F.col("_length") > max_rows)
-            .orderBy(F.desc("_length"))
-            .limit(_MAX_LONG_SERIES)
+            .groupBy(*(F.when(F.col("_length") > max_rows, F.col(key)).alias(key) for key in keys))
+            .agg(F.sum("_length").alias("_length"))
+            .orderBy(is_complete(keys), F.desc("_length"))
+            .limit(1 + _MAX_LONG_SERIES)
             .toArrow()
         )
-        if not longest.num_rows:
-            return None
-        n_rows = sum(longest["_length"].to_pylist())
-        block_rows = max(max_rows, math.ceil(n_rows / _MAX_BLOCKS))
-        # The number of tasks is fixed because a hot series compresses so well that adaptive
-        # execution, which goes by bytes, would put it back into one.
-        most_tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
+        longest = lengths.drop_null()
+        n_rows, n_long = (sum(table["_length"].to_pylist()) for table in (lengths, longest))
+        key_schema = rows.select(*keys).schema
+        return cls(
+            keys=tuple(keys),
+            long_keys=spark.createDataFrame(longest.select(keys), key_schema) if n_long else None,
+            short_tasks=_count_tasks(spark, n_rows - n_long, max_rows),
+            long_tasks=_count_tasks(spark, n_long, max_rows),
+            block_rows=max(min(max_rows, _MIN_TASK_ROWS), math.ceil(n_long / _MAX_BLOCKS)),
         )
-        key_rows = spark.createDataFrame(longest.select(keys), rows.select(*keys).schema)
-        return cls(key_rows, block_rows, min(math.ceil(n_rows / block_rows), most_tasks))
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the short series and those of the long ones."""
-        long_keys, on = F.broadcast(self.key_rows), self.key_rows.columns
-        return rows.join(long_keys, on, "left_anti"), rows.join(long_keys, on, "left_semi")
+    def short_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the short series, each series within one partition."""
+        rows = rows.where(is_complete(self.keys))
+        if self.long_keys is not None:
+            rows = rows.join(F.broadcast(self.long_keys), list(self.keys), "left_anti")
+        return rows.repartition(self.short_tasks, *self.keys)
+
+    def long_rows(self, rows: DataFrame) -> DataFrame | None:
+        """The rows of the long series, left where they are; None if there is no such series."""
+        if self.long_keys is None:
+            return None
+        return rows.join(F.broadcast(self.long_keys), list(self.keys), "left_semi")
+
+
+def _count_tasks(spark: SparkSession, n_rows: int, max_rows: int) -> int:
+    """As many tasks as the session would start a shuffle with, if there are rows for them."""
+    most = max(
+        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
+    )
+    return min(1 + n_rows // min(max_rows, _MIN_TASK_ROWS), most)
 
 
 @dataclass(frozen=True)
 class SeriesSet:
-    """Rows grouped into series by ``keys`` and numbered from 1 in the column ``pos``."""
+    """Rows grouped into series and numbered from 1 in the column ``pos``.
 
-    keys: tuple[str, ...]
+    Each series of ``short`` lies within one partition.
+    """
+
+    layout: Layout
     short: DataFrame
     long: DataFrame | None = None
-    long_series: LongSeries | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SeriesSet":
         """Arrange ``rows`` as series, which runs a count. Rows with a null key are in none."""
-        return cls.arrange(rows, keys, order, LongSeries.find(rows, keys))
+        layout = Layout.measure(rows, keys)
+        series = cls.of_short(layout.short_rows(rows), layout, order)
+        if (long_rows := layout.long_rows(rows)) is None:
+            return series
+        return replace(series, long=number_rows(long_rows, order, "pos", keys, layout.long_tasks))
 
     @classmethod
-    def arrange(
-        cls, rows: DataFrame, keys: Sequence[str], order: Order, long_series: LongSeries | None
-    ) -> "SeriesSet":
-        """Like ``of``, for a caller that already knows which series are long."""
-        short, long = rows.where(is_complete(keys)), None
-        if long_series:
-            short, long = long_series.separate(short)
-            long = number_rows(long, order, "pos", keys, long_series.n_tasks)
-        pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-        return cls(tuple(keys), short.withColumn("pos", pos), long, long_series)
+    def of_short(cls, short_rows: DataFrame, layout: Layout, order: Order) -> "SeriesSet":
+        """Arrange ``layout.short_rows`` alone, for a caller that treats long series its own way."""
+        pos = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(*order))
+        return cls(layout, short_rows.withColumn("pos", pos.cast("long")))
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that tell the series apart."""
+        return self.layout.keys
 
     @property
     def rows(self) -> DataFrame:
@@ -179,7 +211,7 @@ class SeriesSet:
                 carried = [batch.slice(max(len(batch) - reach, 0))]
 
         def in_one_piece(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn("_borrowed", F.lit(False)).repartition(*self.keys)
+            rows = rows.withColumn("_borrowed", F.lit(False))
             return rows.sortWithinPartitions(*self.keys, "pos").mapInArrow(run, schema)
 
         def in_blocks(rows: DataFrame) -> DataFrame:
@@ -203,10 +235,10 @@ class SeriesSet:
 
     def _blocks(self, rows: DataFrame, reach: int) -> DataFrame:
         """Share rows out by block, lending each block's last ``reach`` rows to the next."""
-        size = max(self.long_series.block_rows, reach)
+        size = max(self.layout.block_rows, reach)
         own, last = (F.floor((F.col("pos") + shift - 1) / size) for shift in (0, reach))
         return (
             rows.withColumn("_block", F.explode(F.sequence(own, last)))
-            .repartition(self.long_series.n_tasks, *self.keys, "_block")
+            .repartition(self.layout.long_tasks, *self.keys, "_block")
             .withColumn("_borrowed", F.col("_block") != own)
         )

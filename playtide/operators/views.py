@@ -29,8 +29,8 @@ def _latest_rows(games: DataFrame, history: DataFrame, chronological: bool) -> D
     else:
         periods, last_month = history.groupBy("appid"), F.max("month_num")
     latest = periods.agg(F.max("year").alias("year"), last_month.alias("month_num"))
-    rows = join_lookup(history, join_games(latest, games), ["appid", "year", "month_num"])
-    return rows.select(*NAMED_HISTORY_COLUMNS)
+    rows = join_lookup(history, latest, latest.columns, "left_semi")
+    return join_games(rows, games).select(*NAMED_HISTORY_COLUMNS)
 
 
 def latest_player_data(

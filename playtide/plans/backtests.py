@@ -39,6 +39,11 @@ def backtest_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backtest(features, scratch_folder(spark, "backtest"), SEASONAL).folds
 
 
+def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's errors in the seasonal backtest, and its gain over the naive forecast."""
+    return tuning.backtest_summary(backtest_model(stored_features(spark, data_dir), SEASONAL))
+
+
 def backtest_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's five most recent folds of the seasonal backtest."""
     return backtesting.backtest_tail(stored_features(spark, data_dir), SEASONAL)
@@ -78,6 +83,11 @@ def backtest_custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.withColumnRenamed("y", "target")
 
 
+def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's seasonal backtest scores at windows of 12, 24 and 36, each on all its folds."""
+    return tuning.window_sweep(stored_features(spark, data_dir))
+
+
 def select_best_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each game, the best of the windows 12, 24 and 36, compared on the same months."""
     return tuning.select_best_window(stored_features(spark, data_dir))

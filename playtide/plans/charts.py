@@ -50,6 +50,19 @@ FROM named WHERE game_name IS NOT NULL GROUP BY game_name
 """
 
 
+def overview_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and peak lines, with a date-range caption, for every stored game."""
+    return charts.overview_panels(*stored_tables(spark, data_dir))
+
+
+OVERVIEW_PANELS_SQL = f"""
+WITH {NAMED_ROWS_SQL},
+captions AS (SELECT game_name, {_CAPTION_SQL} AS range_label FROM named GROUP BY game_name)
+SELECT game_name, date, avg_players, peak_players, range_label
+FROM named JOIN captions USING (game_name)
+"""
+
+
 def yearly_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly averages against the year for the first five games by name."""
     return charts.yearly_scatter(*stored_tables(spark, data_dir))

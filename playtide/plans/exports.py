@@ -7,6 +7,7 @@ from playtide.jobs.load import read_exports, run_export_load
 from playtide.operators import quality
 from playtide.plans.inputs import LOAD_DATE
 from playtide.sources.exports import ExportTables
+from playtide.sources.history_csv import bad_lines
 from playtide.sources.storage import scratch_folder
 from playtide.sources.tables import scan_tables
 
@@ -22,6 +23,11 @@ def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exports(spark, _exports(spark, data_dir), scratch_folder(spark, "exports")).records
 
 
+def bad_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that are neither a record, a header nor blank, for repair by hand."""
+    return bad_lines(_exports(spark, data_dir).scan_all())
+
+
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's blank, header, good and bad lines, and the one that a load would pick."""
     return quality.export_file_audit(_exports(spark, data_dir))

@@ -62,11 +62,21 @@ def validate_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.validate_model(stored_split(spark, data_dir), SEASONAL_FEATURES)
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's validation errors under the naive, lag-1, seasonal and four-feature models."""
+    return holdout.compare_models(stored_split(spark, data_dir))
+
+
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each game, the forecast with the lowest validation error."""
     return holdout.select_best_model(stored_split(spark, data_dir))
 
 
+def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's seasonal model of all its usable rows: the weights behind its forecasts."""
+    return regression.fit_linear(stored_features(spark, data_dir).rows, SEASONAL_FEATURES)
+
+
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each game's seasonal model, then score all feature rows from the stored table."""
     split, model_store = stored_split(spark, data_dir), scratch_folder(spark, "models")

@@ -151,6 +151,17 @@ FROM named
 """
 
 
+def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids first observed in 2012, whether or not they have a name."""
+    return cohorts.cohort_members(scan_table(spark, data_dir, "player_history"), COHORT_YEAR)
+
+
+COHORT_MEMBERS_SQL = f"""
+SELECT appid FROM player_history WHERE year = {COHORT_YEAR}
+EXCEPT SELECT appid FROM player_history WHERE year < {COHORT_YEAR}
+"""
+
+
 def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of the games first observed in 2012, by game and period."""
     return cohorts.cohort_history(*stored_tables(spark, data_dir), COHORT_YEAR)

@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,16 +121,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several outputs are written from them.
-
-    The lineage stays, so what a lost executor held is computed again.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -33,15 +33,34 @@ def test_backtest_ridge(spark, data_dir):
     assert_same_rows(backtests.backtest_ridge(spark, data_dir), expected, abs_=1e-6)
 
 
+def summaries(data_dir, window, features=SEASONAL, alpha=0):
+    for name, (rows, predictions) in series.backtests(data_dir, window, features, alpha).items():
+        own, naive = errors(rows["y"], predictions), errors(rows["y"], rows["lag1"])
+        gain = 100 * (naive[0] - own[0]) / naive[0] if naive[0] else None
+        yield name, len(rows), *own, *naive, gain
+
+
+def test_backtest_summary(spark, data_dir):
+    assert_same_rows(backtests.backtest_summary(spark, data_dir), summaries(data_dir, 24), abs_=1e-6)
+
+
+def test_window_sweep(spark, data_dir):
+    expected = [
+        (name, window, *scores)
+        for window in (12, 24, 36)
+        for name, *scores in summaries(data_dir, window)
+    ]
+    assert_same_rows(backtests.window_sweep(spark, data_dir), expected, abs_=1e-6)
+
+
 def test_backtest_suite(spark, data_dir):
     setups = [("seasonal", window, SEASONAL, 0) for window in (12, 24, 36)]
     setups += [("lag1", 24, LAG1, 0), ("ridge", 24, SEASONAL, 10)]
-    expected = []
-    for model, *setup in setups:
-        for name, (rows, predictions) in series.backtests(data_dir, *setup).items():
-            own, naive = errors(rows["y"], predictions), errors(rows["y"], rows["lag1"])
-            gain = 100 * (naive[0] - own[0]) / naive[0] if naive[0] else None
-            expected.append((name, model, setup[0], len(rows), *own, *naive, gain))
+    expected = [
+        (name, model, window, *scores)
+        for model, window, *setup in setups
+        for name, *scores in summaries(data_dir, window, *setup)
+    ]
     assert_same_rows(backtests.backtest_suite(spark, data_dir), expected, abs_=1e-6)
 
 

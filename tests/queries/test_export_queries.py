@@ -32,6 +32,15 @@ def test_read_export_csv(spark, data_dir):
     assert_same_rows(exports.read_export_csv(spark, data_dir), expected)
 
 
+def test_bad_export_lines(spark, data_dir):
+    expected = [
+        (line["file_name"], text)
+        for line in records.read(data_dir, "export_lines")
+        if (text := line["line_text"]) and not (text.startswith("appid,") or records.parse_line(text))
+    ]
+    assert_same_rows(exports.bad_export_lines(spark, data_dir), expected)
+
+
 def test_export_file_audit(spark, data_dir):
     expected = []
     for name in (file["file_name"] for file in records.read(data_dir, "export_files")):

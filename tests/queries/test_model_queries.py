@@ -30,19 +30,39 @@ def test_validation_scores(spark, data_dir, query, features):
     assert_same_rows(query(spark, data_dir), expected, abs_=1e-6)
 
 
-def test_select_best_model(spark, data_dir):
-    expected = []
+def validation_errors(data_dir):
     for name, train, validation, _ in series.with_train_rows(stored_series(data_dir)):
         forecasts = {"naive": validation["lag1"]} | {
             model: predict(fit(train, features), validation, features)
             for model, features in [("lag1", LAG1), ("seasonal", SEASONAL), ("full", FULL)]
         }
-        maes = {model: errors(validation["y"], values)[0] for model, values in forecasts.items()}
+        yield name, {model: errors(validation["y"], values) for model, values in forecasts.items()}
+
+
+def test_compare_models(spark, data_dir):
+    expected = [
+        (name, model, *scores)
+        for name, by_model in validation_errors(data_dir)
+        for model, scores in by_model.items()
+    ]
+    assert_same_rows(models.compare_models(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_select_best_model(spark, data_dir):
+    expected = []
+    for name, by_model in validation_errors(data_dir):
+        maes = {model: scores[0] for model, scores in by_model.items()}
         best = next(model for model, mae in maes.items() if mae <= min(maes.values()) + 1e-4)
         expected.append((name, *maes.values(), best))
     assert_same_rows(models.select_best_model(spark, data_dir), expected, abs_=1e-6)
 
 
+def test_fit_linear(spark, data_dir):
+    games = stored_series(data_dir).items()
+    expected = [(name, len(rows), *fit(rows, SEASONAL)) for name, rows in games if len(rows)]
+    assert_same_rows(models.fit_linear(spark, data_dir), expected, abs_=1e-6)
+
+
 def test_score_stored_models(spark, data_dir):
     expected = []
     for name, rows in stored_series(data_dir).items():

@@ -42,11 +42,13 @@ EQUIVALENTS = [
     (reports.sql_over_views, reports.LATEST_AGAINST_LIFETIME_SQL),
     (reports.monthly_leaderboard, reports.MONTHLY_LEADERBOARD_SQL),
     (reports.tracked_history, reports.TRACKED_HISTORY_SQL),
+    (reports.cohort_members, reports.COHORT_MEMBERS_SQL),
     (reports.cohort_history, reports.COHORT_HISTORY_SQL),
     (reports.cohort_year_matrix, reports.COHORT_YEAR_MATRIX_SQL),
     (charts.trend_panels, charts.TREND_PANELS_SQL),
     (charts.missing_games, charts.MISSING_GAMES_SQL),
     (charts.series_date_range, charts.SERIES_DATE_RANGE_SQL),
+    (charts.overview_panels, charts.OVERVIEW_PANELS_SQL),
     (charts.yearly_scatter, charts.YEARLY_SCATTER_SQL),
     (charts.cohort_lines, charts.COHORT_LINES_SQL),
     (features.build_features, features.BUILD_FEATURES_SQL),
