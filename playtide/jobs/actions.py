@@ -1,27 +1,10 @@
-"""Getting several outputs from one computation."""
+"""Running a job's independent actions at the same time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, and keep them while outputs are written from them.
-
-    The lineage stays, so what a lost executor held is computed again. A cache that the
-    caller had already set up is left in place.
-    """
-    was_cached = rows.is_cached
-    try:
-        (rows if was_cached else rows.persist()).count()
-        yield rows
-    finally:
-        if not was_cached:
-            rows.unpersist()
+from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

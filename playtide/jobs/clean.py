@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.jobs.actions import cached, side_by_side
+from playtide.jobs.actions import side_by_side
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.schemas import RAW_RECORD
 from playtide.sources import history_csv
+from playtide.sources.storage import staged
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
@@ -33,8 +34,8 @@ def run_cleaning(
     ``source`` is the CSV's path or its checked lines. Dates are read from the labels anew,
     so cleaning a cleaned file changes nothing.
     """
-    lines = history_csv.scan_csv(spark, source) if isinstance(source, str) else source
-    with cached(lines), new_version(spark, output) as folder:
+    checked = history_csv.scan_csv(spark, source) if isinstance(source, str) else source
+    with staged(checked) as lines, new_version(spark, output) as folder:
         raw = history_csv.good_records(lines).select(*RAW_RECORD.names)
         records, bad_lines, report = side_by_side(
             spark,

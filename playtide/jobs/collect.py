@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE
-from playtide.jobs.actions import cached, side_by_side
+from playtide.jobs.actions import side_by_side
 from playtide.operators import collection, extraction
 from playtide.schemas import RAW_RECORD
 from playtide.sources.history_csv import write_csv
+from playtide.sources.storage import staged
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
@@ -41,10 +42,10 @@ def run_collection(
     stored beside the CSV as ``failed_listings`` and ``rejected_rows``.
     """
     listed = collection.limit_ranking(extraction.extract_listings(ranking_pages), limit)
-    with cached(listed) as listings, new_version(listings.sparkSession, output) as folder:
+    with staged(listed) as listings, new_version(listings.sparkSession, output) as folder:
         if limit:
             game_pages = collection.fetches_of(listings, game_pages, site)
-        with cached(collection.attach_pages(listings, game_pages, site)) as rows:
+        with staged(collection.attach_pages(listings, game_pages, site)) as rows:
             result = _write(rows, listings.columns, folder)
     log.info("collected into %s: %s", folder, result.report)
     return result

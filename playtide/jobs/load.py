@@ -6,13 +6,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.jobs.actions import cached, side_by_side
+from playtide.jobs.actions import side_by_side
 from playtide.operators import views
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.operators.loading import load_tables
 from playtide.schemas import RAW_RECORD, require_columns
 from playtide.sources import history_csv
 from playtide.sources.exports import DEFAULT_NAME_TOKEN, ExportFolder, Exports
+from playtide.sources.storage import staged
 from playtide.sources.tables import scan_tables, write_table
 from playtide.sources.versions import current_version, new_version
 
@@ -82,7 +83,7 @@ def run_export_load(
     """
     exports = _open_exports(spark, folder)
     chosen = exports.choose(token, file_name)
-    with cached(exports.scan(chosen)) as lines:
+    with staged(exports.scan(chosen)) as lines:
         records = history_csv.dated_records(lines)
         loaded = run_load(records, output, as_of, history_csv.bad_lines(lines))
     leaders = views.top_latest(loaded.games, loaded.history).collect()
@@ -94,7 +95,7 @@ def run_export_load(
 def read_exports(spark: SparkSession, folder: str | Exports, output: str) -> ExportRecords:
     """Store the records of all files in ``folder`` as one table, with ``bad_lines`` beside it."""
     with (
-        cached(_open_exports(spark, folder).scan_all()) as lines,
+        staged(_open_exports(spark, folder).scan_all()) as lines,
         new_version(spark, output) as version,
     ):
         tables = side_by_side(
@@ -114,7 +115,7 @@ def run_ranking(
 ) -> DataFrame:
     """Clean and load collected rows, and rank the games by their lifetime average."""
     require_columns(raw, RAW_RECORD)
-    with cached(trim_leading_inactive(raw, rule)) as cleaned:
+    with staged(trim_leading_inactive(raw, rule)) as cleaned:
         loaded = run_load(cleaned, output, as_of)
     return views.top_games_avg(loaded.games, loaded.history)
 

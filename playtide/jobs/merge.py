@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.jobs.actions import cached, side_by_side
+from playtide.jobs.actions import side_by_side
 from playtide.operators import merging
 from playtide.schemas import TABLES, require_columns
+from playtide.sources.storage import staged
 from playtide.sources.tables import (
     replace_table,
     scan_parquet,
@@ -65,7 +66,7 @@ def _write_history(history: DataFrame, raw: DataFrame, folder: str, as_of: datet
     require_columns(raw, TABLES["raw_history"])
 
     def write_merged() -> DataFrame:
-        with cached(merging.history_updates(history, raw, as_of)) as updates:
+        with staged(merging.history_updates(history, raw, as_of)) as updates:
             return write_table(merging.apply_updates(history, updates), folder, "player_history")
 
     merged, set_aside = side_by_side(

@@ -48,7 +48,7 @@ def series_date_range(games: DataFrame, history: DataFrame) -> DataFrame:
         F.max("date").alias("end_date"),
     )
     return (
-        join_games(spans, games.where(F.col("game_name").isNotNull()))
+        join_lookup(games.where(F.col("game_name").isNotNull()), spans, ["appid"])
         .groupBy("game_name")
         .agg(
             F.sum("n_points").alias("n_points"),
@@ -73,7 +73,7 @@ def first_groups(rows: DataFrame, n: int = 5) -> DataFrame:
 
 def yearly_scatter(games: DataFrame, history: DataFrame, n: int = 5) -> DataFrame:
     """Monthly averages against the year for the first ``n`` names that have history."""
-    tracked = games.join(history.select("appid").distinct(), "appid", "left_semi")
+    tracked = join_lookup(games, history.select("appid").distinct(), ["appid"], "left_semi")
     return join_games(history, first_groups(tracked, n)).select("game_name", "year", "avg_players")
 
 

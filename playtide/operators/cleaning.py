@@ -7,8 +7,9 @@ where they are read and then filtered by the resulting cut, so their rows are ne
 shuffled. In a short series each row is a stretch of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -39,16 +40,6 @@ class ActivityRule:
         if self.run_length < 1:
             raise ValueError(f"run_length must be at least 1, got {self.run_length}")
 
-    def run_start(self, stretches: WindowSpec) -> Column:
-        """The position at which a run ending in this stretch starts; null if none ends here."""
-        start, unbroken, n_rows = F.lit(None), F.lit(True), F.lit(0)
-        for back in range(self.run_length):
-            unbroken &= F.lag("avg_players", back).over(stretches) >= self.threshold
-            n_rows += F.lag("weight", back).over(stretches)
-            is_run = unbroken & (n_rows >= self.run_length)
-            start = F.when(is_run, F.col("pos") - back).otherwise(start)
-        return start
-
 
 DEFAULT_RULE = ActivityRule()
 # The jobs settle for a shorter run than the operator's default.
@@ -84,11 +75,34 @@ def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[flo
     return SeriesSet.of(stretches, keys, _series_order(stretches))
 
 
+def _with_first_runs(stretches: SeriesSet, rules: Mapping[str, ActivityRule]) -> SeriesSet:
+    """Add, under each rule's name, the position where the series' first run starts, if any."""
+    reach = max(rule.run_length for rule in rules.values()) - 1
+
+    def earlier(name: str, back: int) -> str:
+        return f"{name}_{back}" if back else name
+
+    def recent(series: WindowSpec) -> dict[str, Column]:
+        wanted = product(("avg_players", "weight"), range(1, reach + 1))
+        return {earlier(name, back): F.lag(name, back).over(series) for name, back in wanted}
+
+    def start_of_run_ending_here(rule: ActivityRule) -> Column:
+        start, unbroken, n_rows = F.lit(None), F.lit(True), F.lit(0)
+        for back in range(rule.run_length):
+            unbroken &= F.col(earlier("avg_players", back)) >= rule.threshold
+            n_rows += F.col(earlier("weight", back))
+            is_run = unbroken & (n_rows >= rule.run_length)
+            start = F.when(is_run, F.col("pos") - back).otherwise(start)
+        return start
+
+    first_runs = {name: F.min(start_of_run_ending_here(rule)) for name, rule in rules.items()}
+    return stretches.look_back(reach, recent).with_totals(**first_runs)
+
+
 def _mark(stretches: SeriesSet, rule: ActivityRule) -> DataFrame:
     kept_date = F.when(F.col("kept"), F.col("date"))
     return (
-        stretches.look_back(rule.run_length - 1, lambda each: {"run_start": rule.run_start(each)})
-        .with_totals(first_run=F.min("run_start"))
+        _with_first_runs(stretches, {"first_run": rule})
         .with_columns({"kept": F.col("pos") >= F.coalesce("first_run", F.lit(1))})
         .with_totals(start_date=F.min(kept_date), end_date=F.max(kept_date))
         .rows
@@ -148,17 +162,11 @@ def _cuts(raw: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:
 
 
 def _count_cuts(stretches: SeriesSet, rules: Sequence[ActivityRule]) -> DataFrame:
-    starts = {f"start{index}": rule for index, rule in enumerate(rules)}
-    first_runs = stretches.look_back(
-        max(rule.run_length for rule in rules) - 1,
-        lambda each: {name: rule.run_start(each) for name, rule in starts.items()},
-    ).with_totals(**{f"first_{name}": F.min(name) for name in starts})
-    cuts = (
-        F.sum((F.col("pos") < F.col(f"first_{name}")).cast("int") * F.col("weight"))
-        for name in starts
-    )
+    named = {f"first_run{index}": rule for index, rule in enumerate(rules)}
+    cuts = (F.sum((F.col("pos") < F.col(name)).cast("int") * F.col("weight")) for name in named)
     return (
-        first_runs.rows.groupBy("game_name")
+        _with_first_runs(stretches, named)
+        .rows.groupBy("game_name")
         .agg(F.sum("weight").alias("n_rows"), F.array(*cuts).alias("cuts"))
         .select("game_name", "n_rows", F.posexplode("cuts").alias("rule", "n_cut"))
     )

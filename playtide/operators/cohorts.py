@@ -19,7 +19,7 @@ def cohort_members(history: DataFrame, first_year: int) -> DataFrame:
 
 def cohort_rows(games: DataFrame, history: DataFrame, first_year: int) -> DataFrame:
     """All history rows of a cohort's games, named and in no particular order."""
-    members = games.join(cohort_members(history, first_year), "appid", "left_semi")
+    members = join_lookup(games, cohort_members(history, first_year), ["appid"], "left_semi")
     return join_lookup(history, members, ["appid"])
 
 

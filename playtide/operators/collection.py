@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtide.functions.links import DEFAULT_SITE, page_url
 from playtide.operators import extraction
 from playtide.operators.joins import join_lookup, union_all
-from playtide.operators.ordering import greatest_per_key, number_rows, top_rows
+from playtide.operators.ordering import number_rows, top_rows
 
 LIST_ORDER = ("listing_id", "link_pos")
 FETCH_ORDER = ("fetched_at", "fetch_id")

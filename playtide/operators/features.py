@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.least_squares import CONSTANT_SPREAD
@@ -46,25 +46,30 @@ def game_series(games: DataFrame, history: DataFrame, keys: Sequence[str] = GAME
     return SeriesSet.of(rows, keys, [F.asc_nulls_last(name) for name in columns])
 
 
-def lag_features(series: WindowSpec, lags: Sequence[int], value: str = TARGET) -> dict[str, Column]:
-    """The columns ``lag<n>``: the value ``n`` rows earlier."""
-    return {f"lag{n}": F.lag(value, n).over(series) for n in lags}
+def lag_features(
+    series: SeriesSet, lags: Sequence[int], value: str = TARGET, complete_only: bool = False
+) -> SeriesSet:
+    """Add the columns ``lag<n>``: the value ``n`` rows earlier.
 
+    With ``complete_only``, rows that lack the value or any of these lags are dropped.
+    """
+    names = {f"lag{n}": n for n in lags}
+    return series.look_back(
+        max(lags),
+        lambda rows: {name: F.lag(value, n).over(rows) for name, n in names.items()},
+        keep=is_complete([value, *names]) if complete_only else None,
+    )
 
-def trailing_mean(series: WindowSpec, n: int, value: str = TARGET) -> dict[str, Column]:
-    """The column ``ma<n>``: the mean of the ``n`` rows before, null unless all have a value."""
-    return {f"ma{n}": reduce(add, lag_features(series, range(1, n + 1), value).values()) / n}
 
+def trailing_mean(n: int) -> Column:
+    """The mean of ``lag1`` to ``lag<n>``; null unless all have a value."""
+    return reduce(add, (F.col(f"lag{lag}") for lag in range(1, n + 1))) / n
 
-def add_features(series: SeriesSet, keep: Column | None = None) -> SeriesSet:
-    """Add the lag and calendar features, null where they cannot be had.
 
-    ``keep`` selects rows by their lag features, as in ``SeriesSet.look_back``.
-    """
-    return (
-        series.look_back(3, lambda rows: lag_features(rows, (1, 2)) | trailing_mean(rows, 3), keep)
-        .with_columns({"month_num": calendar_month(F.col("date"))})
-        .with_columns(cyclical_month(F.col("month_num")))
+def _add_features(series: SeriesSet, complete_only: bool) -> SeriesSet:
+    month_num = calendar_month(F.col("date"))
+    return lag_features(series, (1, 2, 3), complete_only=complete_only).with_columns(
+        {"ma3": trailing_mean(3), "month_num": month_num, **cyclical_month(month_num)}
     )
 
 
@@ -77,7 +82,7 @@ def build_features(
     """
     dated = history.where(F.col("date").isNotNull())
     series = game_series(filter_games(games, names), dated, keys)
-    return add_features(series, keep=is_complete([TARGET, "ma3"]))
+    return _add_features(series, complete_only=True)
 
 
 def with_length(series: SeriesSet) -> SeriesSet:
@@ -120,7 +125,7 @@ def split_summary(split: SeriesSet) -> DataFrame:
 
 def missing_value_audit(games: DataFrame, history: DataFrame) -> DataFrame:
     """Each game's missing feature and target values before incomplete rows are dropped."""
-    series = add_features(game_series(games, history.drop("peak_players")))
+    series = _add_features(game_series(games, history.drop("peak_players")), complete_only=False)
     return series.rows.groupBy(*series.keys).agg(
         F.count("*").alias("n_rows"),
         _missing_cells(FULL_FEATURES).alias("missing_x"),

@@ -23,6 +23,8 @@ from playtide.operators.series import SeriesSet
 # Events tend to reverse while ordinary changes tend to continue, so they get own weights.
 _ORDINARY_CHANGE = 0.3
 _YEAR = 12
+# No prediction moves the logarithm further than this, which keeps it finite on any input.
+_MAX_CHANGE = 10.0
 # A light penalty steadies the growth model when there are few train rows.
 _GROWTH_PENALTY = 10.0
 # The order in which tasks finish moves a weight's last digits; dropping them makes runs equal.
@@ -50,8 +52,8 @@ def _log_players(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name), F.lit(0.0)))
 
 
-def _ordinary(change: Column) -> Column:
-    return F.least(F.greatest(change, F.lit(-_ORDINARY_CHANGE)), F.lit(_ORDINARY_CHANGE))
+def _clip(change: Column, limit: float) -> Column:
+    return F.least(F.greatest(change, F.lit(-limit)), F.lit(limit))
 
 
 def _growth_features(split: SeriesSet) -> tuple[DataFrame, list[str]]:
@@ -74,7 +76,7 @@ def _growth_features(split: SeriesSet) -> tuple[DataFrame, list[str]]:
     rows = split.with_columns(own).look_back(_YEAR, history).rows
     rows = rows.withColumn("shortfall", F.col("year_level") - F.col("level"))
     changes = ["last_growth", "earlier_growth", "year_ago_growth", "shortfall"]
-    ordinary = {f"ordinary_{name}": _ordinary(F.col(name)) for name in changes}
+    ordinary = {f"ordinary_{name}": _clip(F.col(name), _ORDINARY_CHANGE) for name in changes}
     features = ["level", "youth", "month_sin", "month_cos", *changes, *ordinary]
     return rows.withColumns(ordinary), features
 
@@ -91,7 +93,7 @@ def pooled_growth_forecast(split: SeriesSet) -> DataFrame:
     model = fitted.select(
         *(F.round(name, _WEIGHT_DIGITS).alias(name) for name in model_columns(features))
     )
-    growth = F.coalesce(linear_value(features), F.lit(0.0))
+    growth = _clip(F.coalesce(linear_value(features), F.lit(0.0)), _MAX_CHANGE)
     return attach_models(rows.where(in_split(VALIDATION, TEST)), model, keys=()).select(
         *split.keys,
         "pos",

@@ -55,7 +55,7 @@ def top_games_avg(games: DataFrame, history: DataFrame) -> DataFrame:
         F.count("*").alias("months_tracked"),
     )
     return (
-        join_games(lifetime, games)
+        join_lookup(games, lifetime, ["appid"])
         .select("game_name", *lifetime.columns)
         .orderBy(F.desc("avg_avg_players"), "appid", "game_name")
     )
@@ -72,9 +72,9 @@ def yearly_trends(games: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def expose(rows: DataFrame, name: str) -> DataFrame:
-    """Register ``rows`` as a temporary view, replacing one of that name, and return the view."""
+    """Register ``rows`` as a temporary view, replacing one of that name, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def register_views(games: DataFrame, history: DataFrame) -> None:

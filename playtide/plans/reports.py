@@ -86,10 +86,12 @@ FROM ({LATEST_PLAYER_DATA_SQL})
 QUALIFY place <= 5
 """
 
-# Spark SQL over the registered views. The yearly view has no id, so it is joined by name.
+# Spark SQL over the registered views. The yearly view has no id, so it is joined by name;
+# the hint gives that join its own shuffle, in which a very common name can be split.
 _LATEST_AGAINST_LIFETIME = """
 WITH best_years AS (
-    SELECT game_name, max(avg_players_year) AS best_year_avg FROM yearly_trends GROUP BY game_name
+    SELECT /*+ REBALANCE */ game_name, max(avg_players_year) AS best_year_avg
+    FROM yearly_trends GROUP BY game_name
 ),
 records AS (
     SELECT game_name, appid, avg_avg_players AS lifetime_avg, best_year_avg

@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.errors import MissingInput
+from playtide.schemas import TABLES
 from playtide.sources import storage, versions
 from playtide.sources.history_csv import check_lines, records_path, scan_csv
 
@@ -86,8 +88,10 @@ class ExportFolder(Exports):
         ]
 
     def files(self) -> DataFrame:
-        listing = self._spark.createDataFrame(self._entries, "file_name string, millis long")
-        return listing.select("file_name", F.timestamp_millis("millis").alias("modified_at"))
+        names = pa.array([entry.name for entry in self._entries], pa.string())
+        times = pa.array([entry.modified_ms for entry in self._entries], pa.timestamp("ms"))
+        listing = pa.table({"file_name": names, "modified_at": times})
+        return self._spark.createDataFrame(listing, TABLES["export_files"])
 
     def scan_all(self) -> DataFrame:
         paths = filter(None, (self._text_path(entry.name) for entry in self._entries))

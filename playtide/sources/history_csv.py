@@ -25,6 +25,7 @@ _DIALECT = {
 _HEADER_START = "appid,"
 _EMPTY_RECORD = "," * (len(CLEANED_RECORD) - 1)
 _RECORDS_FOLDER = "records"
+_SCHEMA_FILE = "_SCHEMA"
 
 _TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
 _VALUE_PATTERNS = {
@@ -99,11 +100,13 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def write_csv(records: DataFrame, folder: str) -> DataFrame:
-    """Write headed CSV files into a job's output folder and return them as read back."""
+    """Write headed CSV files and their schema into a job's output folder, and read them back."""
+    spark = records.sparkSession
     records.write.options(**_DIALECT).csv(
         records_path(folder), header=True, lineSep="\n", emptyValue=""
     )
-    return _read_written(records.sparkSession, folder, records.schema)
+    storage.write_text(spark, f"{folder}/{_SCHEMA_FILE}", records.schema.toDDL())
+    return _read_written(spark, folder)
 
 
 def records_path(folder: str) -> str:
@@ -111,10 +114,10 @@ def records_path(folder: str) -> str:
     return f"{folder}/{_RECORDS_FOLDER}"
 
 
-def _read_written(spark: SparkSession, folder: str, schema: StructType | None) -> DataFrame:
+def _read_written(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(
         storage.escape_glob(records_path(folder)),
-        schema=schema,
+        schema=storage.read_text(spark, f"{folder}/{_SCHEMA_FILE}"),
         header=True,
         lineSep="\n",
         multiLine=True,
@@ -134,9 +137,9 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
         lines = spark.read.text(storage.escape_glob(path))
         return check_lines(lines.select(file_name, F.col("value").alias("line_text")))
 
-    folder = versions.current_version(spark, path)
-    has_date = "date" in _read_written(spark, folder, schema=None).columns
-    return _read_written(spark, folder, CLEANED_RECORD if has_date else RAW_RECORD).select(
+    records = _read_written(spark, versions.current_version(spark, path))
+    has_date = "date" in records.columns
+    return records.select(
         file_name,
         *RAW_RECORD.names,
         F.col("date") if has_date else F.lit(None).cast("date").alias("date"),

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,13 +113,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _write_and_read_back(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and tells the
     optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _write_and_read_back(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for rows that are needed only while outputs are written from them."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _write_and_read_back(rows, folder)
+    finally:
+        remove_own_folder(rows.sparkSession, folder)

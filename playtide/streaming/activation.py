@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, with_dates
 from playtide.streaming.job import StreamJob, keep_current
 
+# Readings travel and are stored as packed arrays of this type.
+_READING = np.dtype([("appid", "<i8"), ("day", "<i4"), ("stamp", "<i8")])
+# A call of the stateful function costs far more than one game's work, so neighbouring ids
+# share a state. Changing this number invalidates saved progress.
+_IDS_PER_STATE = 256
 _BATCHES_PER_REDUCTION = 100
 
 
@@ -37,51 +43,68 @@ def activation_month(raw: DataFrame, folder: str, rule: ActivityRule = JOB_RULE)
         .select("appid", F.unix_date("date").alias("day"), stamp.alias("stamp"))
     )
     activations = (
-        readings.mapInArrow(_bundle_by_game, "appid long, days array<int>, stamps array<long>")
-        .groupBy("appid")
+        readings.mapInArrow(_bundle, "id_range long, readings binary")
+        .groupBy("id_range")
         .applyInPandasWithState(
-            partial(_update_game, rule.run_length),
-            outputStructType="appid long, n_months long, active_from int, months_before long",
-            stateStructType="days array<int>, stamps array<long>",
+            partial(_update_games, rule.run_length),
+            outputStructType="appid long, n_months long, start long, start_day int",
+            stateStructType="readings binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .withColumn("active_from", F.date_from_unix_date("active_from"))
+        .select(
+            "appid",
+            "n_months",
+            F.when(F.col("start") >= 0, F.date_from_unix_date("start_day")).alias("active_from"),
+            F.greatest("start", F.lit(0)).alias("months_before"),
+        )
     )
     return keep_current(activations, folder, ["appid"])
 
 
-def _bundle_by_game(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink a task's rows to one bundle of winning stamps per game before the shuffle.
+def _winners(readings: np.ndarray) -> np.ndarray:
+    """Each game's winning reading of each month, by game and month."""
+    ordered = readings[np.lexsort([readings[name] for name in ("stamp", "day", "appid")])]
+    months = ordered[["appid", "day"]]
+    return ordered[np.append(months[1:] != months[:-1], True)]
+
+
+def _split_by(keys: np.ndarray, readings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    distinct, starts = np.unique(keys, return_index=True)
+    return zip(distinct.tolist(), np.split(readings, starts[1:]))
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink a task's rows to one bundle of winning readings per state before the shuffle.
 
     Spark allows no aggregation ahead of a stateful function, and without this step all
     rows of a constantly visited game would go to one task.
     """
     while chunk := list(islice(batches, _BATCHES_PER_REDUCTION)):
-        months = pa.Table.from_batches(chunk).group_by(["appid", "day"], use_threads=False)
-        games = months.aggregate([("stamp", "max")]).group_by("appid", use_threads=False)
-        bundles = games.aggregate([("day", "list"), ("stamp_max", "list")])
-        yield from bundles.rename_columns(["appid", "days", "stamps"]).to_batches()
+        winners = _winners(np.rec.fromarrays(pa.concat_batches(chunk).columns, _READING))
+        bundles = dict(_split_by(winners["appid"] // _IDS_PER_STATE, winners))
+        packed = [bundle.tobytes() for bundle in bundles.values()]
+        yield pa.record_batch({"id_range": list(bundles), "readings": packed})
 
 
-def _update_game(
-    run_length: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+def _update_games(
+    run_length: int, id_range: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    stamps = dict(zip(*state.get)) if state.exists else {}
+    """Merge arriving bundles into the state, and report on the games that they mention.
+
+    ``start`` is the index of the month that begins a game's first run, or -1 without one.
+    """
+    (known,), touched = state.getOption or (b"",), set()
     for bundles in arrivals:
-        for new_days, new_stamps in zip(bundles["days"], bundles["stamps"]):
-            for day, stamp in zip(new_days.tolist(), new_stamps.tolist()):
-                stamps[day] = max(stamp, stamps.get(day, stamp))
-    days = sorted(stamps)
-    state.update((days, [stamps[day] for day in days]))
-
-    activity = "".join(str(stamps[day] % 2) for day in days)
-    start = activity.find("1" * run_length)
-    yield pd.DataFrame(
-        {
-            "appid": list(key),
-            "n_months": [len(days)],
-            "active_from": [days[start] if start >= 0 else None],
-            "months_before": [max(start, 0)],
-        }
-    )
+        arrived = b"".join(bundles["readings"])
+        touched.update(np.frombuffer(arrived, _READING)["appid"].tolist())
+        known = _winners(np.frombuffer(known + arrived, _READING)).tobytes()
+    state.update((known,))
+
+    readings, rows = np.frombuffer(known, _READING), []
+    for appid, months in _split_by(readings["appid"], readings):
+        if appid in touched:
+            activity = (months["stamp"] % 2).astype(np.uint8).tobytes()
+            start = activity.find(bytes([1] * run_length))
+            rows.append((appid, len(months), start, months["day"][start]))
+    yield pd.DataFrame(np.array(rows), columns=["appid", "n_months", "start", "start_day"])
