@@ -123,13 +123,14 @@ def walk_forward(
     """
     passed_on = [*features.keys, "pos", "date", "y", "naive"]
     inputs = [name for setup in setups.values() for name in setup.features]
-    roles = {"y": F.col(target), "naive": F.col(NAIVE), "_due": F.lit(True) if only is None else only}
+    wanted = F.lit(True) if only is None else only
+    roles = {"y": F.col(target), "naive": F.col(NAIVE), "_wanted": wanted}
     series = features.with_columns(roles).map_rows(
-        lambda rows: rows.select(*dict.fromkeys([*passed_on, *inputs, "_due"]))
+        lambda rows: rows.select(*dict.fromkeys([*passed_on, *inputs, "_wanted"]))
     )
 
     def predict(batch: pa.RecordBatch, due: np.ndarray) -> pa.RecordBatch:
-        due = due[batch["_due"].fill_null(False).to_numpy(zero_copy_only=False)[due]]
+        due = due[batch["_wanted"].fill_null(False).to_numpy(zero_copy_only=False)[due]]
         pos = batch["pos"].to_numpy()[due]
 
         @cache

@@ -86,7 +86,8 @@ def preview_rows(history: DataFrame, n: int = 10) -> DataFrame:
 def ingest_report(ranking: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """The number of records that each ranked listing yields, zeros included."""
     rows = extraction.explode_rows(listed_pages(ranking, game_pages, site))
-    counts = extraction.accepted_rows(extraction.type_history_rows(rows), "url").groupBy("url").count()
+    accepted = extraction.accepted_rows(extraction.type_history_rows(rows), "url")
+    counts = accepted.groupBy("url").count()
     return join_lookup(_with_url(ranking, site), counts, ["url"], "left").select(
         "rank", "appid", "game_name", F.coalesce("count", F.lit(0)).alias("n_records")
     )

@@ -30,7 +30,8 @@ def is_fetched() -> Column:
 
 def failure_reason(status: Column) -> Column:
     """Why a fetch that ended with ``status`` brought no page."""
-    return F.when(status.isNull(), "no_answer").when(status == 200, "no_body").otherwise("bad_status")
+    answered = F.when(status == 200, "no_body").otherwise("bad_status")
+    return F.when(status.isNull(), "no_answer").otherwise(answered)
 
 
 def filter_fetched(pages: DataFrame) -> DataFrame:

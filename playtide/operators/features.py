@@ -26,6 +26,7 @@ FULL_FEATURES = ("lag1", "lag2", "ma3", "month_num")
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+_ROW_ORDER = ("date", "appid", "avg_players", "peak_players")
 _SHORT_NAMES = {"month_sin": "sin", "month_cos": "cos"}
 
 
@@ -41,7 +42,7 @@ def in_split(*splits: str) -> Column:
 
 def game_series(games: DataFrame, history: DataFrame, keys: Sequence[str] = GAME_KEY) -> SeriesSet:
     """The named history as series in date order; the id and the counts order equal dates."""
-    columns = [name for name in ("date", "appid", TARGET, "peak_players") if name in history.columns]
+    columns = [name for name in _ROW_ORDER if name in history.columns]
     rows = join_games(history.select(*columns), games)
     return SeriesSet.of(rows, keys, [F.asc_nulls_last(name) for name in columns])
 
@@ -145,6 +146,7 @@ def standardize(split: SeriesSet, columns: Sequence[str] = SEASONAL_FEATURES) ->
         totals |= {f"{name}_mean": F.avg(train_value), f"{name}_sd": F.stddev_pop(train_value)}
         deviation = F.col(f"{name}_sd")
         scale = F.when(deviation < CONSTANT_SPREAD, 1.0).otherwise(deviation)
-        scores.append(((F.col(name) - F.col(f"{name}_mean")) / scale).alias(f"z_{short_name(name)}"))
+        centred = F.col(name) - F.col(f"{name}_mean")
+        scores.append((centred / scale).alias(f"z_{short_name(name)}"))
     rows = split.with_totals(**totals).rows.where(F.col("n_train") > 0)
     return rows.select(*split.keys, "pos", "date", "split", *scores)

@@ -57,8 +57,12 @@ def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
     current names only stops renamed games from doubling. If ``games`` comes from an earlier
     merge, its ``first_seen`` and ``last_seen`` carry over.
     """
-    visits = raw.select("appid", "game_name", "scraped_at").withColumns(
-        {"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at"), "stored": F.lit(False)}
+    visits = raw.select(
+        "appid",
+        "game_name",
+        F.lit(False).alias("stored"),
+        F.col("scraped_at").alias("first_seen"),
+        F.col("scraped_at").alias("last_seen"),
     )
     names = (
         union_all(visits, games.withColumn("stored", F.lit(True)))

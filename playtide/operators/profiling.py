@@ -41,7 +41,7 @@ def top_by_records(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def parse_month_labels(records: DataFrame, as_of: datetime.date) -> DataFrame:
-    """Each distinct label as cleaning reads it (``date``) and as loading does, and if they agree."""
+    """Each distinct label as cleaning and as loading read it, and whether the two agree."""
     label = F.col("month")
     same_month = (F.year("date") == F.col("year")) & (F.month("date") == F.col("month_num"))
     return (

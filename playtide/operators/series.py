@@ -33,8 +33,9 @@ GAME_KEY = ("game_name",)
 SPLIT_SETTING = "spark.playtide.series.maxRowsPerTask"
 DEFAULT_MAX_ROWS = 65_536
 
-# These bound the two broadcast tables. A series outside the longest 10,000 holds under a
-# ten-thousandth of all rows and is left whole; blocks grow once there would be too many.
+# Whatever is broadcast here has one row per long series or per block, so these bound it.
+# A series outside the longest 10,000 holds under a ten-thousandth of all rows and is treated
+# as short, with the same results. Blocks grow once there would be too many.
 _MAX_LONG_SERIES = 10_000
 _MAX_BLOCKS = 50_000
 
@@ -157,7 +158,8 @@ class SeriesSet:
 
         def joined(rows: DataFrame) -> DataFrame:
             named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-            return rows.join(F.broadcast(rows.groupBy(*self.keys).agg(*named)), list(self.keys))
+            totals = rows.groupBy(*self.keys).agg(*named)
+            return rows.drop(*aggregates).join(F.broadcast(totals), list(self.keys))
 
         windowed = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
         return self._each(lambda rows: rows.withColumns(windowed), joined)

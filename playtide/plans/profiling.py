@@ -66,7 +66,8 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSTRAINT_REPORT_SQL = """
 SELECT 'games_appid_unique' AS rule, count(*) - count(DISTINCT appid) AS violations FROM games
 UNION ALL SELECT 'games_game_name_not_null', count(*) - count(game_name) FROM games
-UNION ALL SELECT 'history_appid_in_games', count(*) FROM player_history ANTI JOIN games USING (appid)
+UNION ALL SELECT 'history_appid_in_games', count(*)
+    FROM player_history ANTI JOIN games USING (appid)
 UNION ALL SELECT 'history_month_not_null', count(*) - count(month) FROM player_history
 UNION ALL SELECT 'history_avg_players_not_null', count(*) - count(avg_players) FROM player_history
 UNION ALL SELECT 'history_peak_players_not_null', count(*) - count(peak_players) FROM player_history
@@ -130,7 +131,7 @@ def approx_games_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the monthly averages per year, to judge the cleaning threshold."""
+    """Estimated quantiles of the monthly averages per year, to set a cleaning threshold by."""
     return sketches.approx_player_quantiles(_records(spark, data_dir))
 
 

@@ -36,7 +36,9 @@ def forecast_errors(raw: DataFrame, folder: str, games: DataFrame, history: Data
         matches = join_lookup(batch, awaited, ["game_name", "month"])
         return matches.select(*forecasts.columns, "actual", "scraped_at")
 
-    checked = UpsertTable(f"{folder}/result", match(actuals), ["game_name"], ["scraped_at", "actual"])
+    checked = UpsertTable(
+        f"{folder}/result", match(actuals), ["game_name"], precedence=["scraped_at", "actual"]
+    )
 
     def errors() -> DataFrame:
         return checked.read().agg(

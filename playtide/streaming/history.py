@@ -26,7 +26,8 @@ def history_upsert(raw: DataFrame, folder: str) -> StreamJob:
         copies = batch.where(~has_label).groupBy(batch_column, *rows.columns)
         return copies.agg(F.count("*").alias("n_rows"))
 
-    readings = UpsertTable(f"{folder}/result", rows, HISTORY_KEY, [*READING_PRECEDENCE, "game_name"])
+    precedence = [*READING_PRECEDENCE, "game_name"]
+    readings = UpsertTable(f"{folder}/result", rows, HISTORY_KEY, precedence)
     set_aside = UpsertTable(
         f"{folder}/unlabelled_rows", unlabelled(rows, 0), ["batch_id", *rows.columns]
     )

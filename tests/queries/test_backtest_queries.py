@@ -41,7 +41,8 @@ def summaries(data_dir, window, features=SEASONAL, alpha=0):
 
 
 def test_backtest_summary(spark, data_dir):
-    assert_same_rows(backtests.backtest_summary(spark, data_dir), summaries(data_dir, 24), abs_=1e-6)
+    expected = summaries(data_dir, 24)
+    assert_same_rows(backtests.backtest_summary(spark, data_dir), expected, abs_=1e-6)
 
 
 def test_window_sweep(spark, data_dir):
@@ -77,7 +78,8 @@ def test_select_best_window(spark, data_dir):
     runs = {window: series.backtests(data_dir, window, SEASONAL, 0) for window in (12, 24, 36)}
     expected = []
     for name, (rows, _) in runs[36].items():
-        maes = {size: errors(rows["y"], run[name][1][-len(rows) :])[0] for size, run in runs.items()}
+        shared = {size: run[name][1][-len(rows) :] for size, run in runs.items()}
+        maes = {size: errors(rows["y"], predictions)[0] for size, predictions in shared.items()}
         best = min(size for size, mae in maes.items() if mae <= min(maes.values()) + 1e-4)
         expected.append((name, len(rows), *maes.values(), errors(rows["y"], rows["lag1"])[0], best))
     assert_same_rows(backtests.select_best_window(spark, data_dir), expected, abs_=1e-6)

@@ -36,7 +36,8 @@ def test_bad_export_lines(spark, data_dir):
     expected = [
         (line["file_name"], text)
         for line in records.read(data_dir, "export_lines")
-        if (text := line["line_text"]) and not (text.startswith("appid,") or records.parse_line(text))
+        if (text := line["line_text"])
+        if not text.startswith("appid,") and records.parse_line(text) is None
     ]
     assert_same_rows(exports.bad_export_lines(spark, data_dir), expected)
 

@@ -66,9 +66,10 @@ def test_fit_linear(spark, data_dir):
 def test_score_stored_models(spark, data_dir):
     expected = []
     for name, rows in stored_series(data_dir).items():
-        values = predict(fit(rows[:-8], SEASONAL), rows, SEASONAL) if len(rows) > 8 else None
-        for pos, row in enumerate(rows, 1):
-            scored = (None, None) if values is None else (values[pos - 1], row["y"] - values[pos - 1])
+        model = fit(rows[:-8], SEASONAL) if len(rows) > 8 else None
+        values = [None] * len(rows) if model is None else predict(model, rows, SEASONAL)
+        for pos, (row, value) in enumerate(zip(rows, values), 1):
+            scored = value, None if value is None else row["y"] - value
             expected.append((name, pos, row["date"], split_of(pos, len(rows)), row["y"], *scored))
     assert_same_rows(models.score_stored_models(spark, data_dir), expected, abs_=1e-6)
 
@@ -133,13 +134,13 @@ def test_pooled_seasonal_model(spark, data_dir):
     def pooled(part):
         return np.concatenate([rows[part] for rows in stored_series(data_dir).values()])
 
-    train = pooled(slice(-8))
+    train, validation, test = map(pooled, [slice(-8), slice(-8, -2), slice(-2, None)])
     model = fit(train, SEASONAL)
     expected = [
         (split, len(train), len(rows), *model)
         + errors(rows["y"], predict(model, rows, SEASONAL))
         + errors(rows["y"], rows["lag1"])
-        for split, rows in [("validation", pooled(slice(-8, -2))), ("test", pooled(slice(-2, None)))]
+        for split, rows in [("validation", validation), ("test", test)]
     ]
     assert_same_rows(models.pooled_seasonal_model(spark, data_dir), expected, abs_=1e-6)
 

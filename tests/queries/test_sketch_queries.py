@@ -71,7 +71,8 @@ def test_approx_top_by_records(spark, data_dir):
 
 def test_frequent_names_survive_a_sketch_that_overflows(spark):
     row = F.col("id")
-    name = F.when(row < 100, "early").when(row % 499 == 1, "scattered").otherwise(row.cast("string"))
+    frequent = F.when(row < 100, "early").when(row % 499 == 1, "scattered")
+    name = frequent.otherwise(row.cast("string"))
     names = spark.range(50_000, numPartitions=7).select(name.alias("game_name"))
     found = sketches.approx_top_by_records(names).collect()
     assert set(found) == {("early", 100, 50_000), ("scattered", 100, 50_000)}

@@ -59,7 +59,9 @@ def history_row(*cells):
 
 
 def history_page(readings):
-    rows = (history_row(month, f"{avg:,}", "+1", "+1%", f"{peak:,}") for month, avg, peak in readings)
+    rows = (
+        history_row(month, f"{avg:,}", "+1", "+1%", f"{peak:,}") for month, avg, peak in readings
+    )
     return f'<table class="wide common-table">{HEADER_ROW}{"".join(rows)}</table>'
 
 
@@ -78,8 +80,8 @@ def _wander(rng, length, level):
 
 def _readings(values, first_year=2012, step=1):
     return [
-        (label(index * step, first_year), value, None if value is None else int(value * 1.7) + index)
-        for index, value in enumerate(values)
+        (label(n * step, first_year), value, None if value is None else int(value * 1.7) + n)
+        for n, value in enumerate(values)
     ]
 
 
@@ -167,7 +169,9 @@ def _game_pages(games):
         [
             "<table class=frame><tr><td><TABLE class='common-table'>",
             history_row("May 2020", 1, 2, 3, 4),
-            history_row("<b>June</b> 2020", "<b>1,2</b> <i>.5</i>", "", "", '<a title="a > b">7</a>'),
+            history_row(
+                "<b>June</b> 2020", "<b>1,2</b> <i>.5</i>", "", "", '<a title="a > b">7</a>'
+            ),
             history_row("", "-", "x", "x", "", "extra"),
             history_row("July\n2020", "&nbsp;8.5 ", "", "", "1&#44;0<!-- 9 -->00"),
             *(history_row("May 2021", avg, "", "", 5) for avg in ("n/a", "NaN", "1d", "1e999")),
@@ -175,7 +179,8 @@ def _game_pages(games):
             history_row("short", 1),
             f"<!-- {history_row(1, 2, 3, 4, 5)} --><script>{history_row(1, 2, 3, 4, 5)}</script>",
             f"</TABLE></td></tr></table><table class=Common-Table>{history_row(1, 2, 3, 4, 5)}",
-            "</table><table class=common-table><tr><td>May 2023</td><td>1</td><td/><td></td><td>4,2",
+            "</table><table class=common-table>",
+            "<tr><td>May 2023</td><td>1</td><td/><td></td><td>4,2",
         ]
     )
     fetches = [
@@ -201,9 +206,10 @@ def _game_pages(games):
 
 
 def _export_lines():
+    readings = _readings([9.0, 600.0, 9.0, 600.0])
     lines = [
         "appid,game_name,month,avg_players,peak_players",
-        *(f'1,"A ""B"", C",{month},{avg},{peak}' for month, avg, peak in _readings([9.0, 600.0] * 2)),
+        *(f'1,"A ""B"", C",{month},{avg},{peak}' for month, avg, peak in readings),
         '1,"A ""B"", C",Last 30 Days,7.5E2,9',
         "",
         " ",
@@ -241,8 +247,9 @@ def tables():
         "wishlist.csv": 3,
     }
     requests = ["Hot", "Hot", "HOT", "Holes", "Placeholder", "Odd labels", "Undated", "", " ", None]
+    pairs = [(appid, name) for appid, names, _ in games for name in names]
     return {
-        "games": [(appid, name) for appid, names, _ in games for name in names] + [(78, " Unplayed")],
+        "games": [*pairs, (78, " Unplayed")],
         "player_history": _player_history(games),
         "raw_history": _raw_history(games),
         "watchlist": list(enumerate(requests)),

@@ -65,7 +65,8 @@ def fit(rows, features, alpha=0):
     if alpha:
         scale = np.where(varies, x.std(axis=0), 1)
         z = centred / scale
-        weights = np.linalg.solve(z.T @ z + alpha * np.eye(len(scale)), z.T @ (y - y.mean())) / scale
+        penalised = z.T @ z + alpha * np.eye(len(scale))
+        weights = np.linalg.solve(penalised, z.T @ (y - y.mean())) / scale
     else:
         inverse = np.linalg.pinv(centred, rcond=1e-10)
         weights = inverse @ (y - y.mean())

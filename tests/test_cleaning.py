@@ -75,7 +75,8 @@ def test_samples_go_by_label_unless_told_otherwise(spark):
     raw = monthly_records(spark, {"A": [1, 600, 600, 600], "B": [1]})
 
     def first_months(**options):
-        return dict(before_after_sample(raw, ["A"], n=1, **options).select("stage", "month").collect())
+        sample = before_after_sample(raw, ["A"], n=1, **options)
+        return dict(sample.select("stage", "month").collect())
 
     assert first_months() == {"before": "April 2012", "after": "April 2012"}
     assert first_months(order_by="date") == {"before": "January 2012", "after": "February 2012"}

@@ -67,7 +67,8 @@ def test_counts_are_zero_when_absent_and_null_when_unreadable(spark):
         cell = numbers.clean_cell(text)
         return F.struct(numbers.parse_count(cell, "double"), numbers.parse_count(cell, "bigint"))
 
-    unreadable = dict.fromkeys(["n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "."], (None, None))
+    misfits = ["n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "."]
+    unreadable = dict.fromkeys(misfits, (None, None))
     readable = {"": (0, 0), "-": (0, 0), "1,200": (1200, 1200), "-3": (-3, -3), "12.0": (12, None)}
     assert_maps(spark, both, readable | unreadable | {"1" + "0" * 19: (1e19, None)})
 

@@ -43,9 +43,10 @@ def test_collection_carries_on_past_failures_and_reports_them(fetched, tmp_path)
 
     assert result.report == {"listings": 4, "failed_listings": 1, "records": 2, "rejected_rows": 2}
     assert tuples(result.failed_listings.select("appid", "game_name")) == [(2, "Lost")]
+    cells = ["June 2020", "7", "+1", "+1%", "12.5"]
     assert_same_rows(
         result.rejected_rows.select("game_name", "cells", "reason"),
-        [(name, ["June 2020", "7", "+1", "+1%", "12.5"], "peak_players") for name in ("A", "A again")],
+        [(name, cells, "peak_players") for name in ("A", "A again")],
     )
     lines = {line for part in tmp_path.rglob("*.csv") for line in part.read_text().splitlines()}
     assert lines == {
@@ -158,7 +159,7 @@ def test_stored_models_score_new_rows_by_their_own_features_and_target(spark, tm
 def test_the_pooled_forecast_reports_both_errors_per_split(spark, tmp_path):
     split = chronological_split(monthly_features(spark, {"A": [100 * 1.1**n for n in range(40)]}))
     report = forecast.run_pooled_forecast(split, str(tmp_path)).report
-    assert {name: errors["n_rows"] for name, errors in report.items()} == {"validation": 6, "test": 2}
+    assert [report[name]["n_rows"] for name in ("validation", "test")] == [6, 2]
     assert all(errors["msle"] < errors["naive_msle"] / 100 for errors in report.values())
 
 

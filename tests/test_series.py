@@ -32,13 +32,18 @@ def test_only_series_above_the_setting_are_split(series):
 @pytest.mark.parametrize("reach", [1, 40, 55])
 def test_looking_back_crosses_blocks(series, reach):
     lagged = series.look_back(reach, lambda window: {"back": F.lag("value", reach).over(window)})
-    expected = [(*key, pos, 10 * (pos - reach) if pos > reach else None) for key, pos in positions()]
+    expected = [
+        (*key, pos, 10 * (pos - reach) if pos > reach else None) for key, pos in positions()
+    ]
     assert_same_rows(lagged.rows.drop("value"), expected)
 
 
 def test_kept_rows_are_numbered_anew_and_totals_follow(series):
-    kept = series.look_back(0, lambda _: {"third": F.col("value") % 30 == 0}, keep=F.col("third"))
-    expected = [(*key, 10 * pos, pos // 3, LENGTHS[key] // 3) for key, pos in positions() if not pos % 3]
+    counted = series.with_totals(n=F.count("*"))
+    kept = counted.look_back(0, lambda _: {"third": F.col("value") % 30 == 0}, keep=F.col("third"))
+    expected = [
+        (*key, 10 * pos, pos // 3, LENGTHS[key] // 3) for key, pos in positions() if pos % 3 == 0
+    ]
     assert_same_rows(kept.with_totals(n=F.count("*")).rows.drop("third"), expected)
 
 

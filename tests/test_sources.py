@@ -58,10 +58,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("width", [5, 6])
 def test_csv_output_reads_back_exactly(spark, tmp_path, width):
-    names = ['A "B", C', "ends in \\", '\\"', " padded ", "NA", "null", "#1", "霧灯 🎲", "a\r\nb\n", None]
-    values = [0.1 + 0.2, 1e-7, 123456789.25, None]
+    names = ['A "B", C', "ends in \\", '\\"', " padded ", "a\r\nb\n"]
+    names += ["NA", "null", "#1", "霧灯 🎲", None]
+    values, date = [0.1 + 0.2, 1e-7, 123456789.25, None], datetime.date(1500, 5, 1)
     rows = [
-        (2**40 + index, name, "May 2020", values[index % 4], index, datetime.date(1500, 5, 1))[:width]
+        (2**40 + index, name, "May 2020", values[index % 4], index, date)[:width]
         for index, name in enumerate(names)
     ]
     with versions.new_version(spark, str(tmp_path)) as folder:
