@@ -13,7 +13,7 @@ from playtide.jobs.collect import run_collection
 from playtide.jobs.forecast import run_forecast_study
 from playtide.jobs.load import open_store, run_export_load
 from playtide.operators.cleaning import JOB_RULE, ActivityRule
-from playtide.sources import versions
+from playtide.sources import storage, versions
 from playtide.sources.tables import scan_parquet, scan_tables, table_path
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ STAGES = {
     "load": "store",
     "forecast": "forecast",
 }
+_PAGE_TABLES = ("ranking_pages", "game_pages")
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Chain:
 
     ``pages_dir`` holds the tables ``ranking_pages`` and ``game_pages``. A finished stage
     leaves a record of its input and settings, and counts as done while those still hold.
+    Newly fetched pages therefore start the chain afresh.
     """
 
     spark: SparkSession
@@ -59,7 +61,7 @@ class Chain:
         spark, output = self.spark, self.output(stage)
         match stage:
             case "collect":
-                pages = scan_tables(spark, self.pages_dir, "ranking_pages", "game_pages")
+                pages = scan_tables(spark, self.pages_dir, *_PAGE_TABLES)
                 run_collection(*pages, output, site=self.site)
             case "clean":
                 run_cleaning(spark, self.output("collect"), output, self.rule)
@@ -88,7 +90,7 @@ class Chain:
         """What a stage's output depends on."""
         match stage:
             case "collect":
-                return {"input": self.pages_dir, "site": self.site}
+                return {"input": self._page_sizes(), "site": self.site}
             case "clean":
                 return {"input": self._version_of("collect", stage), **asdict(self.rule)}
             case "load":
@@ -97,6 +99,12 @@ class Chain:
                 return {"input": self._version_of("load", stage)}
         raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
 
+    def _page_sizes(self) -> dict[str, int]:
+        paths = [table_path(self.pages_dir, name) for name in _PAGE_TABLES]
+        for path in paths:
+            storage.require(self.spark, path, "input of stage collect")
+        return {path: storage.size_in_bytes(self.spark, path) for path in paths}
+
     def _version_of(self, earlier: str, needed_by: str) -> str:
         version = versions.find_current(self.spark, self.output(earlier))
         if version is None:

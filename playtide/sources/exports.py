@@ -75,17 +75,17 @@ class ExportTables(Exports):
 
 
 class ExportFolder(Exports):
-    """Exports in a folder. Each is a file, a folder of part files or a job's CSV output."""
+    """Exports in a folder. Each is a file, a folder of part files or a job's finished CSV."""
 
     def __init__(self, spark: SparkSession, folder: str):
         storage.require(spark, folder, "export folder")
         self._spark = spark
         self._folder = folder
-        self._entries = [
-            entry
+        self._entries = {
+            entry: path
             for entry in storage.list_folder(spark, folder)
-            if not entry.name.startswith((".", "_"))
-        ]
+            if not entry.name.startswith((".", "_")) and (path := self._text_path(entry.name))
+        }
 
     def files(self) -> DataFrame:
         names = pa.array([entry.name for entry in self._entries], pa.string())
@@ -94,8 +94,7 @@ class ExportFolder(Exports):
         return self._spark.createDataFrame(listing, TABLES["export_files"])
 
     def scan_all(self) -> DataFrame:
-        paths = filter(None, (self._text_path(entry.name) for entry in self._entries))
-        lines = self._spark.read.text([storage.escape_glob(path) for path in paths])
+        lines = self._spark.read.text(list(map(storage.escape_glob, self._entries.values())))
         return check_lines(
             lines.select(self._entry_name().alias("file_name"), F.col("value").alias("line_text"))
         )

@@ -42,6 +42,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"{what} not found: {path}")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The direct children of ``folder``; none if it is not a folder."""
     file_system, location = _locate(spark, folder)

@@ -54,3 +54,11 @@ def test_a_run_that_stops_halfway_goes_on_from_there(chain, tmp_path, monkeypatc
     assert [stricter.is_done(stage) for stage in ("collect", "clean")] == [True, False]
     stricter.run_stage("clean")
     assert [stricter.is_done(stage) for stage in ("clean", "load")] == [True, False]
+
+    awkward.write_file(tmp_path / "game_pages.parquet", "game_pages", [])
+    assert not chain.is_done("collect")
+
+
+def test_the_first_stage_needs_its_pages(chain, tmp_path):
+    with pytest.raises(MissingInput, match="stage collect not found: .*ranking_pages"):
+        replace(chain, pages_dir=str(tmp_path / "absent")).run()

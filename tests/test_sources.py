@@ -116,3 +116,19 @@ def test_a_folder_is_audited_in_one_scan(exports):
             ("players.csv.bak", False, False, 1, 0, 1, 0, 0),
         ],
     )
+
+
+def test_a_folder_counts_only_the_finished_csv_output_of_jobs(spark, tmp_path):
+    def audit():
+        return export_file_audit(ExportFolder(spark, str(tmp_path))).select("file_name", "n_good")
+
+    assert audit().isEmpty()
+    record = frame(spark, CLEANED_RECORD, [(1, "A", "May 2020", 1, 2, None)])
+    for _ in range(2):
+        with versions.new_version(spark, str(tmp_path / "players.csv")) as folder:
+            history_csv.write_csv(record, folder)
+    history_csv.write_csv(record, str(tmp_path / "players_unfinished.csv" / "v000001"))
+    tables.replace_table(record, str(tmp_path / "store"), "t")
+
+    assert tuples(audit()) == [("players.csv", 1)]
+    assert ExportFolder(spark, str(tmp_path)).choose() == "players.csv"
