@@ -28,46 +28,36 @@ _FIRST_WORD = r"(?U)\A\s*(\S+)"
 _INTEGER_SECOND_WORD = r"(?U)\A\s*+\S++\s++([+-]?[0-9]++)(?:\s|\z)"
 
 
-def _usual_label(label: Column) -> tuple[Column, Column, Column]:
-    """Whether a label reads exactly like ``July 2025``, and if so its year and month.
-
-    Nearly all labels do, and this costs a fraction of a regular expression.
-    """
-    names = F.lit([f"{name} " for name in MONTH_NAMES])
-    month_num = F.array_position(names, F.left(label, F.octet_length(label) - 4)).cast("int")
-    year = F.substring(label, -4, 4).try_cast("int")
-    return F.when(month_num > 0, year >= 1000), year, month_num
-
-
 def parse_month_date(label: Column) -> Column:
     """Strict reading: the first day of the labelled month, or null.
 
     The label must be exactly a full month name in any case, white space and a
     four-digit year.
     """
-    is_usual, year, usual_month = _usual_label(label)
     initials = F.lit([name[:3].lower() for name in MONTH_NAMES])
     month_num = F.array_position(initials, F.lower(F.substring(label, 1, 3))).cast("int")
-    return F.when(is_usual, F.make_date(year, usual_month, F.lit(1))).when(
-        label.rlike(_STRICT_LABEL), F.make_date(year, month_num, F.lit(1))
-    )
+    year = F.substring(label, -4, 4).try_cast("int")
+    return F.when(label.rlike(_STRICT_LABEL), F.make_date(year, month_num, F.lit(1)))
+
+
+def parse_year(label: Column, as_of: datetime.date) -> Column:
+    """Lenient reading of the year: the second word if it is an integer, else null.
+
+    The running period falls in the year of ``as_of``.
+    """
+    second_word = F.regexp_extract(label, _INTEGER_SECOND_WORD, 1).try_cast("int")
+    return F.when(label.contains(RUNNING_PERIOD), as_of.year).otherwise(second_word)
 
 
-def parse_month_year(label: Column, as_of: datetime.date) -> dict[str, Column]:
-    """Lenient reading: the columns ``year`` and ``month_num``, both null without a year.
+def parse_month_num(label: Column, year: Column, as_of: datetime.date) -> Column:
+    """Lenient reading of the month, which is null where the label's ``year`` is.
 
-    The running period falls in the month of ``as_of``. Otherwise the second word is the
-    year, and a first word that is not a capitalised month name counts as January.
+    The running period falls in the month of ``as_of``, and a first word that is not a
+    capitalised month name counts as January.
     """
-    is_usual, usual_year, usual_month = _usual_label(label)
-    running = label.contains(RUNNING_PERIOD)
-    year = F.nullif(F.regexp_extract(label, _INTEGER_SECOND_WORD, 1), F.lit("")).try_cast("int")
     named = F.array_position(F.lit(list(MONTH_NAMES)), F.regexp_extract(label, _FIRST_WORD, 1))
-    month_num = F.when(year.isNotNull(), F.greatest(named.cast("int"), F.lit(1)))
-    return {
-        "year": F.when(is_usual, usual_year).when(running, as_of.year).otherwise(year),
-        "month_num": F.when(is_usual, usual_month).when(running, as_of.month).otherwise(month_num),
-    }
+    month_num = F.greatest(named.cast("int"), F.lit(1))
+    return F.when(label.contains(RUNNING_PERIOD), as_of.month).when(year.isNotNull(), month_num)
 
 
 def calendar_month(date: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions.months import range_label
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, mark_active
 from playtide.operators.cohorts import cohort_rows
-from playtide.operators.joins import Names, filter_games, join_games, join_lookup, requested_names
+from playtide.operators.joins import Names, join_games, join_lookup, requested_names, requested_rows
 from playtide.operators.ordering import sort_evenly
 from playtide.operators.profiling import distinct_names
 from playtide.operators.series import GAME_KEY, SeriesSet
@@ -24,7 +24,7 @@ def sort_chronological(rows: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataF
 
 def trend_panels(raw: DataFrame, names: Names = None, rule: ActivityRule = JOB_RULE) -> DataFrame:
     """The requested games' cleaned average and peak lines, captioned with their date range."""
-    kept = mark_active(filter_games(raw, names), rule).where("kept")
+    kept = mark_active(requested_rows(raw, names), rule).where("kept")
     points = kept.withColumn("range_label", range_label(F.col("start_date"), F.col("end_date")))
     return sort_chronological(points).select(*_PANEL_COLUMNS)
 
@@ -79,6 +79,7 @@ def yearly_scatter(games: DataFrame, history: DataFrame, n: int = 5) -> DataFram
 
 def cohort_lines(games: DataFrame, history: DataFrame, first_year: int) -> DataFrame:
     """One line of monthly averages per name in a cohort, its points numbered by ``pos``."""
-    order = ["year", "month_num", "appid", "month", F.asc_nulls_last("avg_players")]
-    lines = SeriesSet.of(cohort_rows(games, history, first_year), GAME_KEY, order)
+    period = ["year", "month_num", "appid", "month"]
+    points = cohort_rows(games, history, first_year).select("game_name", *period, "avg_players")
+    lines = SeriesSet.of(materialize(points), GAME_KEY, [*period, F.asc_nulls_last("avg_players")])
     return lines.rows.select("game_name", "pos", "month", "avg_players")

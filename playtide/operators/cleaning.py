@@ -14,10 +14,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from playtide.functions.months import parse_month_date
 from playtide.functions.numbers import nan_to_null
-from playtide.operators.joins import Names, filter_games, union_all
+from playtide.operators.joins import Names, requested_rows, union_all
 from playtide.operators.ordering import top_rows_per_group
+from playtide.operators.periods import with_dates
 from playtide.operators.series import GAME_KEY, Layout, SeriesSet
 from playtide.schemas import RAW_RECORD
 from playtide.sources.storage import materialize
@@ -46,20 +46,13 @@ DEFAULT_RULE = ActivityRule()
 JOB_RULE = ActivityRule(run_length=2)
 
 
-def with_dates(raw: DataFrame) -> DataFrame:
-    """Add the strictly read ``date`` to raw rows, and turn NaN averages into nulls."""
-    return raw.withColumns(
-        {"avg_players": nan_to_null(F.col("avg_players")), "date": parse_month_date(F.col("month"))}
-    )
-
-
 def _series_order(rows: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(name) for name in _ROW_ORDER if name in rows.columns]
 
 
 def _row_by_row(raw: DataFrame, layout: Layout) -> SeriesSet:
     rows = with_dates(layout.short_rows(raw)).withColumn("weight", F.lit(1))
-    return SeriesSet.of_short(rows, layout, _series_order(rows))
+    return SeriesSet.arrange(layout, _series_order(rows), rows)
 
 
 def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[float]) -> SeriesSet:
@@ -237,7 +230,7 @@ def before_after_sample(
     By default "first" goes by the label as text, so Aprils lead; pass ``"date"`` for time order.
     """
     stages = F.when(F.col("kept"), F.lit(["before", "after"])).otherwise(F.lit(["before"]))
-    staged = mark_active(filter_games(raw, names), rule).withColumn("stage", F.explode(stages))
+    staged = mark_active(requested_rows(raw, names), rule).withColumn("stage", F.explode(stages))
     order = [F.asc_nulls_last(name) for name in (order_by, "avg_players", "peak_players")]
     return top_rows_per_group(staged, ["game_name", "stage"], order, n, "pos").select(
         "game_name", "stage", "pos", "month", "avg_players", "peak_players"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from playtide.functions.least_squares import CONSTANT_SPREAD
 from playtide.functions.months import calendar_month, cyclical_month
 from playtide.functions.numbers import is_complete
-from playtide.operators.joins import Names, filter_games, join_games
-from playtide.operators.series import GAME_KEY, SeriesSet
+from playtide.operators.joins import Names, filter_games, join_games, join_lookup
+from playtide.operators.series import GAME_KEY, Layout, SeriesSet
+from playtide.sources.storage import materialize
 
 TARGET = "avg_players"
 # The forecast to beat: the same as the row before.
@@ -42,9 +43,18 @@ def in_split(*splits: str) -> Column:
 
 def game_series(games: DataFrame, history: DataFrame, keys: Sequence[str] = GAME_KEY) -> SeriesSet:
     """The named history as series in date order; the id and the counts order equal dates."""
-    columns = [name for name in _ROW_ORDER if name in history.columns]
-    rows = join_games(history.select(*columns), games)
-    return SeriesSet.of(rows, keys, [F.asc_nulls_last(name) for name in columns])
+    history = history.select(*(name for name in _ROW_ORDER if name in history.columns))
+    # Counting by id first finds the long series without joining the history's rows, and
+    # their few ids can then be broadcast even where all the names cannot.
+    lengths = join_lookup(games, history.groupBy("appid").count(), ["appid"])
+    layout = Layout.measure(lengths, keys, weight="count")
+    long_games = layout.long_rows(games)
+    return SeriesSet.arrange(
+        layout,
+        order=[F.asc_nulls_last(name) for name in history.columns],
+        short=layout.short_rows(join_games(history, games)),
+        long=None if long_games is None else join_games(history, materialize(long_games)),
+    )
 
 
 def lag_features(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.sources.storage import materialize
+
 # Requested games: a table with a game_name column, some names, or None for all games.
 Names = DataFrame | Collection[str] | None
 
@@ -46,6 +48,11 @@ def filter_games(rows: DataFrame, names: Names) -> DataFrame:
     return rows.where(F.col("game_name").isin(list(names)))
 
 
+def requested_rows(rows: DataFrame, names: Names) -> DataFrame:
+    """``filter_games``, written down once for an operator that reads its input several times."""
+    return rows if names is None else materialize(filter_games(rows, names))
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Concatenate tables by column name, keeping repeats; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -3,10 +3,8 @@
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playtide.functions.months import parse_month_date, parse_month_year
-from playtide.functions.numbers import nan_to_null
+from playtide.operators.periods import drop_invalid_periods, with_periods, without_nan
 from playtide.schemas import TABLES
 
 HISTORY_COLUMNS = tuple(TABLES["player_history"].names)
@@ -17,30 +15,9 @@ def distinct_games(records: DataFrame) -> DataFrame:
     return records.select("appid", "game_name").distinct()
 
 
-def with_periods(records: DataFrame, as_of: datetime.date) -> DataFrame:
-    """Add the leniently read ``year`` and ``month_num``, and ``date`` if the records lack it.
-
-    NaN averages become null. ``as_of`` is the day of the load, which dates the running period.
-    """
-    label = F.col("month")
-    date = F.col("date") if "date" in records.columns else parse_month_date(label)
-    return records.withColumns(
-        {
-            "avg_players": nan_to_null(F.col("avg_players")),
-            **parse_month_year(label, as_of),
-            "date": date,
-        }
-    )
-
-
-def drop_invalid_periods(records: DataFrame) -> DataFrame:
-    """Drop the rows whose label gave no year. A missing ``date`` alone is no reason."""
-    return records.where(F.col("year").isNotNull())
-
-
 def project_history(records: DataFrame, as_of: datetime.date) -> DataFrame:
     """The fact table of raw or cleaned records: no names, and repeats kept."""
-    return drop_invalid_periods(with_periods(records, as_of)).select(*HISTORY_COLUMNS)
+    return drop_invalid_periods(with_periods(without_nan(records), as_of)).select(*HISTORY_COLUMNS)
 
 
 def load_tables(records: DataFrame, as_of: datetime.date) -> tuple[DataFrame, DataFrame]:

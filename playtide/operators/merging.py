@@ -5,10 +5,11 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions.numbers import nan_to_null
+from playtide.functions.months import parse_year
 from playtide.operators.joins import join_lookup, union_all
-from playtide.operators.loading import HISTORY_COLUMNS, drop_invalid_periods, with_periods
+from playtide.operators.loading import HISTORY_COLUMNS
 from playtide.operators.ordering import greatest_per_key
+from playtide.operators.periods import drop_invalid_periods, with_periods, without_nan
 
 HISTORY_KEY = ("appid", "month")
 ACTIONS = ("inserted", "updated", "kept")
@@ -20,7 +21,7 @@ READING_PRECEDENCE = ("scraped_at", "avg_players", "peak_players")
 
 def rows_without_year(raw: DataFrame, as_of: datetime.date) -> DataFrame:
     """The collected rows that cannot enter the history because their label gives no year."""
-    return with_periods(raw, as_of).where(F.col("year").isNull()).select(*raw.columns)
+    return raw.where(parse_year(F.col("month"), as_of).isNull())
 
 
 def history_updates(history: DataFrame, raw: DataFrame, as_of: datetime.date) -> DataFrame:
@@ -29,9 +30,7 @@ def history_updates(history: DataFrame, raw: DataFrame, as_of: datetime.date) ->
     That is ``updated`` if the history has rows of that id and label, else ``inserted``.
     """
     # The stored keys join the aggregation, so that both tables share one shuffle.
-    readings = raw.withColumn("avg_players", nan_to_null(F.col("avg_players"))).select(
-        *HISTORY_KEY, F.struct(*READING_PRECEDENCE).alias("reading")
-    )
+    readings = without_nan(raw).select(*HISTORY_KEY, F.struct(*READING_PRECEDENCE).alias("reading"))
     action = F.when(F.bool_or(F.isnull("reading")), "updated").otherwise("inserted")
     newest = (
         union_all(readings, history.select(*HISTORY_KEY))

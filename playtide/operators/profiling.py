@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions.months import parse_month_date, parse_month_year
 from playtide.operators.ordering import top_rows
+from playtide.operators.periods import with_periods
 
 
 def dataset_profile(records: DataFrame) -> DataFrame:
@@ -48,6 +48,6 @@ def parse_month_labels(records: DataFrame, as_of: datetime.date) -> DataFrame:
         records.where(label.isNotNull())
         .groupBy(label)
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"date": parse_month_date(label), **parse_month_year(label, as_of)})
+        .transform(with_periods, as_of)
         .withColumn("agree", F.coalesce(same_month, F.lit(False)))
     )

@@ -58,15 +58,15 @@ class Layout:
     block_rows: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Layout":
-        """Count the rows of each series, reading only the keys."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "Layout":
+        """Count the rows of each series, or add up their ``weight`` if they are counts already."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_MAX_ROWS)))
         # One row per long series, after one with null keys that stands for all short ones.
         lengths = (
             rows.where(is_complete(keys))
             .groupBy(*keys)
-            .agg(F.count("*").alias("_length"))
+            .agg(F.sum(weight or F.lit(1)).alias("_length"))
             .groupBy(*(F.when(F.col("_length") > max_rows, F.col(key)).alias(key) for key in keys))
             .agg(F.sum("_length").alias("_length"))
             .orderBy(is_complete(keys), F.desc("_length"))
@@ -123,16 +123,17 @@ class SeriesSet:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SeriesSet":
         """Arrange ``rows`` as series, which runs a count. Rows with a null key are in none."""
         layout = Layout.measure(rows, keys)
-        series = cls.of_short(layout.short_rows(rows), layout, order)
-        if (long_rows := layout.long_rows(rows)) is None:
-            return series
-        return replace(series, long=number_rows(long_rows, order, "pos", keys, layout.long_tasks))
+        return cls.arrange(layout, order, layout.short_rows(rows), layout.long_rows(rows))
 
     @classmethod
-    def of_short(cls, short_rows: DataFrame, layout: Layout, order: Order) -> "SeriesSet":
-        """Arrange ``layout.short_rows`` alone, for a caller that treats long series its own way."""
-        pos = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(*order))
-        return cls(layout, short_rows.withColumn("pos", pos.cast("long")))
+    def arrange(
+        cls, layout: Layout, order: Order, short: DataFrame, long: DataFrame | None = None
+    ) -> "SeriesSet":
+        """Number rows that ``layout`` has separated, for callers that know a cheaper way there."""
+        pos = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(*order)).cast("long")
+        if long is not None:
+            long = number_rows(long, order, "pos", layout.keys, layout.long_tasks)
+        return cls(layout, short.withColumn("pos", pos), long)
 
     @property
     def keys(self) -> tuple[str, ...]:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.cleaning import DEFAULT_RULE, with_dates
+from playtide.operators.cleaning import DEFAULT_RULE
+from playtide.operators.periods import dated_rows
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -26,15 +27,11 @@ def approx_percentiles(value: Column, percents: Sequence[int]) -> list[Column]:
     return [sketch[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
 
 
-def _by_year(raw: DataFrame) -> DataFrame:
-    return with_dates(raw).withColumn("year", F.year("date")).where(F.col("year").isNotNull())
-
-
 def approx_games_per_year(raw: DataFrame) -> DataFrame:
     """Each year's exact number of dated rows and its estimated numbers of ids and names."""
     return (
-        _by_year(raw)
-        .groupBy("year")
+        dated_rows(raw)
+        .groupBy(F.year("date").alias("year"))
         .agg(
             F.count("*").alias("n_rows"),
             approx_distinct(F.col("appid")).alias("approx_appids"),
@@ -51,9 +48,9 @@ def approx_player_quantiles(
     """The spread of each year's monthly averages, and how many reach the cleaning threshold."""
     average = F.col("avg_players")
     return (
-        _by_year(raw)
+        dated_rows(raw)
         .where(average.isNotNull())
-        .groupBy("year")
+        .groupBy(F.year("date").alias("year"))
         .agg(
             F.count("*").alias("n_values"),
             F.count_if(average >= threshold).alias("n_active"),

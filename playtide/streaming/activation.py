@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from playtide.operators.cleaning import JOB_RULE, ActivityRule, with_dates
+from playtide.operators.cleaning import JOB_RULE, ActivityRule
+from playtide.operators.periods import dated_rows
 from playtide.streaming.job import StreamJob, keep_current
 
 # Readings travel and are stored as packed arrays of this type.
@@ -37,11 +38,8 @@ def activation_month(raw: DataFrame, folder: str, rule: ActivityRule = JOB_RULE)
     epoch = F.lit(datetime.date(1970, 1, 1)).cast("timestamp_ntz")
     is_active = F.coalesce(F.col("avg_players") >= rule.threshold, F.lit(False))
     stamp = F.timestamp_diff("MICROSECOND", epoch, "scraped_at") * 2 + is_active.cast("long")
-    readings = (
-        with_dates(raw)
-        .where(F.col("date").isNotNull())
-        .select("appid", F.unix_date("date").alias("day"), stamp.alias("stamp"))
-    )
+    day = F.unix_date("date")
+    readings = dated_rows(raw).select("appid", day.alias("day"), stamp.alias("stamp"))
     activations = (
         readings.mapInArrow(_bundle, "id_range long, readings binary")
         .groupBy("id_range")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.months import RUNNING_PERIOD
-from playtide.functions.numbers import nan_to_null
-from playtide.operators.cleaning import with_dates
 from playtide.operators.merging import HISTORY_KEY, READING_PRECEDENCE
 from playtide.operators.ordering import top_rows_per_group
+from playtide.operators.periods import dated_rows, without_nan
 from playtide.streaming.job import StreamJob, keep_current
 from playtide.streaming.upserts import UpsertTable
 
@@ -17,8 +16,8 @@ def history_upsert(raw: DataFrame, folder: str) -> StreamJob:
 
     The side table ``unlabelled_rows`` has the rows without a label, counted per batch.
     """
-    average = nan_to_null(F.col("avg_players")).alias("avg_players")
-    rows = raw.select(*HISTORY_KEY, "game_name", average, "peak_players", "scraped_at")
+    values = ["game_name", "avg_players", "peak_players", "scraped_at"]
+    rows = without_nan(raw).select(*HISTORY_KEY, *values)
     has_label = F.col("month").isNotNull()
 
     def unlabelled(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -51,8 +50,7 @@ def yearly_trends(raw: DataFrame, folder: str) -> StreamJob:
     averages = F.array_compact(F.col("readings.avg_players"))
     total = F.aggregate(averages, F.lit(0.0), lambda so_far, value: so_far + value)
     years = (
-        with_dates(raw)
-        .where(F.col("date").isNotNull())
+        dated_rows(raw)
         .withColumns({"year": F.year("date"), "month_num": F.month("date")})
         .groupBy("appid", "year")
         .agg(F.array_compact(F.array(*slots)).alias("readings"))
@@ -75,14 +73,10 @@ def daily_leaders(raw: DataFrame, folder: str, k: int = 5) -> StreamJob:
     """
     day = F.col("scrape_day")
     visits = (
-        raw.where(F.col("month").contains(RUNNING_PERIOD))
-        .select(
-            F.col("scraped_at").cast("date").alias("scrape_day"),
-            "appid",
-            "scraped_at",
-            nan_to_null(F.col("avg_players")).alias("avg_players"),
-        )
-        .where(F.col("avg_players").isNotNull())
+        without_nan(raw)
+        .where(F.col("month").contains(RUNNING_PERIOD) & F.col("avg_players").isNotNull())
+        .withColumn("scrape_day", F.col("scraped_at").cast("date"))
+        .select(day, "appid", "scraped_at", "avg_players")
     )
 
     def rank(daily_values: DataFrame) -> DataFrame:

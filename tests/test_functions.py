@@ -25,8 +25,9 @@ def assert_maps(spark, function, expected, data_type="string"):
 
 def test_strict_and_lenient_readings_of_labels(spark):
     def both(label):
-        lenient = months.parse_month_year(label, AS_OF)
-        return F.struct(months.parse_month_date(label), *lenient.values())
+        year = months.parse_year(label, AS_OF)
+        month_num = months.parse_month_num(label, year, AS_OF)
+        return F.struct(months.parse_month_date(label), year, month_num)
 
     assert_maps(
         spark,
