@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+# No character has such a code, and decoding thousands of digits would raise an error.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
 
 
 @dataclass
@@ -62,7 +64,8 @@ class _Page:
         self._open: list[tuple[str, _Element, bool]] = []
         self._open_tags = Counter()
 
-        parts = iter(_MARKUP.split(html))
+        # After the leading text, the split gives each token's four groups and the text after it.
+        parts = iter(_MARKUP.split(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html)))
         self.texts = [unescape(next(parts))]
         for plain_row, slash, tag, attributes, text in zip(*[parts] * 5):
             if plain_row:

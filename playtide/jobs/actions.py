@@ -1,11 +1,17 @@
-"""Running a job's independent actions at the same time."""
+"""What the batch jobs share: running actions at the same time, and filing a report."""
 
+import json
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from playtide.sources import storage
+
+log = logging.getLogger(__package__)
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones use the cores a large one leaves.
@@ -15,3 +21,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [each.result() for each in running]
+
+
+def file_report(spark: SparkSession, folder: str, report: dict) -> None:
+    """Log a run's figures, and keep them with its output as ``report.json``."""
+    text = json.dumps(report, ensure_ascii=False)
+    storage.write_text(spark, f"{folder}/report.json", text)
+    log.info("%s: %s", folder, text)

@@ -1,12 +1,11 @@
 """Cleaning: from the raw history CSV to a CSV without the games' quiet starts."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.jobs.actions import side_by_side
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.schemas import RAW_RECORD
 from playtide.sources import history_csv
@@ -14,8 +13,6 @@ from playtide.sources.storage import staged
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -43,9 +40,9 @@ def run_cleaning(
             lambda: write_table(history_csv.bad_lines(lines), folder, "bad_lines"),
             lambda: _count_input(lines),
         )
-    report["rows_after"] = records.count()
-    report["rows_removed"] = report["rows_before"] - report["rows_after"]
-    log.info("cleaned into %s: %s", folder, report)
+        report["rows_after"] = records.count()
+        report["rows_removed"] = report["rows_before"] - report["rows_after"]
+        file_report(spark, folder, report)
     return Cleaned(records, bad_lines, report)
 
 

@@ -1,13 +1,12 @@
 """Collection: from fetched ranking and game pages to the raw history CSV."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE
-from playtide.jobs.actions import side_by_side
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import collection, extraction
 from playtide.schemas import RAW_RECORD
 from playtide.sources.history_csv import write_csv
@@ -15,8 +14,6 @@ from playtide.sources.storage import staged
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Collected:
@@ -41,13 +38,14 @@ def run_collection(
     Listings without a page and rows with unreadable counts do not stop the run; they are
     stored beside the CSV as ``failed_listings`` and ``rejected_rows``.
     """
+    spark = game_pages.sparkSession
     listed = collection.limit_ranking(extraction.extract_listings(ranking_pages), limit)
-    with staged(listed) as listings, new_version(listings.sparkSession, output) as folder:
+    with staged(listed) as listings, new_version(spark, output) as folder:
         if limit:
             game_pages = collection.fetches_of(listings, game_pages, site)
         with staged(collection.attach_pages(listings, game_pages, site)) as rows:
             result = _write(rows, listings.columns, folder)
-    log.info("collected into %s: %s", folder, result.report)
+        file_report(spark, folder, result.report)
     return result
 
 

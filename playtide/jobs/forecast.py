@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.jobs.actions import side_by_side
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import holdout, pooled
 from playtide.operators.features import (
     SEASONAL_FEATURES,
@@ -101,7 +101,7 @@ def run_pooled_forecast(split: SeriesSet, output: str) -> PooledForecast:
     forecast = pooled.pooled_growth_forecast(split)
     with new_version(forecast.sparkSession, output) as folder:
         predictions = write_table(forecast, folder, "predictions")
-    errors = pooled.growth_forecast_errors(predictions).collect()
-    report = {row.split: row.asDict() for row in errors}
-    log.info("pooled forecast in %s: %s", folder, report)
+        errors = pooled.growth_forecast_errors(predictions).collect()
+        report = {row.split: row.asDict() for row in errors}
+        file_report(forecast.sparkSession, folder, report)
     return PooledForecast(predictions, report)

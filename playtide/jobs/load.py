@@ -1,12 +1,11 @@
 """Loading: from history records to a store of two tables and three summary views."""
 
 import datetime
-import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.jobs.actions import side_by_side
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import views
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
 from playtide.operators.loading import load_tables
@@ -17,8 +16,6 @@ from playtide.sources.storage import staged
 from playtide.sources.tables import scan_tables, write_table
 from playtide.sources.versions import current_version, new_version
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Loaded:
@@ -37,35 +34,32 @@ class ExportRecords:
     bad_lines: DataFrame
 
 
-def run_load(
-    records: DataFrame, output: str, as_of: datetime.date, bad_lines: DataFrame | None = None
-) -> Loaded:
+def run_load(records: DataFrame, output: str, as_of: datetime.date) -> Loaded:
     """Replace the store at ``output`` with raw or cleaned records, and register its views.
 
-    Both tables change together or not at all. ``as_of`` is the day of the load, and
-    ``bad_lines`` are stored beside the tables.
+    Both tables change together or not at all. ``as_of`` is the day of the load. The report
+    gives the rows read, the games and records written and the range of years.
     """
     require_columns(records, RAW_RECORD)
     spark = records.sparkSession
-    game_rows, history_rows = load_tables(records, as_of)
-    # Sorted files let a reader of one game skip the others by Parquet's statistics.
-    history_rows = history_rows.sortWithinPartitions("appid")
     with new_version(spark, output) as folder:
-        games, history, rows_read, _ = side_by_side(
-            spark,
-            lambda: write_table(game_rows, folder, "games"),
-            lambda: write_table(history_rows, folder, "player_history"),
-            records.count,
-            lambda: None if bad_lines is None else write_table(bad_lines, folder, "bad_lines"),
-        )
-    summary, _ = side_by_side(
-        spark,
-        views.database_summary(games, history).first,
-        lambda: views.register_views(games, history),
+        loaded = _write_tables(records, folder, as_of)
+        file_report(spark, folder, loaded.report)
+    views.register_views(loaded.games, loaded.history)
+    return loaded
+
+
+def _write_tables(records: DataFrame, folder: str, as_of: datetime.date) -> Loaded:
+    game_rows, history_rows = load_tables(records, as_of)
+    games, history, rows_read = side_by_side(
+        records.sparkSession,
+        lambda: write_table(game_rows, folder, "games"),
+        # Sorted files let a reader of one game skip the others by Parquet's statistics.
+        lambda: write_table(history_rows.sortWithinPartitions("appid"), folder, "player_history"),
+        records.count,
     )
-    report = {"rows_read": rows_read, **summary.asDict()}
-    log.info("loaded into %s: %s", folder, report)
-    return Loaded(games, history, report)
+    summary = views.database_summary(games, history).first()
+    return Loaded(games, history, {"rows_read": rows_read, **summary.asDict()})
 
 
 def run_export_load(
@@ -76,20 +70,26 @@ def run_export_load(
     token: str = DEFAULT_NAME_TOKEN,
     file_name: str | None = None,
 ) -> Loaded:
-    """Load ``file_name``, or else the newest CSV in ``folder`` whose name contains ``token``.
+    """``run_load`` for ``file_name``, or else the newest CSV in ``folder`` named with ``token``.
 
-    Without such a file this raises ``MissingInput`` and writes nothing. The report also
-    names the file and the five games with the highest latest average.
+    Without such a file this raises ``MissingInput`` and writes nothing. The file's
+    ``bad_lines`` are stored beside the tables, and the report also names the file and the
+    five games with the highest latest average.
     """
     exports = _open_exports(spark, folder)
     chosen = exports.choose(token, file_name)
-    with staged(exports.scan(chosen)) as lines:
-        records = history_csv.dated_records(lines)
-        loaded = run_load(records, output, as_of, history_csv.bad_lines(lines))
-    leaders = views.top_latest(loaded.games, loaded.history).collect()
-    top_latest = [(row.game_name, row.avg_players_text) for row in leaders]
-    log.info("top games by latest average in %s: %s", chosen, top_latest)
-    return replace(loaded, report={"file": chosen, **loaded.report, "top_latest": top_latest})
+    with staged(exports.scan(chosen)) as lines, new_version(spark, output) as version:
+        loaded, _ = side_by_side(
+            spark,
+            lambda: _write_tables(history_csv.dated_records(lines), version, as_of),
+            lambda: write_table(history_csv.bad_lines(lines), version, "bad_lines"),
+        )
+        leaders = views.top_latest(loaded.games, loaded.history).collect()
+        top_latest = [(row.game_name, row.avg_players_text) for row in leaders]
+        loaded.report.update(file=chosen, top_latest=top_latest)
+        file_report(spark, version, loaded.report)
+    views.register_views(loaded.games, loaded.history)
+    return loaded
 
 
 def read_exports(spark: SparkSession, folder: str | Exports, output: str) -> ExportRecords:

@@ -1,13 +1,12 @@
 """Merging: upserting newly collected rows into the stored history and names."""
 
 import datetime
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.jobs.actions import side_by_side
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import merging
 from playtide.schemas import TABLES, require_columns
 from playtide.sources.storage import staged
@@ -20,8 +19,6 @@ from playtide.sources.tables import (
 )
 from playtide.sources.versions import new_version, resolve
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Merged:
@@ -76,5 +73,5 @@ def _write_history(history: DataFrame, raw: DataFrame, folder: str, as_of: datet
     )
     counts = (F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS)
     report = merged.agg(*counts).first().asDict()
-    log.info("merged into %s: %s", folder, report)
+    file_report(raw.sparkSession, folder, report)
     return Merged(merged, set_aside, report)

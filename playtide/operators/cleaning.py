@@ -92,14 +92,9 @@ def _with_first_runs(stretches: SeriesSet, rules: Mapping[str, ActivityRule]) ->
     return stretches.look_back(reach, recent).with_totals(**first_runs)
 
 
-def _mark(stretches: SeriesSet, rule: ActivityRule) -> DataFrame:
-    kept_date = F.when(F.col("kept"), F.col("date"))
-    return (
-        _with_first_runs(stretches, {"first_run": rule})
-        .with_columns({"kept": F.col("pos") >= F.coalesce("first_run", F.lit(1))})
-        .with_totals(start_date=F.min(kept_date), end_date=F.max(kept_date))
-        .rows
-    )
+def _mark(stretches: SeriesSet, rule: ActivityRule) -> SeriesSet:
+    kept = F.col("pos") >= F.coalesce("first_run", F.lit(1))
+    return _with_first_runs(stretches, {"first_run": rule}).with_columns({"kept": kept})
 
 
 def _place_in_series() -> Column:
@@ -114,17 +109,18 @@ def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_K
     ``start_date`` and ``end_date`` span the series' kept rows. Rows with a null key are dropped.
     """
     raw = raw.select(*dict.fromkeys([*RAW_RECORD.names, *keys]))
-    columns = [*raw.columns, "date", "kept", "start_date", "end_date"]
+    kept_date = F.when(F.col("kept"), F.col("date"))
+    span = {"start_date": F.min(kept_date), "end_date": F.max(kept_date)}
+    columns = [*raw.columns, "date", "kept", *span]
     layout = Layout.measure(raw, keys)
-    marked = _mark(_row_by_row(raw, layout), rule).select(columns)
+    marked = _mark(_row_by_row(raw, layout), rule).with_totals(**span).rows.select(columns)
     if (long_rows := layout.long_rows(raw)) is None:
         return marked
 
-    cuts = (
-        _mark(_in_stretches(long_rows, keys, {rule.threshold}), rule)
-        .where("kept")
-        .groupBy(*keys, "start_date", "end_date")
-        .agg(F.min(_place_in_series()).alias("cut"))
+    stretches = _in_stretches(long_rows, keys, {rule.threshold})
+    kept_stretches = _mark(stretches, rule).rows.where("kept")
+    cuts = kept_stretches.groupBy(*keys).agg(
+        F.min(_place_in_series()).alias("cut"), *(end.alias(name) for name, end in span.items())
     )
     # There is one cut per long series, and their number is bounded. The date alone decides
     # for most rows, which spares them the full comparison.

@@ -46,7 +46,7 @@ def _has_shape(line: Column, schema: StructType) -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Turn ``(file_name, line_text)`` rows into checked lines."""
+    """The checked lines of ``(file_name, line_text)`` rows, read with the declared CSV schema."""
     line = F.col("line_text")
     is_raw = _has_shape(line, RAW_RECORD)
     six_fields = (

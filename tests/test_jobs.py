@@ -1,5 +1,6 @@
 """What the batch jobs store and report beside their main result."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -42,6 +43,7 @@ def test_collection_carries_on_past_failures_and_reports_them(fetched, tmp_path)
     result = collect.run_collection(*fetched, str(tmp_path), limit=0)
 
     assert result.report == {"listings": 4, "failed_listings": 1, "records": 2, "rejected_rows": 2}
+    assert json.loads((tmp_path / "v000001" / "report.json").read_text()) == result.report
     assert tuples(result.failed_listings.select("appid", "game_name")) == [(2, "Lost")]
     cells = ["June 2020", "7", "+1", "+1%", "12.5"]
     assert_same_rows(
