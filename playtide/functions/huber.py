@@ -7,6 +7,7 @@ import numpy as np
 
 from playtide.functions import least_squares
 
+# A safeguard only: fits take about five passes, and very odd series a few dozen.
 _MAX_PASSES = 500
 # A fit is done once its mean gradient is this small a share of its delta.
 _GRADIENT_TOLERANCE = 1e-8

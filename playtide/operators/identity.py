@@ -3,8 +3,8 @@
 Cleaning groups rows by name while the views join by id, so the histories within such a
 group mix. The groups are the connected components of the graph that links ids with a
 common name. They are found by alternating large-star and small-star steps (Kiveris et al.
-2014, "Connected Components in MapReduce and Beyond"), which shorten a chain of renames
-by half or more per pass and never add to the number of links.
+2014, "Connected Components in MapReduce and Beyond"), which need few passes even for a
+long chain of renames and never add to the number of links.
 
 A link is a row ``(appid, lower)`` with ``lower < appid``.
 """

@@ -62,26 +62,30 @@ class Layout:
         """Count the rows of each series, or add up their ``weight`` if they are counts already."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_MAX_ROWS)))
-        # One row per long series, after one with null keys that stands for all short ones.
-        lengths = (
+        longest = (
             rows.where(is_complete(keys))
             .groupBy(*keys)
             .agg(F.sum(weight or F.lit(1)).alias("_length"))
-            .groupBy(*(F.when(F.col("_length") > max_rows, F.col(key)).alias(key) for key in keys))
-            .agg(F.sum("_length").alias("_length"))
-            .orderBy(is_complete(keys), F.desc("_length"))
-            .limit(1 + _MAX_LONG_SERIES)
+            .orderBy(F.desc("_length"))
+            .limit(_MAX_LONG_SERIES)
             .toArrow()
         )
-        longest = lengths.drop_null()
-        n_rows, n_long = (sum(table["_length"].to_pylist()) for table in (lengths, longest))
-        key_schema = rows.select(*keys).schema
+        lengths = longest["_length"].to_numpy()
+        is_long = lengths > max_rows
+        n_long, n_short = int(lengths[is_long].sum()), int(lengths[~is_long].sum())
+        long_keys = None
+        if n_long:
+            key_schema = rows.select(*keys).schema
+            long_keys = spark.createDataFrame(longest.filter(is_long).select(keys), key_schema)
+
+        task_rows, most_tasks = min(max_rows, _MIN_TASK_ROWS), _most_tasks(spark)
+        saw_all = len(lengths) < _MAX_LONG_SERIES
         return cls(
-            keys=tuple(keys),
-            long_keys=spark.createDataFrame(longest.select(keys), key_schema) if n_long else None,
-            short_tasks=_count_tasks(spark, n_rows - n_long, max_rows),
-            long_tasks=_count_tasks(spark, n_long, max_rows),
-            block_rows=max(min(max_rows, _MIN_TASK_ROWS), math.ceil(n_long / _MAX_BLOCKS)),
+            tuple(keys),
+            long_keys,
+            short_tasks=min(1 + n_short // task_rows, most_tasks) if saw_all else most_tasks,
+            long_tasks=min(1 + n_long // task_rows, most_tasks),
+            block_rows=max(task_rows, math.ceil(n_long / _MAX_BLOCKS)),
         )
 
     def short_rows(self, rows: DataFrame) -> DataFrame:
@@ -98,14 +102,13 @@ class Layout:
         return rows.join(F.broadcast(self.long_keys), list(self.keys), "left_semi")
 
 
-def _count_tasks(spark: SparkSession, n_rows: int, max_rows: int) -> int:
-    """As many tasks as the session would start a shuffle with, if there are rows for them."""
-    most = max(
+def _most_tasks(spark: SparkSession) -> int:
+    """As many tasks as the session would start a shuffle with, and at least one per core."""
+    return max(
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         spark.sparkContext.defaultParallelism,
     )
-    return min(1 + n_rows // min(max_rows, _MIN_TASK_ROWS), most)
 
 
 @dataclass(frozen=True)

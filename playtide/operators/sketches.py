@@ -1,7 +1,11 @@
 """Cheap estimates from fixed-size sketches, which tasks build locally and Spark merges."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,16 +76,36 @@ def approx_error_quantiles(
     )
 
 
+def _frequent_names(n_counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's Misra-Gries summary: counts that fall short by under one in ``n_counters`` rows."""
+    summary = []
+    for batch in batches:
+        counted = pa.RecordBatch.from_struct_array(batch["game_name"].value_counts())
+        merged = pa.Table.from_batches([*summary, counted]).group_by("values", use_threads=False)
+        names, counts = merged.aggregate([("counts", "sum")]).columns
+        counts = counts.to_numpy()
+        if len(counts) > n_counters:
+            counts = counts - np.sort(counts)[-n_counters - 1]
+        summary = pa.table([names, counts], schema=counted.schema).filter(counts > 0).to_batches()
+    yield from summary
+
+
 def approx_top_by_records(records: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The names that hold at least ``min_share`` of the named rows.
 
-    A frequent-items sketch with ``2 / min_share`` counters nominates candidates and cannot
-    miss such a name. A second pass counts the candidates and lumps all other names
-    together, so no step holds more rows than the sketch has counters.
+    Each task keeps ``2 / min_share`` counters. Added up, they credit such a name with more
+    than half that share, which puts it among as many top candidates. A second pass counts
+    the candidates and lumps all other names together.
     """
+    n_counters = math.ceil(2 / min_share)
     names = records.select("game_name").where(F.col("game_name").isNotNull())
-    sketch = names.freqItems(["game_name"], min_share / 2)
-    candidates = sketch.select(F.explode("game_name_freqItems").alias("candidate"))
+    candidates = (
+        names.mapInArrow(partial(_frequent_names, n_counters), "values string, counts long")
+        .groupBy(F.col("values").alias("candidate"))
+        .agg(F.sum("counts").alias("at_least"))
+        .orderBy(F.desc("at_least"))
+        .limit(n_counters)
+    )
     return (
         names.join(F.broadcast(candidates), F.col("game_name") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("game_name"))

@@ -14,9 +14,13 @@ LENGTHS = {("a", 1): 131, ("a", 2): 41, ("b", 1): 40, ("b", 2): 1}
 
 
 @pytest.fixture
-def series(spark, tiny_tasks):
+def table(spark, tiny_tasks):
     rows = [(*key, 10 * n) for key, length in LENGTHS.items() for n in range(length, 0, -1)]
-    table = frame(spark, "name string, part int, value long", [*rows, (None, 1, 5)])
+    return frame(spark, "name string, part int, value long", [*rows, (None, 1, 5)])
+
+
+@pytest.fixture
+def series(table):
     return SeriesSet.of(table, ["name", "part"], ["value"])
 
 
@@ -29,6 +33,13 @@ def test_only_series_above_the_setting_are_split(series):
     assert_same_rows(series.rows, [(*key, 10 * pos, pos) for key, pos in positions()])
 
 
+def test_long_series_beyond_the_bound_stay_whole_and_lose_no_rows(table, monkeypatch):
+    monkeypatch.setattr("playtide.operators.series._MAX_LONG_SERIES", 1)
+    series = SeriesSet.of(table, ["name", "part"], ["value"])
+    assert set(series.long.select("name", "part").collect()) == {("a", 1)}
+    assert_same_rows(series.rows, [(*key, 10 * pos, pos) for key, pos in positions()])
+
+
 @pytest.mark.parametrize("reach", [1, 40, 55])
 def test_looking_back_crosses_blocks(series, reach):
     lagged = series.look_back(reach, lambda window: {"back": F.lag("value", reach).over(window)})
