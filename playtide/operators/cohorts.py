@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.operators.joins import join_games, join_lookup
-from playtide.operators.ordering import number_rows, sort_evenly
+from playtide.operators.ordering import count_tasks, number_rows, sort_evenly
 from playtide.operators.views import NAMED_HISTORY_COLUMNS
 
 # By game and period; the other columns only make the order of ties repeatable.
@@ -36,7 +36,9 @@ def cohort_history(games: DataFrame, history: DataFrame, first_year: int) -> Dat
 
 def tracked_history(games: DataFrame, history: DataFrame) -> DataFrame:
     """The named history of all games, with ``pos`` numbering it by game and period."""
-    numbered = number_rows(join_games(history, games).drop("date"), _CHART_ORDER, "pos")
+    rows = join_games(history, games).select(*_CHART_ORDER)
+    n_tasks = count_tasks(history.sparkSession, history.count())
+    numbered = number_rows(rows, _CHART_ORDER, "pos", n_tasks=n_tasks)
     return numbered.select("pos", *NAMED_HISTORY_COLUMNS)
 
 

@@ -2,13 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtide.sources.storage import materialize
 
 Order = Sequence[Column | str]
 
+# Fewer rows than this are not worth a task of their own.
+MIN_TASK_ROWS = 16_384
+
+
+def count_tasks(spark: SparkSession, n_rows: int | None, task_rows: int = MIN_TASK_ROWS) -> int:
+    """The tasks for a shuffle of ``n_rows``, or of very many, up to what the session would use.
+
+    Adaptive execution would go by bytes instead, and a hot key's rows compress so well
+    that it would put them back into one task.
+    """
+    most = max(
+        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
+    )
+    return most if n_rows is None else min(1 + n_rows // task_rows, most)
+
 
 def _copy_spreader() -> Column:
     """A last sort key that lets a range end amid copies of one row.

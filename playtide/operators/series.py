@@ -19,12 +19,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtide.functions.numbers import is_complete
-from playtide.operators.ordering import Order, number_pieces, number_rows
+from playtide.operators.ordering import (
+    MIN_TASK_ROWS,
+    Order,
+    count_tasks,
+    number_pieces,
+    number_rows,
+)
 
 # Series go by name unless a caller says otherwise, so ids that share a name interleave.
 GAME_KEY = ("game_name",)
@@ -39,17 +45,10 @@ DEFAULT_MAX_ROWS = 65_536
 _MAX_LONG_SERIES = 10_000
 _MAX_BLOCKS = 50_000
 
-# Fewer rows than this are not worth a task of their own.
-_MIN_TASK_ROWS = 16_384
-
 
 @dataclass(frozen=True)
 class Layout:
-    """Which series of a table are long, and among how many tasks each kind is shared.
-
-    Tasks are counted by rows. Adaptive execution goes by bytes, and a hot series
-    compresses so well that it would be put back into one task.
-    """
+    """Which series of a table are long, and among how many tasks each kind is shared."""
 
     keys: tuple[str, ...]
     long_keys: DataFrame | None
@@ -78,13 +77,12 @@ class Layout:
             key_schema = rows.select(*keys).schema
             long_keys = spark.createDataFrame(longest.filter(is_long).select(keys), key_schema)
 
-        task_rows, most_tasks = min(max_rows, _MIN_TASK_ROWS), _most_tasks(spark)
-        saw_all = len(lengths) < _MAX_LONG_SERIES
+        task_rows, saw_all = min(max_rows, MIN_TASK_ROWS), len(lengths) < _MAX_LONG_SERIES
         return cls(
             tuple(keys),
             long_keys,
-            short_tasks=min(1 + n_short // task_rows, most_tasks) if saw_all else most_tasks,
-            long_tasks=min(1 + n_long // task_rows, most_tasks),
+            short_tasks=count_tasks(spark, n_short if saw_all else None, task_rows),
+            long_tasks=count_tasks(spark, n_long, task_rows),
             block_rows=max(task_rows, math.ceil(n_long / _MAX_BLOCKS)),
         )
 
@@ -102,15 +100,6 @@ class Layout:
         return rows.join(F.broadcast(self.long_keys), list(self.keys), "left_semi")
 
 
-def _most_tasks(spark: SparkSession) -> int:
-    """As many tasks as the session would start a shuffle with, and at least one per core."""
-    return max(
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        spark.sparkContext.defaultParallelism,
-    )
-
-
 @dataclass(frozen=True)
 class SeriesSet:
     """Rows grouped into series and numbered from 1 in the column ``pos``.
