@@ -57,7 +57,7 @@ class MomentAggregation:
         return batch.select(self.keys), self._unpack(batch)
 
     def _partials(self, rows: DataFrame) -> DataFrame:
-        """One summary per task and key, brought together by key."""
+        """One summary per task and key, brought together by key, or all together without keys."""
 
         def partial(batches: Batches) -> Iterator[pa.RecordBatch]:
             return self._combine_runs(map(self._summarise_runs, batches))

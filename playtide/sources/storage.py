@@ -100,11 +100,12 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine is there a fallback."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise MissingSetting("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playtide-"))
     return context.getCheckpointDir()
