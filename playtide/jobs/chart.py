@@ -1,16 +1,15 @@
 """Charting: the trend lines of requested games, and the requests that cannot be met."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import charts
 from playtide.operators.cleaning import JOB_RULE, ActivityRule
 from playtide.operators.joins import Names
-from playtide.sources.tables import replace_table
-
-log = logging.getLogger(__name__)
+from playtide.sources.tables import write_table
+from playtide.sources.versions import new_version
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,13 @@ def run_trend_charts(
     raw: DataFrame, output: str, names: Names = None, rule: ActivityRule = JOB_RULE
 ) -> TrendCharts:
     """Prepare the trend panels of the named games, or of all, and report unknown names."""
-    missing = charts.missing_games(() if names is None else names, raw)
-    missing = replace_table(missing, output, "missing_games")
-    log.info("%d requested names have no data; see %s", missing.count(), output)
-    return TrendCharts(charts.trend_panels(raw, names, rule), missing)
+    spark = raw.sparkSession
+    unknown = charts.missing_games(() if names is None else names, raw)
+    with new_version(spark, output) as folder:
+        panels, missing = side_by_side(
+            spark,
+            lambda: charts.trend_panels(raw, names, rule),
+            lambda: write_table(unknown, folder, "missing_games"),
+        )
+        file_report(spark, folder, {"missing_games": missing.count()})
+    return TrendCharts(panels, missing)

@@ -177,3 +177,9 @@ def test_charts_report_the_names_without_data(spark, tmp_path):
     result = chart.run_trend_charts(raw, str(tmp_path), ["A", "A", "a", "a"])
     assert Counter(row.game_name for row in result.panels.collect()) == {"A": 2}
     assert tuples(result.missing_games) == [("a", 2)]
+
+
+def test_charts_without_names_cover_all_games(spark, tmp_path):
+    result = chart.run_trend_charts(monthly_records(spark, {"A": [1, 2], "B": [3]}), str(tmp_path))
+    assert result.panels.count() == 3
+    assert result.missing_games.isEmpty()

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from playtide.schemas import CLEANED_RECORD
 from playtide.sources import history_csv, storage, tables, versions
 from playtide.sources.exports import ExportFolder
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.records import parse_line
 from tests.support.spark import frame
 
 HEADER = "appid,game_name,month,avg_players,peak_players\n"
@@ -75,6 +77,28 @@ def test_csv_output_reads_back_exactly(spark, tmp_path, width):
     assert tuples(scanned.select("has_date", "verdict").distinct()) == [(width == 6, "good")]
 
 
+def all_texts(alphabet, max_length):
+    lengths = range(1, max_length + 1)
+    return ["".join(text) for length in lengths for text in product(alphabet, repeat=length)]
+
+
+def test_every_short_mix_of_awkward_characters_survives_the_csv(spark, tmp_path):
+    rows = [(n, text, text[::-1], 1.0, n) for n, text in enumerate(all_texts('",\\ \r\nx', 5))]
+    written = history_csv.write_csv(frame(spark, CLEANED_RECORD[:5], rows), str(tmp_path))
+    assert_same_rows(written, rows)
+    assert_same_rows(written.select("month", "peak_players"), [row[2::2] for row in rows])
+
+
+def test_every_short_mix_of_quotes_and_commas_is_judged_like_a_strict_csv_reader(spark):
+    # Made-up lines, most of them deliberately broken.
+    lines = [f"{n},{text},1,2" for n, text in enumerate(all_texts('",\\ x', 6))]
+    checked = history_csv.check_lines(
+        frame(spark, "file_name string, line_text string", [("f", line) for line in lines])
+    )
+    expected = [record[:5] for record in map(parse_line, lines) if record]
+    assert_same_rows(history_csv.good_records(checked).drop("file_name", "date"), expected)
+
+
 @pytest.fixture
 def exports(spark, tmp_path):
     # Made-up exports, oldest first; one has a deliberately broken line.
