@@ -2,54 +2,18 @@
 
 Cleaning groups rows by name while the views join by id, so the histories within such a
 group mix. The groups are the connected components of the graph that links ids with a
-common name. They are found by alternating large-star and small-star steps (Kiveris et al.
-2014, "Connected Components in MapReduce and Beyond"), which need few passes even for a
-long chain of renames and never add to the number of links.
-
-A link is a row ``(appid, lower)`` with ``lower < appid``.
+common name.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.operators.components import connect
 from playtide.operators.joins import join_lookup, union_all
 from playtide.operators.loading import distinct_games
 from playtide.sources.storage import materialize
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("appid").agg(F.min("lower").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lower end on to that id's least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("appid", "lower")
-    moved = join_lookup(links, onward, ["lower"], "left")
-    return moved.select("appid", F.coalesce("least", "lower").alias("lower"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each id and all its lower neighbours to the least of them."""
-    joined = join_lookup(links, _least_neighbours(links), ["appid"])
-    member = F.when(F.col("lower") == F.col("least"), F.col("appid")).otherwise(F.col("lower"))
-    return joined.select(member.alias("appid"), F.col("least").alias("lower")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every id that links downward has no other link."""
-    ends = links.select(F.posexplode(F.array("lower", "appid")).alias("is_upper", "id"))
-    degrees = ends.groupBy("id").agg(F.count("*").alias("n"), F.max("is_upper").alias("is_upper"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("n") > 1)).isEmpty()
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """``(appid, group_id)`` for each linked id other than the least of its group."""
-    links = materialize(links)
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("lower", "group_id")
-
-
 def game_identity_groups(*tables: DataFrame) -> DataFrame:
     """Each id in ``tables`` with its group's least id and numbers of ids and names."""
     pairs = materialize(
@@ -62,7 +26,7 @@ def game_identity_groups(*tables: DataFrame) -> DataFrame:
         .agg(F.min("appid").alias("lower"))
     )
     links = join_lookup(pairs, owners, ["game_name"]).where(F.col("appid") != F.col("lower"))
-    groups = connect(links.select("appid", "lower"))
+    groups = connect(links.select("appid", "lower")).toDF("appid", "group_id")
 
     # Every name is counted at its least holder, and so once in its group.
     members = (

@@ -22,7 +22,8 @@ def join_lookup(
     aggregate that is already partitioned by the keys does not. Joining on the keys' hash
     as well asks for that shuffle.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 

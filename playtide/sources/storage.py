@@ -1,16 +1,24 @@
 """Paths on any Hadoop file system, and scratch space that every executor can reach."""
 
+import atexit
+import functools
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.errors import MissingInput, MissingSetting
 
+# Writes rows down and returns them as read back.
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -65,6 +73,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally, not as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -99,16 +113,23 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+@functools.cache
+def _private_folder() -> str:
+    """A temporary folder that goes when this process ends."""
+    folder = tempfile.mkdtemp(prefix="playtide-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only on a single machine is there a fallback."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MissingSetting("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtide-"))
-    return context.getCheckpointDir()
+    return _private_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -143,3 +164,30 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read_back(rows, folder)
     finally:
         remove_own_folder(rows.sparkSession, folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function that stages rows until the block ends, for work done in several steps.
+
+    Within the block each step's shuffle files go as soon as its result is written, not
+    whenever they happen to be collected as garbage.
+    """
+    with ExitStack() as stack:
+        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield lambda rows: stack.enter_context(staged(rows))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``, materializing each pass and freeing the one before."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    rows = _write_and_read_back(rows, folder)
+    while not is_done(rows):
+        finished, folder = folder, scratch_folder(spark, "pass")
+        rows = _write_and_read_back(step(rows), folder)
+        remove_own_folder(spark, finished)
+    return rows

@@ -2,11 +2,11 @@
 
 import random
 
-from playtide.operators import identity
+from playtide.operators import components, identity
 from playtide.schemas import TABLES
-from playtide.sources.storage import materialize
+from playtide.sources.storage import iterate
 from tests.support.compare import assert_same_rows
-from tests.support.spark import frame
+from tests.support.spark import frame, settings
 
 
 def test_a_long_chain_and_a_common_name_take_few_passes_and_few_links(spark, monkeypatch):
@@ -15,16 +15,22 @@ def test_a_long_chain_and_a_common_name_take_few_passes_and_few_links(spark, mon
     pairs += [(appid, "Placeholder") for appid in range(1000, 3000)] + [(5000, None), (5001, None)]
     sizes = []
 
-    def counting(rows):
-        stored = materialize(rows)
-        sizes.append(stored.count())
-        return stored
+    def counting(rows, step, is_done):
+        return iterate(rows, step, lambda links: sizes.append(links.count()) or is_done(links))
 
-    monkeypatch.setattr(identity, "materialize", counting)
+    monkeypatch.setattr(components, "iterate", counting)
     groups = identity.game_identity_groups(frame(spark, TABLES["games"], pairs))
 
     expected = [(appid, 0, 300, 301) for appid in chain]
     expected += [(appid, 1000, 2000, 1) for appid in range(1000, 3000)]
     assert_same_rows(groups, [*expected, (5000, 5000, 1, 0), (5001, 5001, 1, 0)])
-    assert len(sizes) < 15
+    assert len(sizes) < 14
     assert max(sizes) <= len(pairs)
+
+
+def test_only_the_last_pass_stays_on_disk(spark, tmp_path):
+    links = frame(spark, "a long, b long", [(n, n + 1) for n in range(20)] + [(30, 30)])
+    with settings(spark, {"spark.checkpoint.dir": tmp_path}):
+        stars = components.connect(links)
+    assert_same_rows(stars, [(n, 0) for n in range(1, 21)])
+    assert len(list(tmp_path.iterdir())) == 1
