@@ -90,7 +90,7 @@ class Chain:
         """What a stage's output depends on."""
         match stage:
             case "collect":
-                return {"input": self._page_sizes(), "site": self.site}
+                return {"input": self._page_fingerprints(), "site": self.site}
             case "clean":
                 return {"input": self._version_of("collect", stage), **asdict(self.rule)}
             case "load":
@@ -99,11 +99,11 @@ class Chain:
                 return {"input": self._version_of("load", stage)}
         raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
 
-    def _page_sizes(self) -> dict[str, int]:
+    def _page_fingerprints(self) -> dict[str, str]:
         paths = [table_path(self.pages_dir, name) for name in _PAGE_TABLES]
         for path in paths:
             storage.require(self.spark, path, "input of stage collect")
-        return {path: storage.size_in_bytes(self.spark, path) for path in paths}
+        return {path: storage.fingerprint(self.spark, path) for path in paths}
 
     def _version_of(self, earlier: str, needed_by: str) -> str:
         version = versions.find_current(self.spark, self.output(earlier))

@@ -82,19 +82,20 @@ class ExportFolder(Exports):
         self._spark = spark
         self._folder = folder
         self._entries = {
-            entry: path
-            for entry in storage.list_folder(spark, folder)
-            if not entry.name.startswith((".", "_")) and (path := self._text_path(entry.name))
+            name: entry
+            for name in storage.list_folder(spark, folder)
+            if not name.startswith((".", "_")) and (entry := self._entry(name))
         }
 
     def files(self) -> DataFrame:
-        names = pa.array([entry.name for entry in self._entries], pa.string())
-        times = pa.array([entry.modified_ms for entry in self._entries], pa.timestamp("ms"))
+        names = pa.array(list(self._entries), pa.string())
+        times = pa.array([moment for _, moment in self._entries.values()], pa.timestamp("ms"))
         listing = pa.table({"file_name": names, "modified_at": times})
         return self._spark.createDataFrame(listing, TABLES["export_files"])
 
     def scan_all(self) -> DataFrame:
-        lines = self._spark.read.text(list(map(storage.escape_glob, self._entries.values())))
+        paths = [storage.escape_glob(path) for path, _ in self._entries.values()]
+        lines = self._spark.read.text(paths)
         return check_lines(
             lines.select(self._entry_name().alias("file_name"), F.col("value").alias("line_text"))
         )
@@ -102,14 +103,17 @@ class ExportFolder(Exports):
     def scan(self, file_name: str) -> DataFrame:
         return scan_csv(self._spark, f"{self._folder}/{file_name}")
 
-    def _text_path(self, name: str) -> str | None:
-        """Where an entry's text lies; nowhere for job output without a finished CSV."""
+    def _entry(self, name: str) -> tuple[str, int] | None:
+        """Where an entry's text lies and when it was written; None without a finished CSV.
+
+        A job's output goes by when its CSV was finished, as a failed run touches the folder too.
+        """
         path = f"{self._folder}/{name}"
         if not versions.is_versioned(self._spark, path):
-            return path
+            return path, storage.modified_ms(self._spark, path)
         version = versions.find_current(self._spark, path)
         if version and storage.exists(self._spark, records_path(version)):
-            return records_path(version)
+            return records_path(version), versions.finished_ms(self._spark, version)
         return None
 
     def _entry_name(self) -> Column:

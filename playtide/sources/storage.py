@@ -2,13 +2,13 @@
 
 import atexit
 import functools
+import hashlib
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +20,6 @@ Stage = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    modified_ms: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -56,15 +49,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The direct children of ``folder``; none if it is not a folder."""
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and time of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    files, facts = file_system.listFiles(location, True), []
+    while files.hasNext():
+        status = files.next()
+        facts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the direct children of ``folder``; none if it is not a folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    return [
-        Entry(status.getPath().getName(), status.getModificationTime())
-        for status in file_system.listStatus(location)
-    ]
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

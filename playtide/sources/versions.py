@@ -1,12 +1,15 @@
 """Job output that replaces earlier output without ever being seen half-written.
 
 Each run writes a new folder ``<output>/v<number>`` and then marks it finished. Readers
-take the newest finished folder. A run that stops midway therefore leaves the earlier
-output in force, and nothing under a caller's path is ever overwritten or deleted.
+take the newest finished folder, so a run that stops midway leaves the earlier output in
+force. A process clears away the versions that it wrote itself once they have been replaced
+or have failed. It deletes nothing else under a caller's path: ``superseded`` lists what
+earlier processes left behind.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,11 +18,19 @@ from pyspark.sql import SparkSession
 from playtide.errors import MissingInput
 from playtide.sources import storage
 
+# Session setting: how many of its own versions of an output a process keeps for slow readers.
+KEEP_SETTING = "spark.playtide.versions.keep"
+DEFAULT_KEEP = 3
+
+# By output, the versions that this process wrote, each with the time at which it finished.
+_own_versions: dict[str, list[tuple[str, int]]] = defaultdict(list)
+
 _MARKER = "_FINISHED"
+_WHOLE_MARKER = "_WHOLE"
 
 
 def _numbers(spark: SparkSession, output: str) -> list[int]:
-    names = (entry.name for entry in storage.list_folder(spark, output))
+    names = storage.list_folder(spark, output)
     return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name)]
 
 
@@ -28,17 +39,40 @@ def _folder(output: str, number: int) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, output: str, note: dict | None = None) -> Iterator[str]:
-    """Yield a folder to write into, which becomes current if the block completes.
+def new_part(spark: SparkSession, output: str, note: dict | None = None) -> Iterator[str]:
+    """Yield the next folder of ``output``, which counts as finished if the block completes.
 
-    ``note`` is stored with it, to record what it was made from. An output has one writer
-    at a time.
+    ``note`` is stored with it, as it is by then. An output has one writer at a time.
     """
     folder = _folder(output, max(_numbers(spark, output), default=0) + 1)
-    yield folder
+    try:
+        yield folder
+    except Exception:
+        storage.remove_own_folder(spark, folder)
+        raise
     storage.write_text(spark, f"{folder}/{_MARKER}", json.dumps(note or {}))
 
 
+@contextmanager
+def new_version(spark: SparkSession, output: str, note: dict | None = None) -> Iterator[str]:
+    """``new_part`` for a folder that replaces all earlier ones."""
+    with new_part(spark, output, note) as folder:
+        yield folder
+        storage.write_text(spark, f"{folder}/{_WHOLE_MARKER}", "")
+    own = _own_versions[output]
+    own.append((folder, finished_ms(spark, folder)))
+    while len(own) > max(int(spark.conf.get(KEEP_SETTING, str(DEFAULT_KEEP))), 1):
+        replaced, moment = own.pop(0)
+        if finished_ms(spark, replaced) == moment:
+            storage.remove_own_folder(spark, replaced)
+
+
+def finished_ms(spark: SparkSession, folder: str) -> int | None:
+    """When a folder was finished, in milliseconds since 1970; None if it was not."""
+    marker = f"{folder}/{_MARKER}"
+    return storage.modified_ms(spark, marker) if storage.exists(spark, marker) else None
+
+
 def finished_versions(spark: SparkSession, output: str) -> Iterator[str]:
     """The finished folders of ``output``, newest first."""
     for number in sorted(_numbers(spark, output), reverse=True):
@@ -47,6 +81,22 @@ def finished_versions(spark: SparkSession, output: str) -> Iterator[str]:
             yield folder
 
 
+def superseded(spark: SparkSession, output: str) -> list[str]:
+    """The folders that no new reader of ``output`` will open, for its owner to delete.
+
+    These are the ones before the current folder, if that stands alone or its note says
+    which of them it ``builds_on``.
+    """
+    current = current_version(spark, output)
+    is_whole = storage.exists(spark, f"{current}/{_WHOLE_MARKER}")
+    needed = [] if is_whole else read_note(spark, current).get("builds_on")
+    if needed is None:
+        return []
+    folders = [_folder(output, number) for number in sorted(_numbers(spark, output))]
+    earlier = folders[: folders.index(current)]
+    return [folder for folder in earlier if folder.rpartition("/")[2] not in needed]
+
+
 def find_current(spark: SparkSession, output: str) -> str | None:
     """The newest finished folder of ``output``, if any run has finished."""
     return next(finished_versions(spark, output), None)

@@ -36,6 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir(request):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
 
 

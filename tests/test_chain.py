@@ -47,7 +47,7 @@ def test_a_run_that_stops_halfway_goes_on_from_there(chain, tmp_path, monkeypatc
     cleaned = records.clean(row[1:] for row in pages.collected(chain.pages_dir))
     assert_same_rows(scores, series.final_scores(series.feature_rows(*records.load(cleaned))))
     attempts = [len(list((tmp_path / "work" / name).iterdir())) for name in STAGES.values()]
-    assert attempts == [1, 1, 2, 1]
+    assert attempts == [1, 1, 1, 1]
 
     assert all(map(chain.is_done, STAGES))
     stricter = replace(chain, rule=ActivityRule(900, 2))
@@ -55,7 +55,8 @@ def test_a_run_that_stops_halfway_goes_on_from_there(chain, tmp_path, monkeypatc
     stricter.run_stage("clean")
     assert [stricter.is_done(stage) for stage in ("clean", "load")] == [True, False]
 
-    awkward.write_file(tmp_path / "game_pages.parquet", "game_pages", [])
+    fetches = tmp_path / "game_pages.parquet"
+    fetches.write_bytes(bytes(fetches.stat().st_size))
     assert not chain.is_done("collect")
 
 

@@ -6,7 +6,7 @@ from playtide.operators import components, identity
 from playtide.schemas import TABLES
 from playtide.sources.storage import iterate
 from tests.support.compare import assert_same_rows
-from tests.support.spark import frame, settings
+from tests.support.spark import frame
 
 
 def test_a_long_chain_and_a_common_name_take_few_passes_and_few_links(spark, monkeypatch):
@@ -28,9 +28,9 @@ def test_a_long_chain_and_a_common_name_take_few_passes_and_few_links(spark, mon
     assert max(sizes) <= len(pairs)
 
 
-def test_only_the_last_pass_stays_on_disk(spark, tmp_path):
+def test_only_the_last_pass_stays_on_disk(spark, tmp_path, monkeypatch):
     links = frame(spark, "a long, b long", [(n, n + 1) for n in range(20)] + [(30, 30)])
-    with settings(spark, {"spark.checkpoint.dir": tmp_path}):
-        stars = components.connect(links)
+    monkeypatch.setattr("playtide.sources.storage._shared_folder", lambda _: tmp_path)
+    stars = components.connect(links)
     assert_same_rows(stars, [(n, 0) for n in range(1, 21)])
     assert len(list(tmp_path.iterdir())) == 1

@@ -14,7 +14,7 @@ from playtide.sources import history_csv, storage, tables, versions
 from playtide.sources.exports import ExportFolder
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.records import parse_line
-from tests.support.spark import frame
+from tests.support.spark import frame, settings
 
 HEADER = "appid,game_name,month,avg_players,peak_players\n"
 
@@ -43,6 +43,23 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_process_clears_its_own_replaced_versions_and_lists_those_of_others(spark, tmp_path):
+    (tmp_path / "v000001").mkdir()
+    with settings(spark, {versions.KEEP_SETTING: 2}):
+        for _ in range(5):
+            tables.replace_table(spark.range(1), str(tmp_path), "t")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000005", "v000006"]
+    assert versions.superseded(spark, str(tmp_path)) == [f"{tmp_path}/v00000{n}" for n in (1, 5)]
+
+
+def test_parts_that_add_up_are_never_superseded(spark, tmp_path):
+    for _ in range(5):
+        with versions.new_part(spark, str(tmp_path)) as folder:
+            storage.write_text(spark, f"{folder}/part", "")
+    assert len(list(tmp_path.iterdir())) == 5
+    assert versions.superseded(spark, str(tmp_path)) == []
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -156,3 +173,11 @@ def test_a_folder_counts_only_the_finished_csv_output_of_jobs(spark, tmp_path):
 
     assert tuples(audit()) == [("players.csv", 1)]
     assert ExportFolder(spark, str(tmp_path)).choose() == "players.csv"
+
+
+def test_a_crashed_rerun_does_not_make_an_old_export_the_newest(spark, tmp_path):
+    for name in ("players_old.csv", "players_new.csv"):
+        with versions.new_version(spark, str(tmp_path / name)) as folder:
+            history_csv.write_csv(frame(spark, CLEANED_RECORD, []), folder)
+    (tmp_path / "players_old.csv" / "v000002").mkdir()
+    assert ExportFolder(spark, str(tmp_path)).choose() == "players_new.csv"
