@@ -46,7 +46,7 @@ def store_records(records: DataFrame, archive: str) -> None:
     )
     payloads = records.select(_digest().alias("digest"), "payload").dropDuplicates(["digest"])
     unseen = payloads.join(stored_payloads(spark, archive), "digest", "left_anti")
-    with versions.new_version(spark, archive) as version, storage.workspace(spark):
+    with versions.new_part(spark, archive) as version, storage.workspace(spark):
         unseen.write.parquet(f"{version}/payloads", compression="zstd")
         headers.write.parquet(f"{version}/headers", compression="zstd")
 

@@ -180,7 +180,7 @@ class SuffixIndex:
             lambda batches: _sample_suffixes(batches, *lengths), f"prefix binary, {_SEED_FIELDS}"
         )
         with (
-            versions.new_version(spark, self._folder, state) as version,
+            versions.new_part(spark, self._folder, state) as version,
             storage.workspace(spark) as stage,
         ):
             sampled, n_batches, path = stage(sampling), 1, f"{version}/level1"
