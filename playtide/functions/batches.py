@@ -39,6 +39,11 @@ def to_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
+def from_lists(lists: pa.ListArray) -> np.ndarray:
+    """The reverse of ``to_lists``."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 def extend_rows(
     batch: pa.RecordBatch, columns: Sequence[str], rows: np.ndarray, added: Mapping
 ) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """Minimising Huber's loss for many groups at once, from sums that add up across tasks."""
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -7,12 +8,25 @@ import numpy as np
 
 from playtide.functions import least_squares
 
-# A safeguard only: fits take about five passes, and very odd series a few dozen.
-_MAX_PASSES = 500
 # A fit is done once its mean gradient is this small a share of its delta.
 _GRADIENT_TOLERANCE = 1e-8
 
 
+def n_sums(width: int) -> int:
+    """How many values ``HuberProblem.sums`` gives per group of this many columns."""
+    return 1 + width + 2 * width**2
+
+
+class Search(NamedTuple):
+    """Where each group's fit stands: its best ``theta`` and sums so far, and the next to try."""
+
+    theta: np.ndarray
+    best: np.ndarray
+    trial: np.ndarray
+    damping: np.ndarray
+    is_open: np.ndarray
+
+
 class HuberProblem(NamedTuple):
     """Each group's ``delta`` and the coordinates in which its features are uncorrelated.
 
@@ -30,12 +44,6 @@ class HuberProblem(NamedTuple):
         inverse = least_squares.pseudo_inverse(moments.root[:, :-1, :-1])
         return cls(moments, delta, inverse * np.sqrt(moments.count)[:, np.newaxis, np.newaxis])
 
-    @property
-    def n_sums(self) -> int:
-        """How many values ``sums`` gives per group."""
-        width = self.moments.mean.shape[1]
-        return 1 + width + 2 * width**2
-
     def sums(self, theta: np.ndarray, values: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Per group, summed over the given rows: loss, descent direction and two curvatures.
 
@@ -58,34 +66,75 @@ class HuberProblem(NamedTuple):
         ]
         return np.column_stack([np.bincount(group, term, len(theta)) for term in terms])
 
-    def minimise(self, total_sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Per group: the least mean loss, then the intercept and weights that reach it.
-
-        ``total_sums(theta, open_groups)`` must give ``sums`` over all rows of the groups
-        still open. Steps start from least squares and blend Newton's method, which is fast,
-        with reweighted least squares, which never overshoots.
-        """
+    def start(self) -> Search:
+        """A search that begins by trying least squares."""
         count = self.moments.count[:, np.newaxis]
         theta = np.pad(self.moments.root[:, :-1, -1] / np.sqrt(count), [(0, 0), (1, 0)])
+        untried = np.full((len(theta), n_sums(theta.shape[1])), np.inf)
+        return Search(theta, untried, theta, np.ones(len(theta)), self.delta > 0)
+
+    def advance(self, search: Search, totals: np.ndarray) -> Search:
+        """The search after learning ``sums`` at its trial, over all rows of the open groups.
+
+        Steps blend Newton's method, which is fast, with reweighted least squares, which never
+        overshoots. Each step lowers the loss or leans further to the safe side, so a search
+        ends by itself, mostly within ten steps.
+        """
+        outcome = totals / self.moments.count[:, np.newaxis]
+        improved = search.is_open & (outcome[:, 0] < search.best[:, 0])
+        theta = np.where(improved[:, np.newaxis], search.trial, search.theta)
+        best = np.where(improved[:, np.newaxis], outcome, search.best)
+        damping = np.clip(search.damping * np.where(improved, 0.1, 5), np.finfo(float).eps, 1)
+
         width = theta.shape[1]
-        is_open, damping = self.delta > 0, np.full(len(theta), 0.1)
-        best = total_sums(theta, is_open) / count
-        for _ in range(_MAX_PASSES):
-            descent, inliers, outliers = np.split(best[:, 1:], [width, width + width**2], axis=1)
-            is_open &= np.linalg.norm(descent, axis=1) > _GRADIENT_TOLERANCE * self.delta
-            if not is_open.any():
-                break
-            curvature = (inliers + damping[:, np.newaxis] * outliers).reshape(-1, width, width)
-            inverse = np.linalg.pinv(curvature[is_open], rcond=1e-14, hermitian=True)
-            trial = theta.copy()
-            trial[is_open] += np.einsum("gij,gj->gi", inverse, descent[is_open])
-            outcome = total_sums(trial, is_open) / count
-            improved = is_open & (outcome[:, 0] < best[:, 0])
-            theta[improved], best[improved] = trial[improved], outcome[improved]
-            # Where even the safe step gains nothing, the loss is as low as doubles can tell.
-            is_open &= improved | (damping < 1)
-            damping = np.where(improved, damping / 10, np.minimum(damping * 5, 1))
-        weights = np.einsum("gij,gj->gi", self.basis, theta[:, 1:])
+        descent, inliers, outliers = np.split(best[:, 1:], [width, width + width**2], axis=1)
+        # Where even the safe step gains nothing, the loss is as low as doubles can tell.
+        is_open = search.is_open & (improved | (search.damping < 1))
+        is_open &= np.linalg.norm(descent, axis=1) > _GRADIENT_TOLERANCE * self.delta
+        curvature = (inliers + damping[:, np.newaxis] * outliers).reshape(-1, width, width)
+        inverse = np.linalg.pinv(curvature[is_open], rcond=1e-14, hermitian=True)
+        trial = theta.copy()
+        trial[is_open] += np.einsum("gij,gj->gi", inverse, descent[is_open])
+        return Search(theta, best, trial, damping, is_open)
+
+    def solution(self, search: Search) -> np.ndarray:
+        """Per group: the least mean loss found, then the intercept and weights that reach it."""
+        weights = np.einsum("gij,gj->gi", self.basis, search.theta[:, 1:])
         mean = self.moments.mean
-        intercept = mean[:, -1] + theta[:, 0] - (mean[:, :-1] * weights).sum(axis=1)
-        return np.column_stack([best[:, 0], intercept, weights])
+        intercept = mean[:, -1] + search.theta[:, 0] - (mean[:, :-1] * weights).sum(axis=1)
+        return np.column_stack([search.best[:, 0], intercept, weights])
+
+    def minimise(self, total_sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The ``solution``, given ``total_sums(theta, open_groups)`` over those groups' rows."""
+        search = self.start()
+        while search.is_open.any():
+            search = self.advance(search, total_sums(search.trial, search.is_open))
+        return self.solution(search)
+
+
+def _state_shapes(width: int) -> list[tuple[int, ...]]:
+    moments = [(), (width,), (width, width)]
+    search = [(width,), (n_sums(width),), (width,), (), ()]
+    return [*moments, (), (width - 1, width - 1), *search]
+
+
+def state_size(width: int) -> int:
+    """How many values ``to_state`` gives per group of this many columns."""
+    return sum(map(math.prod, _state_shapes(width)))
+
+
+def to_state(problem: HuberProblem, search: Search) -> np.ndarray:
+    """A row of doubles per group, to keep in a table. The last is 1 while the search is open."""
+    parts = [*problem.moments, problem.delta, problem.basis, *search]
+    return np.column_stack([part.reshape(len(part), -1) for part in parts])
+
+
+def from_state(rows: np.ndarray, width: int) -> tuple[HuberProblem, Search]:
+    """The reverse of ``to_state``."""
+    shapes = _state_shapes(width)
+    columns = np.split(rows, np.cumsum([math.prod(shape) for shape in shapes]), axis=1)
+    count, mean, root, delta, basis, *search, is_open = (
+        part.reshape(-1, *shape) for part, shape in zip(columns, shapes)
+    )
+    moments = least_squares.Moments(count.astype(np.int64), mean, root)
+    return HuberProblem(moments, delta, basis), Search(*search, is_open > 0)

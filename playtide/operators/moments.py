@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from playtide.functions import least_squares
-from playtide.functions.batches import extend_rows, run_starts, to_lists, to_matrix, with_doubles
+from playtide.functions.batches import (
+    extend_rows,
+    from_lists,
+    run_starts,
+    to_lists,
+    to_matrix,
+    with_doubles,
+)
 from playtide.functions.least_squares import Moments
 from playtide.functions.numbers import is_complete
 
@@ -47,15 +54,6 @@ class MomentAggregation:
         schema = with_doubles(self._key_schema(rows).add("n_rows", "long"), outputs)
         return self._partials(rows).mapInArrow(final, schema)
 
-    def collect(self, rows: DataFrame) -> tuple[pa.RecordBatch, Moments] | None:
-        """The keys and moments of all groups, if any. Only for a bounded number of groups."""
-        partials = self._partials(rows)
-        table = partials.mapInArrow(self._combine_runs, partials.schema).toArrow()
-        if not table.num_rows:
-            return None
-        batch = pa.concat_batches(table.to_batches())
-        return batch.select(self.keys), self._unpack(batch)
-
     def _partials(self, rows: DataFrame) -> DataFrame:
         """One summary per task and key, brought together by key, or all together without keys."""
 
@@ -93,8 +91,7 @@ class MomentAggregation:
 
     def _unpack(self, batch: pa.RecordBatch) -> Moments:
         width = len(self.columns)
-        packed = batch["_moments"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        count, mean, root = np.split(packed, [1, 1 + width], axis=1)
+        count, mean, root = np.split(from_lists(batch["_moments"]), [1, 1 + width], axis=1)
         return Moments(count[:, 0].astype(np.int64), mean, root.reshape(-1, width, width))
 
 

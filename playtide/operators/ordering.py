@@ -46,8 +46,8 @@ def number_rows(
 ) -> DataFrame:
     """Number rows from 1 in ``order`` without gathering them in one task.
 
-    With ``keys``, numbering restarts for each key; there must be few of them. Spark
-    chooses the number of ranges unless ``n_tasks`` is given.
+    With ``keys``, numbering restarts for each key. Spark chooses the number of ranges
+    unless ``n_tasks`` is given.
     """
     ranges = (
         rows.withColumn("_origin", _copy_spreader())
@@ -65,7 +65,7 @@ def number_pieces(
     """Number each key's rows from 1, given ordered pieces in which ``step`` rises by one.
 
     The pieces are written down first, so that counts and rows agree whatever is retried.
-    Their offsets are broadcast, one row per key and piece; callers bound that number.
+    So are their offsets, one row per key and piece, which Spark broadcasts if they are small.
     """
     pieces = materialize(rows.withColumns({"_piece": piece, "_step": step}))
     earlier_rows = F.sum("size").over(Window.partitionBy(*keys).orderBy("_piece")) - F.col("size")
@@ -75,7 +75,7 @@ def number_pieces(
         .select(*keys, "_piece", (earlier_rows + 1 - F.col("first_step")).alias("_offset"))
     )
     return (
-        pieces.join(F.broadcast(offsets), [*keys, "_piece"])
+        pieces.join(materialize(offsets), [*keys, "_piece"])
         .withColumn(name, F.col("_step") + F.col("_offset"))
         .drop("_piece", "_step", "_offset")
     )

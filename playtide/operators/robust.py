@@ -1,17 +1,18 @@
 """Linear models under Huber's loss, so that launch spikes and outages weigh less."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from playtide.functions import least_squares
+from playtide.functions import huber, least_squares
 from playtide.functions.batches import (
     extend_rows,
+    from_lists,
     run_starts,
     to_matrix,
     whole_runs,
@@ -23,6 +24,7 @@ from playtide.operators.features import NAIVE, SEASONAL_FEATURES, TARGET
 from playtide.operators.moments import MomentAggregation
 from playtide.operators.regression import MIN_SEASONAL_ROWS, model_columns
 from playtide.operators.series import SeriesSet
+from playtide.sources.storage import iterate, staged
 
 
 def fit_robust(
@@ -57,6 +59,10 @@ class _RobustFit:
     def columns(self) -> list[str]:
         return [*self.features, TARGET, "change"]
 
+    @property
+    def width(self) -> int:
+        return len(self.features) + 1
+
     def within_tasks(self, rows: DataFrame) -> DataFrame:
         """Fit short series where they lie, all of a batch at once."""
 
@@ -76,41 +82,67 @@ class _RobustFit:
         )
 
     def across_tasks(self, rows: DataFrame) -> DataFrame:
-        """Fit the few long series together, with one aggregation over their rows per step."""
-        spark = rows.sparkSession
-        collected = MomentAggregation(self.keys, self.columns).collect(rows)
-        if collected is None:
-            return spark.createDataFrame([], self._schema(rows))
-        key_rows, moments = collected
-        problem, everyone = self._problem(moments), np.arange(len(key_rows))
-        index = dict(zip(self._key_tuples(key_rows, everyone), everyone))
-
-        def total_sums(theta: np.ndarray, is_open: np.ndarray) -> np.ndarray:
-            def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    starts = run_starts(batch, self.keys)
-                    runs = [index[key] for key in self._key_tuples(batch, starts)]
-                    group = np.repeat(runs, np.diff(starts, append=len(batch)))
-                    wanted = is_open[group]
-                    values = to_matrix(batch, self.columns)[:-1, wanted]
-                    sums = problem.sums(theta, values, group[wanted]).ravel()
-                    cells = np.flatnonzero(sums)
-                    yield pa.record_batch({"cell": cells, "part": sums[cells].astype(float)})
-
-            parts = rows.mapInArrow(task_sums, "cell long, part double")
-            cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
-            totals = np.zeros((len(theta), problem.n_sums))
-            totals.flat[cells.to_numpy()] = sums.to_numpy()
-            return totals
-
-        models = self._models(key_rows, everyone, problem, problem.minimise(total_sums))
-        return spark.createDataFrame(pa.table(models), self._schema(rows))
+        """Fit the long series together, with one pass over their rows per step.
 
-    def _problem(self, moments: least_squares.Moments) -> HuberProblem:
-        return HuberProblem.of(moments.select(range(len(self.features) + 1)), moments.mean[:, -1])
+        Each search's state is a row of a table, which meets its series' rows packed in chunks.
+        """
+        keys, is_open = list(self.keys), F.element_at("state", -1) > 0
+        total = F.array(*(F.sum(F.col("sums")[n]) for n in range(huber.n_sums(self.width))))
+
+        def step(states: DataFrame) -> DataFrame:
+            sums = self._map(chunks.join(states.where(is_open), keys), self._sum_chunks, "sums")
+            totals = sums.groupBy(*keys).agg(total.alias("sums")).join(states, keys)
+            return self._map(totals, self._advance, "state").union(states.where(~is_open))
+
+        def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
+            problem, search = self._state(batch)
+            return self._models(batch, np.arange(len(batch)), problem, problem.solution(search))
+
+        with staged(self._map(rows, self._pack_chunks, "chunk")) as chunks:
+            states = iterate(self._start(rows), step, lambda table: table.where(is_open).isEmpty())
+        return states.mapInArrow(lambda batches: map(finish, batches), self._schema(rows))
+
+    def _map(self, rows: DataFrame, compute: Callable, name: str) -> DataFrame:
+        """The keys and arrays of doubles that ``compute`` gives for some rows of each batch."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chosen, values = compute(batch)
+                yield batch.select(self.keys).take(chosen).append_column(name, values)
 
-    def _key_tuples(self, batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple]:
-        return zip(*(batch[key].take(rows).to_pylist() for key in self.keys))
+        schema = StructType([*rows.select(*self.keys).schema]).add(name, ArrayType(DoubleType()))
+        return rows.mapInArrow(run, schema)
+
+    def _start(self, rows: DataFrame) -> DataFrame:
+        def first_state(moments: least_squares.Moments) -> np.ndarray:
+            problem = self._problem(moments)
+            return huber.to_state(problem, problem.start()).T
+
+        names = [f"_state{n}" for n in range(huber.state_size(self.width))]
+        states = MomentAggregation(self.keys, self.columns).apply(rows, names, first_state)
+        return states.select(*self.keys, F.array(*names).alias("state"))
+
+    def _pack_chunks(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        starts, values = run_starts(batch, self.keys), to_matrix(batch, self.columns[:-1])
+        offsets = np.append(starts, len(batch)).astype(np.int32) * self.width
+        return starts, pa.ListArray.from_arrays(offsets, values.T.ravel())
+
+    def _sum_chunks(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        problem, search = self._state(batch)
+        values = batch["chunk"].flatten().to_numpy().reshape(-1, self.width).T
+        chunk = batch["chunk"].value_parent_indices().to_numpy()[:: self.width]
+        return np.arange(len(batch)), to_lists(problem.sums(search.trial, values, chunk))
+
+    def _advance(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        problem, search = self._state(batch)
+        search = problem.advance(search, from_lists(batch["sums"]))
+        return np.arange(len(batch)), to_lists(huber.to_state(problem, search))
+
+    def _state(self, batch: pa.RecordBatch) -> tuple[HuberProblem, huber.Search]:
+        return huber.from_state(from_lists(batch["state"]), self.width)
+
+    def _problem(self, moments: least_squares.Moments) -> HuberProblem:
+        return HuberProblem.of(moments.select(range(self.width)), moments.mean[:, -1])
 
     def _outputs(self) -> list[str]:
         return ["delta", "loss", *model_columns(self.features)]

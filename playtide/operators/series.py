@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ from playtide.operators.ordering import (
     number_pieces,
     number_rows,
 )
+from playtide.sources.storage import materialize
 
 # Series go by name unless a caller says otherwise, so ids that share a name interleave.
 GAME_KEY = ("game_name",)
@@ -39,16 +40,16 @@ GAME_KEY = ("game_name",)
 SPLIT_SETTING = "spark.playtide.series.maxRowsPerTask"
 DEFAULT_MAX_ROWS = 65_536
 
-# Whatever is broadcast here has one row per long series or per block, so these bound it.
-# A series outside the longest 10,000 holds under a ten-thousandth of all rows and is treated
-# as short, with the same results. Blocks grow once there would be too many.
-_MAX_LONG_SERIES = 10_000
+# One task adds up the sizes of a series' blocks, so blocks grow once there would be more.
 _MAX_BLOCKS = 50_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Which series of a table are long, and among how many tasks each kind is shared."""
+    """Which series of a table are long, and among how many tasks each kind is shared.
+
+    ``long_keys`` is a stored table, so Spark knows its size and broadcasts it only if it is small.
+    """
 
     keys: tuple[str, ...]
     long_keys: DataFrame | None
@@ -61,27 +62,25 @@ class Layout:
         """Count the rows of each series, or add up their ``weight`` if they are counts already."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_MAX_ROWS)))
-        longest = (
+        length, totals = F.col("_length"), Observation()
+        long_keys = materialize(
             rows.where(is_complete(keys))
             .groupBy(*keys)
             .agg(F.sum(weight or F.lit(1)).alias("_length"))
-            .orderBy(F.desc("_length"))
-            .limit(_MAX_LONG_SERIES)
-            .toArrow()
+            .observe(
+                totals,
+                F.zeroifnull(F.sum(F.when(length > max_rows, length))).alias("long"),
+                F.zeroifnull(F.sum(F.when(length <= max_rows, length))).alias("short"),
+            )
+            .where(length > max_rows)
+            .select(*keys)
         )
-        lengths = longest["_length"].to_numpy()
-        is_long = lengths > max_rows
-        n_long, n_short = int(lengths[is_long].sum()), int(lengths[~is_long].sum())
-        long_keys = None
-        if n_long:
-            key_schema = rows.select(*keys).schema
-            long_keys = spark.createDataFrame(longest.filter(is_long).select(keys), key_schema)
-
-        task_rows, saw_all = min(max_rows, MIN_TASK_ROWS), len(lengths) < _MAX_LONG_SERIES
+        n_long, n_short = totals.get.values()
+        task_rows = min(max_rows, MIN_TASK_ROWS)
         return cls(
             tuple(keys),
-            long_keys,
-            short_tasks=count_tasks(spark, n_short if saw_all else None, task_rows),
+            long_keys if n_long else None,
+            short_tasks=count_tasks(spark, n_short, task_rows),
             long_tasks=count_tasks(spark, n_long, task_rows),
             block_rows=max(task_rows, math.ceil(n_long / _MAX_BLOCKS)),
         )
@@ -90,14 +89,14 @@ class Layout:
         """The rows of the short series, each series within one partition."""
         rows = rows.where(is_complete(self.keys))
         if self.long_keys is not None:
-            rows = rows.join(F.broadcast(self.long_keys), list(self.keys), "left_anti")
+            rows = rows.join(self.long_keys, list(self.keys), "left_anti")
         return rows.repartition(self.short_tasks, *self.keys)
 
     def long_rows(self, rows: DataFrame) -> DataFrame | None:
         """The rows of the long series, left where they are; None if there is no such series."""
         if self.long_keys is None:
             return None
-        return rows.join(F.broadcast(self.long_keys), list(self.keys), "left_semi")
+        return rows.join(self.long_keys, list(self.keys), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -152,7 +151,7 @@ class SeriesSet:
         def joined(rows: DataFrame) -> DataFrame:
             named = (aggregate.alias(name) for name, aggregate in aggregates.items())
             totals = rows.groupBy(*self.keys).agg(*named)
-            return rows.drop(*aggregates).join(F.broadcast(totals), list(self.keys))
+            return rows.drop(*aggregates).join(materialize(totals), list(self.keys))
 
         windowed = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
         return self._each(lambda rows: rows.withColumns(windowed), joined)

@@ -33,11 +33,13 @@ def test_only_series_above_the_setting_are_split(series):
     assert_same_rows(series.rows, [(*key, 10 * pos, pos) for key, pos in positions()])
 
 
-def test_long_series_beyond_the_bound_stay_whole_and_lose_no_rows(table, monkeypatch):
-    monkeypatch.setattr("playtide.operators.series._MAX_LONG_SERIES", 1)
-    series = SeriesSet.of(table, ["name", "part"], ["value"])
-    assert set(series.long.select("name", "part").collect()) == {("a", 1)}
-    assert_same_rows(series.rows, [(*key, 10 * pos, pos) for key, pos in positions()])
+def test_every_long_series_is_split_however_many_there_are(spark):
+    rows = spark.range(3 * 12_000 + 2).select(F.floor(F.col("id") / 3).alias("key"), "id")
+    with settings(spark, {SPLIT_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        series = SeriesSet.of(rows, ["key"], ["id"]).with_totals(n=F.count("*"))
+        assert "Broadcast" not in final_plan(series.rows)
+    assert series.long.where("pos = id % 3 + 1 AND n = 3").count() == 3 * 12_000
+    assert tuples(series.short.select("key", "n")) == [(12_000, 2)] * 2
 
 
 @pytest.mark.parametrize("reach", [1, 40, 55])
