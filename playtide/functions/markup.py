@@ -4,14 +4,19 @@ Spark's ``xpath`` needs well-formed XML, which fetched pages rarely are, so this
 runs in Python. It only locates text; cleaning, typing and filtering stay in Spark.
 
 An end tag closes the nearest open element of its name with everything inside it, and the
-end of the page closes the rest. Comments, scripts and styles hold neither text nor tags.
+end of the page closes the rest. As in a browser, a new row or cell also closes the one that
+is open in its table. Comments, scripts and styles hold neither text nor tags.
+
+A cell belongs to the nearest row of its own table, and a text to the nearest cell and link
+around it. However a page nests, what is read from it is thus no larger than the page.
 """
 
 import re
+import sys
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,36 +42,42 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
-# No character has such a code, and decoding thousands of digits would raise an error.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+_DECIMAL_ENTITY = re.compile(r"&#([0-9]+)")
+
+
+def _by_value(entity: re.Match) -> str:
+    """Eight digits already name no character, and thousands could not be converted."""
+    return "&#" + (entity[1].lstrip("0")[:8] or "0")
+
 
+def _decode(text: str) -> str:
+    return unescape(_DECIMAL_ENTITY.sub(_by_value, text)) if "&" in text else text
 
-@dataclass
-class _Element:
-    """An element's attribute text and its extent among the page's texts and cells."""
 
-    attributes: str
-    text_start: int
-    cell_start: int
-    text_end: int | None = None
-    cell_end: int | None = None
+class _Place(NamedTuple):
+    """What surrounds a point of the page, and how many elements are open around row and cell."""
+
+    is_wanted: bool = False
+    link: list[str] | None = None
+    row: list[list[str]] | None = None
+    cell: list[str] | None = None
+    row_depth: int = sys.maxsize
+    cell_depth: int = sys.maxsize
 
 
 class _Page:
-    """A page's text nodes, and the rows, cells and links inside its wanted tables."""
+    """The rows and links inside a page's wanted tables. Texts are lists of undecoded nodes."""
 
     def __init__(self, html: str, is_wanted_table: Callable[[str], bool]):
-        self.rows: list[_Element] = []
-        self.links: list[_Element] = []
-        self.cells: list[str] = []
+        self.rows: list[list[Sequence[str]]] = []
+        self.links: list[tuple[str, list[str]]] = []
         self._is_wanted_table = is_wanted_table
-        self._inside = False
-        self._open: list[tuple[str, _Element, bool]] = []
+        self._place = _Place()
+        self._open: list[tuple[str, _Place]] = []
         self._open_tags = Counter()
 
         # After the leading text, the split gives each token's four groups and the text after it.
-        parts = iter(_MARKUP.split(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html)))
-        self.texts = [unescape(next(parts))]
+        parts = iter(_MARKUP.split(html)[1:])
         for plain_row, slash, tag, attributes, text in zip(*[parts] * 5):
             if plain_row:
                 self._add_plain_row(plain_row)
@@ -74,52 +85,60 @@ class _Page:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            self.texts.append(unescape(text))
-        while self._open:
-            self._close_innermost()
+            for texts in (self._place.cell, self._place.link):
+                if texts is not None:
+                    texts.append(text)
 
     def _add_plain_row(self, content: str) -> None:
-        if self._inside:
+        self._close_to(min(self._place.row_depth, self._place.cell_depth))
+        if self._place.is_wanted:
             texts = _PLAIN_TAG.split(content)
-            if "&" in content:
-                texts = list(map(unescape, texts))
-            self.rows.append(row := _Element("", len(self.texts), len(self.cells)))
-            self.texts += texts
-            self.cells += map(str.strip, texts[1::2])
-            row.cell_end = len(self.cells)
+            self.rows.append(list(zip(texts[1::2])))
+            if self._place.link is not None:
+                self._place.link.extend(texts)
 
     def _start(self, tag: str, attributes: str) -> None:
-        element = _Element(attributes, len(self.texts), len(self.cells))
-        self._open.append((tag, element, self._inside))
+        if tag in ("tr", "td", "th"):
+            self._close_to(self._place.cell_depth)
+        if tag == "tr":
+            self._close_to(self._place.row_depth)
+        depth = len(self._open)
+        self._open.append((tag, self._place))
         self._open_tags[tag] += 1
-        if not self._inside:
-            self._inside = tag == "table" and self._is_wanted_table(attributes)
-        elif tag == "td":
-            self.cells.append("")
-        elif tag == "tr":
-            self.rows.append(element)
-        elif tag == "a":
-            self.links.append(element)
+        self._place = self._enter(self._place, tag, attributes, depth)
         if attributes.endswith("/") and _SELF_CLOSING.search(attributes):
-            self._close_innermost()
+            self._close_to(depth)
+
+    def _enter(self, place: _Place, tag: str, attributes: str, depth: int) -> _Place:
+        if tag == "table":
+            return _Place(place.is_wanted or self._is_wanted_table(attributes), place.link)
+        if tag == "tr":
+            place = place._replace(row=[], row_depth=depth)
+            if place.is_wanted:
+                self.rows.append(place.row)
+        elif tag in ("td", "th"):
+            place = place._replace(cell=[], cell_depth=depth)
+            if tag == "td" and place.row is not None:
+                place.row.append(place.cell)
+        elif tag == "a" and place.is_wanted:
+            place = place._replace(link=[])
+            self.links.append((attributes, place.link))
+        return place
 
     def _end(self, tag: str) -> None:
-        depth = self._open_tags[tag]
-        while depth and self._open_tags[tag] == depth:
-            self._close_innermost()
+        n_open = self._open_tags[tag]
+        while n_open and self._open_tags[tag] == n_open:
+            self._close_to(len(self._open) - 1)
 
-    def _close_innermost(self) -> None:
-        tag, element, self._inside = self._open.pop()
-        self._open_tags[tag] -= 1
-        element.text_end, element.cell_end = len(self.texts), len(self.cells)
-        if self._inside and tag == "td":
-            texts = self.texts[element.text_start :]
-            self.cells[element.cell_start] = "".join(map(str.strip, texts))
+    def _close_to(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, self._place = self._open.pop()
+            self._open_tags[tag] -= 1
 
 
 def _attribute(attributes: str, name: str) -> str:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    return unescape(values.get(name, ""))
+    return _decode(values.get(name, ""))
 
 
 def read_table_rows(html: str, css_class: str) -> list[list[str]]:
@@ -128,18 +147,17 @@ def read_table_rows(html: str, css_class: str) -> list[list[str]]:
     A cell's text is its text nodes, each stripped, joined without a separator.
     """
     page = _Page(html, lambda attributes: css_class in _attribute(attributes, "class").split())
-    return [page.cells[row.cell_start : row.cell_end] for row in page.rows]
+    return [
+        ["".join([_decode(text).strip() for text in cell]) for cell in row] for row in page.rows
+    ]
 
 
 def read_table_links(html: str, table_id: str) -> list[tuple[str, str]]:
     """Target and text, stripped at its ends, of each link inside tables with this id."""
     page = _Page(html, lambda attributes: _attribute(attributes, "id") == table_id)
     return [
-        (
-            _attribute(link.attributes, "href"),
-            "".join(page.texts[link.text_start : link.text_end]).strip(),
-        )
-        for link in page.links
+        (_attribute(attributes, "href"), "".join(map(_decode, texts)).strip())
+        for attributes, texts in page.links
     ]
 
 

@@ -12,9 +12,20 @@ class Node:
         self.attributes = {name: value or "" for name, value in attributes}
         self.children = []
 
-    def texts(self):
+    def own(self, other_owner):
+        """The descendants, less the elements with the tag ``other_owner`` and all in them."""
         for child in self.children:
-            yield from [child] if isinstance(child, str) else child.texts()
+            if isinstance(child, str):
+                yield child
+            elif child.tag != other_owner:
+                yield child
+                yield from child.own(other_owner)
+
+    def texts(self, other_owner):
+        return [each for each in self.own(other_owner) if isinstance(each, str)]
+
+    def cells(self):
+        return [each for each in self.own("table") if getattr(each, "tag", "") == "td"]
 
     def find(self, tag, within=None):
         """Descendants with this tag; if ``within`` is given, only below nodes that it accepts."""
@@ -31,6 +42,12 @@ class TreeBuilder(HTMLParser):
         self.path = [Node("")]
 
     def handle_starttag(self, tag, attrs):
+        ended = {"tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}.get(tag, ())
+        for depth in reversed(range(len(self.path))):
+            if self.path[depth].tag == "table":
+                break
+            if self.path[depth].tag in ended:
+                del self.path[depth:]
         self.path[-1].children.append(node := Node(tag, attrs))
         self.path.append(node)
 
@@ -64,7 +81,7 @@ def table_rows(html, css_class="common-table"):
         return node.tag == "table" and css_class in node.attributes.get("class", "").split()
 
     return [
-        ["".join(text.strip() for text in cell.texts()) for cell in row.find("td")]
+        ["".join(text.strip() for text in cell.texts("table")) for cell in row.cells()]
         for row in _tree(html).find("tr", is_history)
     ]
 
@@ -74,7 +91,7 @@ def table_links(html):
         return node.tag == "table" and node.attributes.get("id") == "top-games"
 
     return [
-        (link.attributes.get("href", ""), "".join(link.texts()).strip())
+        (link.attributes.get("href", ""), "".join(link.texts("a")).strip())
         for link in _tree(html).find("a", is_ranking)
     ]
 
