@@ -1,16 +1,22 @@
 """Matching the ranking's listings with the fetched history pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE, page_url
 from playtide.operators import extraction
-from playtide.operators.joins import join_lookup, union_all
+from playtide.operators.joins import join_lookup
 from playtide.operators.ordering import number_rows, top_rows
+from playtide.sources.storage import materialize
 
 LIST_ORDER = ("listing_id", "link_pos")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# Up to this many 8-byte ids go to the pages. Beyond it, the pages go to the ids.
+_MAX_BROADCAST_IDS = 1_000_000
+# A preview tries this many listings first, and so many times more whenever they fall short.
+_PREVIEW_GROWTH = 8
+
 
 def rank_listings(listings: DataFrame) -> DataFrame:
     """Add ``rank``, which numbers the listings of all pages from 1."""
@@ -34,26 +40,25 @@ def _with_url(listings: DataFrame, site: str) -> DataFrame:
     return listings.withColumn("url", page_url(F.col("appid"), site))
 
 
-def fetches_of(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """The fetches of the listed games. For a short list this spares later steps most pages."""
-    return join_lookup(game_pages, _with_url(listings, site).select("url"), ["url"], "left_semi")
-
-
 def listed_pages(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """``(url, table_rows)`` of the latest successful fetch of each listed game.
 
-    Fetches and listings meet in one aggregation, so a page is shuffled at most once per
-    task and parsed once, however often it was fetched or its game is listed.
+    The fetches are chosen by their ids, so no page is sorted, and each is parsed once however
+    often it was fetched or its game is listed.
     """
-    fetch = F.struct(*FETCH_ORDER, "html").alias("fetch")
-    fetches = extraction.filter_fetched(game_pages).select("url", fetch)
-    latest = (
-        union_all(fetches, _with_url(listings, site).select("url"))
+    tally = Observation()
+    latest = materialize(
+        extraction.filter_fetched(game_pages)
         .groupBy("url")
-        .agg(F.max("fetch")["html"].alias("html"), F.bool_or(F.isnull("fetch")).alias("is_listed"))
-        .where(F.col("is_listed") & F.col("html").isNotNull())
+        .agg(F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id"))
+        .join(_with_url(listings, site).select("url").distinct(), "url", "left_semi")
+        .select("fetch_id")
+        .observe(tally, F.count("*").alias("n"))
     )
-    return extraction.parse_pages(latest.select("url", "html"))
+    strategy = "broadcast" if tally.get["n"] <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    pages = game_pages.select("fetch_id", "url", "html")
+    chosen = extraction.spread_pages(pages).join(latest.hint(strategy), "fetch_id")
+    return extraction.parse_pages(chosen.drop("fetch_id"))
 
 
 def attach_pages(listings: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -76,11 +81,17 @@ def ingest_history(
     return extraction.accepted_rows(rows, *listings.columns, "row_pos")
 
 
-def preview_rows(history: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of ``ingest_history`` in the order of collection."""
-    return top_rows(history, [*LIST_ORDER, "row_pos"], n, "pos").select(
-        "pos", "appid", "game_name", "month", "avg_players", "peak_players"
-    )
+def preview_rows(
+    ranking: DataFrame, game_pages: DataFrame, n: int = 10, site: str = DEFAULT_SITE
+) -> DataFrame:
+    """The first ``n`` rows that the ranked listings yield, reading ever more until they exist."""
+    n_listings = _PREVIEW_GROWTH
+    while True:
+        history = ingest_history(ranking.where(F.col("rank") <= n_listings), game_pages, site)
+        first = materialize(top_rows(history, ["rank", "row_pos"], n, "pos"))
+        if first.count() == n or ranking.where(F.col("rank") > n_listings).isEmpty():
+            return first.select("pos", "appid", "game_name", "month", "avg_players", "peak_players")
+        n_listings *= _PREVIEW_GROWTH
 
 
 def ingest_report(ranking: DataFrame, game_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:

@@ -42,7 +42,7 @@ def filter_fetched(pages: DataFrame) -> DataFrame:
 def spread_pages(pages: DataFrame, page_id: str = "fetch_id") -> DataFrame:
     """Give every core some pages when a few well-compressed files hold them all."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if not pages.isStreaming and pages.rdd.getNumPartitions() >= cores:
+    if pages.rdd.getNumPartitions() >= cores:
         return pages
     return pages.repartition(cores, page_id)
 

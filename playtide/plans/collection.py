@@ -62,8 +62,8 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten records in the order of collection."""
-    history = collection.ingest_history(_listings(spark, data_dir), _game_pages(spark, data_dir))
-    return collection.preview_rows(history)
+    ranking = collection.rank_listings(_listings(spark, data_dir))
+    return collection.preview_rows(ranking, _game_pages(spark, data_dir))
 
 
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def page_ingest(game_pages: DataFrame, folder: str, site: str = DEFAULT_SITE) ->
         .withColumn("reason", reason)
         .withColumn("html", F.when(F.col("reason").isNull(), F.col("html")))
     )
-    rows = extraction.explode_rows(extraction.parse_pages(extraction.spread_pages(fetches)))
+    rows = extraction.explode_rows(extraction.parse_pages(fetches))
     row_status = F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("row_status"))
     stored = (
         extraction.type_history_rows(rows)
