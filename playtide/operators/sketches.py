@@ -77,9 +77,13 @@ def approx_error_quantiles(
 
 
 def _frequent_names(n_counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's Misra-Gries summary: counts that fall short by under one in ``n_counters`` rows."""
-    summary = []
+    """A task's Misra-Gries summary, and its number of rows under a null name.
+
+    Each count falls short by less than one in ``n_counters`` of those rows.
+    """
+    summary, n_rows = [], 0
     for batch in batches:
+        n_rows += len(batch)
         counted = pa.RecordBatch.from_struct_array(batch["game_name"].value_counts())
         merged = pa.Table.from_batches([*summary, counted]).group_by("values", use_threads=False)
         names, counts = merged.aggregate([("counts", "sum")]).columns
@@ -88,29 +92,24 @@ def _frequent_names(n_counters: int, batches: Iterator[pa.RecordBatch]) -> Itera
             counts = counts - np.sort(counts)[-n_counters - 1]
         summary = pa.table([names, counts], schema=counted.schema).filter(counts > 0).to_batches()
     yield from summary
+    if n_rows:
+        yield pa.record_batch([[None], [n_rows]], counted.schema)
 
 
 def approx_top_by_records(records: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The names that hold at least ``min_share`` of the named rows.
+    """In one scan, every name with ``min_share`` of the named rows, and none with under half that.
 
-    Each task keeps ``2 / min_share`` counters. Added up, they credit such a name with more
-    than half that share, which puts it among as many top candidates. A second pass counts
-    the candidates and lumps all other names together.
+    Each task keeps ``2 / min_share`` counters, so a count is too low by less than half the share.
     """
     n_counters = math.ceil(2 / min_share)
     names = records.select("game_name").where(F.col("game_name").isNotNull())
-    candidates = (
-        names.mapInArrow(partial(_frequent_names, n_counters), "values string, counts long")
-        .groupBy(F.col("values").alias("candidate"))
-        .agg(F.sum("counts").alias("at_least"))
-        .orderBy(F.desc("at_least"))
-        .limit(n_counters)
-    )
     return (
-        names.join(F.broadcast(candidates), F.col("game_name") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("game_name"))
-        .agg(F.count("*").alias("approx_records"))
-        .withColumn("n_total", F.sum("approx_records").over(Window.partitionBy()))
+        names.mapInArrow(partial(_frequent_names, n_counters), "values string, counts long")
+        .groupBy(F.col("values").alias("game_name"))
+        .agg(F.sum("counts").alias("approx_records"))
+        .orderBy(F.desc("approx_records"))
+        .limit(n_counters + 1)
+        .withColumn("n_total", F.max("approx_records").over(Window.partitionBy()))
         .where(F.col("game_name").isNotNull())
-        .where(F.col("approx_records") / F.col("n_total") >= min_share)
+        .where(F.col("approx_records") / F.col("n_total") >= min_share / 2)
     )

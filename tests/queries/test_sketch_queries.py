@@ -61,12 +61,18 @@ def test_approx_error_quantiles(spark, data_dir):
             assert_is_quantile(estimate, share, groups[year, model])
 
 
+def assert_are_frequent(found, counts):
+    total, estimates = counts.total(), {name: n for name, n, _ in found}
+    assert [row.n_total for row in found] == [total] * len(estimates)
+    assert estimates.keys() >= {name for name, n in counts.items() if n >= 0.002 * total}
+    for name, estimate in estimates.items():
+        assert 0.001 * total <= estimate <= counts[name] < estimate + 0.001 * total
+
+
 def test_approx_top_by_records(spark, data_dir):
     counts = Counter(row["game_name"] for row in records.read(data_dir, "raw_history"))
     del counts[None]
-    total = counts.total()
-    expected = {(name, n, total) for name, n in counts.items() if n / total >= 0.002}
-    assert set(profiling.approx_top_by_records(spark, data_dir).collect()) == expected
+    assert_are_frequent(profiling.approx_top_by_records(spark, data_dir).collect(), counts)
 
 
 def test_frequent_names_survive_a_sketch_that_overflows(spark):
@@ -75,4 +81,5 @@ def test_frequent_names_survive_a_sketch_that_overflows(spark):
     name = frequent.otherwise(row.cast("string"))
     names = spark.range(50_000, numPartitions=7).select(name.alias("game_name"))
     found = sketches.approx_top_by_records(names).collect()
-    assert set(found) == {("early", 100, 50_000), ("scattered", 100, 50_000)}
+    assert {row.game_name for row in found} == {"early", "scattered"}
+    assert_are_frequent(found, Counter(row.game_name for row in names.collect()))
