@@ -1,7 +1,5 @@
 """Checking next-month forecasts against the actual values as they stream in."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,12 @@ from playtide.sources.tables import replace_table, scan_parquet, table_path
 from playtide.streaming.job import StreamJob
 from playtide.streaming.upserts import UpsertTable
 
-log = logging.getLogger(__name__)
-
 
 def forecast_errors(raw: DataFrame, folder: str, games: DataFrame, history: DataFrame) -> StreamJob:
     """Put each game's forecast for the month after its stored history beside the actual value.
 
     The models are fitted once, when the folder is first used; a restarted job keeps their
-    forecasts. Both forecasts' errors so far are logged after each batch, and are the side
-    table ``errors``.
+    forecasts. Both forecasts' errors so far are its report, and the side table ``errors``.
     """
     forecasts = _standing_forecasts(games, history, f"{folder}/forecasts")
     awaited = forecasts.withColumn("month", month_label(F.col("date")))
@@ -49,10 +44,14 @@ def forecast_errors(raw: DataFrame, folder: str, games: DataFrame, history: Data
 
     def store(batch: DataFrame, batch_id: int) -> None:
         checked.upsert(match(batch), batch_id)
-        log.info("forecast errors after batch %d: %s", batch_id, errors().first().asDict())
 
-    writer = actuals.writeStream.foreachBatch(store)
-    return StreamJob(folder, writer, lambda: checked.read().drop("scraped_at"), {"errors": errors})
+    return StreamJob(
+        folder,
+        actuals.writeStream.foreachBatch(store),
+        result=lambda: checked.read().drop("scraped_at"),
+        side_tables={"errors": errors},
+        report=lambda: errors().first().asDict(),
+    )
 
 
 def _standing_forecasts(games: DataFrame, history: DataFrame, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from playtide.functions.months import RUNNING_PERIOD
 from playtide.operators.merging import HISTORY_KEY, READING_PRECEDENCE
 from playtide.operators.ordering import top_rows_per_group
 from playtide.operators.periods import dated_rows, without_nan
-from playtide.streaming.job import StreamJob, keep_current
+from playtide.streaming.job import StreamJob, for_each_cached_batch, keep_current
 from playtide.streaming.upserts import UpsertTable
 
 
@@ -35,7 +35,7 @@ def history_upsert(raw: DataFrame, folder: str) -> StreamJob:
         readings.upsert(batch.where(has_label), batch_id)
         set_aside.upsert(unlabelled(batch, batch_id), batch_id)
 
-    writer = rows.writeStream.foreachBatch(store)
+    writer = for_each_cached_batch(rows, store)
     return StreamJob(folder, writer, readings.read, {"unlabelled_rows": set_aside.read})
 
 
@@ -84,13 +84,17 @@ def daily_leaders(raw: DataFrame, folder: str, k: int = 5) -> StreamJob:
         return top.select(day, "place", "appid", "avg_players")
 
     values = UpsertTable(
-        f"{folder}/daily_values", visits, ["scrape_day", "appid"], ["scraped_at", "avg_players"]
+        f"{folder}/daily_values",
+        visits,
+        keys=["scrape_day", "appid"],
+        precedence=["scraped_at", "avg_players"],
+        partition_by=["scrape_day"],
     )
     leaders = UpsertTable(f"{folder}/result", rank(values.read()), ["scrape_day", "place"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         values.upsert(batch, batch_id)
-        first, last = batch.agg(F.min(day), F.max(day)).first()
-        leaders.upsert(rank(values.read().where(day.between(first, last))), batch_id)
+        [days] = batch.agg(F.collect_set(day)).first()
+        leaders.upsert(rank(values.read().where(day.isin(days))), batch_id)
 
-    return StreamJob(folder, visits.writeStream.foreachBatch(store), leaders.read)
+    return StreamJob(folder, for_each_cached_batch(visits, store), leaders.read)

@@ -4,6 +4,7 @@ No job sets a watermark. A visit can revise any month of a game's past and arriv
 late, so no row is ever too old to count.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtide.streaming.upserts import UpsertTable
 
+log = logging.getLogger(__name__)
+
 Reader = Callable[[], DataFrame]
 
 
@@ -27,14 +30,17 @@ class StreamJob:
     writer: DataStreamWriter
     result: Reader
     side_tables: Mapping[str, Reader] = field(default_factory=dict)
+    report: Callable[[], dict] = dict
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Start a query that looks for new input at every ``interval`` until it is stopped."""
         return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
-        """Process all input that has arrived, stop, and return the result."""
+        """Process all input that has arrived, stop, log the ``report`` and return the result."""
         self._start(availableNow=True).awaitTermination()
+        if figures := self.report():
+            log.info("%s: %s", self.folder, figures)
         return self.result()
 
     def _start(self, **trigger) -> StreamingQuery:
@@ -47,3 +53,17 @@ def keep_current(changes: DataFrame, folder: str, keys: Sequence[str]) -> Stream
     table = UpsertTable(f"{folder}/result", changes, keys)
     writer = changes.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(folder, writer, table.read)
+
+
+def for_each_cached_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """``foreachBatch`` for a ``store`` that reads its batch twice, computing it only once."""
+
+    def cache_and_store(batch: DataFrame, batch_id: int) -> None:
+        try:
+            store(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(cache_and_store)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.operators.joins import union_all
 from playtide.operators.ordering import greatest_per_key
 from playtide.sources import storage, versions
-from playtide.sources.tables import table_path, write_table
+from playtide.sources.tables import table_path
 
 _BATCH = "_batch"
 _ROWS = "rows"
@@ -18,7 +19,12 @@ class UpsertTable:
 
     A batch appends only its own rows, and reading takes each key's row with the greatest
     ``precedence``, by default the one from the latest batch. Replaying a batch therefore
-    changes nothing. After ``max_changes`` batches their files are folded into one table.
+    changes nothing.
+
+    Once there are more than ``max_parts`` parts, the newest are folded into one, but only as
+    far back as parts are no larger than twice all that followed them. So a large part is
+    rewritten only when the changes have grown to match it. A filter on the keys in
+    ``partition_by`` skips the files of other values.
     """
 
     def __init__(
@@ -27,26 +33,23 @@ class UpsertTable:
         template: DataFrame,
         keys: Sequence[str],
         precedence: Sequence[str] = (_BATCH,),
-        max_changes: int = 32,
+        partition_by: Sequence[str] = (),
+        max_parts: int = 32,
     ):
         self._spark = template.sparkSession
         self._path = path
         self._schema = _stamp(template, 0).schema.toNullable()
         self._keys = keys
         self._precedence = precedence
-        self._max_changes = max_changes
+        self._partition_by = list(partition_by)
+        self._max_parts = max_parts
         self._written: set[str] = set()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. It takes effect whole or not at all."""
-        parts = self._parts()
-        if len(parts) > self._max_changes:
-            self._write(self._merge(self._scan(parts)), is_whole=True)
-            # The parts just folded stay for readers under way; those before them can go.
-            for folder in self._written.difference(parts, self._parts()):
-                storage.remove_own_folder(self._spark, folder)
-                self._written.remove(folder)
-        self._write(self._merge(_stamp(rows, batch_id)), is_whole=False)
+        if len(parts := self._parts()) > self._max_parts:
+            self._fold(parts)
+        self._write(self._merge(_stamp(rows, batch_id)), self._parts())
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
@@ -55,26 +58,38 @@ class UpsertTable:
         return (self._merge(rows) if len(parts) > 1 else rows).drop(_BATCH)
 
     def _parts(self) -> list[str]:
-        """The folders that make up the table: the last whole one and the changes since."""
-        parts = []
-        for folder in versions.finished_versions(self._spark, self._path):
-            parts.append(folder)
-            if versions.read_note(self._spark, folder)["is_whole"]:
-                break
-        return parts
+        """The folders that make up the table, newest first."""
+        newest = versions.find_current(self._spark, self._path)
+        if newest is None:
+            return []
+        older = versions.read_note(self._spark, newest)["builds_on"]
+        return [newest, *(f"{self._path}/{name}" for name in older)]
+
+    def _fold(self, parts: list[str]) -> None:
+        sizes = [storage.size_in_bytes(self._spark, folder) for folder in parts]
+        n_folded = 2
+        while n_folded < len(parts) and sizes[n_folded] <= 2 * sum(sizes[:n_folded]):
+            n_folded += 1
+        self._write(self._merge(self._scan(parts[:n_folded])), parts[n_folded:])
+        # The parts just folded stay for readers under way; those folded before can go.
+        for folder in self._written.difference(parts, self._parts()):
+            storage.remove_own_folder(self._spark, folder)
+            self._written.remove(folder)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema)
         paths = (storage.escape_glob(table_path(folder, _ROWS)) for folder in parts)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        scans = map(self._spark.read.schema(self._schema).parquet, paths)
+        return union_all(*scans).select(*self._schema.names)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self._keys, self._precedence)
 
-    def _write(self, rows: DataFrame, is_whole: bool) -> None:
-        with versions.new_version(self._spark, self._path, {"is_whole": is_whole}) as folder:
-            write_table(rows, folder, _ROWS)
+    def _write(self, rows: DataFrame, older: Sequence[str]) -> None:
+        note = {"builds_on": [folder.rpartition("/")[2] for folder in older]}
+        with versions.new_part(self._spark, self._path, note) as folder:
+            rows.write.parquet(table_path(folder, _ROWS), partitionBy=self._partition_by)
         self._written.add(folder)
 
 

@@ -6,7 +6,9 @@ import random
 import pytest
 
 from playtide.operators.loading import load_tables
+from playtide.sources.storage import size_in_bytes
 from playtide.sources.tables import scan_tables, stream_table
+from playtide.sources.versions import superseded
 from playtide.streaming import activation, forecasts, history, pages
 from playtide.streaming.upserts import UpsertTable
 from tests.support import awkward
@@ -147,19 +149,40 @@ def test_a_following_job_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-def test_folding_keeps_the_rows_and_clears_only_this_runs_files(spark, tmp_path):
+def test_folding_keeps_the_rows_and_leaves_a_large_base_alone(spark, tmp_path):
     def batch(number):
-        return frame(spark, "key int, value int", [(number % 3, -number), (100 + number, 0)])
+        return frame(spark, "key long, value long", [(number % 3, -number), (100 + number, 0)])
 
     def open_table():
-        return UpsertTable(str(tmp_path), batch(0), ["key"], max_changes=1)
+        return UpsertTable(str(tmp_path), batch(0), ["key"], max_parts=3)
 
     open_table().upsert(batch(0), 0)
     table = open_table()
-    for number in range(1, 7):
+    table.upsert(spark.range(1000, 50_000).selectExpr("id AS key", "xxhash64(id) AS value"), 0)
+    for number in range(1, 9):
         table.upsert(batch(number), number)
 
-    assert_same_rows(table.read(), [(0, -6), (1, -4), (2, -5), *((100 + n, 0) for n in range(7))])
-    folders = sorted(path.name for path in tmp_path.iterdir())
-    assert folders[0] == "v000001"
-    assert len(folders) == 5
+    expected = [(0, -6), (1, -7), (2, -8), *((100 + n, 0) for n in range(9))]
+    assert_same_rows(table.read().where("key < 1000"), expected)
+    assert table.read().count() == 49_000 + len(expected)
+    sizes = {path.name: size_in_bytes(spark, str(path)) for path in sorted(tmp_path.iterdir())}
+    assert [name for name, size in sizes.items() if size > 100_000] == ["v000002"]
+    assert "v000001" in sizes and len(sizes) <= 6
+    assert len(superseded(spark, str(tmp_path))) == 2
+
+
+def test_a_late_visit_has_only_its_own_day_ranked_again(spark, tmp_path):
+    def running(days, average):
+        return (1, "A", "Last 30 Days", average, 0, NOON + datetime.timedelta(days=days))
+
+    feed = Feed(spark, tmp_path, history.daily_leaders)
+    feed.deliver([running(days, 1) for days in range(9)])
+    assert len(feed.deliver([running(0, 2), running(8, 2)])) == 9
+    assert spark.read.parquet(str(tmp_path / "job/result/v000002/rows.parquet")).count() == 2
+
+
+def test_a_long_page_without_end_tags_streams_through(spark, tmp_path):
+    page = '<table class="common-table">' + "<tr><td>May 2020<td>1<td><td><td>2" * 5001
+    feed = Feed(spark, tmp_path, pages.page_ingest, "game_pages")
+    accepted = feed.deliver([(0, f"{SITE}7", 200, page, NOON)])
+    assert sorted(accepted) == [(0, pos, 7, "May 2020", 1, 2) for pos in range(1, 5001)]
