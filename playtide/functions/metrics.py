@@ -1,6 +1,6 @@
 """Aggregate expressions that score forecasts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,18 +19,37 @@ def mean_squared_log_error(actual: Column, forecast: Column) -> Column:
     return F.avg(F.when(actual >= 0, F.pow(F.log1p(actual) - F.log1p(forecast), 2)))
 
 
+def _error_terms(actual: Column, forecast: Column) -> Column:
+    error = actual - forecast
+    relative = F.when(actual != 0, F.abs(F.try_divide(error, actual))).when(error.isNotNull(), 0.0)
+    return F.struct(
+        F.abs(error).alias("absolute"), (error * error).alias("squared"), relative.alias("relative")
+    )
+
+
+def _metrics(terms: Column, mean: Callable[[Column], Column], prefix: str) -> list[Column]:
+    return [
+        mean(terms["absolute"]).alias(f"{prefix}mae"),
+        F.sqrt(mean(terms["squared"])).alias(f"{prefix}rmse"),
+        (mean(terms["relative"]) * 100).alias(f"{prefix}mape"),
+    ]
+
+
 def forecast_metrics(actual: Column, forecast: Column, prefix: str = "") -> list[Column]:
     """The aggregates ``mae``, ``rmse`` and ``mape`` over the rows that have both values.
 
     MAPE is in percent. An actual value of zero adds no error but still counts as a row.
     """
-    error = actual - forecast
-    relative = F.when(actual != 0, F.abs(F.try_divide(error, actual))).when(error.isNotNull(), 0.0)
-    return [
-        mean_absolute_error(actual, forecast).alias(f"{prefix}mae"),
-        F.sqrt(F.avg(error * error)).alias(f"{prefix}rmse"),
-        (F.avg(relative) * 100).alias(f"{prefix}mape"),
-    ]
+    return _metrics(_error_terms(actual, forecast), F.avg, prefix)
+
+
+def array_metrics(actuals: Column, forecasts: Column, prefix: str = "") -> list[Column]:
+    """``forecast_metrics`` of two non-empty arrays within one row."""
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(actuals)
+
+    return _metrics(F.zip_with(actuals, forecasts, _error_terms), mean, prefix)
 
 
 def improvement_pct(error: Column, baseline_error: Column) -> Column:

@@ -6,10 +6,16 @@ have train rows gets no model and no row.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from playtide.functions.metrics import first_best, forecast_metrics
+from playtide.functions import least_squares
+from playtide.functions.batches import extend_rows, run_starts, to_matrix, whole_runs, with_doubles
+from playtide.functions.metrics import array_metrics, first_best, forecast_metrics
+from playtide.functions.numbers import is_complete
 from playtide.operators.features import (
     FULL_FEATURES,
     LAG1_FEATURES,
@@ -21,7 +27,7 @@ from playtide.operators.features import (
     VALIDATION,
     in_split,
 )
-from playtide.operators.regression import fit_linear, fit_models, linear_value, model_columns
+from playtide.operators.regression import ModelSet, linear_value, model_columns
 from playtide.operators.series import SeriesSet
 
 # From simplest to richest.
@@ -42,30 +48,85 @@ def naive_baseline(split: SeriesSet) -> DataFrame:
     )
 
 
-def _score_models(split: SeriesSet, held_out: Column, models: DataFrame, *aggregates) -> DataFrame:
-    """Each model's row, followed by aggregates over the few held-out rows of its series."""
-    model = [F.first(name).alias(name) for name in models.columns if name not in split.keys]
-    rows = split.rows.where(held_out).join(models, list(split.keys))
-    return rows.groupBy(*split.keys).agg(*model, *aggregates)
+def _fit_in_place(rows: DataFrame, keys: Sequence[str], models: ModelSet) -> DataFrame:
+    """Fit series that each lie in one partition, handing on their ``held_out`` rows."""
+
+    def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        is_held = batch["held_out"].is_valid().to_numpy(zero_copy_only=False)
+        starts = run_starts(batch, keys)
+        sizes, n_held = np.diff(starts, append=len(batch)), np.add.reduceat(is_held, starts)
+        has_both = (0 < n_held) & (n_held < sizes)
+        is_used, n_fitted = np.repeat(has_both, sizes), (sizes - n_held)[has_both]
+        inputs = to_matrix(batch, models.inputs)[:, is_used & ~is_held]
+        moments = least_squares.summarise(inputs, np.cumsum(n_fitted) - n_fitted)
+        values = {"n_rows": n_fitted, **dict(zip(models.outputs, models.solve(moments)))}
+        offsets = np.cumulative_sum(n_held[has_both], dtype=np.int32, include_initial=True)
+        lists = pa.ListArray.from_arrays(offsets, batch["held_out"].filter(is_used & is_held))
+        return extend_rows(batch, keys, starts[has_both], values).append_column("held_out", lists)
+
+    schema = StructType([*rows.select(*keys).schema]).add("n_rows", "long")
+    schema = with_doubles(schema, models.outputs)
+    schema.add("held_out", ArrayType(rows.schema["held_out"].dataType))
+    return rows.sortWithinPartitions(*keys).mapInArrow(
+        lambda batches: map(fit, whole_runs(batches, keys)), schema
+    )
+
+
+def _fit_before(split: SeriesSet, scored: str, models: ModelSet) -> DataFrame:
+    """Per series, the models of its rows before the split ``scored``, and that split's few rows."""
+    keys, is_scored = list(split.keys), in_split(scored)
+    row = F.struct("date", F.col(NAIVE).alias("naive"), *models.inputs)
+    held_out = F.when(is_scored, row).alias("held_out")
+    is_needed = (F.col("n_train") > 0) & in_split(TRAIN, VALIDATION, scored)
+    is_needed &= is_complete(models.inputs)
+    series = split.map_rows(
+        lambda rows: rows.where(is_needed).select(*keys, *models.inputs, held_out)
+    )
+    fitted = _fit_in_place(series.short, keys, models)
+    if series.long is None:
+        return fitted
+    lists = series.long.groupBy(*keys).agg(F.collect_list("held_out").alias("held_out"))
+    long_models = models.fit(series.long.where(F.isnull("held_out")), keys)
+    return fitted.unionByName(long_models.join(lists, keys))
+
+
+def _errors(features: Sequence[str], prefix: str = "") -> list[Column]:
+    """The errors on ``held_out`` of the model in the columns with this prefix."""
+    forecasts = F.transform(
+        "held_out", lambda row: linear_value({name: row[name] for name in features}, prefix)
+    )
+    return array_metrics(F.col("held_out")[TARGET], forecasts)
+
+
+def _naive_errors(prefix: str = "") -> list[Column]:
+    return array_metrics(F.col("held_out")[TARGET], F.col("held_out")["naive"], prefix)
 
 
 def validate_model(split: SeriesSet, features: Sequence[str]) -> DataFrame:
     """Fit each series on its ``n_train`` train rows; give the weights and validation errors."""
-    models = fit_linear(split.rows.where(in_split(TRAIN)), features, keys=split.keys)
-    scored = _score_models(split, in_split(VALIDATION), models, *scores(linear_value(features)))
-    return scored.withColumnRenamed("n_rows", "n_train")
+    return _fit_before(split, VALIDATION, ModelSet({"": features})).select(
+        *split.keys, F.col("n_rows").alias("n_train"), *model_columns(features), *_errors(features)
+    )
 
 
 def _validate_side_by_side(split: SeriesSet, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per series, one struct of validation errors for ``naive`` and for each candidate."""
-    prefixed = {f"{name}_": features for name, features in candidates.items()}
-    models = fit_models(split.rows.where(in_split(TRAIN)), prefixed, keys=split.keys)
-    forecasts = {"naive": F.col(NAIVE)} | {
-        name: linear_value(features, f"{name}_") for name, features in candidates.items()
-    }
-    errors = (F.struct(*scores(forecast)).alias(name) for name, forecast in forecasts.items())
-    return _score_models(split, in_split(VALIDATION), models, *errors).select(
-        *split.keys, *forecasts
+    models = ModelSet({f"{name}_": features for name, features in candidates.items()})
+    return _fit_before(split, VALIDATION, models).select(
+        *split.keys,
+        F.struct(*_naive_errors()).alias("naive"),
+        *(F.struct(*_errors(each, f"{name}_")).alias(name) for name, each in candidates.items()),
+    )
+
+
+def validate_against_naive(
+    split: SeriesSet, candidates: Mapping[str, Sequence[str]] = CANDIDATE_MODELS
+) -> DataFrame:
+    """One row per series and ``model``, with its validation errors and the naive forecast's."""
+    scored = _validate_side_by_side(split, candidates)
+    naive = [F.col("naive")[name].alias(f"naive_{name}") for name in ("mae", "rmse", "mape")]
+    return scored.unpivot([*split.keys, "naive"], list(candidates), "model", "errors").select(
+        *split.keys, "model", "errors.*", *naive
     )
 
 
@@ -94,16 +155,12 @@ def select_best_model(
 
 def final_evaluation(split: SeriesSet, features: Sequence[str] = SEASONAL_FEATURES) -> DataFrame:
     """Refit on the ``n_fit`` train and validation rows; score model and naive forecast on test."""
-    models = fit_linear(split.rows.where(in_split(TRAIN, VALIDATION)), features, keys=split.keys)
-    errors = [*scores(linear_value(features)), *scores(F.col(NAIVE), "naive_")]
-    scored = _score_models(
-        split,
-        in_split(TEST) & (F.col("n_train") > 0),
-        models.withColumnRenamed("n_rows", "n_fit"),
-        F.min("date").alias("test_start"),
-        F.max("date").alias("test_end"),
-        F.struct(*errors).alias("errors"),
-    )
-    return scored.select(
-        *split.keys, "n_fit", "test_start", "test_end", *model_columns(features), "errors.*"
+    return _fit_before(split, TEST, ModelSet({"": features})).select(
+        *split.keys,
+        F.col("n_rows").alias("n_fit"),
+        F.array_min("held_out.date").alias("test_start"),
+        F.array_max("held_out.date").alias("test_end"),
+        *model_columns(features),
+        *_errors(features),
+        *_naive_errors("naive_"),
     )

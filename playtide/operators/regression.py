@@ -1,7 +1,9 @@
 """Linear models, one per series: fitting them as a table and applying that table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -24,28 +26,41 @@ def model_columns(features: Sequence[str], prefix: str = "") -> list[str]:
     return [f"{prefix}intercept", *(f"{prefix}w_{short_name(name)}" for name in features)]
 
 
-def fit_models(
-    rows: DataFrame,
-    models: Mapping[str, Sequence[str]],
-    target: str = TARGET,
-    keys: Sequence[str] = GAME_KEY,
-    alpha: float = 0.0,
-) -> DataFrame:
-    """``fit_linear`` for several sets of features in one pass, keyed by their column prefix.
+@dataclass(frozen=True)
+class ModelSet:
+    """Models of one ``target`` on several sets of ``features``, keyed by their column prefix.
 
     All are fitted on the same rows: those that have every feature of every set.
     """
-    if alpha < 0:
-        raise ValueError(f"alpha must not be negative, got {alpha}")
-    columns = [*dict.fromkeys(name for features in models.values() for name in features), target]
-    selections = [[*map(columns.index, features), -1] for features in models.values()]
 
-    def solve_each(moments: least_squares.Moments) -> list[np.ndarray]:
-        solutions = (least_squares.solve(moments.select(each), alpha) for each in selections)
-        return [values for intercept, weights in solutions for values in (intercept, *weights.T)]
+    features: Mapping[str, Sequence[str]]
+    target: str = TARGET
+    alpha: float = 0.0
+
+    def __post_init__(self):
+        if self.alpha < 0:
+            raise ValueError(f"alpha must not be negative, got {self.alpha}")
+
+    @property
+    def inputs(self) -> list[str]:
+        """All features, then the target."""
+        return [*dict.fromkeys(chain(*self.features.values())), self.target]
+
+    @property
+    def outputs(self) -> list[str]:
+        """The intercept and weights of each model."""
+        return [*chain(*(model_columns(each, prefix) for prefix, each in self.features.items()))]
+
+    def solve(self, moments: least_squares.Moments) -> Iterator[np.ndarray]:
+        """The ``outputs`` of each group, from the moments of its ``inputs``."""
+        for features in self.features.values():
+            selected = moments.select([*map(self.inputs.index, features), -1])
+            intercept, weights = least_squares.solve(selected, self.alpha)
+            yield from (intercept, *weights.T)
 
-    outputs = [name for prefix, each in models.items() for name in model_columns(each, prefix)]
-    return MomentAggregation(keys, columns).apply(rows, outputs, solve_each)
+    def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key, ``n_rows`` and the ``outputs``, wherever and however many its rows are."""
+        return MomentAggregation(keys, self.inputs).apply(rows, self.outputs, self.solve)
 
 
 def fit_linear(
@@ -61,7 +76,7 @@ def fit_linear(
     A positive ``alpha`` gives ridge regression on standardised features. Without keys,
     one model is fitted to all rows.
     """
-    return fit_models(rows, {"": features}, target, keys, alpha)
+    return ModelSet({"": features}, target, alpha).fit(rows, keys)
 
 
 def linear_value(features: Sequence[str] | Mapping[str, Column], prefix: str = "") -> Column:
