@@ -42,7 +42,7 @@ def run_cleaning(
         )
         report["rows_after"] = records.count()
         report["rows_removed"] = report["rows_before"] - report["rows_after"]
-        file_report(spark, folder, report)
+        file_report(spark, folder, report | {"csv": history_csv.records_path(folder)})
     return Cleaned(records, bad_lines, report)
 
 

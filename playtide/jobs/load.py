@@ -3,18 +3,19 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playtide.jobs.actions import file_report, side_by_side
-from playtide.operators import views
+from playtide.operators import merging, views
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, trim_leading_inactive
-from playtide.operators.loading import load_tables
+from playtide.operators.loading import distinct_games, project_history
 from playtide.schemas import RAW_RECORD, require_columns
 from playtide.sources import history_csv
 from playtide.sources.exports import DEFAULT_NAME_TOKEN, ExportFolder, Exports
 from playtide.sources.storage import staged
-from playtide.sources.tables import scan_tables, write_table
-from playtide.sources.versions import current_version, new_version
+from playtide.sources.tables import scan_parquet, scan_tables, table_path, write_table
+from playtide.sources.versions import new_version, resolve
 
 
 @dataclass(frozen=True)
@@ -50,16 +51,26 @@ def run_load(records: DataFrame, output: str, as_of: datetime.date) -> Loaded:
 
 
 def _write_tables(records: DataFrame, folder: str, as_of: datetime.date) -> Loaded:
-    game_rows, history_rows = load_tables(records, as_of)
-    games, history, rows_read = side_by_side(
+    read, named, stored = Observation(), Observation(), Observation()
+    game_rows = distinct_games(records).observe(named, F.count("*").alias("n_games"))
+    history_rows = (
+        project_history(records.observe(read, F.count("*").alias("rows_read")), as_of)
+        .observe(stored, F.count("*").alias("n_records"), *views.year_range())
+        # Sorted files let a reader of one game skip the others by Parquet's statistics.
+        .sortWithinPartitions("appid")
+    )
+    games, history = side_by_side(
         records.sparkSession,
         lambda: write_table(game_rows, folder, "games"),
-        # Sorted files let a reader of one game skip the others by Parquet's statistics.
-        lambda: write_table(history_rows.sortWithinPartitions("appid"), folder, "player_history"),
-        records.count,
+        lambda: write_table(history_rows, folder, "player_history"),
     )
-    summary = views.database_summary(games, history).first()
-    return Loaded(games, history, {"rows_read": rows_read, **summary.asDict()})
+    return Loaded(games, history, read.get | named.get | stored.get)
+
+
+def latest_leaders(games: DataFrame, history: DataFrame) -> list[tuple[str | None, str]]:
+    """For a report: the names and formatted averages of the five leading latest rows."""
+    leaders = views.top_latest(games, history).collect()
+    return [(row.game_name, row.avg_players_text) for row in leaders]
 
 
 def run_export_load(
@@ -84,9 +95,7 @@ def run_export_load(
             lambda: _write_tables(history_csv.dated_records(lines), version, as_of),
             lambda: write_table(history_csv.bad_lines(lines), version, "bad_lines"),
         )
-        leaders = views.top_latest(loaded.games, loaded.history).collect()
-        top_latest = [(row.game_name, row.avg_players_text) for row in leaders]
-        loaded.report.update(file=chosen, top_latest=top_latest)
+        loaded.report.update(file=chosen, top_latest=latest_leaders(loaded.games, loaded.history))
         file_report(spark, version, loaded.report)
     views.register_views(loaded.games, loaded.history)
     return loaded
@@ -120,8 +129,16 @@ def run_ranking(
     return views.top_games_avg(loaded.games, loaded.history)
 
 
-def open_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
-    """The games and history of the last finished load, which are also opened to SQL."""
-    games, history = scan_tables(spark, current_version(spark, store), "games", "player_history")
+def open_store(
+    spark: SparkSession, store: str, current_names: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The games and history of the last finished load or merge, which are also opened to SQL.
+
+    With ``current_names`` an id has only its current name, so a renamed game counts once.
+    """
+    folder = resolve(spark, store)
+    games, history = scan_tables(spark, folder, "games", "player_history")
+    if current_names:
+        games = merging.current_names(scan_parquet(spark, table_path(folder, "games")))
     views.register_views(games, history)
     return games, history

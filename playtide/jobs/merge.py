@@ -3,11 +3,12 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtide.jobs.actions import file_report, side_by_side
-from playtide.operators import merging
+from playtide.jobs.load import latest_leaders, open_store
+from playtide.operators import merging, views
 from playtide.schemas import TABLES, require_columns
 from playtide.sources.storage import staged
 from playtide.sources.tables import (
@@ -22,11 +23,11 @@ from playtide.sources.versions import new_version, resolve
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge wrote, as read back, and its number of rows per action."""
+    """What a merge wrote, as read back, and a report with its number of rows per action."""
 
     history: DataFrame
     rows_without_year: DataFrame
-    report: dict[str, int]
+    report: dict
 
 
 def run_history_merge(
@@ -37,7 +38,9 @@ def run_history_merge(
     ``history`` may be the current version of that same output; it is left untouched.
     """
     with new_version(history.sparkSession, output) as folder:
-        return _write_history(history, raw, folder, as_of)
+        merged = _write_history(history, raw, folder, as_of)
+        file_report(history.sparkSession, folder, merged.report)
+    return merged
 
 
 def run_name_merge(games: DataFrame, raw: DataFrame, output: str) -> DataFrame:
@@ -48,30 +51,42 @@ def run_name_merge(games: DataFrame, raw: DataFrame, output: str) -> DataFrame:
 def run_store_merge(store: str, raw: DataFrame, output: str, as_of: datetime.date) -> Merged:
     """Merge into both tables of ``store``, as one new version of ``output``.
 
-    ``output`` may be the store itself, and can be opened like the output of a load.
+    ``output`` may be the store itself, and can be opened like the output of a load. Earlier
+    names and nameless ids stay in its games table. The views that this registers, and the
+    report's games, records, years and leaders, go by each id's current name.
     """
     spark = raw.sparkSession
     stored = resolve(spark, store)
     games = scan_parquet(spark, table_path(stored, "games"))
     with new_version(spark, output) as folder:
-        merged = _write_history(scan_table(spark, stored, "player_history"), raw, folder, as_of)
-        write_table(merging.merge_game_names(games, raw), folder, "games")
+        merged, names = side_by_side(
+            spark,
+            lambda: _write_history(scan_table(spark, stored, "player_history"), raw, folder, as_of),
+            lambda: write_table(merging.merge_games(games, raw), folder, "games"),
+        )
+        tables = merging.current_names(names), merged.history
+        summary, leaders = side_by_side(
+            spark, views.database_summary(*tables).first, lambda: latest_leaders(*tables)
+        )
+        merged.report.update(summary.asDict(), top_latest=leaders)
+        file_report(spark, folder, merged.report)
+    open_store(spark, output, current_names=True)
     return merged
 
 
 def _write_history(history: DataFrame, raw: DataFrame, folder: str, as_of: datetime.date) -> Merged:
     require_columns(raw, TABLES["raw_history"])
+    actions = Observation()
+    counts = [F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS]
 
     def write_merged() -> DataFrame:
         with staged(merging.history_updates(history, raw, as_of)) as updates:
-            return write_table(merging.apply_updates(history, updates), folder, "player_history")
+            rows = merging.apply_updates(history, updates).observe(actions, *counts)
+            return write_table(rows, folder, "player_history")
 
     merged, set_aside = side_by_side(
         raw.sparkSession,
         write_merged,
         lambda: write_table(merging.rows_without_year(raw, as_of), folder, "rows_without_year"),
     )
-    counts = (F.count_if(F.col("action") == each).alias(each) for each in merging.ACTIONS)
-    report = merged.agg(*counts).first().asDict()
-    file_report(raw.sparkSession, folder, report)
-    return Merged(merged, set_aside, report)
+    return Merged(merged, set_aside, actions.get)

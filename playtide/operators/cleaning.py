@@ -2,9 +2,9 @@
 
 A constantly visited game repeats its months in every visit, but finding its cut does not
 need each of those rows. Neighbouring rows of one id and label on the same side of the
-threshold act as one *stretch* with a ``weight``. Long series are aggregated to stretches
-where they are read and then filtered by the resulting cut, so their rows are never
-shuffled. In a short series each row is a stretch of its own.
+threshold act as one *stretch* with a ``weight``. One scan aggregates the rows to
+stretches where they are read, the cuts are found among those, and a second scan compares
+each row with its series' cut.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,12 +18,12 @@ from playtide.functions.numbers import nan_to_null
 from playtide.operators.joins import Names, requested_rows, union_all
 from playtide.operators.ordering import top_rows_per_group
 from playtide.operators.periods import with_dates
-from playtide.operators.series import GAME_KEY, Layout, SeriesSet
+from playtide.operators.series import GAME_KEY, SeriesSet
 from playtide.schemas import RAW_RECORD
 from playtide.sources.storage import materialize
 
 # Undated rows come last. The other columns only make the order of equal dates repeatable.
-_ROW_ORDER = ("date", "appid", "month", "avg_players", "peak_players")
+_ROW_ORDER = ("date", "appid", "month", "avg_players")
 
 
 @dataclass(frozen=True)
@@ -46,26 +46,20 @@ DEFAULT_RULE = ActivityRule()
 JOB_RULE = ActivityRule(run_length=2)
 
 
-def _series_order(rows: DataFrame) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in _ROW_ORDER if name in rows.columns]
-
-
-def _row_by_row(raw: DataFrame, layout: Layout) -> SeriesSet:
-    rows = with_dates(layout.short_rows(raw)).withColumn("weight", F.lit(1))
-    return SeriesSet.arrange(layout, _series_order(rows), rows)
-
-
-def _in_stretches(long_rows: DataFrame, keys: Sequence[str], thresholds: set[float]) -> SeriesSet:
+def _stretches(raw: DataFrame, keys: Sequence[str], rules: Sequence[ActivityRule]) -> DataFrame:
     """Each stretch stands as a row with its label, its least average and its weight."""
     average = nan_to_null(F.col("avg_players"))
-    level = sum((average >= threshold).cast("int") for threshold in thresholds)
-    stretches = materialize(
-        long_rows.groupBy(*dict.fromkeys([*keys, "appid", "month"]), level.alias("level"))
+    level = sum((average >= limit).cast("int") for limit in {rule.threshold for rule in rules})
+    return materialize(
+        raw.groupBy(*dict.fromkeys([*keys, "appid", "month"]), level.alias("level"))
         .agg(F.min(average).alias("avg_players"), F.count("*").alias("weight"))
-        .transform(with_dates)
+        .drop("level")
     )
-    # A name that very many ids share can be long even in stretches.
-    return SeriesSet.of(stretches, keys, _series_order(stretches))
+
+
+def _as_series(stretches: DataFrame, keys: Sequence[str]) -> SeriesSet:
+    """A name that very many ids share can be long even in stretches."""
+    return SeriesSet.of(with_dates(stretches), keys, list(map(F.asc_nulls_last, _ROW_ORDER)))
 
 
 def _with_first_runs(stretches: SeriesSet, rules: Mapping[str, ActivityRule]) -> SeriesSet:
@@ -92,14 +86,9 @@ def _with_first_runs(stretches: SeriesSet, rules: Mapping[str, ActivityRule]) ->
     return stretches.look_back(reach, recent).with_totals(**first_runs)
 
 
-def _mark(stretches: SeriesSet, rule: ActivityRule) -> SeriesSet:
-    kept = F.col("pos") >= F.coalesce("first_run", F.lit(1))
-    return _with_first_runs(stretches, {"first_run": rule}).with_columns({"kept": kept})
-
-
 def _place_in_series() -> Column:
     """A value that compares as rows and stretches are ordered."""
-    parts = (F.struct(F.isnull(name).alias("last"), name).alias(name) for name in _ROW_ORDER[:-1])
+    parts = (F.struct(F.isnull(name).alias("last"), name).alias(name) for name in _ROW_ORDER)
     return F.struct(*parts)
 
 
@@ -109,25 +98,23 @@ def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_K
     ``start_date`` and ``end_date`` span the series' kept rows. Rows with a null key are dropped.
     """
     raw = raw.select(*dict.fromkeys([*RAW_RECORD.names, *keys]))
-    kept_date = F.when(F.col("kept"), F.col("date"))
-    span = {"start_date": F.min(kept_date), "end_date": F.max(kept_date)}
-    columns = [*raw.columns, "date", "kept", *span]
-    layout = Layout.measure(raw, keys)
-    marked = _mark(_row_by_row(raw, layout), rule).with_totals(**span).rows.select(columns)
-    if (long_rows := layout.long_rows(raw)) is None:
-        return marked
-
-    stretches = _in_stretches(long_rows, keys, {rule.threshold})
-    kept_stretches = _mark(stretches, rule).rows.where("kept")
-    cuts = kept_stretches.groupBy(*keys).agg(
-        F.min(_place_in_series()).alias("cut"), *(end.alias(name) for name, end in span.items())
+    date, start_date = F.col("date"), F.col("start_date")
+    series = _with_first_runs(_as_series(_stretches(raw, keys, [rule]), keys), {"first_run": rule})
+    cuts = materialize(
+        series.with_totals(last_date=F.max(date))
+        .rows.where(F.col("pos") == F.coalesce("first_run", F.lit(1)))
+        .select(
+            *keys,
+            _place_in_series().alias("cut"),
+            date.alias("start_date"),
+            F.when(date.isNotNull(), F.col("last_date")).alias("end_date"),
+        )
+    )
+    # The date alone decides for most rows, which spares them the full comparison.
+    kept = F.when(date != start_date, date > start_date).otherwise(_place_in_series() >= cuts.cut)
+    return with_dates(raw.join(cuts, list(keys))).select(
+        *raw.columns, date, kept.alias("kept"), start_date, "end_date"
     )
-    # There is one cut per long series, and their number is bounded. The date alone decides
-    # for most rows, which spares them the full comparison.
-    long_rows = with_dates(raw.join(F.broadcast(cuts), list(keys)))
-    is_later = F.coalesce(F.col("date") > F.col("start_date"), F.lit(False))
-    kept = is_later | (_place_in_series() >= F.col("cut"))
-    return union_all(marked, long_rows.withColumn("kept", kept).select(columns))
 
 
 def trim_leading_inactive(
@@ -140,21 +127,12 @@ def trim_leading_inactive(
     return mark_active(raw, rule, keys).where("kept").drop("kept", "start_date", "end_date")
 
 
-def _cuts(raw: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:
+def _cuts(stretches: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:
     """Per game and ``rule`` index: ``n_rows``, and ``n_cut``, which is null without a run."""
-    raw = raw.select("appid", "game_name", "month", "avg_players")
-    layout = Layout.measure(raw, GAME_KEY)
-    parts = [_row_by_row(raw, layout)]
-    if (long_rows := layout.long_rows(raw)) is not None:
-        parts.append(_in_stretches(long_rows, GAME_KEY, {rule.threshold for rule in rules}))
-    return union_all(*(_count_cuts(stretches, rules) for stretches in parts))
-
-
-def _count_cuts(stretches: SeriesSet, rules: Sequence[ActivityRule]) -> DataFrame:
     named = {f"first_run{index}": rule for index, rule in enumerate(rules)}
     cuts = (F.sum((F.col("pos") < F.col(name)).cast("int") * F.col("weight")) for name in named)
     return (
-        _with_first_runs(stretches, named)
+        _with_first_runs(_as_series(stretches, GAME_KEY), named)
         .rows.groupBy("game_name")
         .agg(F.sum("weight").alias("n_rows"), F.array(*cuts).alias("cuts"))
         .select("game_name", "n_rows", F.posexplode("cuts").alias("rule", "n_cut"))
@@ -167,11 +145,12 @@ def _total(name: str) -> Column:
 
 def cleaning_report(raw: DataFrame, rule: ActivityRule = JOB_RULE) -> DataFrame:
     """Rows before and after cleaning for each game, and in total with nameless rows removed."""
-    nameless = raw.where(F.col("game_name").isNull()).agg(
-        F.count("*").alias("n_rows"), F.count("*").alias("n_cut")
+    stretches = _stretches(raw, GAME_KEY, [rule])
+    nameless = stretches.where(F.col("game_name").isNull()).agg(
+        _total("weight").alias("n_rows"), _total("weight").alias("n_cut")
     )
     return (
-        union_all(_cuts(raw, [rule]), nameless)
+        union_all(_cuts(stretches, [rule]), nameless)
         .rollup("game_name")
         .agg(
             F.when(F.grouping("game_name") == 1, "total").otherwise("game").alias("scope"),
@@ -200,7 +179,7 @@ def trim_parameter_sweep(
     # One empty row per rule keeps it in the result when there are no games.
     every_rule = raw.sparkSession.range(len(rules), numPartitions=1).toDF("rule")
     return (
-        union_all(_cuts(raw, rules), every_rule)
+        union_all(_cuts(_stretches(raw, GAME_KEY, rules), rules), every_rule)
         .groupBy("rule")
         .agg(
             F.get(F.lit([each.threshold for each in rules]), rule).alias("threshold"),
@@ -214,6 +193,14 @@ def trim_parameter_sweep(
     )
 
 
+def first_rows_by_stage(marked: DataFrame, n: int, order_by: str) -> DataFrame:
+    """Of ``mark_active``, each game's first ``n`` rows at each ``stage``, numbered by ``pos``."""
+    stages = F.when(F.col("kept"), F.lit(["before", "after"])).otherwise(F.lit(["before"]))
+    order = [F.asc_nulls_last(name) for name in (order_by, "avg_players", "peak_players")]
+    staged = marked.withColumn("stage", F.explode(stages))
+    return top_rows_per_group(staged, ["game_name", "stage"], order, n, "pos")
+
+
 def before_after_sample(
     raw: DataFrame,
     names: Names,
@@ -225,9 +212,6 @@ def before_after_sample(
 
     By default "first" goes by the label as text, so Aprils lead; pass ``"date"`` for time order.
     """
-    stages = F.when(F.col("kept"), F.lit(["before", "after"])).otherwise(F.lit(["before"]))
-    staged = mark_active(requested_rows(raw, names), rule).withColumn("stage", F.explode(stages))
-    order = [F.asc_nulls_last(name) for name in (order_by, "avg_players", "peak_players")]
-    return top_rows_per_group(staged, ["game_name", "stage"], order, n, "pos").select(
+    return first_rows_by_stage(mark_active(requested_rows(raw, names), rule), n, order_by).select(
         "game_name", "stage", "pos", "month", "avg_players", "peak_players"
     )

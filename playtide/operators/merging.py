@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playtide.functions.months import parse_year
 from playtide.operators.joins import join_lookup, union_all
 from playtide.operators.loading import HISTORY_COLUMNS
-from playtide.operators.ordering import greatest_per_key
 from playtide.operators.periods import drop_invalid_periods, with_periods, without_nan
 
 HISTORY_KEY = ("appid", "month")
@@ -49,12 +48,12 @@ def apply_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     return union_all(updates, kept.select(*HISTORY_COLUMNS, F.lit("kept").alias("action")))
 
 
-def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every stored or newly seen name of each id, with exactly one marked ``is_current``.
+def merge_games(games: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every stored or newly seen pair of id and name, with one per id marked ``is_current``.
 
-    The current name is the one seen last; ties go to the greatest name. Joining on the
-    current names only stops renamed games from doubling. If ``games`` comes from an earlier
-    merge, its ``first_seen`` and ``last_seen`` carry over.
+    The current name is the one seen last; ties go to the greatest name, and null is current
+    only for an id without any other. If ``games`` comes from an earlier merge, its
+    ``first_seen`` and ``last_seen`` carry over.
     """
     visits = raw.select(
         "appid",
@@ -65,7 +64,6 @@ def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
     )
     names = (
         union_all(visits, games.withColumn("stored", F.lit(True)))
-        .where(F.col("game_name").isNotNull())
         .groupBy("appid", "game_name")
         .agg(
             F.bool_or("stored").alias("was_stored"),
@@ -73,9 +71,22 @@ def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-    current = greatest_per_key(names, ["appid"], ["last_seen", "game_name"]).select(
-        "appid", F.col("game_name").alias("current_name")
-    )
+    current = current_names(names).toDF("appid", "current_name")
     return join_lookup(names, current, ["appid"]).select(
-        *names.columns, (F.col("game_name") == F.col("current_name")).alias("is_current")
+        *names.columns, F.col("game_name").eqNullSafe(F.col("current_name")).alias("is_current")
     )
+
+
+def merge_game_names(games: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows of ``merge_games`` that have a name."""
+    return merge_games(games, raw).where(F.col("game_name").isNotNull())
+
+
+def current_names(games: DataFrame) -> DataFrame:
+    """One ``(appid, game_name)`` per id, which stops renamed games from doubling in joins.
+
+    A table that was loaded and never merged has no ``last_seen``, so its names all tie.
+    """
+    order = [name for name in ("last_seen", "game_name") if name in games.columns]
+    latest = F.max(F.when(F.col("game_name").isNotNull(), F.struct(*order)))
+    return games.groupBy("appid").agg(latest["game_name"].alias("game_name"))

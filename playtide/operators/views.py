@@ -22,6 +22,11 @@ def yearly_activity() -> list[Column]:
     ]
 
 
+def year_range() -> list[Column]:
+    """The aggregates ``min_year`` and ``max_year``."""
+    return [F.min("year").alias("min_year"), F.max("year").alias("max_year")]
+
+
 def _latest_rows(games: DataFrame, history: DataFrame, chronological: bool) -> DataFrame:
     if chronological:
         years = history.groupBy("appid", "year").agg(F.max("month_num").alias("month_num"))
@@ -95,8 +100,7 @@ def database_summary(games: DataFrame, history: DataFrame) -> DataFrame:
     return tagged.agg(
         F.count_if("is_game").alias("n_games"),
         F.count_if(~F.col("is_game")).alias("n_records"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
+        *year_range(),
     )
 
 

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from playtide.jobs.load import run_ranking
+from playtide.operators import collection
+from playtide.operators.extraction import extract_listings
 from playtide.operators.features import build_features
-from playtide.plans import backtests, cleaning, collection, exports, features, models, reports
+from playtide.plans import backtests, cleaning, exports, features, models, reports
 from playtide.plans.inputs import stored_tables
-from tests.support.spark import final_plan, settings
+from playtide.sources.tables import scan_table, scan_tables
+from tests.support.spark import AS_OF, final_plan, settings
 
 
 def shuffles(plan):
@@ -22,7 +26,6 @@ def columns_read(plan):
 @pytest.mark.parametrize(
     "query",
     [
-        cleaning.trim_leading_inactive,
         features.build_features,
         features.standardize_features,
         features.correlogram,
@@ -44,8 +47,28 @@ def test_all_windows_of_a_backtest_share_the_features_shuffle_and_one_pass(spark
     assert columns_read(plan) == {"appid", "game_name", "date", "avg_players"}
 
 
-def test_fitting_and_scoring_share_the_features_shuffle(spark, sample_dir):
-    assert "ReusedExchange" in final_plan(models.validate_seasonal(spark, sample_dir))
+def test_fitting_and_scoring_take_one_shuffle_and_one_pass(spark, sample_dir):
+    plan = final_plan(models.validate_seasonal(spark, sample_dir))
+    assert shuffles(plan) == plan.count("MapInArrow") == 1
+    assert "ReusedExchange" not in plan
+
+
+def test_cleaning_compares_rows_with_their_cut_where_they_lie(spark, sample_dir):
+    plan = final_plan(cleaning.trim_leading_inactive(spark, sample_dir))
+    assert shuffles(plan) == 0
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_the_main_path_reads_the_collected_rows_twice(spark, awkward_dir, tiny_tasks, tmp_path):
+    raw, n_read = scan_table(spark, awkward_dir, "raw_history"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    run_ranking(raw.mapInArrow(counting, raw.schema), str(tmp_path), AS_OF).collect()
+    assert n_read.value == 2 * raw.count()
 
 
 def test_named_games_are_filtered_in_the_scan(spark, sample_dir):
@@ -59,6 +82,14 @@ def test_views_aggregate_before_they_join(spark, sample_dir):
     assert plan.index("Join") < plan.index("partial_avg")
 
 
-def test_pages_and_lines_are_parsed_once(spark, sample_dir):
-    assert final_plan(collection.preview_rows(spark, sample_dir)).count("find_table_rows(") == 1
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1_000_000])
+def test_pages_are_parsed_once_and_never_sorted(spark, sample_dir, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(collection, "_MAX_BROADCAST_IDS", max_broadcast_ids)
+    ranking_pages, game_pages = scan_tables(spark, sample_dir, "ranking_pages", "game_pages")
+    plan = final_plan(collection.listed_pages(extract_listings(ranking_pages), game_pages))
+    assert plan.count("find_table_rows(") == 1
+    assert "Sort" not in plan
+
+
+def test_lines_are_parsed_once(spark, sample_dir):
     assert final_plan(exports.bad_export_lines(spark, sample_dir)).count("from_csv(") == 1
