@@ -11,19 +11,30 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtide.errors import PlaytideError
 from playtide.functions.links import DEFAULT_SITE
-from playtide.jobs import backtest, chain, clean, collect, forecast, load, merge
-from playtide.operators import views
+from playtide.jobs import (
+    backtest,
+    chain,
+    chart,
+    clean,
+    collect,
+    forecast,
+    load,
+    merge,
+    repair,
+    study,
+)
 from playtide.operators.backtesting import DEFAULT_ALPHA, DEFAULT_WINDOW, DEFAULT_WINDOWS
 from playtide.operators.cleaning import JOB_RULE, ActivityRule
-from playtide.operators.features import SEASONAL_FEATURES, build_features
+from playtide.operators.features import SEASONAL_FEATURES, TARGET, build_features
 from playtide.plans.catalog import named_queries
 from playtide.session import session_builder
 from playtide.sources.exports import DEFAULT_NAME_TOKEN
 from playtide.sources.tables import replace_table, scan_table, scan_tables, stream_table
-from playtide.sources.versions import resolve
+from playtide.sources.versions import resolve, superseded
 from playtide.streaming import activation, forecasts, history, pages
 
 # Each streaming job with the table it follows and the stored tables it also needs.
@@ -38,8 +49,8 @@ _STREAMS = {
 }
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return scan_tables(spark, resolve(spark, args.tables), "games", "player_history")
+def _store(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return load.open_store(spark, args.tables, args.current_names)
 
 
 def _rule(args: argparse.Namespace) -> ActivityRule:
@@ -74,6 +85,19 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge.run_store_merge(args.tables, raw, args.output, args.as_of)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a store with exactly one row per game and calendar month."""
+    repair.run_repair(*_store(spark, args), args.output)
+
+
+def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a raw CSV's samples before and after cleaning, and its cleaned trend lines."""
+    charts = chart.run_game_charts(spark, args.csv, args.output, args.games, _rule(args))
+    charts.samples.orderBy("game_name", F.desc("stage"), "pos").show(args.rows, truncate=60)
+    if charts.report["missing_games"]:
+        charts.missing_games.toDF("missing", "n_requests").show(args.rows, truncate=60)
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare models on validation rows and test the seasonal one."""
     sizes = args.validation_rows, args.test_rows
@@ -83,8 +107,22 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the seasonal, lag-1 and ridge models by walking forward."""
     features = build_features(*_store(spark, args), args.games)
-    settings = args.windows, args.main_window, args.features, args.alpha
-    backtest.run_backtest_suite(features, args.output, *settings)
+    setups = backtest.standard_setups(args.windows, args.main_window, args.features, args.alpha)
+    backtest.run_backtest_suite(features, args.output, setups)
+
+
+def _folds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backtest one window and target, and store every fold."""
+    features = build_features(*_store(spark, args), args.games)
+    setup = Setup(args.window, args.features)
+    folds = backtest.run_backtest(features, args.output, setup, args.target).folds
+    folds.orderBy("game_name", F.desc("pos")).show(args.rows, truncate=60)
+
+
+def _study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run validation, test and backtests, and show how far each model beats the naive one."""
+    sizes = args.validation_rows, args.test_rows
+    study.run_study(*_store(spark, args), args.output, args.games, *sizes).figures.show()
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +138,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive, going on from saved progress."""
     make_job, followed, *stored = _STREAMS[args.name]
     arrivals = stream_table(spark, args.tables, followed)
-    job = make_job(arrivals, args.folder, *scan_tables(spark, args.tables, *stored))
+    store = resolve(spark, args.store or args.tables)
+    job = make_job(arrivals, args.folder, *scan_tables(spark, store, *stored))
     if args.every:
         job.follow(args.every).awaitTermination()
     else:
@@ -114,10 +153,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over games, player_history and the three summary views."""
-    views.register_views(*_store(spark, args))
+    _store(spark, args)
     _deliver(spark.sql(args.statement), args)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of an output that later runs have replaced, and that can be deleted."""
+    for folder in superseded(spark, args.output):
+        print(folder)
+
+
 def _options() -> dict[str, dict]:
     """Every option once, as keyword arguments of ``add_argument``."""
     return {
@@ -135,11 +180,15 @@ def _options() -> dict[str, dict]:
         "--games": dict(nargs="+", metavar="NAME", help="only these games"),
         "--validation-rows": dict(type=int, default=6, help="validation rows per game"),
         "--test-rows": dict(type=int, default=2, help="test rows per game"),
+        "--current-names": dict(action="store_true", help="give each id only its current name"),
+        "--window": dict(type=int, default=DEFAULT_WINDOW, help="training rows per fold"),
+        "--target": dict(choices=(TARGET, "peak_players"), default=TARGET, help="what to predict"),
         "--windows": dict(nargs="+", type=int, default=DEFAULT_WINDOWS, help="seasonal windows"),
         "--main-window": dict(type=int, default=DEFAULT_WINDOW, help="lag-1 and ridge window"),
         "--features": dict(nargs="+", default=SEASONAL_FEATURES, help="the models' inputs"),
         "--alpha": dict(type=float, default=DEFAULT_ALPHA, help="the ridge penalty"),
         "--stage": dict(choices=chain.STAGES, help="run this stage alone"),
+        "--store": dict(help="where games and player_history lie, if not in TABLES"),
         "--every": dict(metavar="INTERVAL", help="keep running, such as every '5 minutes'"),
         "--output": dict(help="also store the whole result here"),
         "--rows": dict(type=int, default=20, help="rows to print"),
@@ -167,12 +216,18 @@ def _parser() -> argparse.ArgumentParser:
     add("clean", _clean, "csv output --threshold --run-length")
     add("load", _load, "folder output --as-of --token --file")
     add("merge", _merge, "tables collected output --as-of")
-    add("forecast", _forecast, "tables output --games --validation-rows --test-rows")
-    add("backtest", _backtest, "tables output --games --windows --main-window --features --alpha")
+    add("repair", _repair, "tables output --current-names")
+    add("chart", _chart, "csv output --games --threshold --run-length --rows")
+    on_games = "tables output --games --current-names"
+    add("forecast", _forecast, f"{on_games} --validation-rows --test-rows")
+    add("backtest", _backtest, f"{on_games} --windows --main-window --features --alpha")
+    add("folds", _folds, f"{on_games} --window --target --features --rows")
+    add("study", _study, f"{on_games} --validation-rows --test-rows")
     add("chain", _chain, "tables output --stage --as-of --threshold --run-length --site")
-    add("stream", _stream, "tables folder --every --output --rows", _STREAMS)
+    add("stream", _stream, "tables folder --store --every --output --rows", _STREAMS)
     add("query", _query, "tables --output --rows", sorted(named_queries()))
-    add("sql", _sql, "tables statement --output --rows")
+    add("sql", _sql, "tables statement --current-names --output --rows")
+    add("superseded", _superseded, "output")
     return parser
 
 

@@ -6,9 +6,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playtide.sources import storage
+from playtide.sources.tables import write_table
 
 log = logging.getLogger(__package__)
 
@@ -23,6 +25,12 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [each.result() for each in running]
 
 
+def write_counted(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
+    """``write_table``, and the number of rows written, without a job to count them."""
+    tally = Observation()
+    return write_table(rows.observe(tally, F.count("*").alias("n")), folder, name), tally.get["n"]
+
+
 def file_report(spark: SparkSession, folder: str, report: dict) -> None:
     """Log a run's figures, and keep them with its output as ``report.json``."""
     text = json.dumps(report, ensure_ascii=False)

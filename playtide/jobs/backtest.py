@@ -1,11 +1,13 @@
 """Backtesting: one setup fold by fold, or the standard comparison of several."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
+from playtide.jobs.actions import file_report
 from playtide.operators.backtesting import (
     DEFAULT_ALPHA,
     DEFAULT_WINDOW,
@@ -14,13 +16,12 @@ from playtide.operators.backtesting import (
     backtest_model,
 )
 from playtide.operators.features import LAG1_FEATURES, SEASONAL_FEATURES, TARGET
+from playtide.operators.figures import pooled_scores
 from playtide.operators.series import SeriesSet
 from playtide.operators.tuning import backtest_summary, score_setups
-from playtide.sources.tables import replace_table, write_table
+from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Backtest:
@@ -31,32 +32,52 @@ class Backtest:
 
 
 def run_backtest(features: SeriesSet, output: str, setup: Setup, target: str = TARGET) -> Backtest:
-    """Walk forward through every series, and store the folds and their summary."""
-    with new_version(features.rows.sparkSession, output) as folder:
+    """Walk forward through every series, store the folds and their summary, and report on all."""
+    spark, figures = features.rows.sparkSession, Observation()
+    with new_version(spark, output) as folder:
         folds = write_table(backtest_model(features, setup, target), folder, "folds")
-        summary = write_table(backtest_summary(folds, features.keys), folder, "summary")
-    log.info("wrote folds and summary into %s", folder)
+        summary = backtest_summary(folds, features.keys)
+        summary = summary.observe(figures, *pooled_scores(F.col("folds")))
+        summary = write_table(summary, folder, "summary")
+        file_report(spark, folder, figures.get)
     return Backtest(folds, summary)
 
 
-def run_backtest_suite(
-    features: SeriesSet,
-    output: str,
+def standard_setups(
     windows: Sequence[int] = DEFAULT_WINDOWS,
     main_window: int = DEFAULT_WINDOW,
     inputs: Sequence[str] = SEASONAL_FEATURES,
     alpha: float = DEFAULT_ALPHA,
-) -> DataFrame:
-    """Score three models against the naive forecast in one pass, and store the scores.
+) -> list[tuple[str, Setup]]:
+    """The three models that the suite compares, with their labels.
 
     ``seasonal`` is least squares on ``inputs`` at each of ``windows``. At ``main_window``,
     ``lag1`` uses last month's value alone and ``ridge`` adds the penalty ``alpha``.
     """
-    setups = [
+    return [
         *(("seasonal", Setup(window, inputs)) for window in windows),
         ("lag1", Setup(main_window, LAG1_FEATURES)),
         ("ridge", Setup(main_window, inputs, alpha)),
     ]
-    scores = replace_table(score_setups(features, setups).drop("alpha"), output, "scores")
-    log.info("wrote the scores of %d setups into %s", len(setups), output)
-    return scores
+
+
+def run_backtest_suite(
+    features: SeriesSet, output: str, setups: Sequence[tuple[str, Setup]] | None = None
+) -> DataFrame:
+    """Score labelled setups, by default the standard ones, against the naive forecast in one pass.
+
+    Each game's scores are stored, and the report has each setup's over all games.
+    """
+    spark, figures = features.rows.sparkSession, Observation()
+    setups = setups or standard_setups()
+
+    def overall(label: str, setup: Setup) -> Column:
+        is_its_own = (F.col("model") == label) & (F.col("window_rows") == setup.window)
+        scores = pooled_scores(F.when(is_its_own, F.col("folds")))
+        return F.struct(*scores).alias(f"{label}_{setup.window}")
+
+    scores = score_setups(features, setups).drop("alpha")
+    with new_version(spark, output) as folder:
+        stored = write_table(scores.observe(figures, *starmap(overall, setups)), folder, "scores")
+        file_report(spark, folder, {name: row.asDict() for name, row in figures.get.items()})
+    return stored

@@ -1,16 +1,21 @@
 """Charting: the trend lines of requested games, and the requests that cannot be met."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtide.jobs.actions import file_report, side_by_side
+from playtide.jobs.actions import file_report, side_by_side, write_counted
 from playtide.operators import charts
-from playtide.operators.cleaning import JOB_RULE, ActivityRule
-from playtide.operators.joins import Names
-from playtide.sources.tables import write_table
+from playtide.operators.cleaning import JOB_RULE, ActivityRule, first_rows_by_stage, mark_active
+from playtide.operators.joins import Names, filter_games, union_all
+from playtide.sources import history_csv
+from playtide.sources.storage import workspace
 from playtide.sources.versions import new_version
 
+_POINT_COLUMNS = ("pos", "month", "date", "avg_players", "peak_players")
+
 
 @dataclass(frozen=True)
 class TrendCharts:
@@ -27,10 +32,62 @@ def run_trend_charts(
     spark = raw.sparkSession
     unknown = charts.missing_games(() if names is None else names, raw)
     with new_version(spark, output) as folder:
-        panels, missing = side_by_side(
+        panels, (missing, n_missing) = side_by_side(
             spark,
             lambda: charts.trend_panels(raw, names, rule),
-            lambda: write_table(unknown, folder, "missing_games"),
+            lambda: write_counted(unknown, folder, "missing_games"),
         )
-        file_report(spark, folder, {"missing_games": missing.count()})
+        file_report(spark, folder, {"missing_games": n_missing})
     return TrendCharts(panels, missing)
+
+
+@dataclass(frozen=True)
+class GameCharts:
+    """What a chart job wrote, as read back."""
+
+    samples: DataFrame
+    lines: DataFrame
+    missing_games: DataFrame
+    bad_lines: DataFrame
+    report: dict[str, int]
+
+    def sections(self) -> DataFrame:
+        """Samples, lines and missing names as one table, told apart by ``section``."""
+        missing = self.missing_games.withColumns({"section": F.lit("missing"), "pos": F.lit(1)})
+        return union_all(
+            self.samples.withColumnRenamed("stage", "section"),
+            self.lines.withColumn("section", F.lit("chart")),
+            missing,
+        ).select("game_name", "section", *_POINT_COLUMNS, "range_label")
+
+
+def run_game_charts(
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    names: Names = None,
+    rule: ActivityRule = JOB_RULE,
+    n_sample_rows: int = 5,
+) -> GameCharts:
+    """From a raw CSV, write the named games' samples around cleaning and their cleaned lines.
+
+    ``source`` is the CSV's path or its checked lines. Bad lines and names without records do
+    not stop the run; they are stored and counted.
+    """
+    checked = history_csv.scan_csv(spark, source) if isinstance(source, str) else source
+    with workspace(spark) as stage, new_version(spark, output) as folder:
+        lines = stage(checked)
+        records = filter_games(history_csv.good_records(lines), names)
+        marked = stage(mark_active(records, rule))
+        samples = first_rows_by_stage(marked, n_sample_rows, "month")
+        tables = {
+            "samples": samples.select("game_name", "stage", *_POINT_COLUMNS),
+            "lines": charts.trend_lines(marked).select("game_name", *_POINT_COLUMNS, "range_label"),
+            "missing_games": charts.missing_games(() if names is None else names, marked),
+            "bad_lines": history_csv.bad_lines(lines),
+        }
+        writes = (partial(write_counted, rows, folder, name) for name, rows in tables.items())
+        stored, counts = zip(*side_by_side(spark, *writes))
+        report = dict(zip(tables, counts))
+        file_report(spark, folder, report)
+    return GameCharts(*stored, report)

@@ -1,10 +1,9 @@
 """Forecasting: the holdout study, stored models and the pooled growth forecast."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtide.jobs.actions import file_report, side_by_side
@@ -18,14 +17,13 @@ from playtide.operators.features import (
     in_split,
     split_summary,
 )
+from playtide.operators.figures import pooled_scores
 from playtide.operators.joins import Names
 from playtide.operators.regression import fit_linear, predict_linear
 from playtide.operators.series import SeriesSet
 from playtide.sources.tables import scan_parquet, table_path, write_table
 from playtide.sources.versions import current_version, new_version, read_note
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ForecastStudy:
@@ -44,8 +42,15 @@ def run_forecast_study(
     n_validation: int = 6,
     n_test: int = 2,
 ) -> ForecastStudy:
-    """Compare the models on validation, then test the seasonal one, for all or the named games."""
-    spark = games.sparkSession
+    """Compare the models on validation, then test the seasonal one, for all or the named games.
+
+    The report has each model's validation MAE and the test errors, over all games together.
+    """
+    spark, validated, tested = games.sparkSession, Observation(), Observation()
+    mean_errors = [
+        F.avg(F.when(F.col("model") == name, F.col("mae"))).alias(name)
+        for name in ("naive", *holdout.CANDIDATE_MODELS)
+    ]
     features = build_features(games, history.drop("peak_players"), names)
     with (
         chronological_split(features, n_validation, n_test).cached() as split,
@@ -53,12 +58,14 @@ def run_forecast_study(
     ):
         # The first table fills the cache, which the other two then share.
         splits = write_table(split_summary(split), folder, "splits")
+        validation = holdout.compare_models(split).observe(validated, *mean_errors)
+        test = holdout.final_evaluation(split).observe(tested, *pooled_scores(F.lit(n_test)))
         scores = side_by_side(
             spark,
-            lambda: write_table(holdout.compare_models(split), folder, "validation_scores"),
-            lambda: write_table(holdout.final_evaluation(split), folder, "test_scores"),
+            lambda: write_table(validation, folder, "validation_scores"),
+            lambda: write_table(test, folder, "test_scores"),
         )
-    log.info("wrote splits, validation_scores and test_scores into %s", folder)
+        file_report(spark, folder, {"validation_mae": validated.get, "test": tested.get})
     return ForecastStudy(splits, *scores)
 
 

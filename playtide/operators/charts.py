@@ -29,6 +29,13 @@ def trend_panels(raw: DataFrame, names: Names = None, rule: ActivityRule = JOB_R
     return sort_chronological(points).select(*_PANEL_COLUMNS)
 
 
+def trend_lines(marked: DataFrame) -> DataFrame:
+    """The kept rows of ``mark_active`` as captioned lines, their points numbered by ``pos``."""
+    order = [F.asc_nulls_last(name) for name in ("date", "month", "avg_players", "peak_players")]
+    lines = SeriesSet.of(marked.where("kept"), GAME_KEY, order).rows
+    return lines.withColumn("range_label", range_label(F.col("start_date"), F.col("end_date")))
+
+
 def missing_games(names: DataFrame | Collection[str], history: DataFrame) -> DataFrame:
     """The requested names that no row carries, with the number of requests for each."""
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.jobs.backtest import run_backtest, run_backtest_suite
-from playtide.operators import backtesting, sketches, tuning
+from playtide.operators import backtesting, intervals, sketches, tuning
 from playtide.operators.backtesting import DEFAULT_ALPHA, MedianRatio, Setup, backtest_model
 from playtide.operators.features import LAG1_FEATURES, build_features
 from playtide.plans.inputs import USABLE_ROWS_SQL, stored_features, stored_tables
@@ -108,3 +108,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst percentage errors per year, where outliers swamp a mean."""
     folds = backtesting.walk_forward(stored_features(spark, data_dir), {"seasonal": SEASONAL})
     return sketches.approx_error_quantiles(folds, ["seasonal", "naive"])
+
+
+def forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's forecast for its next month, with a 95% band from its own backtest errors."""
+    return intervals.forecast_interval(stored_features(spark, data_dir), SEASONAL.window, 0.95)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtide.jobs.chart import run_game_charts
 from playtide.jobs.clean import run_cleaning
 from playtide.jobs.load import read_exports, run_export_load
 from playtide.operators import quality
@@ -9,7 +10,7 @@ from playtide.plans.inputs import LOAD_DATE
 from playtide.sources.exports import ExportTables
 from playtide.sources.history_csv import bad_lines
 from playtide.sources.storage import scratch_folder
-from playtide.sources.tables import scan_tables
+from playtide.sources.tables import scan_table, scan_tables
 
 RAW_EXPORT = "players_top_with_names.csv"
 
@@ -43,3 +44,10 @@ def load_newest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job on the newest matching export and return the history table it wrote."""
     store = scratch_folder(spark, "store")
     return run_export_load(spark, _exports(spark, data_dir), store, LOAD_DATE).history
+
+
+def chart_named_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chart job on the raw export for the watchlist: samples, lines and missing names."""
+    lines = _exports(spark, data_dir).scan(RAW_EXPORT)
+    watchlist = scan_table(spark, data_dir, "watchlist")
+    return run_game_charts(spark, lines, scratch_folder(spark, "charts"), watchlist).sections()

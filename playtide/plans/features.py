@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.operators import diagnostics, features
+from playtide.operators import diagnostics, features, repair
 from playtide.operators.series import SeriesSet
-from playtide.plans.inputs import USABLE_ROWS_SQL, stored_split, stored_tables
+from playtide.plans.inputs import REPAIRED_ROWS_SQL, USABLE_ROWS_SQL, stored_split, stored_tables
 
 
 def _train(spark: SparkSession, data_dir: str) -> SeriesSet:
@@ -143,3 +143,35 @@ def condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """How collinear the four features are on each game's train rows."""
     conditions = diagnostics.condition_number(_train(spark, data_dir).rows)
     return conditions.withColumnRenamed("n_rows", "n_train")
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's repaired months as trend, yearly season and remainder, with an outlier score."""
+    checked = repair.with_faults(*stored_tables(spark, data_dir))
+    return repair.decompose(repair.repair_months(checked.where("reason IS NULL")))
+
+
+SEASONAL_DECOMPOSITION_SQL = f"""
+WITH {REPAIRED_ROWS_SQL},
+trends AS (
+    SELECT a.appid, a.date, a.avg_players AS y, month(a.date) AS month_num,
+        if(count(*) = 13, sum(
+            b.avg_players / if(abs(date_diff('month', a.date, b.date)) = 6, 24, 12)
+        ), NULL) AS trend
+    FROM repaired a JOIN repaired b
+        ON a.appid = b.appid AND abs(date_diff('month', a.date, b.date)) <= 6
+    WHERE a.appid IN (SELECT appid FROM repaired GROUP BY appid HAVING count(*) >= 24)
+    GROUP BY ALL
+),
+effects AS (
+    SELECT appid, month_num,
+        avg(y - trend) - avg(avg(y - trend)) OVER (PARTITION BY appid) AS seasonal
+    FROM trends GROUP BY appid, month_num
+),
+parts AS (
+    SELECT appid, date, y, trend, seasonal, y - trend - seasonal AS remainder,
+        sqrt(avg(remainder ** 2) OVER (PARTITION BY appid)) AS scale
+    FROM trends JOIN effects USING (appid, month_num)
+)
+SELECT * EXCLUDE scale, if(scale >= 0.0001, remainder / scale, NULL) AS outlier_score FROM parts
+"""

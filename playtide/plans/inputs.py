@@ -83,6 +83,28 @@ kept AS (
 )"""
 
 
+# repaired: each known id's best reading per month, and the months between on straight lines.
+REPAIRED_ROWS_SQL = """
+readings AS (
+    SELECT DISTINCT ON (appid, day) appid, date_trunc('month', date)::DATE AS day,
+        avg_players AS y, peak_players AS peak, count(*) OVER (PARTITION BY appid, day) AS n
+    FROM player_history SEMI JOIN games USING (appid)
+    WHERE date IS NOT NULL AND avg_players IS NOT NULL ORDER BY y DESC, peak DESC
+),
+calendar AS (
+    SELECT appid, unnest(generate_series(min(day), max(day), INTERVAL 1 MONTH))::DATE AS date
+    FROM readings GROUP BY appid
+),
+repaired AS (
+    SELECT calendar.appid, date,
+        if(a.day = date, a.y, a.y + (b.y - a.y)
+            * date_diff('month', a.day, date) / date_diff('month', a.day, b.day)) AS avg_players,
+        if(a.day = date, a.peak, NULL) AS peak_players, if(a.day = date, a.n, 0) AS n_source_rows
+    FROM calendar
+    ASOF JOIN readings a ON a.appid = calendar.appid AND date >= a.day
+    ASOF JOIN readings b ON b.appid = calendar.appid AND date <= b.day
+)"""
+
 # named: player_history under each name of its id.
 NAMED_ROWS_SQL = """
 named AS (SELECT * FROM player_history JOIN games USING (appid))"""

@@ -1,11 +1,14 @@
-"""Queries that merge the collected history into the stored tables."""
+"""Queries that merge the collected history into the stored tables, or repair those."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.jobs.merge import run_history_merge, run_name_merge
-from playtide.plans.inputs import LABELLED_ROWS_SQL, LOAD_DATE
+from playtide.jobs.load import open_store
+from playtide.jobs.merge import run_history_merge, run_name_merge, run_store_merge
+from playtide.jobs.repair import run_repair
+from playtide.operators.views import top_games_avg
+from playtide.plans.inputs import LABELLED_ROWS_SQL, LOAD_DATE, REPAIRED_ROWS_SQL, stored_tables
 from playtide.sources.storage import scratch_folder
-from playtide.sources.tables import scan_tables
+from playtide.sources.tables import scan_table, scan_tables
 
 
 def merge_history_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +45,28 @@ SELECT appid, game_name, games.appid IS NOT NULL AS was_stored, first_seen, last
     row_number() OVER (PARTITION BY appid ORDER BY last_seen DESC, game_name DESC) = 1 AS is_current
 FROM games FULL JOIN seen USING (appid, game_name) WHERE game_name IS NOT NULL
 """
+
+
+def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the collected rows into a copy of the store; rank its ids under their current names."""
+    raw, output = scan_table(spark, data_dir, "raw_history"), scratch_folder(spark, "store")
+    run_store_merge(data_dir, raw, output, LOAD_DATE)
+    return top_games_avg(*open_store(spark, output, current_names=True))
+
+
+REFRESHED_TOP_GAMES_SQL = f"""
+WITH merged AS ({MERGE_HISTORY_UPDATES_SQL}), names AS ({MERGE_GAME_NAMES_SQL})
+SELECT game_name, appid, avg(avg_players) AS avg_avg_players,
+    max(peak_players) AS max_peak_players, count(*) AS months_tracked
+FROM merged SEMI JOIN (SELECT appid FROM games UNION SELECT appid FROM raw_history) USING (appid)
+LEFT JOIN (FROM names WHERE is_current) USING (appid) GROUP BY ALL
+"""
+
+
+def repair_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the repair job and return its one row per id and calendar month."""
+    repaired = run_repair(*stored_tables(spark, data_dir), scratch_folder(spark, "repaired"))
+    return repaired.history.select("appid", "date", "avg_players", "peak_players", "n_source_rows")
+
+
+REPAIRED_HISTORY_SQL = f"WITH {REPAIRED_ROWS_SQL} FROM repaired"

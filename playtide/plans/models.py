@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.jobs import forecast
+from playtide.jobs import forecast, study
 from playtide.operators import holdout, pooled, regression, robust
 from playtide.operators.features import FULL_FEATURES, LAG1_FEATURES, SEASONAL_FEATURES
 from playtide.plans.inputs import (
@@ -21,6 +21,11 @@ def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run_forecast_study(games, history, scratch_folder(spark, "study")).test_scores
 
 
+def forecast_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run validation, test and backtests; return how far each model beats the naive forecast."""
+    return study.run_study(*stored_tables(spark, data_dir), scratch_folder(spark, "study")).figures
+
+
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of "same as last month" on each game's validation and test rows."""
     return holdout.naive_baseline(stored_split(spark, data_dir))

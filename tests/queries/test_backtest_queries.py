@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from playtide.plans import backtests
+from playtide.plans import backtests, models
 from tests.support import series
 from tests.support.compare import assert_same_rows
 from tests.support.series import LAG1, SEASONAL, errors
@@ -108,3 +108,39 @@ def test_backtest_custom_estimator(spark, data_dir):
             if len(known) >= 3:
                 expected.append((name, index + 1, row["date"], row["peak"], model, row["lag1"]))
     assert_same_rows(backtests.backtest_custom_estimator(spark, data_dir), expected)
+
+
+def test_forecast_interval(spark, data_dir):
+    expected = []
+    for name, (rows, predictions) in series.backtests(data_dir, 24, SEASONAL, 0).items():
+        if len(rows) >= 19:
+            width = np.sort(np.abs(rows["y"] - predictions))[-(-19 * (len(rows) + 1) // 20) - 1]
+            [(_, date, value)] = series.months_ahead(series.stored_series(data_dir)[name][-24:], 1)
+            expected.append((name, date, len(rows), value, width, value - width, value + width))
+    assert_same_rows(backtests.forecast_interval(spark, data_dir), expected, abs_=1e-6)
+
+
+def test_forecast_study_report(spark, data_dir):
+    scored = defaultdict(list)
+    for _, train, validation, test in series.with_train_rows(series.stored_series(data_dir)):
+        for model, inputs in [("lag1", LAG1), ("seasonal", SEASONAL), ("full", series.FULL)]:
+            predicted = series.predict(series.fit(train, inputs), validation, inputs)
+            scored["validation", model, 0].append((validation, predicted))
+        final = series.fit(np.concatenate([train, validation]), SEASONAL)
+        scored["test", "seasonal", 0].append((test, series.predict(final, test, SEASONAL)))
+    setups = [("seasonal", window, SEASONAL, 0) for window in (12, 24, 36)]
+    for model, *setup in [*setups, ("lag1", 24, LAG1, 0), ("ridge", 24, SEASONAL, 10)]:
+        scored["backtest", model, setup[0]] = list(series.backtests(data_dir, *setup).values())
+
+    def figures(games):
+        rows, predicted = map(np.concatenate, zip(*games))
+        maes = [(errors(r["y"], p)[0], errors(r["y"], r["lag1"])[0]) for r, p in games]
+        return (
+            *(len(games), len(rows), *errors(rows["y"], predicted)),
+            *errors(rows["y"], rows["lag1"]),
+            sum(bool(naive - mae > 1e-4) for mae, naive in maes),
+            np.median([100 * (naive - mae) / naive for mae, naive in maes if naive]),
+        )
+
+    expected = [(*key, *figures(games)) for key, games in scored.items()]
+    assert_same_rows(models.forecast_study_report(spark, data_dir), expected, abs_=1e-6)

@@ -62,3 +62,22 @@ def test_load_newest_export(spark, data_dir):
     games, history = records.load(records_of(data_dir, newest(data_dir)))
     assert_same_rows(exports.load_newest_export(spark, data_dir), history)
     assert_same_rows(spark.table("games"), games)
+
+
+def test_chart_named_games(spark, data_dir):
+    raw = [record[:5] for record in records_of(data_dir, exports.RAW_EXPORT)]
+    dated, kept = [(*row, records.strict_date(row[2])) for row in raw], records.clean(raw)
+
+    def section(name, title, rows, first_key, n=None, caption=None):
+        points = [(row[2], row[5], row[3], row[4]) for row in rows if row[1] == name]
+        points.sort(key=lambda point: records.nulls_last(point[first_key], point[0], *point[2:]))
+        return [(name, title, pos, *point, caption) for pos, point in enumerate(points[:n], 1)]
+
+    expected = []
+    for name in {row["game_name"] for row in records.read(data_dir, "watchlist")} - {None}:
+        dates = [row[5] for row in kept if row[1] == name and row[5]]
+        caption = f"Data: {min(dates):%B %Y} to {max(dates):%B %Y}" if dates else None
+        expected += section(name, "before", dated, 0, 5) or [(name, "missing", 1, *[None] * 5)]
+        expected += section(name, "after", kept, 0, 5)
+        expected += section(name, "chart", kept, 1, caption=caption)
+    assert_same_rows(exports.chart_named_games(spark, data_dir), expected)

@@ -64,6 +64,9 @@ EQUIVALENTS = [
     (backtests.backtest_lag1, backtests.BACKTEST_LAG1_SQL),
     (merges.merge_history_updates, merges.MERGE_HISTORY_UPDATES_SQL),
     (merges.merge_game_names, merges.MERGE_GAME_NAMES_SQL),
+    (merges.refresh_store, merges.REFRESHED_TOP_GAMES_SQL),
+    (merges.repair_monthly_history, merges.REPAIRED_HISTORY_SQL),
+    (features.seasonal_decomposition, features.SEASONAL_DECOMPOSITION_SQL),
     (streams.stream_fetch_health, streams.FETCH_HEALTH_SQL),
     (streams.stream_history_upsert, streams.NEWEST_READINGS_SQL),
     (streams.stream_yearly_trends, streams.REVISED_YEARLY_TRENDS_SQL),

@@ -1,14 +1,83 @@
 """The commands, each on the output of the one before."""
 
+import json
+from pathlib import Path
+
+import pytest
+
 from playtide.cli import main
 from playtide.sources.tables import scan_parquet, table_path
 from playtide.sources.versions import current_version
+from tests.support import awkward
+from tests.support.compare import assert_same_rows
 
 
 def stored(spark, output, table):
     return scan_parquet(spark, table_path(current_version(spark, output), table))
 
 
+def report(spark, output):
+    return json.loads(Path(current_version(spark, output), "report.json").read_text())
+
+
+@pytest.fixture
+def csv(tmp_path):
+    """A game that gains 100 players in each of 30 months, and one with a single month."""
+    lines = [f"1,Line,{awkward.label(n)},{100 * n},{200 * n}" for n in range(30)]
+    (tmp_path / "players.csv").write_text("\n".join([*lines, "2,Short,May 2020,1,1", "broken"]))
+    return str(tmp_path / "players.csv")
+
+
+@pytest.fixture
+def store(spark, csv, tmp_path):
+    assert main(["load", str(tmp_path), str(tmp_path / "store")]) == 0
+    return str(tmp_path / "store")
+
+
+def test_the_model_commands_report_their_figures(spark, store, tmp_path, capsys):
+    def run(command, *options):
+        assert main([command, store, str(tmp_path / command), *options]) == 0
+        return report(spark, str(tmp_path / command))
+
+    def essentials(figures):
+        return [round(figures[name], 6) for name in ("n_games", "n_rows", "mae", "naive_mae")]
+
+    forecast = run("forecast")
+    assert forecast["validation_mae"]["naive"] == 100
+    assert essentials(forecast["test"]) == [1, 2, 0, 100]
+    assert essentials(run("backtest")["seasonal_12"]) == [1, 15, 0, 100]
+    peaks = run("folds", "--window", "25", "--target", "peak_players")
+    assert essentials(peaks)[:3] == [1, 2, 0]
+    folds = stored(spark, str(tmp_path / "folds"), "folds").select("pos", "model")
+    assert_same_rows(folds, [(26, 5600.0), (27, 5800.0)])
+    study = run("study")
+    assert study["series_too_short"] == 1 and len(study["figures"]) == 8
+    assert "median_improvement_pct" in capsys.readouterr().out
+    assert run("repair")["rows_read"] == 31
+
+    run("repair")
+    assert main(["superseded", str(tmp_path / "repair")]) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/repair/v000001\n"
+
+
+def test_the_chart_command_shows_samples_and_missing_names(spark, csv, tmp_path, capsys):
+    output = str(tmp_path / "charts")
+    assert main(["chart", csv, output, "--games", "Line", "Absent", "--threshold", "1000"]) == 0
+    assert report(spark, output) == {"samples": 10, "lines": 20, "missing_games": 1, "bad_lines": 1}
+    assert stored(spark, output, "lines").first().range_label == "Data: November 2012 to June 2014"
+    assert "Absent" in capsys.readouterr().out
+
+
+def test_a_stream_takes_its_models_from_a_loaded_store(spark, store, tmp_path):
+    visit = (1, "Line", awkward.label(30), 3007.0, 0, awkward.NOON)
+    awkward.write_file(tmp_path / "raw_history.parquet", "raw_history", [visit])
+    folder, output = str(tmp_path / "job"), str(tmp_path / "out")
+    options = ["--store", store, "--output", output]
+    assert main(["stream", "forecast_errors", str(tmp_path), folder, *options]) == 0
+    checked = stored(spark, output, "result").select("forecast", "actual")
+    assert_same_rows(checked, [(3000.0, 3007.0)])
+
+
 def test_from_pages_to_answers(spark, awkward_dir, tmp_path, capsys):
     raw, cleaned, store, study, suite = (
         str(tmp_path / name) for name in ("raw.csv", "players.csv", "store", "study", "suite")

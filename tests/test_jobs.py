@@ -4,11 +4,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtide.errors import MissingInput, SchemaMismatch
-from playtide.jobs import backtest, chart, clean, collect, forecast, load, merge
+from playtide.jobs import backtest, chart, clean, collect, forecast, load, merge, repair
+from playtide.operators import collection
 from playtide.operators.backtesting import Setup
 from playtide.operators.cleaning import ActivityRule
+from playtide.operators.extraction import extract_listings
 from playtide.operators.features import chronological_split
 from playtide.operators.loading import load_tables
 from playtide.schemas import TABLES
@@ -18,6 +21,7 @@ from tests.support.awkward import NOON, SITE, history_page, ranking_page
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.spark import AS_OF, frame, monthly_features, monthly_records
 
+LATER = NOON.replace(hour=23)
 RAW_CSV = """appid,game_name,month,avg_players,peak_players
 1,A,March 2020,70,80
 1,A,January 2020,5,8
@@ -43,7 +47,8 @@ def test_collection_carries_on_past_failures_and_reports_them(fetched, tmp_path)
     result = collect.run_collection(*fetched, str(tmp_path), limit=0)
 
     assert result.report == {"listings": 4, "failed_listings": 1, "records": 2, "rejected_rows": 2}
-    assert json.loads((tmp_path / "v000001" / "report.json").read_text()) == result.report
+    filed = json.loads((tmp_path / "v000001" / "report.json").read_text())
+    assert filed == result.report | {"csv": f"{tmp_path}/v000001/records"}
     assert tuples(result.failed_listings.select("appid", "game_name")) == [(2, "Lost")]
     cells = ["June 2020", "7", "+1", "+1%", "12.5"]
     assert_same_rows(
@@ -58,6 +63,28 @@ def test_collection_carries_on_past_failures_and_reports_them(fetched, tmp_path)
     }
 
 
+def test_a_long_page_without_end_tags_is_collected_row_by_row(spark, fetched, tmp_path):
+    page = '<table class="common-table">' + "<tr><td>May 2020<td>1<td><td><td>2" * 5001
+    pages = frame(spark, TABLES["game_pages"], [(1, f"{SITE}3", 200, page, NOON)])
+    result = collect.run_collection(fetched[0], pages, str(tmp_path))
+    assert tuples(result.records) == [(3, "Blank", "May 2020", 1, 2)] * 5000
+
+
+def test_a_preview_reads_on_past_many_empty_listings_but_no_further(spark, fetched, monkeypatch):
+    games = [(2, "Lost")] * 20 + [(1, "A")] * 500
+    ranking = frame(spark, TABLES["ranking_pages"], [(1, "top", 200, ranking_page(*games), NOON)])
+    n_listings, ingest_history = [], collection.ingest_history
+
+    def counting(listings, *others):
+        n_listings.append(listings.count())
+        return ingest_history(listings, *others)
+
+    monkeypatch.setattr(collection, "ingest_history", counting)
+    rows = collection.preview_rows(collection.rank_listings(extract_listings(ranking)), fetched[1])
+    assert_same_rows(rows, [(pos, 1, "A", "May 2020", 1200.5, 2000) for pos in range(1, 11)])
+    assert n_listings == [8, 64]
+
+
 def test_a_listing_without_a_page_uses_up_its_place(fetched, tmp_path):
     result = collect.run_collection(*fetched, str(tmp_path), limit=2)
     assert tuples(result.ranked_records) == [(1, 1, "A", "May 2020", 1200.5, 2000)]
@@ -121,14 +148,42 @@ def test_merges_build_on_one_another_and_repeating_one_changes_no_value(spark, t
     second = merge.run_store_merge(store, raw, store, AS_OF)
     merge.run_store_merge(store, raw.limit(0), store, AS_OF)
 
-    assert first.report == {"inserted": 1, "updated": 1, "kept": 1}
-    assert second.report == {"inserted": 0, "updated": 2, "kept": 1}
+    store_figures = {"n_games": 1, "n_records": 3, "min_year": 2012, "max_year": 2012}
+    store_figures["top_latest"] = [("New", "9")]
+    assert first.report == {"inserted": 1, "updated": 1, "kept": 1} | store_figures
+    assert second.report == {"inserted": 0, "updated": 2, "kept": 1} | store_figures
     assert_same_rows(second.history.drop("action"), tuples(first.history.drop("action")))
     assert tuples(first.rows_without_year.select("month")) == [("March",)]
     games = scan_parquet(spark, table_path(current_version(spark, store), "games"))
     assert dict(games.select("game_name", "is_current").collect()) == {"Old": False, "New": True}
 
 
+def test_a_merged_store_loses_no_game_and_doubles_none_under_current_names(spark, tmp_path):
+    store = str(tmp_path)
+    load.run_load(monthly_records(spark, {None: [1], "Old": [2]}), store, AS_OF)
+    visits = [(2, "New", "January 2012", 3, 3, NOON), (2, None, "January 2012", 3, 3, LATER)]
+    merge.run_store_merge(store, frame(spark, TABLES["raw_history"], visits), store, AS_OF)
+
+    for current_names, expected in [(False, [None, None, "Old", "New"]), (True, [None, "New"])]:
+        load.open_store(spark, store, current_names)
+        for view in ("latest_player_data", "top_games_avg", "yearly_trends"):
+            assert_same_rows(spark.table(view).select("game_name"), zip(expected))
+
+
+def test_a_repair_reports_its_changes_and_can_be_opened_as_a_store(spark, tmp_path):
+    games, history = load_tables(monthly_records(spark, {"A": [1, None, 3], "B": [4]}), AS_OF)
+    history = history.union(history.where("avg_players = 1"))
+    history = history.union(history.where("avg_players = 3").withColumn("date", F.lit(None)))
+    repaired = repair.run_repair(games.where("appid = 1"), history, str(tmp_path))
+
+    counts = {"rows_read": 6, "rows_set_aside": 3, "repeats_removed": 1, "months_filled": 1}
+    assert repaired.report == counts
+    reasons = repaired.set_aside.select("reason")
+    assert_same_rows(reasons, zip(["unknown_game", "no_date", "no_average"]))
+    load.open_store(spark, str(tmp_path))
+    assert tuples(spark.table("top_games_avg")) == [("A", 1, 2.0, 2, 3)]
+
+
 def test_the_study_reports_splits_and_validation_scores_of_the_named_games(spark, tmp_path):
     records = monthly_records(spark, {"A": range(20), "Short": range(5), "Other": range(20)})
     study = forecast.run_forecast_study(*load_tables(records, AS_OF), str(tmp_path), ["A", "Short"])
