@@ -27,7 +27,7 @@ from playtide.jobs import (
     repair,
     study,
 )
-from playtide.operators.backtesting import DEFAULT_ALPHA, DEFAULT_WINDOW, DEFAULT_WINDOWS
+from playtide.operators.backtesting import DEFAULT_ALPHA, DEFAULT_WINDOW, DEFAULT_WINDOWS, Setup
 from playtide.operators.cleaning import JOB_RULE, ActivityRule
 from playtide.operators.features import SEASONAL_FEATURES, TARGET, build_features
 from playtide.plans.catalog import named_queries

@@ -14,6 +14,7 @@ from playtide.functions.batches import (
     extend_rows,
     from_lists,
     run_starts,
+    to_lists,
     to_matrix,
     whole_runs,
     with_doubles,
