@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.operators.joins import join_lookup
-from playtide.sources.storage import Stage
 
 DOC_TYPE = "struct<id: long, fingerprint: long>"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -60,16 +59,19 @@ def attach(
     )
 
 
-def later_occurrences(rows: DataFrame, key: str, stage: Stage) -> DataFrame:
+def with_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once. A plain count is the cheapest way there."""
+    shared = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return join_lookup(rows, shared, [key], "left_semi")
+
+
+def later_occurrences(rows: DataFrame, key: str) -> DataFrame:
     """``(place, first)`` for the rows whose ``key`` also occurs at a smaller ``place``.
 
-    Most keys occur once, and a plain count rids the rest of the work of them. Both
-    aggregates shrink a hot key before their shuffle, and both joins can split it.
+    The aggregate shrinks a hot key before its shuffle, and the join can split it.
     """
-    shared = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    repeats = stage(join_lookup(rows.select(key, "place"), shared, [key], "left_semi"))
-    firsts = repeats.groupBy(key).agg(F.min("place").alias("first"))
-    return join_lookup(repeats, firsts, [key]).where(F.col("place") != F.col("first")).drop(key)
+    firsts = rows.groupBy(key).agg(F.min("place").alias("first"))
+    return join_lookup(rows, firsts, [key]).select("place", "first").where("place != first")
 
 
 def _merge(spans: Iterable[dict]) -> Iterator[dict]:

@@ -13,7 +13,6 @@ of its k + 1 segments with a different line can have no neighbour.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +28,7 @@ from playtide.llm.documents import (
     later_occurrences,
     merge_spans,
     with_removed_spans,
+    with_repeated,
     without_removed_spans,
 )
 from playtide.operators.joins import join_lookup
@@ -36,6 +36,8 @@ from playtide.sources.storage import Stage, materialize, workspace
 
 _PLACE_TYPE = f"struct<doc: {DOC_TYPE}, start: long, end: long>"
 _VARIANTS_PER_BATCH = 1 << 17
+# Segments grow by this many words at a time, so that most neighbours cut theirs alike.
+_LENGTH_STEP = 4
 
 
 class _WordSums:
@@ -48,7 +50,7 @@ class _WordSums:
         self._inverses = np.cumprod(np.full(n_powers, inverse))
         self._sums = np.cumulative_sum(hashes * self._powers[: len(hashes)], include_initial=True)
 
-    def between(self, starts: np.ndarray, ends: np.ndarray, position: np.ndarray) -> np.ndarray:
+    def between(self, starts: np.ndarray, ends: np.ndarray, position) -> np.ndarray:
         moved = self._inverses[starts] * self._powers[position]
         return (self._sums[ends] - self._sums[starts]) * moved
 
@@ -62,24 +64,36 @@ class _Drafts(NamedTuple):
     hashes: np.ndarray
 
 
-def _segment_keys(words: arrays.Words, lines: np.ndarray, max_edits: int) -> np.ndarray:
-    """A row of keys for each of ``lines``, of which any neighbour shares one.
+def _segment_keys(
+    words: arrays.Words, lines: np.ndarray, lengths: np.ndarray, max_edits: int
+) -> np.ndarray:
+    """A row of keys for each of ``lines``, of which a neighbour with the same length shares one.
 
-    Cut the shorter of two neighbours into k + 1 segments. One is untouched, and lies in the
-    other line at a shift that the edits on either side of it bound (Li et al. 2011,
-    "Pass-Join").
+    Cut that many words of the shorter line into k + 1 segments. One is untouched and has at
+    most as many edits as segments before it (Li et al. 2011, "Pass-Join"), which bounds its
+    shift in the other line. The last is taken from the line's end, where it has none.
     """
     sums = _WordSums(words.hashes, max_edits)
-    firsts, n_words = words.bounds[lines], np.diff(words.bounds)[lines]
-    keys = []
-    for surplus, segment in product(range(max_edits + 1), repeat=2):
-        shorter, edits_after = n_words - surplus, max_edits - segment
-        start, end = (cut * shorter // (max_edits + 1) for cut in (segment, segment + 1))
-        least, most = max(-segment, surplus - edits_after), min(segment, surplus + edits_after)
-        for shift in range(least, most + 1):
-            ends = (firsts + np.clip(cut + shift, 0, n_words) for cut in (start, end))
-            keys.append(sums.between(*ends, start) + arrays.mix(shorter))
-    return np.column_stack(keys).view(np.int64)
+    firsts, ends, size = words.bounds[lines], words.bounds[lines + 1], lengths // (max_edits + 1)
+    keys = [sums.between(ends - size, ends, max_edits)]
+    for segment in range(max_edits):
+        for shift in range(-segment, segment + 1):
+            starts = np.clip(firsts + segment * size + shift, firsts, ends - size)
+            keys.append(sums.between(starts, starts + size, segment))
+    return (np.column_stack(keys) + arrays.mix(lengths)[:, np.newaxis]).view(np.int64)
+
+
+def _segments(
+    words: arrays.Words, lines: np.ndarray, max_edits: int, min_near_words: int
+) -> pa.ListArray:
+    """Each line's keys for its own rounded length, and for that of its shortest neighbour."""
+    n_words, step = np.diff(words.bounds)[lines], _LENGTH_STEP * (max_edits + 1)
+    spare = np.maximum(n_words[:, np.newaxis] - [0, max_edits] - min_near_words, 0)
+    lengths = min_near_words + spare - spare % step
+    is_used = np.column_stack([n_words >= min_near_words, lengths[:, 1] < lengths[:, 0]])
+    keys = _segment_keys(words, np.repeat(lines, is_used.sum(axis=1)), lengths[is_used], max_edits)
+    bounds = arrays.bounds_of(is_used.sum(axis=1) * keys.shape[1])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), keys.ravel())
 
 
 def _index_lines(
@@ -97,15 +111,11 @@ def _index_lines(
         origins, limits = chars_before[line_bounds[rows]], chars_before[line_bounds[rows + 1]] - 1
         starts, ends = chars_before[lines], np.minimum(chars_before[lines + 1], limits)
         place = [batch["doc"].take(rows), starts - origins, ends - origins]
-
-        is_long = np.diff(words.bounds)[lines] >= min_near_words
-        keys = _segment_keys(words, lines[is_long], max_edits)
-        key_bounds = arrays.bounds_of(is_long * keys.shape[1]).astype(np.int32)
         yield pa.record_batch(
             {
                 "place": pa.StructArray.from_arrays(place, ["doc", "start", "end"]),
                 "digest": arrays.digest_spans(data, bounds[lines], bounds[lines + 1]),
-                "segments": pa.ListArray.from_arrays(key_bounds, keys.ravel()),
+                "segments": _segments(words, lines, max_edits, min_near_words),
             }
         )
 
@@ -117,19 +127,20 @@ def _slice_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"place": batch["places"].flatten(), "text": lines})
 
 
-def _possible_neighbours(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(place, text)`` for the first occurrence of each line that shares a segment."""
+def _possible_neighbours(lines: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """``(place, text, line)``: the first occurrences of lines that share a segment, numbered."""
     segments = lines.select("place", "digest", F.explode("segments").alias("segment"))
     line = F.xxhash64("digest")
     shared = segments.groupBy("segment").agg((F.min(line) < F.max(line)).alias("is_shared"))
-    wanted = (
+    wanted = stage(
         join_lookup(segments, shared.where("is_shared"), ["segment"], "left_semi")
         .groupBy("digest")
         .agg(F.min("place").alias("place"))
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(F.collect_list("place").alias("places"))
     )
-    return texts.join(wanted, "doc").mapInArrow(_slice_lines, f"place {_PLACE_TYPE}, text string")
+    found = texts.join(wanted, "doc").mapInArrow(_slice_lines, f"place {_PLACE_TYPE}, text string")
+    return stage(found.distinct().withColumn("line", F.monotonically_increasing_id()))
 
 
 def _add_gaps(drafts: _Drafts, n_gaps: int, ends: np.ndarray, sums: _WordSums) -> Iterator[_Drafts]:
@@ -160,7 +171,7 @@ def _emit_variants(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterato
             length = arrays.mix(filled + ends[line] - word)
             variants = hashes + sums.between(word, ends[line], filled) + length
             yield pa.record_batch(
-                {"variant": variants.view(np.int64), "place": batch["place"].take(line)}
+                {"variant": variants.view(np.int64), "line": batch["line"].take(line)}
             )
 
 
@@ -176,21 +187,23 @@ def _is_within(one: Sequence[bytes], other: Sequence[bytes], max_edits: int) ->
 
 
 def _near_copies(lines: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
-    """The places among ``(place, text)`` whose line is within the bound of an earlier one."""
+    """The places of those ``lines`` that are within the bound of an earlier one."""
 
     @F.arrow_udf("boolean")
     def is_near(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = ((a.as_py().encode(), b.as_py().encode()) for a, b in zip(ones, others))
         return pa.array([_is_within(a.split(), b.split(), max_edits) for a, b in pairs])
 
-    variants = lines.mapInArrow(
-        lambda batches: _emit_variants(batches, max_edits), f"variant long, place {_PLACE_TYPE}"
+    variants = lines.select("line", "text").mapInArrow(
+        lambda batches: _emit_variants(batches, max_edits), "variant long, line long"
     )
+    equal = with_repeated(variants, "variant").join(lines.select("line", "place"), "line")
+    texts = lines.select("place", "text")
     return (
-        later_occurrences(variants, "variant", stage)
+        later_occurrences(stage(equal), "variant")
         .distinct()
-        .join(lines, "place")
-        .join(lines.toDF("first", "first_text"), "first")
+        .join(texts, "place")
+        .join(texts.toDF("first", "first_text"), "first")
         .where(is_near("text", "first_text"))
         .select("place")
     )
@@ -219,8 +232,9 @@ def remove_duplicate_lines(
     )
     with workspace(documents.sparkSession) as stage:
         lines = stage(index)
-        copies = later_occurrences(lines, "digest", stage).select("place")
-        near_copies = _near_copies(stage(_possible_neighbours(lines, texts)), max_edits, stage)
+        places = lines.drop("segments")
+        copies = later_occurrences(stage(with_repeated(places, "digest")), "digest").select("place")
+        near_copies = _near_copies(_possible_neighbours(lines, texts, stage), max_edits, stage)
         spans = materialize(merge_spans(copies.union(near_copies).select("place.*")))
     marked = with_removed_spans(documents, spans)
     return marked.withColumn("text", without_removed_spans(F.col("text")))

@@ -20,6 +20,7 @@ from playtide.llm.documents import (
     merge_spans,
     whole_text,
     with_removed_spans,
+    with_repeated,
     without_removed_spans,
 )
 from playtide.llm.folding import SPACE, Folder, code_points
@@ -103,7 +104,7 @@ def remove_repeated_units(
     )
     with workspace(documents.sparkSession) as stage:
         places = stage(digests).withColumn("place", F.struct("rank", "doc", "start", "end"))
-        later = later_occurrences(places, "digest", stage)
+        later = later_occurrences(stage(with_repeated(places, "digest")), "digest")
         # Rows of one document may differ in rank, which makes none a copy of another.
         copies = later.where("place.doc != first.doc OR place.start != first.start")
         spans = materialize(merge_spans(copies.select("place.*")))
