@@ -6,9 +6,9 @@ joined as one group, and only the surviving pairs of groups are expanded into do
 verified (Bouros et al. 2012, "Spatio-textual similarity joins").
 
 A family of a million near copies has too many links to list, and its component needs only
-a few. So the join runs twice. First each document is tried against its group's leader, and
-each group against the most typical group under each shingle of its prefix. Then all pairs
-that are still in different components are tried, which makes the components exact.
+a few. So the join runs twice. First each document is tried only against the leaders of its
+own group and of the most typical group under each shingle of its prefix. Then all pairs that
+are still in different components are tried, which makes the components exact.
 """
 
 from collections.abc import Sequence
@@ -33,11 +33,12 @@ def _at_least(size: Column, numerator: int, denominator: int) -> Column:
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that can link, with the shared part of their ``prefix`` and their ``group``."""
-    n_shared = F.size("shared")
+    n_shared = F.col("n_shared")
     prefix = F.slice("shared", 1, n_shared - _at_least(F.col("size"), percent, 100) + 1)
     # Two hashes, so that different prefixes stay apart among billions.
     group = F.struct(F.xxhash64("size", "prefix").alias("a"), F.xxhash64("prefix").alias("b"))
-    return sets.where(n_shared > 0).withColumn("prefix", prefix).withColumn("group", group)
+    sets = sets.withColumn("n_shared", F.size("shared")).where(n_shared > 0)
+    return sets.withColumn("prefix", prefix).withColumn("group", group)
 
 
 def _postings(groups: DataFrame, *carried: str) -> DataFrame:
@@ -68,15 +69,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_with_pivots(groups: DataFrame, percent: int) -> DataFrame:
-    """Each group's leader with the leader of the most typical group under each shingle."""
-    postings = _postings(groups, "commonness", "leader")
+def _pairs_with_pivots(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Each member with its leader, and with the most typical leader under each shingle."""
+    postings = _postings(groups, "commonness", "leader", "group")
     pivots = postings.groupBy("shingle").agg(F.max("one").alias("other"))
     return (
         join_lookup(postings, pivots, ["shingle"])
-        .where((F.col("one.leader") != F.col("other.leader")) & _may_link(percent))
-        .select("one.leader", F.col("other.leader").alias("pivot"))
+        .where(_may_link(percent))
+        .select("one.group", "other.leader")
+        .union(groups.select("group", "leader"))
         .distinct()
+        .join(members, "group")
+        .where(F.col("doc") != F.col("leader"))
+        .select("doc", "leader")
     )
 
 
@@ -139,27 +144,27 @@ def _pairs_across_components(
 
 
 def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """``(doc, component)`` for every linked document but the earliest of its component."""
+    """``(digest, component)``: each set that can link, with its component's earliest document."""
     sets = _with_prefixes(sets, percent)
-    # Equal sets are linked without a comparison, and only the earliest is a member.
+    # Equal sets need no comparison, so the earliest is a member on behalf of all.
     members = stage(sets.groupBy("group", "digest").agg(F.min("doc").alias("doc")))
-    copies = sets.join(members.toDF("group", "digest", "other"), "digest").select("doc", "other")
     leaders = members.groupBy("group").agg(F.min("doc").alias("doc")).select("doc")
     groups = stage(
-        sets.join(leaders, "doc", "left_semi")
-        .withColumns({"leader": F.col("doc"), "n_shared": F.size("shared")})
-        .select("group", "leader", "size", "n_shared", "commonness", "prefix")
-        .distinct()
+        sets.select("group", "doc", "size", "n_shared", "commonness", "prefix")
+        .join(leaders, "doc", "left_semi")
+        .withColumnRenamed("doc", "leader")
     )
-    followers = members.join(groups, "group").select("doc", "leader").where("doc != leader")
-    likely = followers.union(_pairs_with_pivots(groups, percent))
-    stars = connect(copies.union(_verified(likely, sets, percent))).toDF("doc", "component")
 
-    placed = members.join(stars, "doc", "left")
-    placed = stage(placed.withColumn("component", F.coalesce("component", "doc")))
-    remaining = _pairs_across_components(placed, groups, percent, stage)
+    def placed(stars: DataFrame) -> DataFrame:
+        joined = members.join(stars.toDF("doc", "component"), "doc", "left")
+        return joined.withColumn("component", F.coalesce("component", "doc"))
+
+    stars = connect(_verified(_pairs_with_pivots(members, groups, percent), sets, percent))
+    remaining = _pairs_across_components(stage(placed(stars)), groups, percent, stage)
     bridges = stage(_verified(remaining, sets, percent))
-    return stars if bridges.isEmpty() else connect(stars.union(bridges)).toDF("doc", "component")
+    if not bridges.isEmpty():
+        stars = connect(stars.union(bridges))
+    return placed(stars).select("digest", "component")
 
 
 def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,15 +183,12 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
         raise ValueError("need n_words >= 1 and 0 < percent <= 100")
     with workspace(documents.sparkSession) as stage:
         sets = stage(ordered_sets(documents, n_words, percent))
-        placed = sets.select("doc", "size").distinct().join(
-            _components(sets, percent, stage), "doc", "left"
-        )
         facts = materialize(
-            placed.select(
+            sets.join(_components(sets, percent, stage), "digest", "left").select(
                 "doc",
                 F.col("size").alias("n_shingles"),
                 F.nullif("component.id", F.lit(NO_ID)).alias("component_id"),
-                F.col("component").isNotNull().alias("is_duplicate"),
+                (F.col("component") != F.col("doc")).alias("is_duplicate"),
             )
         )
     alone = {"n_shingles": F.lit(0), "component_id": F.col("doc_id"), "is_duplicate": F.lit(False)}

@@ -128,7 +128,7 @@ def _order_block(
 
 
 def ordered_sets(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """``(doc, size, digest, commonness, shared)`` for each row's set of shingles.
+    """``(doc, size, digest, commonness, shared)`` for each document's set of shingles.
 
     ``shared`` lists the shingles that occur in other documents too, rarest first. The rest
     would come before them in the order and can match nothing, so only their number is kept.
@@ -140,7 +140,7 @@ def ordered_sets(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
     n_cores = documents.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(n_bytes / _BLOCK_BYTES / _BLOCKS_PER_BUCKET), n_cores)
     block = F.pmod(F.xxhash64("doc"), F.lit(n_buckets * _BLOCKS_PER_BUCKET))
-    blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
+    blocks = texts.withColumn("block", block).repartition("block").distinct().groupBy("block")
     answers = (
         blocks.applyInArrow(lambda rows: _count_block(rows, n_words, n_buckets), _COUNTS_SCHEMA)
         .groupBy("bucket")
