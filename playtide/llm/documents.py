@@ -49,13 +49,15 @@ def attach(
 
     The first column of ``facts`` is unique and matches ``key``, by default the document's.
     """
-    name = spare_name(rows, "facts")
+    own_key, name = spare_name(rows, "key"), spare_name(rows, "facts")
     found = F.col(name)
-    matches = (document_key() if key is None else key) == found[facts.columns[0]]
+    matches = F.col(own_key) == found[facts.columns[0]]
+    # The key is a column of its own so that a text which nobody reads later is not shuffled.
     return (
-        rows.join(facts.select(F.struct("*").alias(name)), matches, "left")
+        rows.withColumn(own_key, document_key() if key is None else key)
+        .join(facts.select(F.struct("*").alias(name)), matches, "left")
         .withColumns({each: F.coalesce(found[each], value) for each, value in defaults.items()})
-        .drop(name)
+        .drop(own_key, name)
     )
 
 
