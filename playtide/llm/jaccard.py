@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.documents import NO_ID, attach
+from playtide.llm.documents import DOC_TYPE, NO_ID, attach, document_key, spare_name
 from playtide.llm.shingles import ordered_sets
 from playtide.operators.components import connect
 from playtide.operators.joins import join_lookup
@@ -167,6 +167,22 @@ def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     return placed(stars).select("digest", "component")
 
 
+def _memberships(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """A row per ``doc``. Its component's columns are null if it cannot link at all."""
+    if n_words < 1 or not 0 < percent <= 100:
+        raise ValueError("need n_words >= 1 and 0 < percent <= 100")
+    with workspace(documents.sparkSession) as stage:
+        sets = stage(ordered_sets(documents, n_words, percent))
+        return materialize(
+            sets.join(_components(sets, percent, stage), "digest", "left").select(
+                "doc",
+                F.col("size").alias("n_shingles"),
+                F.nullif("component.id", F.lit(NO_ID)).alias("component_id"),
+                (F.col("component") != F.col("doc")).alias("is_duplicate"),
+            )
+        )
+
+
 def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``is_duplicate``.
 
@@ -179,17 +195,17 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
     A text without words has an empty set and links with nothing. A component of null ids
     has a null id. See ``playtide.llm`` for other odd rows.
     """
-    if n_words < 1 or not 0 < percent <= 100:
-        raise ValueError("need n_words >= 1 and 0 < percent <= 100")
-    with workspace(documents.sparkSession) as stage:
-        sets = stage(ordered_sets(documents, n_words, percent))
-        facts = materialize(
-            sets.join(_components(sets, percent, stage), "digest", "left").select(
-                "doc",
-                F.col("size").alias("n_shingles"),
-                F.nullif("component.id", F.lit(NO_ID)).alias("component_id"),
-                (F.col("component") != F.col("doc")).alias("is_duplicate"),
-            )
-        )
     alone = {"n_shingles": F.lit(0), "component_id": F.col("doc_id"), "is_duplicate": F.lit(False)}
-    return attach(documents, facts, alone)
+    return attach(documents, _memberships(documents, n_words, percent), alone)
+
+
+def drop_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of the earliest document of each component, with no column added or replaced."""
+    duplicates = _memberships(documents, n_words, percent).where("is_duplicate")
+    key = spare_name(documents, "key")
+    return (
+        documents.withColumn(key, document_key().cast(DOC_TYPE))
+        .dropDuplicates([key])
+        .join(duplicates.select(F.col("doc").alias(key)), key, "left_anti")
+        .drop(key)
+    )
