@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtide.llm.decontamination import find_contamination
 from playtide.llm.documents import on_texts
-from playtide.llm.jaccard import group_near_duplicates
+from playtide.llm.jaccard import drop_near_duplicates
 from playtide.llm.line_dedup import remove_duplicate_lines
 from playtide.llm.quality import assess_quality
 from playtide.llm.queries import packing_manifest, scan
@@ -25,12 +25,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that nearly repeat earlier ones, and drop documents that this leaves blank."""
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return on_texts(docs, lambda texts: remove_duplicate_lines(texts).where(has_content))
+    left = on_texts(docs, lambda texts: remove_duplicate_lines(texts).where(has_content))
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near copies."""
-    return on_texts(docs, lambda texts: group_near_duplicates(texts).where("NOT is_duplicate"))
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of the earliest document in each group of near copies."""
+    return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("quality_rules", keep_quality),
     ("line_dedup", drop_duplicate_lines),
-    ("jaccard_join", drop_near_duplicates),
+    ("jaccard_join", drop_near_copies),
     ("decontamination", drop_contaminated),
     ("best_fit_packing", pack_sequences),
 ]
