@@ -78,7 +78,7 @@ def run_game_charts(
     with workspace(spark) as stage, new_version(spark, output) as folder:
         lines = stage(checked)
         records = filter_games(history_csv.good_records(lines), names)
-        marked = stage(mark_active(records, rule))
+        marked = mark_active(records, rule, stage=stage)
         samples = first_rows_by_stage(marked, n_sample_rows, "month")
         tables = {
             "samples": samples.select("game_name", "stage", *_POINT_COLUMNS),

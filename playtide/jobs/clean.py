@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.jobs.actions import file_report, side_by_side
@@ -34,13 +34,15 @@ def run_cleaning(
     checked = history_csv.scan_csv(spark, source) if isinstance(source, str) else source
     with staged(checked) as lines, new_version(spark, output) as folder:
         raw = history_csv.good_records(lines).select(*RAW_RECORD.names)
+        kept = Observation()
+        cleaned = trim_leading_inactive(raw, rule).observe(kept, F.count("*").alias("rows_after"))
         records, bad_lines, report = side_by_side(
             spark,
-            lambda: history_csv.write_csv(trim_leading_inactive(raw, rule), folder),
+            lambda: history_csv.write_csv(cleaned, folder),
             lambda: write_table(history_csv.bad_lines(lines), folder, "bad_lines"),
             lambda: _count_input(lines),
         )
-        report["rows_after"] = records.count()
+        report |= kept.get
         report["rows_removed"] = report["rows_before"] - report["rows_after"]
         file_report(spark, folder, report | {"csv": history_csv.records_path(folder)})
     return Cleaned(records, bad_lines, report)

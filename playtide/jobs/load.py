@@ -13,7 +13,7 @@ from playtide.operators.loading import distinct_games, project_history
 from playtide.schemas import RAW_RECORD, require_columns
 from playtide.sources import history_csv
 from playtide.sources.exports import DEFAULT_NAME_TOKEN, ExportFolder, Exports
-from playtide.sources.storage import staged
+from playtide.sources.storage import staged, workspace
 from playtide.sources.tables import scan_parquet, scan_tables, table_path, write_table
 from playtide.sources.versions import new_version, resolve
 
@@ -124,8 +124,8 @@ def run_ranking(
 ) -> DataFrame:
     """Clean and load collected rows, and rank the games by their lifetime average."""
     require_columns(raw, RAW_RECORD)
-    with staged(trim_leading_inactive(raw, rule)) as cleaned:
-        loaded = run_load(cleaned, output, as_of)
+    with workspace(raw.sparkSession) as stage:
+        loaded = run_load(trim_leading_inactive(raw, rule, stage=stage), output, as_of)
     return views.top_games_avg(loaded.games, loaded.history)
 
 

@@ -2,13 +2,13 @@
 
 A constantly visited game repeats its months in every visit, but finding its cut does not
 need each of those rows. Neighbouring rows of one id and label on the same side of the
-threshold act as one *stretch* with a ``weight``. One scan aggregates the rows to
-stretches where they are read, the cuts are found among those, and a second scan compares
-each row with its series' cut.
+threshold act as one *stretch* with a ``weight``. A long series' cut is found among
+its stretches, and its rows, spread over many tasks, are compared with that. In a short series
+each row can serve as a stretch of its own, which takes one shuffle and no aggregation.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -18,9 +18,9 @@ from playtide.functions.numbers import nan_to_null
 from playtide.operators.joins import Names, requested_rows, union_all
 from playtide.operators.ordering import top_rows_per_group
 from playtide.operators.periods import with_dates
-from playtide.operators.series import GAME_KEY, SeriesSet
+from playtide.operators.series import GAME_KEY, Layout, SeriesSet
 from playtide.schemas import RAW_RECORD
-from playtide.sources.storage import materialize
+from playtide.sources.storage import Stage, materialize
 
 # Undated rows come last. The other columns only make the order of equal dates repeatable.
 _ROW_ORDER = ("date", "appid", "month", "avg_players")
@@ -46,6 +46,10 @@ DEFAULT_RULE = ActivityRule()
 JOB_RULE = ActivityRule(run_length=2)
 
 
+def _series_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _ROW_ORDER]
+
+
 def _stretches(raw: DataFrame, keys: Sequence[str], rules: Sequence[ActivityRule]) -> DataFrame:
     """Each stretch stands as a row with its label, its least average and its weight."""
     average = nan_to_null(F.col("avg_players"))
@@ -59,7 +63,7 @@ def _stretches(raw: DataFrame, keys: Sequence[str], rules: Sequence[ActivityRule
 
 def _as_series(stretches: DataFrame, keys: Sequence[str]) -> SeriesSet:
     """A name that very many ids share can be long even in stretches."""
-    return SeriesSet.of(with_dates(stretches), keys, list(map(F.asc_nulls_last, _ROW_ORDER)))
+    return SeriesSet.of(with_dates(stretches), keys, _series_order())
 
 
 def _with_first_runs(stretches: SeriesSet, rules: Mapping[str, ActivityRule]) -> SeriesSet:
@@ -92,39 +96,69 @@ def _place_in_series() -> Column:
     return F.struct(*parts)
 
 
-def mark_active(raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_KEY) -> DataFrame:
+def _row_by_row(raw: DataFrame, layout: Layout) -> SeriesSet:
+    """All rows after one shuffle. Short series are whole; long ones are in arbitrary shares."""
+    if layout.long_keys is not None:
+        flags = layout.long_keys.withColumn("_share", F.lit(True))
+        share = F.pmod(F.xxhash64(*raw.columns, F.spark_partition_id()), F.lit(layout.long_tasks))
+        raw = raw.join(flags, list(layout.keys), "left")
+        raw = raw.withColumn("_share", F.when(F.col("_share"), share).otherwise(0))
+        n_tasks = max(layout.short_tasks, layout.long_tasks)
+        layout = replace(layout, keys=(*layout.keys, "_share"), long_keys=None, short_tasks=n_tasks)
+    rows = with_dates(layout.short_rows(raw)).withColumn("weight", F.lit(1))
+    return SeriesSet.arrange(layout, _series_order(), rows)
+
+
+def _mark(stretches: SeriesSet, rule: ActivityRule) -> SeriesSet:
+    kept = F.col("pos") >= F.coalesce("first_run", F.lit(1))
+    return _with_first_runs(stretches, {"first_run": rule}).with_columns({"kept": kept})
+
+
+def mark_active(
+    raw: DataFrame, rule: ActivityRule, keys: Sequence[str] = GAME_KEY, stage: Stage | None = None
+) -> DataFrame:
     """Add ``date`` and ``kept``, which is false before a series' first run if it has one.
 
     ``start_date`` and ``end_date`` span the series' kept rows. Rows with a null key are dropped.
+    A caller that reads the result several times passes ``stage``. Long series' cuts then come
+    from the staged rows too, so ``raw`` is read only twice, once for its keys alone.
     """
     raw = raw.select(*dict.fromkeys([*RAW_RECORD.names, *keys]))
-    date, start_date = F.col("date"), F.col("start_date")
-    series = _with_first_runs(_as_series(_stretches(raw, keys, [rule]), keys), {"first_run": rule})
-    cuts = materialize(
-        series.with_totals(last_date=F.max(date))
-        .rows.where(F.col("pos") == F.coalesce("first_run", F.lit(1)))
-        .select(
-            *keys,
-            _place_in_series().alias("cut"),
-            date.alias("start_date"),
-            F.when(date.isNotNull(), F.col("last_date")).alias("end_date"),
-        )
-    )
+    date = F.col("date")
+    kept_date = F.when(F.col("kept"), date)
+    span = {"start_date": F.min(kept_date), "end_date": F.max(kept_date)}
+    columns = [*raw.columns, "date", "kept", *span]
+    layout = Layout.measure(raw, keys)
+    marked = _mark(_row_by_row(raw, layout), rule).with_totals(**span).rows.select(columns)
+    if stage:
+        raw = marked = stage(marked)
+    if (long_rows := layout.long_rows(raw)) is None:
+        return marked
+
+    stretches = _mark(_as_series(_stretches(long_rows, keys, [rule]), keys), rule).rows
+    ends = (end.alias(name) for name, end in span.items())
+    cut = F.struct(F.min(_place_in_series()).alias("place"), *ends)
+    cuts = materialize(stretches.where("kept").groupBy(*keys).agg(cut.alias("cut")))
     # The date alone decides for most rows, which spares them the full comparison.
-    kept = F.when(date != start_date, date > start_date).otherwise(_place_in_series() >= cuts.cut)
-    return with_dates(raw.join(cuts, list(keys))).select(
-        *raw.columns, date, kept.alias("kept"), start_date, "end_date"
-    )
+    is_later = F.coalesce(date > F.col("cut.start_date"), F.lit(False))
+    if_long = {"kept": is_later | (_place_in_series() >= F.col("cut.place"))}
+    if_long |= {name: F.col("cut")[name] for name in span}
+    is_short = F.isnull("cut")
+    final = {name: F.when(is_short, F.col(name)).otherwise(if_long[name]) for name in if_long}
+    return marked.join(cuts, list(keys), "left").withColumns(final).select(columns)
 
 
 def trim_leading_inactive(
-    raw: DataFrame, rule: ActivityRule = DEFAULT_RULE, keys: Sequence[str] = GAME_KEY
+    raw: DataFrame,
+    rule: ActivityRule = DEFAULT_RULE,
+    keys: Sequence[str] = GAME_KEY,
+    stage: Stage | None = None,
 ) -> DataFrame:
     """Cleaned history: each series from the start of its first active run, with ``date``.
 
     Later dips stay, and a series that never becomes active stays whole.
     """
-    return mark_active(raw, rule, keys).where("kept").drop("kept", "start_date", "end_date")
+    return mark_active(raw, rule, keys, stage).where("kept").drop("kept", "start_date", "end_date")
 
 
 def _cuts(stretches: DataFrame, rules: Sequence[ActivityRule]) -> DataFrame:

@@ -12,7 +12,7 @@ from playtide.schemas import RAW_RECORD
 from tests.support import records
 from tests.support.awkward import label
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import frame, monthly_records
+from tests.support.spark import frame, largest_task_share, monthly_records, settings
 
 # Averages in date order, and how many rows stay at run lengths 2 and 3.
 CASES = {
@@ -89,3 +89,11 @@ def test_trend_panels_come_in_drawing_order(spark):
         ("A", 2, "Data: January 2012 to January 2012"),
         *(("B", value, "Data: February 2012 to March 2012") for value in (700, 600, 4)),
     ]
+
+
+def test_a_hot_games_rows_are_spread_over_tasks(spark, tiny_tasks):
+    rows = [(1, "Hot", label(n % 50), 20.0 * (n % 50), n) for n in range(5000)]
+    kept = trim_leading_inactive(frame(spark, RAW_RECORD, rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert largest_task_share(kept) < 0.5
+    assert kept.count() == 2500

@@ -107,3 +107,9 @@ def test_growth_forecasts_are_naive_without_train_rows_and_never_negative(spark)
     predictions = growth_predictions(spark, {"Young": [1, 2, 30, -4, 5]})
     assert predictions == {("Young", 1): pytest.approx(30), ("Young", 2): 0}
     assert all(map(math.isfinite, predictions.values()))
+
+
+def test_a_split_without_validation_rows_gives_no_validation_scores(spark):
+    split = chronological_split(monthly_features(spark, {"A": range(20)}), n_validation=0)
+    assert holdout.compare_models(split).collect() == []
+    assert holdout.final_evaluation(split).first().n_fit == 15
