@@ -17,7 +17,10 @@ from playtide.errors import MissingInput, MissingSetting
 # Writes rows down and returns them as read back.
 Stage = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -177,11 +180,12 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that stages rows until the block ends, for work done in several steps.
 
     Within the block each step's shuffle files go as soon as its result is written, not
-    whenever they happen to be collected as garbage.
+    whenever they happen to be collected as garbage, and long rows reach Python in small batches.
     """
     with ExitStack() as stack:
-        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        for name, value in _WORKSPACE_SETTINGS.items():
+            stack.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield lambda rows: stack.enter_context(staged(rows))
 
 
