@@ -72,7 +72,10 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``."""
-    return (batch[rows] for batch in batches for rows in text_portions(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_portions(batch["text"], limit))
+        # Workers outlive their tasks, and Arrow would hold on to its peak for all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
