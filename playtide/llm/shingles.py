@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from playtide.llm import arrays
 from playtide.llm.documents import DOC_TYPE, keyed_texts
+from playtide.operators.ordering import count_tasks
 
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 2
-_COUNTS_SCHEMA = "block long, bucket long, keys binary, counts binary"
+_COUNTS_SCHEMA = "block int, bucket int, keys binary, counts binary"
 _SETS_SCHEMA = f"doc {DOC_TYPE}, size long, digest binary, commonness double, shared array<long>"
 
 
@@ -80,7 +81,7 @@ def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_block(block: pa.Table, n_words: int, n_buckets: int) -> pa.Table:
     shingles, _ = _block_shingles(block, n_words)
     keys, counts = np.unique(_count_keys(shingles, n_buckets), return_counts=True)
-    buckets = (keys >> 32).astype(np.int64)
+    buckets = (keys >> 32).astype(np.int32)
     firsts = np.flatnonzero(arrays.is_run_start(buckets))
     blocks = pa.repeat(block["block"][0], len(firsts))
     return _pack(blocks, buckets[firsts], keys, counts, np.append(firsts, len(keys)))
@@ -135,17 +136,22 @@ def ordered_sets(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
     The list is left empty if it would hold less than ``percent`` of the set. ``commonness`` is
     the mean logarithm of the shingles' frequencies.
     """
-    texts = keyed_texts(documents)
+    spark, texts = documents.sparkSession, keyed_texts(documents)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_cores = spark.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(n_bytes / _BLOCK_BYTES / _BLOCKS_PER_BUCKET), n_cores)
-    block = F.pmod(F.xxhash64("doc"), F.lit(n_buckets * _BLOCKS_PER_BUCKET))
-    blocks = texts.withColumn("block", block).repartition("block").distinct().groupBy("block")
+    block = F.pmod(F.xxhash64("doc"), F.lit(n_buckets * _BLOCKS_PER_BUCKET)).cast("int")
+    # Blocks and buckets are few and large, so they go to tasks in turn rather than by hash.
+    n_tasks = min(n_buckets, count_tasks(spark, None))
+    blocks = texts.withColumn("block", block).repartitionById(n_tasks, "block").distinct()
     answers = (
-        blocks.applyInArrow(lambda rows: _count_block(rows, n_words, n_buckets), _COUNTS_SCHEMA)
+        blocks.groupBy("block")
+        .applyInArrow(lambda rows: _count_block(rows, n_words, n_buckets), _COUNTS_SCHEMA)
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_total_bucket, _COUNTS_SCHEMA)
+        .repartitionById(n_tasks, "block")
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, totals: _order_block(rows, totals, n_words, n_buckets, percent), _SETS_SCHEMA
     )
