@@ -33,6 +33,7 @@ from playtide.llm.documents import (
 )
 from playtide.llm.suffix_index import SuffixIndex
 from playtide.operators.joins import join_lookup, union_all
+from playtide.operators.ordering import count_tasks
 from playtide.sources.storage import materialize, scratch_folder, workspace
 
 _SEED_SCHEMA = f"doc {DOC_TYPE}, start long, end long, lead long, content binary"
@@ -186,6 +187,7 @@ def remove_repeats(documents: DataFrame, index: SuffixIndex, max_group: int = 10
 def index_in_batches(documents: DataFrame, n_batches: int = 4, **settings) -> SuffixIndex:
     """A scratch index of all ``documents``, added in ranges of ids as if they had so arrived."""
     spark = documents.sparkSession
+    settings.setdefault("n_buckets", count_tasks(spark, documents.count()))
     index = SuffixIndex(spark, scratch_folder(spark, "suffixes"), **settings)
     cuts = documents.approxQuantile("doc_id", [n / n_batches for n in range(1, n_batches)], 0.01)
     arrival = F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf))

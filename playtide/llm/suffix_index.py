@@ -103,7 +103,8 @@ class SuffixIndex:
 
     ``n_buckets``, by default the session's shuffle partitions, is the number of tasks in a
     scan or merge; choose it for the size that the index will reach. An index has one writer
-    at a time, and an ``add`` that stops midway leaves it as it was.
+    at a time, and an ``add`` that stops midway leaves it as it was. A level that has been
+    merged away is removed if this object wrote it.
     """
 
     def __init__(
@@ -136,8 +137,8 @@ class SuffixIndex:
         return [n_batches for n_batches, _ in self._state["levels"]]
 
     def _write_array(self, entries: DataFrame, path: str) -> None:
-        n_buckets = self._state["n_buckets"]
-        writer = entries.repartition(n_buckets, "prefix").write.bucketBy(n_buckets, "prefix")
+        """Write entries of which each task holds one bucket."""
+        writer = entries.write.bucketBy(self._state["n_buckets"], "prefix")
         with _table_name(self._spark) as name:
             writer.sortBy("prefix").saveAsTable(name, "parquet", path=path, compression="zstd")
         self._written.add(path)
@@ -188,7 +189,7 @@ class SuffixIndex:
                 F.count("*").alias("n_suffixes"),
                 F.min(F.struct("doc", "start", "end", "lead")).alias("seed"),
             )
-            self._write_array(entries, path)
+            self._write_array(entries.repartition(state["n_buckets"], "prefix"), path)
             self._merge_scan(sampled, self._read_array(path)).write.parquet(f"{version}/matches")
             while levels and levels[-1][0] == n_batches:
                 pair, n_batches = [self._folder + levels.pop()[1], path], 2 * n_batches
