@@ -12,7 +12,7 @@ lies, once per block.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from playtide.llm.documents import DOC_TYPE, attach, keyed_texts
 from playtide.llm.folding import Folder, code_points
 from playtide.llm.sharing import Shared
 from playtide.operators.joins import union_all
+from playtide.operators.ordering import number_rows
 from playtide.sources.storage import materialize, workspace
 
 _MATCH_SCHEMA = f"doc {DOC_TYPE}, item_id long, start long, end long, edits int"
@@ -31,6 +32,9 @@ _MATCHES_TYPE = "array<struct<item_id: long, start: long, end: long, edits: int>
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 
+# An item's id and the code points of one of its passages.
+_Passage = tuple[int | None, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -59,7 +63,7 @@ class MatchRules:
 class _PassageIndex:
     """A block of passages, with the place of every q-gram filed under a slot of its hash."""
 
-    def __init__(self, block: Sequence[tuple[int | None, np.ndarray]], rules: MatchRules):
+    def __init__(self, block: Sequence[_Passage], rules: MatchRules):
         item_ids, passages = zip(*block)
         self.q = rules.q
         self.item_ids = pa.array(item_ids, pa.int64())
@@ -165,12 +169,32 @@ def _search(batches: Iterable[pa.RecordBatch], index: _PassageIndex) -> Iterator
                 )
 
 
-def _passages(benchmark: DataFrame, rules: MatchRules) -> Iterator[tuple[int | None, np.ndarray]]:
+def _cut_items(batches: Iterable[pa.RecordBatch], rules: MatchRules) -> Iterator[pa.RecordBatch]:
     folder = Folder()
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    for item_id, text in items.toLocalIterator():
-        for passage in rules.passages(folder.fold(*code_points([text])).points):
-            yield item_id, passage
+    for batch in arrays.small_batches(batches):
+        normal = folder.fold(*code_points(batch["text"].to_pylist()))
+        items = (normal.points[start:end] for start, end in pairwise(normal.bounds))
+        cut = [[passage.tobytes() for passage in rules.passages(item)] for item in items]
+        yield pa.record_batch(
+            {"item_id": batch["item_id"], "passages": pa.array(cut, pa.list_(pa.binary()))}
+        )
+
+
+def _passage_blocks(
+    benchmark: DataFrame, rules: MatchRules, block_passages: int
+) -> Iterator[list[_Passage]]:
+    """The distinct passages, cut on the executors and fetched ``block_passages`` at a time."""
+    passages = (
+        benchmark.select(F.col("item_id").cast("long"), "text")
+        .dropna(subset="text")
+        .mapInArrow(lambda items: _cut_items(items, rules), "item_id long, passages array<binary>")
+        .select("item_id", F.explode("passages").alias("points"))
+        .distinct()
+    )
+    numbered = number_rows(passages, passages.columns, "number")
+    for first in range(1, numbered.count() + 1, block_passages):
+        block = numbered.where(F.col("number").between(first, first + block_passages - 1))
+        yield [(row.item_id, np.frombuffer(row.points, np.uint32)) for row in block.collect()]
 
 
 def _matches_by_document(matches: DataFrame) -> DataFrame:
@@ -200,11 +224,12 @@ def find_contamination(
     Items that are null or shorter than ``rules.q`` match nothing, as does an empty benchmark.
     Items that share an id, null included, share an entry. See ``playtide.llm`` for odd rows.
     """
+    if block_passages < 1:
+        raise ValueError("a block holds at least one passage")
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    passages = _passages(benchmark, rules)
     found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
     with workspace(spark) as stage:
-        while block := list(islice(passages, block_passages)):
+        for block in _passage_blocks(benchmark, rules, block_passages):
             index = Shared(spark, _PassageIndex, block, rules)
             found.append(stage(texts.mapInArrow(lambda b: _search(b, index.get()), _MATCH_SCHEMA)))
             index.release()

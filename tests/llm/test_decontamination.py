@@ -10,6 +10,7 @@ import pytest
 
 from playtide.llm import decontamination, queries
 from playtide.llm.decontamination import MatchRules, find_contamination
+from playtide.llm.sharing import Shared
 from tests.llm.corpus import by_id, documents, edit_distance, edited, prose
 from tests.support.spark import frame
 
@@ -58,6 +59,27 @@ def test_a_match_is_located_in_the_original_text(spark):
     assert by_id(untested, "contaminated") == [False] * 4
 
 
+def test_blocks_are_bounded_and_repeated_items_add_none(spark, monkeypatch):
+    sizes = []
+
+    def share(spark, build, block, rules):
+        sizes.append(len(block))
+        return Shared(spark, build, block, rules)
+
+    monkeypatch.setattr(decontamination, "Shared", share)
+    item = " ".join(f"w{n:03}" for n in range(100))
+    benchmark = frame(spark, ITEM, [(7, item), (7, item.upper())] * 500)
+    texts = documents(spark, [item[:200], item[-200:], "nothing of the kind"])
+    found = find_contamination(texts, benchmark, block_passages=4)
+    assert by_id(found, "matches.item_id") == [[7], [7], []]
+    assert sizes == [4, 4, 3]
+
+
+def test_an_empty_block_size_is_refused_rather_than_finding_nothing(spark):
+    with pytest.raises(ValueError, match="at least one passage"):
+        find_contamination(documents(spark, ["text"]), frame(spark, ITEM, []), block_passages=0)
+
+
 def test_the_query_finds_every_verbatim_item_in_the_sample(spark, sample_dir):
     texts = by_id(queries.scan(spark, sample_dir, "documents"), "text")
     items = [normal(row.text) for row in queries.scan(spark, sample_dir, "benchmark").collect()]
