@@ -65,10 +65,10 @@ def lag_features(
     With ``complete_only``, rows that lack the value or any of these lags are dropped.
     """
     names = {f"lag{n}": n for n in lags}
+    if complete_only:
+        return series.with_complete_lags(value, names)
     return series.look_back(
-        max(lags),
-        lambda rows: {name: F.lag(value, n).over(rows) for name, n in names.items()},
-        keep=is_complete([value, *names]) if complete_only else None,
+        max(lags), lambda rows: {name: F.lag(value, n).over(rows) for name, n in names.items()}
     )
 
 

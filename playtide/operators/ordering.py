@@ -48,6 +48,9 @@ def number_rows(
 
     With ``keys``, numbering restarts for each key. Spark chooses the number of ranges
     unless ``n_tasks`` is given.
+
+    The ranges are written down first, so that counts and rows agree whatever is retried.
+    So are their offsets, one row per key and range, which Spark broadcasts if they are small.
     """
     ranges = (
         rows.withColumn("_origin", _copy_spreader())
@@ -56,18 +59,7 @@ def number_rows(
         .drop("_origin")
     )
     piece, step = F.spark_partition_id(), F.monotonically_increasing_id()
-    return number_pieces(ranges, piece, step, name, keys)
-
-
-def number_pieces(
-    rows: DataFrame, piece: Column, step: Column, name: str, keys: Sequence[str]
-) -> DataFrame:
-    """Number each key's rows from 1, given ordered pieces in which ``step`` rises by one.
-
-    The pieces are written down first, so that counts and rows agree whatever is retried.
-    So are their offsets, one row per key and piece, which Spark broadcasts if they are small.
-    """
-    pieces = materialize(rows.withColumns({"_piece": piece, "_step": step}))
+    pieces = materialize(ranges.withColumns({"_piece": piece, "_step": step}))
     earlier_rows = F.sum("size").over(Window.partitionBy(*keys).orderBy("_piece")) - F.col("size")
     offsets = (
         pieces.groupBy(*keys, "_piece")

@@ -13,7 +13,7 @@ Operators state their logic once, against the methods below.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtide.functions.numbers import is_complete
-from playtide.operators.ordering import (
-    MIN_TASK_ROWS,
-    Order,
-    count_tasks,
-    number_pieces,
-    number_rows,
-)
+from playtide.operators.ordering import MIN_TASK_ROWS, Order, count_tasks, number_rows
 from playtide.sources.storage import materialize
 
 # Series go by name unless a caller says otherwise, so ids that share a name interleave.
@@ -157,32 +151,40 @@ class SeriesSet:
         return self._each(lambda rows: rows.withColumns(windowed), joined)
 
     def look_back(
-        self,
-        reach: int,
-        columns: Callable[[WindowSpec], dict[str, Column]],
-        keep: Column | None = None,
+        self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
     ) -> "SeriesSet":
-        """Add window ``columns`` that read at most ``reach`` rows before the current one.
+        """Add window ``columns`` that read at most ``reach`` rows before the current one."""
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            rows = self._blocks(rows, reach).withColumns(columns(self._in_order("_block")))
+            return rows.where(~F.col("_borrowed")).drop("_block", "_borrowed")
 
-        If ``keep`` is given, only the rows that then meet it stay, and are numbered anew.
+        return self._each(lambda rows: rows.withColumns(columns(self._in_order())), in_blocks)
+
+    def with_complete_lags(self, value: str, lags: Mapping[str, int]) -> "SeriesSet":
+        """Add ``value`` as of so many rows earlier, and drop the rows that lack it or any lag.
+
+        The rows that stay are numbered anew.
         """
 
-        def in_one_piece(rows: DataFrame) -> DataFrame:
-            window = Window.partitionBy(*self.keys).orderBy("pos")
-            rows = rows.withColumns(columns(window))
-            if keep is None:
-                return rows
-            return rows.where(keep).withColumn("pos", F.row_number().over(window).cast("long"))
+        def complete(rows: DataFrame, window: WindowSpec, is_own: Column) -> DataFrame:
+            return (
+                rows.withColumns({name: F.lag(value, n).over(window) for name, n in lags.items()})
+                .where(is_own & is_complete([value, *lags]))
+                .withColumn("pos", F.row_number().over(window).cast("long"))
+            )
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            window = Window.partitionBy(*self.keys, "_block").orderBy("pos")
-            rows = self._blocks(rows, reach).withColumns(columns(window)).where(~F.col("_borrowed"))
-            if keep is not None:
-                step = F.row_number().over(window)
-                rows = number_pieces(rows.where(keep), F.col("_block"), step, "pos", self.keys)
-            return rows.drop("_block", "_borrowed")
+            blocks = self._blocks(rows, max(lags.values()))
+            offsets = materialize(self._complete_before_blocks(rows, value, [*lags.values()]))
+            numbered = complete(blocks, self._in_order("_block"), ~F.col("_borrowed"))
+            return (
+                numbered.join(offsets, [*self.keys, "_block"])
+                .withColumn("pos", F.col("pos") + F.col("_offset"))
+                .drop("_block", "_borrowed", "_offset")
+            )
 
-        return self._each(in_one_piece, in_blocks)
+        return self._each(lambda rows: complete(rows, self._in_order(), F.lit(True)), in_blocks)
 
     def map_batches(
         self,
@@ -227,9 +229,35 @@ class SeriesSet:
         long = None if self.long is None else on_long(self.long)
         return replace(self, short=on_short(self.short), long=long)
 
+    def _in_order(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy("pos")
+
+    def _block_size(self, reach: int) -> int:
+        return max(self.layout.block_rows, reach)
+
+    def _complete_before_blocks(self, rows: DataFrame, value: str, lags: list[int]) -> DataFrame:
+        """Each block's ``_offset``: the rows in earlier blocks that have ``value`` and its lags.
+
+        A row is lost if it is among the first or lies a lag after a missing value. Counting
+        those needs no window, so only their positions are shuffled.
+        """
+        pos, size = F.col("pos"), self._block_size(max(lags))
+        is_missing = F.col("_missing")
+        shifts = F.when(is_missing, F.lit([0, *lags])).otherwise(F.lit([0]))
+        n_lost = F.count_distinct(F.when(is_missing | (pos <= max(lags)), pos))
+        so_far = F.sum("_kept").over(Window.partitionBy(*self.keys).orderBy("_block"))
+        return (
+            rows.withColumn("_missing", ~is_complete([value]))
+            .withColumn("_shift", F.explode(shifts))
+            .withColumn("pos", pos + F.col("_shift"))
+            .groupBy(*self.keys, F.floor((pos - 1) / size).alias("_block"))
+            .agg((size - n_lost).alias("_kept"))
+            .select(*self.keys, "_block", (so_far - F.col("_kept")).alias("_offset"))
+        )
+
     def _blocks(self, rows: DataFrame, reach: int) -> DataFrame:
         """Share rows out by block, lending each block's last ``reach`` rows to the next."""
-        size = max(self.layout.block_rows, reach)
+        size = self._block_size(reach)
         own, last = (F.floor((F.col("pos") + shift - 1) / size) for shift in (0, reach))
         return (
             rows.withColumn("_block", F.explode(F.sequence(own, last)))

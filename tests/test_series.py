@@ -52,12 +52,32 @@ def test_looking_back_crosses_blocks(series, reach):
 
 
 def test_kept_rows_are_numbered_anew_and_totals_follow(series):
-    counted = series.with_totals(n=F.count("*"))
-    kept = counted.look_back(0, lambda _: {"third": F.col("value") % 30 == 0}, keep=F.col("third"))
+    thirds = series.with_columns({"third": F.when(F.col("value") % 30 == 0, True)})
+    kept = thirds.with_totals(n=F.count("*")).with_complete_lags("third", {"same": 0})
     expected = [
         (*key, 10 * pos, pos // 3, LENGTHS[key] // 3) for key, pos in positions() if pos % 3 == 0
     ]
-    assert_same_rows(kept.with_totals(n=F.count("*")).rows.drop("third"), expected)
+    assert_same_rows(kept.with_totals(n=F.count("*")).rows.drop("third", "same"), expected)
+
+
+@pytest.mark.parametrize(
+    "lags, missing",
+    [((1, 2, 3), [2, 39, 40, 81, 131]), ((2, 45), [30, 44, 90]), ((1,), range(38, 85))],
+)
+def test_missing_values_cost_rows_in_later_blocks(series, lags, missing):
+    holed = series.with_columns({"value": F.when(~F.col("pos").isin(*missing), F.col("value"))})
+    expected = []
+    for key, length in LENGTHS.items():
+        needed = ([pos - n for n in (0, *lags)] for pos in range(max(lags) + 1, length + 1))
+        whole = ([10 * pos for pos in each] for each in needed if set(each).isdisjoint(missing))
+        expected += [(*key, own, pos, *rest) for pos, (own, *rest) in enumerate(whole, 1)]
+    assert_same_rows(holed.with_complete_lags("value", {f"lag{n}": n for n in lags}).rows, expected)
+
+
+def test_complete_lags_write_only_offsets_beside_the_numbered_rows(spark, series):
+    lagged = series.with_complete_lags("value", {"lag1": 1})
+    written = set(lagged.long.inputFiles()) - set(series.long.inputFiles())
+    assert spark.read.parquet(*written).count() == 4 + 2
 
 
 def test_batches_present_each_row_once_after_its_predecessors(series):
