@@ -210,14 +210,14 @@ def _near_copies(lines: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
 
 
 def remove_duplicate_lines(
-    documents: DataFrame, max_edits: int = 1, min_words: int = 3, min_near_words: int = 8
+    documents: DataFrame, max_edits: int = 1, min_words: int = 1, min_near_words: int = 8
 ) -> DataFrame:
     """Cut from ``text`` each line that repeats, or nearly repeats, an earlier line of the corpus.
 
-    Lines end at line feeds and words at ASCII white space. A line of ``min_words`` or more
-    goes if an earlier one is equal. A line of ``min_near_words`` or more also goes if an
-    earlier one that long is within ``max_edits`` word edits. Lines are judged against the
-    input, so the earlier line may itself be removed.
+    Lines end at line feeds and words at ASCII white space. A line of ``min_words`` or more,
+    by default any that is not blank, goes if an earlier one is equal. A line of
+    ``min_near_words`` or more also goes if an earlier one that long is within ``max_edits`` word
+    edits. Lines are judged against the input, so the earlier line may itself be removed.
 
     Adds ``removed_spans``, in code points of the original text, and their total
     ``n_removed``. A line goes with its line feed. Documents that lose everything stay,

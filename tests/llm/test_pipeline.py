@@ -52,6 +52,13 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path, tokenizer_dir):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == {None, 1, 6}
 
 
+def test_an_exact_copy_leaves_no_stub_of_short_lines(spark, tmp_path):
+    text = f"Contents\n{CLEAN}\n\nThe end"
+    folder = write_corpus(spark, tmp_path, [(1, text), (2, text)])
+    left = corpus_pipeline.drop_duplicate_lines(spark, scan(spark, folder, "documents"), folder)
+    assert [(row.doc_id, row.text) for row in left.collect()] == [(1, text)]
+
+
 @pytest.mark.parametrize("ids", [[], [1, 2, 5]])
 def test_a_whole_run(spark, tmp_path, tokenizer_dir, ids):
     folder = write_corpus(spark, tmp_path, [(doc_id, TEXTS[doc_id]) for doc_id in ids])
