@@ -106,7 +106,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and sentences that occur earlier in the corpus."""
+    """Each document without the runs of lines and sentences that occur earlier in the corpus."""
     return remove_repeated_units(_texts(spark, data_dir), units=("line", "sentence"))
 
 

@@ -1,7 +1,7 @@
 """Removing repeated passages by hashing the units that texts are made of.
 
 Every unit is put into normal form and digested. Digests are grouped over the whole corpus,
-the best-ranked occurrence of each stays, and the others are cut out of their documents.
+the best-ranked occurrence of each stays, and runs of the others are cut out of their documents.
 Only digests and offsets are shuffled until the cuts meet the texts.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from playtide.llm import arrays
 from playtide.llm.documents import (
     DOC_TYPE,
+    SPANS_TYPE,
     document_key,
     later_occurrences,
-    merge_spans,
     whole_text,
     with_removed_spans,
     with_repeated,
@@ -39,7 +39,7 @@ def _paragraph_cuts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sentence_cuts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """After the space that follows a stop, and around line feeds, which thus stay."""
+    """After the space that follows a stop, and around line feeds, which thus stay beside a run."""
     is_stop = np.logical_or.reduce([points[:-1] == stop for stop in b".!?"])
     stops = np.flatnonzero(is_stop & (points[1:] == SPACE))
     feeds = np.flatnonzero(points == ord("\n"))
@@ -50,40 +50,72 @@ _CUTS = {"paragraph": _paragraph_cuts, "line": _line_cuts, "sentence": _sentence
 
 
 def _digest_units(
-    batches: Iterable[pa.RecordBatch], units: Sequence[str], min_chars: int
+    batches: Iterable[pa.RecordBatch], units: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """A row per unit with a word. ``offset`` and ``size`` place it in its text's normal form."""
     folder = Folder()
     for batch in arrays.small_batches(batches):
         points, bounds = code_points(batch["text"].to_pylist())
         for kind, unit in enumerate(units):
             cuts = _CUTS[unit](points, bounds)
             normal = folder.fold(points, cuts)
-            long = np.flatnonzero(np.diff(normal.bounds) >= min_chars)
-            rows = np.searchsorted(bounds, cuts[long], side="right") - 1
+            sizes = np.diff(normal.bounds)
+            worded = np.flatnonzero(sizes)
+            rows = np.searchsorted(bounds, cuts[worded], side="right") - 1
+            offsets = arrays.bounds_of(sizes[worded] + 1)[:-1]
             yield pa.record_batch(
                 {
                     "digest": arrays.digest_spans(
-                        normal.points, normal.bounds[long], normal.bounds[long + 1], seed=kind
+                        normal.points, normal.bounds[worded], normal.bounds[worded + 1], seed=kind
                     ),
                     "rank": batch["rank"].take(rows),
                     "doc": batch["doc"].take(rows),
-                    "start": cuts[long] - bounds[rows],
-                    "end": cuts[long + 1] - bounds[rows],
+                    "start": cuts[worded] - bounds[rows],
+                    "end": cuts[worded + 1] - bounds[rows],
+                    "offset": (offsets - offsets[np.searchsorted(rows, rows)]).astype(np.int32),
+                    "size": sizes[worded].astype(np.int32),
                 }
             )
 
 
+def _runs(units: list[dict], min_chars: int) -> Iterator[dict]:
+    """The spans of the runs of ``min_chars`` or more that no word interrupts."""
+    runs = []
+    for unit in units:
+        if not runs or unit["offset"] > runs[-1]["offset"] + runs[-1]["size"] + 1:
+            runs.append(unit)
+        run = runs[-1]
+        run["size"] = max(run["size"], unit["offset"] + unit["size"] - run["offset"])
+        run["start"], run["end"] = min(run["start"], unit["start"]), max(run["end"], unit["end"])
+    return ({"start": run["start"], "end": run["end"]} for run in runs if run["size"] >= min_chars)
+
+
+def _long_runs(copies: DataFrame, min_chars: int) -> DataFrame:
+    """``(doc, removed_spans)``: each document's long enough runs of repeated units."""
+
+    @F.arrow_udf(SPANS_TYPE)
+    def spans(lists: pa.Array) -> pa.Array:
+        found = [list(_runs(each, min_chars)) for each in lists.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+
+    in_order = F.sort_array(F.collect_set(F.struct("offset", "size", "start", "end")))
+    by_document = copies.groupBy("doc").agg(in_order.alias("units"))
+    return by_document.select("doc", spans("units").alias("removed_spans"))
+
+
 def remove_repeated_units(
     documents: DataFrame,
     units: Sequence[str] = ("line",),
     min_chars: int = 32,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Cut from ``text`` every unit whose normal form occurs earlier as a unit of its kind.
+    """Cut from ``text`` the runs of units whose normal forms occur earlier as units of their kind.
 
     ``units`` are any of ``"paragraph"``, ``"line"`` and ``"sentence"``; the last finds
-    passages pasted into the middle of a line. Case, punctuation and spacing are ignored,
-    and units with fewer than ``min_chars`` left are too common to count as copies.
+    passages pasted into the middle of a line. Case, punctuation and spacing are ignored.
+    Repeated units of any kind and length form a run if no word stands between them, wherever
+    each occurred before. A run goes whole, unless its normal form has fewer than ``min_chars``,
+    which is too common to count as a copy.
 
     Occurrences are ordered by the number ``rank``, such as a priority of sources, with nulls
     last; then by document and position. Adds ``removed_spans``, in code points of the
@@ -99,14 +131,15 @@ def remove_repeated_units(
         whole_text().alias("text"),
     )
     digests = texts.mapInArrow(
-        lambda batches: _digest_units(batches, units, max(min_chars, 1)),
-        f"digest binary, rank double, doc {DOC_TYPE}, start long, end long",
+        lambda batches: _digest_units(batches, units),
+        f"digest binary, rank double, doc {DOC_TYPE}, start long, end long, offset int, size int",
     )
+    place = F.struct("rank", "doc", "start", "end", "offset", "size").alias("place")
     with workspace(documents.sparkSession) as stage:
-        places = stage(digests).withColumn("place", F.struct("rank", "doc", "start", "end"))
+        places = stage(digests).select("digest", place)
         later = later_occurrences(stage(with_repeated(places, "digest")), "digest")
         # Rows of one document may differ in rank, which makes none a copy of another.
         copies = later.where("place.doc != first.doc OR place.start != first.start")
-        spans = materialize(merge_spans(copies.select("place.*")))
+        spans = materialize(_long_runs(copies.select("place.*"), min_chars))
     marked = with_removed_spans(documents, spans)
     return marked.withColumn("text", without_removed_spans(F.col("text")))

@@ -10,12 +10,16 @@ from playtide.llm.substring_dedup import remove_repeated_units
 from tests.llm.corpus import by_id, documents, runs
 
 
+def normal(text):
+    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+
 def test_lines_are_equal_but_for_case_punctuation_and_spacing(spark):
     texts = ["Über alles, 雪!\nok\nÜBER  ALLES 雪", "ok\n - über alles: 雪\r\nuber alles 雪"]
     found = remove_repeated_units(documents(spark, texts), min_chars=5)
     assert by_id(found, "text", "removed_spans", "n_removed") == [
         ("Über alles, 雪!\nok\n", [(18, 31)], 13),
-        ("ok\nuber alles 雪", [(3, 21)], 18),
+        ("uber alles 雪", [(0, 21)], 21),
     ]
 
 
@@ -32,6 +36,20 @@ def test_sentences_go_from_the_middle_of_a_line(spark):
     assert by_id(found, "text") == [texts[0], "Mine first. Mine too. \nEnd"]
 
 
+@pytest.mark.parametrize("units", [["line"], ["sentence"], ["line", "sentence"]])
+def test_a_passage_of_short_lines_goes_whole(spark, units):
+    verse = "\n\n".join(f"verse number {n}" for n in range(20))
+    texts = [verse, verse, "verse number 1\nmine\nverse number 2\nmine too\nverse number 3"]
+    found = remove_repeated_units(documents(spark, texts), units)
+    assert by_id(found, "text") == [verse, "", texts[2]]
+
+
+def test_a_run_is_measured_in_normal_form(spark):
+    texts = ["one\ntwo\nfour", "One!!\n--\nTwo!!\nfirst", "One!!\n--\nFour!!\nsecond"]
+    found = remove_repeated_units(documents(spark, texts), min_chars=len("one four"))
+    assert by_id(found, "text") == [*texts[:2], "second"]
+
+
 def test_the_best_rank_keeps_its_copy(spark):
     rank = F.get(F.lit([None, 2, 1, 1]), F.col("doc_id").cast("int"))
     found = remove_repeated_units(documents(spark, ["same line"] * 4), min_chars=5, rank=rank)
@@ -46,13 +64,22 @@ def test_an_unknown_unit_is_refused(spark):
 def test_the_query_on_the_sample(spark, sample_dir, tiny_tasks):
     seen, expected = set(), []
     for text in by_id(queries.scan(spark, sample_dir, "documents"), "text"):
-        removed = bytearray(len(text or ""))
+        repeated, removed = [], bytearray(len(text or ""))
         for pattern in (r".*\n?", r".*?(?:[.!?] |$)"):
             for unit in re.finditer(pattern, text or "", re.MULTILINE):
-                form = " ".join(re.findall(r"[^\W_]+", unit[0].lower()))
-                if len(form) >= 32 and (pattern, form) in seen:
-                    removed[unit.start() : unit.end()] = b"\x01" * len(unit[0])
+                form = normal(unit[0])
+                if form and (pattern, form) in seen:
+                    repeated.append(unit.span())
                 seen.add((pattern, form))
+        passages = []
+        for start, end in sorted(repeated):
+            if passages and not normal(text[passages[-1][1] : start]):
+                passages[-1][1] = max(passages[-1][1], end)
+            else:
+                passages.append([start, end])
+        for start, end in passages:
+            if len(normal(text[start:end])) >= 32:
+                removed[start:end] = b"\x01" * (end - start)
         kept = text and "".join(char for char, gone in zip(text, removed) if not gone)
         expected.append((kept, runs(removed)))
     found = queries.deduplicated_passages(spark, sample_dir)
