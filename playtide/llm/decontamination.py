@@ -6,6 +6,10 @@ q-grams are counted in overlapping bands of diagonals, and only bands that reach
 are aligned (Rasmussen et al. 2006, "Efficient q-gram filters for finding all ε-matches over
 a given length"). The filter loses no match, and the alignment admits no false one.
 
+An excerpt may start anywhere, so every window of an item is searched too. The windows that
+start in the first half of a passage are indexed with it, as one stretch. Within a band, the
+lemma is applied again to each window, with shorter grams, to choose those worth aligning.
+
 The benchmark is indexed and broadcast in blocks of bounded size. The corpus is read where it
 lies, once per block.
 """
@@ -30,10 +34,11 @@ from playtide.sources.storage import materialize, workspace
 _MATCH_SCHEMA = f"doc {DOC_TYPE}, item_id long, start long, end long, edits int"
 _MATCHES_TYPE = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_BANDS_AT_ONCE = 1 << 10
+_SHORT_GRAM = 4
 
-# An item's id and the code points of one of its passages.
-_Passage = tuple[int | None, np.ndarray]
+# An item's id, the code points of one of its stretches, and the length of the passage it opens with.
+_Passage = tuple[int | None, np.ndarray, int]
 
 
 @dataclass(frozen=True)
@@ -41,19 +46,29 @@ class MatchRules:
     """What counts as an occurrence of a benchmark item, and the q-gram length of the filter.
 
     An item is cut into equal passages of at least ``passage_chars``, which overlap by half,
-    or is one passage if it is too short for two. A passage may differ by ``edit_percent`` of
-    its length, but never by so much that none of its q-grams need survive.
+    or is one passage if it is too short for two. Its windows are all its runs of exactly
+    ``passage_chars``. A passage or window may differ by ``edit_percent`` of its length, but
+    never by so much that none of its q-grams need survive.
     """
 
     passage_chars: int = 80
     edit_percent: int = 10
     q: int = 8
 
+    def _cuts(self, length: int) -> list[tuple[int, int, int]]:
+        """The start, middle and end of each passage."""
+        n_halves = 2 * max(length // self.passage_chars, 1)
+        cuts = [half * length // n_halves for half in range(n_halves + 1)]
+        return [cut for cut in zip(cuts, cuts[1:], cuts[2:]) if cut[2] - cut[0] >= self.q]
+
     def passages(self, item: Sequence) -> list[Sequence]:
         """The passages of an item in normal form; none if it has no q-gram."""
-        n_halves = 2 * max(len(item) // self.passage_chars, 1)
-        cuts = [half * len(item) // n_halves for half in range(n_halves + 1)]
-        return [item[start:end] for start, end in zip(cuts, cuts[2:]) if end - start >= self.q]
+        return [item[start:end] for start, _, end in self._cuts(len(item))]
+
+    def stretches(self, item: Sequence) -> list[Sequence]:
+        """Each passage, lengthened to hold every window that starts in its first half."""
+        cuts, reach = self._cuts(len(item)), self.passage_chars - 1
+        return [item[start : max(end, middle + reach)] for start, middle, end in cuts]
 
     def budget(self, length):
         """The edits allowed in a passage of this length."""
@@ -64,17 +79,20 @@ class _PassageIndex:
     """A block of passages, with the place of every q-gram filed under a slot of its hash."""
 
     def __init__(self, block: Sequence[_Passage], rules: MatchRules):
-        item_ids, passages = zip(*block)
-        self.q = rules.q
+        item_ids, stretches, passage_lengths = zip(*block)
+        self.rules, self.q = rules, rules.q
         self.item_ids = pa.array(item_ids, pa.int64())
-        self.points = np.concatenate(passages)
-        self.lengths = np.array([len(passage) for passage in passages])
+        self.points = np.concatenate(stretches)
+        self.lengths = np.array([len(stretch) for stretch in stretches])
+        self.passage_lengths = np.array(passage_lengths)
         self.firsts = arrays.bounds_of(self.lengths)[:-1]
-        self.budgets = rules.budget(self.lengths)
-        self.least_shared = self.lengths + 1 - self.q * (self.budgets + 1)
+        sought = np.stack([self.passage_lengths, np.minimum(self.lengths, rules.passage_chars)])
+        self.least_shared = (sought + 1 - self.q * (rules.budget(sought) + 1)).min(axis=0)
         self.offset_bits = int(self.lengths.max()).bit_length()
         # A band is two neighbouring strips of diagonals, each wider than any budget.
-        self.strip_bits = int(self.budgets.max()).bit_length()
+        self.strip_bits = int(rules.budget(sought).max()).bit_length()
+        # An alignment may stray from its q-grams by its budget, so it gets a strip on either side.
+        self.width = 4 << self.strip_bits
 
         n_grams = self.lengths - self.q + 1
         self.slot_bits = min(int(n_grams.sum()).bit_length() + 4, 24)
@@ -114,47 +132,90 @@ def _promising_bands(index: _PassageIndex, text: np.ndarray) -> Iterator[tuple]:
             yield passages[bands], (strips[bands] << index.strip_bits) - longest
 
 
-def _align(
+def _columns(points: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A column of ``length`` points from each of ``starts``."""
+    return points.take(starts + np.arange(length)[:, None], mode="clip")
+
+
+def _promising_parts(
     index: _PassageIndex, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-) -> Iterator[tuple]:
-    """``(passages, starts, ends, edits)`` of each band's best alignment, if within budget.
+) -> Iterator[np.ndarray]:
+    """``(passages, offsets, lengths, origins)`` of the passages and windows worth aligning.
+
+    These keep enough short grams in their widened band, whose first lane begins at ``origins``.
+    """
+    rules, short, window = index.rules, min(_SHORT_GRAM, index.q), index.rules.passage_chars
+    origins, longest = diagonals - index.width // 4, index.lengths[passages].max()
+
+    def grams(points, starts, length):
+        hashes = arrays.hash_windows(_columns(points, starts, length), short)
+        return (hashes >> 16).astype(np.uint16)
+
+    def least_kept(length):
+        return length + 1 - short * (rules.budget(length) + 1)
+
+    wanted = grams(index.points, index.firsts[passages], longest)
+    facing = grams(text, origins, longest + index.width)
+    is_kept = np.zeros(wanted.shape, bool)
+    for lane in range(index.width):
+        is_kept |= wanted == facing[lane : lane + len(wanted)]
+    kept = np.cumulative_sum(is_kept, axis=0, dtype=np.int32, include_initial=True)
+
+    lengths = index.passage_lengths[passages]
+    in_passage = kept[lengths - short + 1, np.arange(len(passages))]
+    whole = np.flatnonzero(in_passage >= least_kept(lengths))
+    starts = np.arange(longest - window + 1)
+    is_enough = kept[starts + window - short + 1] - kept[starts] >= least_kept(window)
+    offsets, bands = np.nonzero(is_enough & (starts[:, None] + window <= index.lengths[passages]))
+    parts = np.hstack(
+        [
+            [passages[whole], np.zeros_like(whole), lengths[whole], origins[whole]],
+            [passages[bands], offsets, np.full_like(bands, window), origins[bands] + offsets],
+        ]
+    )
+    for at in range(0, parts.shape[1], _BANDS_AT_ONCE):
+        yield parts[:, at : at + _BANDS_AT_ONCE]
+
+
+def _align(index: _PassageIndex, text: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """``(passages, starts, ends, edits)`` of each part's best alignment, if within budget.
 
-    The band is widened by a strip on either side, since an alignment may stray from its
-    q-grams by its budget. A cell holds its edits times the width, plus the lane in which
-    its alignment began.
+    A cell holds its edits times the width, plus the lane in which its alignment began.
     """
-    width = 4 << index.strip_bits
-    lanes = np.arange(width)
-    origins, cells = diagonals - width // 4, np.tile(lanes, (len(passages), 1))
-    row = 0
-    while len(passages):
-        facing = text.take(origins[:, None] + row + lanes, mode="clip")
-        above = cells[:, 1:] + width
-        cells = cells + width * (facing != index.points[index.firsts[passages] + row, None])
-        np.minimum(cells[:, :-1], above, out=cells[:, :-1])
-        cells = np.minimum.accumulate(cells - width * lanes, axis=1) + width * lanes
-        row += 1
-
-        edits, first_lanes = np.divmod(cells.min(axis=1), width)
-        is_within, is_whole = edits <= index.budgets[passages], index.lengths[passages] == row
-        if (done := is_within & is_whole).any():
-            ends = origins[done] + row + cells[done].argmin(axis=1)
-            yield passages[done], origins[done] + first_lanes[done], ends, edits[done]
-        goes_on = is_within & ~is_whole
-        passages, origins, cells = passages[goes_on], origins[goes_on], cells[goes_on]
+    passages, offsets, lengths, origins = parts[:, np.argsort(-parts[2])]
+    width, longest, budgets = index.width, int(lengths[0]), index.rules.budget(lengths)
+    wanted = _columns(index.points, index.firsts[passages] + offsets, longest)
+    facing = _columns(text, origins, longest + width)
+    one_edit = np.min_scalar_type(width * (longest + width)).type(width)
+    table = np.tile(np.arange(width, dtype=one_edit.dtype)[:, None], len(passages))
+    # Doubling steps add up to any run of insertions that the budget allows.
+    steps = [1 << bit for bit in range(int(budgets.max()).bit_length())]
+    for row in range(longest):
+        n_open = np.count_nonzero(lengths > row)
+        cells = table[:, :n_open]
+        above = cells[1:] + one_edit
+        cells += one_edit * (facing[row : row + width, :n_open] != wanted[row, :n_open])
+        np.minimum(cells[:-1], above, out=cells[:-1])
+        for step in steps:
+            np.minimum(cells[step:], cells[:-step] + step * one_edit, out=cells[step:])
+
+    edits, first_lanes = np.divmod(table.min(axis=0).astype(np.int64), width)
+    ends = origins + lengths + table.argmin(axis=0)
+    return np.stack([passages, origins + first_lanes, ends, edits])[:, edits <= budgets]
 
 
 def _search(batches: Iterable[pa.RecordBatch], index: _PassageIndex) -> Iterator[pa.RecordBatch]:
     folder = Folder()
     # Texts are laid out with more blanks around them than a band is wide.
-    gap = 4 << index.strip_bits
+    gap = index.width
     for batch in arrays.small_batches(batches):
         points, bounds = code_points(batch["text"].to_pylist())
         normal = folder.fold(points, bounds)
         text = np.insert(normal.points, np.repeat(normal.bounds, gap), 0)
         padding = gap * np.arange(1, len(bounds) + 1)
         for band in _promising_bands(index, text):
-            for passages, starts, ends, edits in _align(index, text, *band):
+            for parts in _promising_parts(index, text, *band):
+                passages, starts, ends, edits = _align(index, text, parts)
                 rows = np.searchsorted(normal.bounds + padding, ends) - 1
                 firsts = np.maximum(starts - padding[rows], normal.bounds[rows])
                 lasts = np.minimum(ends - padding[rows], normal.bounds[rows + 1]) - 1
@@ -174,27 +235,34 @@ def _cut_items(batches: Iterable[pa.RecordBatch], rules: MatchRules) -> Iterator
     for batch in arrays.small_batches(batches):
         normal = folder.fold(*code_points(batch["text"].to_pylist()))
         items = (normal.points[start:end] for start, end in pairwise(normal.bounds))
-        cut = [[passage.tobytes() for passage in rules.passages(item)] for item in items]
-        yield pa.record_batch(
-            {"item_id": batch["item_id"], "passages": pa.array(cut, pa.list_(pa.binary()))}
-        )
+        cut = [
+            [
+                (stretch.tobytes(), len(passage))
+                for stretch, passage in zip(rules.stretches(item), rules.passages(item))
+            ]
+            for item in items
+        ]
+        passages = pa.array(cut, pa.list_(pa.struct({"points": pa.binary(), "length": pa.int32()})))
+        yield pa.record_batch({"item_id": batch["item_id"], "passages": passages})
 
 
 def _passage_blocks(
     benchmark: DataFrame, rules: MatchRules, block_passages: int
 ) -> Iterator[list[_Passage]]:
     """The distinct passages, cut on the executors and fetched ``block_passages`` at a time."""
+    schema = "item_id long, passages array<struct<points: binary, length: int>>"
     passages = (
         benchmark.select(F.col("item_id").cast("long"), "text")
         .dropna(subset="text")
-        .mapInArrow(lambda items: _cut_items(items, rules), "item_id long, passages array<binary>")
-        .select("item_id", F.explode("passages").alias("points"))
+        .mapInArrow(lambda items: _cut_items(items, rules), schema)
+        .select("item_id", F.inline("passages"))
         .distinct()
     )
     numbered = number_rows(passages, passages.columns, "number")
     for first in range(1, numbered.count() + 1, block_passages):
         block = numbered.where(F.col("number").between(first, first + block_passages - 1))
-        yield [(row.item_id, np.frombuffer(row.points, np.uint32)) for row in block.collect()]
+        rows = block.collect()
+        yield [(row.item_id, np.frombuffer(row.points, np.uint32), row.length) for row in rows]
 
 
 def _matches_by_document(matches: DataFrame) -> DataFrame:
@@ -216,10 +284,11 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``matches`` with the items of ``benchmark``, ``(item_id, text)``, and ``contaminated``.
 
-    Case, punctuation and spacing are ignored. An item matches if any of its passages does.
-    Its entry has the ``start`` and ``end`` of the text that those passages span, in code
-    points of the original, and the ``edits`` of the closest. At most ``block_passages``
-    passages, each under twice ``rules.passage_chars``, are broadcast at a time.
+    Case, punctuation and spacing are ignored. An item matches if any of its passages or windows
+    does, so an excerpt of ``rules.passage_chars`` is found wherever it starts. Its entry has the
+    ``start`` and ``end`` of the text that those span, in code points of the original, and the
+    ``edits`` of the closest. At most ``block_passages`` passages, each in a stretch under twice
+    ``rules.passage_chars``, are broadcast at a time.
 
     Items that are null or shorter than ``rules.q`` match nothing, as does an empty benchmark.
     Items that share an id, null included, share an entry. See ``playtide.llm`` for odd rows.

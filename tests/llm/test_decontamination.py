@@ -33,8 +33,11 @@ def test_items_match_exactly_where_a_passage_aligns(spark, monkeypatch, rules):
         texts.append(prose(rng, rng.randrange(3)) + copy + prose(rng, rng.randrange(3)))
 
     def occurs(item, text):
-        passages = rules.passages(normal(item))
-        return any(edit_distance(p, normal(text), True) <= rules.budget(len(p)) for p in passages)
+        item, text, size = normal(item), normal(text), rules.passage_chars
+        windows = [item[at : at + size] for at in range(len(item) - size + 1)]
+        parts = [(part, rules.budget(len(part))) for part in rules.passages(item) + windows]
+        fitting = [(part, budget) for part, budget in parts if len(part) - budget <= len(text)]
+        return any(edit_distance(part, text, True) <= budget for part, budget in fitting)
 
     expected = [[n for n, item in enumerate(items) if occurs(item, text)] for text in texts]
     assert 10 < sum(map(bool, expected)) < len(texts)
@@ -43,6 +46,24 @@ def test_items_match_exactly_where_a_passage_aligns(spark, monkeypatch, rules):
     assert by_id(found, "matches.item_id") == expected
 
 
+@pytest.mark.parametrize("n_chars", [81, 159, 239, 400])
+def test_an_excerpt_is_found_wherever_it_starts(spark, n_chars):
+    rng = random.Random(n_chars)
+    item = "".join(rng.choices("abcdefghijklmnop", k=n_chars))
+    excerpts = [item[at : at + 80] for at in range(n_chars - 79)]
+    damaged = ["".join(edited(rng, excerpt, 8, lambda: "z")) for excerpt in excerpts]
+    texts = [f"xx {text} yy" for text in excerpts + damaged + [each[:71] for each in excerpts]]
+    found = find_contamination(documents(spark, texts), frame(spark, ITEM, [(0, item)]))
+    assert by_id(found, "contaminated") == [True] * 2 * len(excerpts) + [False] * len(excerpts)
+
+
+def test_a_passage_matches_though_its_edits_crowd_every_window(spark):
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=100))
+    texts = [item[:45] + "z" * n + item[45 + n :] for n in (10, 11)]
+    found = find_contamination(documents(spark, texts), frame(spark, ITEM, [(0, item)]))
+    assert by_id(found, "matches") == [[(0, 0, 100, 10)], []]
+
+
 def test_a_match_is_located_in_the_original_text(spark):
     item = "Which river flows through the old town of Zürich, and where does it end?"
     shouted = "WHICH  RIVER -- FLOWS\nTHROUGH THE OLD TOWN OF ZURICH AND WHERE DOES IT END"
