@@ -9,6 +9,9 @@ A family of a million near copies has too many links to list, and its component
 a few. So the join runs twice. First each document is tried only against the leaders of its
 own group and of the most typical group under each shingle of its prefix. Then all pairs that
 are still in different components are tried, which makes the components exact.
+
+Where the links themselves are wanted, no pair of distinct sets is skipped, and the work grows
+with their number.
 """
 
 from collections.abc import Sequence
@@ -143,9 +146,8 @@ def _pairs_across_components(
     )
 
 
-def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """``(digest, component)``: each set that can link, with its component's earliest document."""
-    sets = _with_prefixes(sets, percent)
+def _members_and_groups(sets: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """A row per distinct set, and one per group with the prefix of its ``leader``."""
     # Equal sets need no comparison, so the earliest is a member on behalf of all.
     members = stage(sets.groupBy("group", "digest").agg(F.min("doc").alias("doc")))
     leaders = members.groupBy("group").agg(F.min("doc").alias("doc")).select("doc")
@@ -154,6 +156,20 @@ def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
         .join(leaders, "doc", "left_semi")
         .withColumnRenamed("doc", "leader")
     )
+    return members, groups
+
+
+def _links(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """``(doc, other)``: each linked pair of distinct sets once, by their earliest documents."""
+    members, groups = _members_and_groups(_with_prefixes(sets, percent), stage)
+    apart = members.withColumn("component", F.col("doc"))
+    return _verified(_pairs_across_components(apart, groups, percent, stage), sets, percent)
+
+
+def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """``(digest, component)``: each set that can link, with its component's earliest document."""
+    sets = _with_prefixes(sets, percent)
+    members, groups = _members_and_groups(sets, stage)
 
     def placed(stars: DataFrame) -> DataFrame:
         joined = members.join(stars.toDF("doc", "component"), "doc", "left")
@@ -167,12 +183,16 @@ def _components(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     return placed(stars).select("digest", "component")
 
 
-def _memberships(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """A row per ``doc``. Its component's columns are null if it cannot link at all."""
+def _sets(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("need n_words >= 1 and 0 < percent <= 100")
+    return ordered_sets(documents, n_words, percent)
+
+
+def _memberships(documents: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """A row per ``doc``. Its component's columns are null if it cannot link at all."""
     with workspace(documents.sparkSession) as stage:
-        sets = stage(ordered_sets(documents, n_words, percent))
+        sets = stage(_sets(documents, n_words, percent))
         return materialize(
             sets.join(_components(sets, percent, stage), "digest", "left").select(
                 "doc",
@@ -199,6 +219,44 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
     return attach(documents, _memberships(documents, n_words, percent), alone)
 
 
+def list_links(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, other_id)``, the earlier first, for each pair of distinct sets that link.
+
+    Links are those of ``group_near_duplicates``. Documents with equal sets all link with each
+    other and with the same others, so the earliest stands for them.
+    """
+    ends = {"doc_id": F.least("doc", "other"), "other_id": F.greatest("doc", "other")}
+    ids = [F.nullif(end["id"], F.lit(NO_ID)).alias(name) for name, end in ends.items()]
+    with workspace(documents.sparkSession) as stage:
+        sets = stage(_sets(documents, n_words, percent))
+        return materialize(_links(sets, percent, stage).select(ids))
+
+
+def count_links(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """Add ``n_links``: how many other documents each links with, those with an equal set included.
+
+    Links and odd rows are as in ``group_near_duplicates``.
+    """
+    with workspace(documents.sparkSession) as stage:
+        sets = stage(_sets(documents, n_words, percent))
+        docs = sets.where(F.size("shared") > 0).select("doc", "digest")
+        equal = stage(
+            docs.groupBy("digest").agg(F.min("doc").alias("one"), F.count("*").alias("n"))
+        )
+        links = stage(_links(sets, percent, stage)).toDF("one", "other")
+        totals = (
+            links.union(links.select("other", "one"))
+            .join(equal.select(F.col("one").alias("other"), "n"), "other")
+            .select("one", "n")
+            .union(equal.select("one", F.col("n") - 1))
+            .groupBy("one")
+            .agg(F.sum("n").alias("n_links"))
+            .join(equal.select("one", "digest"), "one")
+        )
+        counts = materialize(join_lookup(docs, totals, ["digest"]).select("doc", "n_links"))
+    return attach(documents, counts, {"n_links": F.lit(0)})
+
+
 def drop_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of the earliest document of each component, with no column added or replaced."""
     duplicates = _memberships(documents, n_words, percent).where("is_duplicate")

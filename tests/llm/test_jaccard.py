@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from playtide.llm import jaccard, queries
-from playtide.llm.jaccard import group_near_duplicates
+from playtide.llm.jaccard import count_links, group_near_duplicates, list_links
 from tests.llm.corpus import by_id, documents, edited, prose, words_of
 
 
@@ -42,6 +42,27 @@ def test_components_are_those_of_all_pairs(
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, n_words, percent)
 
 
+def test_links_and_their_counts_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_ROWS", 4)
+    rng = random.Random(3)
+    lists = [[], [], *(words_of(prose(rng, 20)) for _ in range(4))]
+    for _ in range(120):
+        lists.append(edited(rng, rng.choice(lists), rng.randrange(3), lambda: prose(rng, 1)))
+    sets = [set(" ".join(words).encode().lower().split()) for words in lists]
+    pairs = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if one and 100 * len(one & other) >= 80 * len(one | other)
+    ]
+    distinct = [pair for pair in pairs if all(sets.index(sets[n]) == n for n in pair)]
+    assert len(sets) < len(distinct) < len(pairs)
+
+    texts = documents(spark, [" ".join(words) for words in lists])
+    assert sorted(map(tuple, list_links(texts, 1).collect())) == distinct
+    counts = [sum(n in pair for pair in pairs) for n in range(len(sets))]
+    assert by_id(count_links(texts, 1), "n_links") == counts
+
+
 def test_the_threshold_case_and_short_texts(spark):
     texts = ["a b c d e f g h i", "A B C D E F G H", "a b c d e f"]
     texts += ["É x", "é x", "é  X", " ", " "]
