@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtide.functions.links import id_from_href
 from playtide.functions.markup import table_links, table_rows
 from playtide.functions.numbers import clean_cell, parse_count
+from playtide.sources.storage import materialize_in_small_batches
 
 # How the site marks its ranking table and its history tables.
 RANKING_TABLE_ID = "top-games"
@@ -82,8 +83,9 @@ def explode_rows(parsed_pages: DataFrame) -> DataFrame:
 
 def extract_table_rows(pages: DataFrame, css_class: str = HISTORY_TABLE_CLASS) -> DataFrame:
     """Every row of the history tables of every successful fetch, as cleaned cell texts."""
-    rows = explode_rows(parse_pages(spread_pages(filter_fetched(pages)), css_class))
-    return rows.where(F.col("row_pos").isNotNull()).select(
+    parsed = parse_pages(spread_pages(filter_fetched(pages)), css_class)
+    stored = materialize_in_small_batches(parsed.select("fetch_id", "url", "table_rows"))
+    return explode_rows(stored).where(F.col("row_pos").isNotNull()).select(
         "fetch_id", "url", "row_pos", F.transform("cells", clean_cell).alias("cells")
     )
 
@@ -136,4 +138,5 @@ def rejected_rows(typed: DataFrame, *identity: str) -> DataFrame:
 def rejected_page_rows(pages: DataFrame, css_class: str = HISTORY_TABLE_CLASS) -> DataFrame:
     """The unreadable history rows of every successful fetch."""
     rows = explode_rows(parse_pages(spread_pages(filter_fetched(pages)), css_class))
-    return rejected_rows(type_history_rows(rows), "fetch_id", "url", "row_pos")
+    rejected = rejected_rows(type_history_rows(rows), "fetch_id", "url", "row_pos")
+    return materialize_in_small_batches(rejected)
