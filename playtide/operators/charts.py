@@ -9,7 +9,7 @@ from playtide.functions.months import range_label
 from playtide.operators.cleaning import JOB_RULE, ActivityRule, mark_active
 from playtide.operators.cohorts import cohort_rows
 from playtide.operators.joins import Names, join_games, join_lookup, requested_names, requested_rows
-from playtide.operators.ordering import sort_evenly
+from playtide.operators.ordering import count_tasks, sort_evenly
 from playtide.operators.profiling import distinct_names
 from playtide.operators.series import GAME_KEY, SeriesSet
 from playtide.sources.storage import materialize
@@ -17,16 +17,20 @@ from playtide.sources.storage import materialize
 _PANEL_COLUMNS = ("game_name", "date", "avg_players", "peak_players", "range_label")
 
 
-def sort_chronological(rows: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataFrame:
-    """Order rows by series and date, undated rows last."""
-    return sort_evenly(rows, [*keys, F.asc_nulls_last("date")])
+def sort_chronological(
+    rows: DataFrame, keys: Sequence[str] = GAME_KEY, n_rows: int | None = None
+) -> DataFrame:
+    """Order rows by series and date, undated rows last. A rough ``n_rows`` sizes the tasks."""
+    n_tasks = count_tasks(rows.sparkSession, n_rows)
+    return sort_evenly(rows, [*keys, F.asc_nulls_last("date")], n_tasks)
 
 
 def trend_panels(raw: DataFrame, names: Names = None, rule: ActivityRule = JOB_RULE) -> DataFrame:
     """The requested games' cleaned average and peak lines, captioned with their date range."""
-    kept = mark_active(requested_rows(raw, names), rule).where("kept")
+    requested = requested_rows(raw, names)
+    kept = mark_active(requested, rule).where("kept")
     points = kept.withColumn("range_label", range_label(F.col("start_date"), F.col("end_date")))
-    return sort_chronological(points).select(*_PANEL_COLUMNS)
+    return sort_chronological(points, n_rows=requested.count()).select(*_PANEL_COLUMNS)
 
 
 def trend_lines(marked: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def overview_panels(games: DataFrame, history: DataFrame) -> DataFrame:
     """Every stored game's average and peak lines, captioned like ``trend_panels``."""
     captions = series_date_range(games, history).select("game_name", "range_label")
     points = history.join(materialize(join_lookup(games, captions, GAME_KEY)), "appid")
-    return sort_chronological(points).select(*_PANEL_COLUMNS)
+    return sort_chronological(points, n_rows=history.count()).select(*_PANEL_COLUMNS)
 
 
 def first_groups(rows: DataFrame, n: int = 5) -> DataFrame:

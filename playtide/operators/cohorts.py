@@ -25,7 +25,7 @@ def cohort_rows(games: DataFrame, history: DataFrame, first_year: int) -> DataFr
 
 def sort_by_game_period(named_history: DataFrame) -> DataFrame:
     """Order rows by name, stored year and month number."""
-    return sort_evenly(named_history, _CHART_ORDER)
+    return sort_evenly(named_history, _CHART_ORDER, count_tasks(named_history.sparkSession, None))
 
 
 def cohort_history(games: DataFrame, history: DataFrame, first_year: int) -> DataFrame:

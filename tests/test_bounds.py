@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.functions.markup import table_rows
-from playtide.operators import extraction
+from playtide.operators import charts, extraction, joins, ordering
 from playtide.plans import collection
 from tests.support import awkward
 from tests.support.awkward import NOON, SITE
+from tests.support.spark import final_plan, frame, largest_task_share, monthly_records, settings
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -43,3 +44,26 @@ def test_table_rows_are_extracted_from_small_batches(spark, tmp_path, n_long_pag
     rows = collection.extract_table_rows(spark, str(tmp_path))
     assert rows.where("row_pos > 0").count() == 2 * n_long_pages
     assert collection.rejected_page_rows(spark, str(tmp_path)).count() == n_long_pages
+
+
+def test_a_constantly_visited_games_panel_is_sorted_by_several_tasks(spark):
+    visit = monthly_records(spark, {"A": [500, 600, 700, 800] * 3})
+    raw = spark.range(10_000).crossJoin(visit).drop("id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8m"}):
+        panels = charts.trend_panels(raw, ["A"])
+        assert largest_task_share(panels) < 0.5
+        dates = panels.toArrow()["date"].to_pylist()
+    assert len(dates) == 120_000 and dates == sorted(dates)
+
+
+def test_very_many_rows_get_more_tasks_than_the_session_would_use(spark):
+    assert 10**10 / ordering.count_tasks(spark, 10**10) <= 1_000_000
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_rows_are_not_sorted_to_meet_the_requested_names(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    names = frame(spark, "game_name string", [("A",), ("A",), (None,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = joins.filter_games(monthly_records(spark, {"A": [1, 2], None: [3]}), names)
+        assert "Sort" not in final_plan(rows) and rows.count() == 2
