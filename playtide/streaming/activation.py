@@ -8,7 +8,6 @@ active. The winning reading of a month is then simply the one with the greatest
 import datetime
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,8 @@ _READING = np.dtype([("appid", "<i8"), ("day", "<i4"), ("stamp", "<i8")])
 # A call of the stateful function costs far more than one game's work, so neighbouring ids
 # share a state. Changing this number invalidates saved progress.
 _IDS_PER_STATE = 256
-_BATCHES_PER_REDUCTION = 100
+# Reducing rows takes several times their size in working arrays.
+_BYTES_PER_REDUCTION = 2 << 20
 
 
 def activation_month(raw: DataFrame, folder: str, rule: ActivityRule = JOB_RULE) -> StreamJob:
@@ -72,13 +72,26 @@ def _split_by(keys: np.ndarray, readings: np.ndarray) -> Iterator[tuple[int, np.
     return zip(distinct.tolist(), np.split(readings, starts[1:]))
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches that end as soon as they are worth a reduction."""
+    chunk, n_bytes = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_REDUCTION:
+            yield chunk
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield chunk
+
+
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink a task's rows to one bundle of winning readings per state before the shuffle.
+    """Shrink a task's rows to bundles of each state's winning readings before the shuffle.
 
     Spark allows no aggregation ahead of a stateful function, and without this step all
     rows of a constantly visited game would go to one task.
     """
-    while chunk := list(islice(batches, _BATCHES_PER_REDUCTION)):
+    for chunk in _chunks(batches):
         winners = _winners(np.rec.fromarrays(pa.concat_batches(chunk).columns, _READING))
         bundles = dict(_split_by(winners["appid"] // _IDS_PER_STATE, winners))
         packed = [bundle.tobytes() for bundle in bundles.values()]

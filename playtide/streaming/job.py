@@ -6,11 +6,14 @@ late, so no row is ever too old to count.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playtide.sources.storage import small_python_batches
 from playtide.streaming.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,7 @@ class StreamJob:
 
     A job made again with the same folder goes on where the last one stopped. ``result``
     and the ``side_tables`` can be read at any time, and show the last finished batch.
+    The query starts within ``settings``, and keeps the session's settings of that moment.
     """
 
     folder: str
@@ -31,6 +35,7 @@ class StreamJob:
     result: Reader
     side_tables: Mapping[str, Reader] = field(default_factory=dict)
     report: Callable[[], dict] = dict
+    settings: Callable[[], AbstractContextManager] = nullcontext
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Start a query that looks for new input at every ``interval`` until it is stopped."""
@@ -45,14 +50,16 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with self.settings():
+            return writer.trigger(**trigger).start()
 
 
 def keep_current(changes: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
     """A job that upserts the rows that a stateful query changes into ``<folder>/result``."""
     table = UpsertTable(f"{folder}/result", changes, keys)
     writer = changes.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(folder, writer, table.read)
+    settings = partial(small_python_batches, changes.sparkSession)
+    return StreamJob(folder, writer, table.read, settings=settings)
 
 
 def for_each_cached_batch(

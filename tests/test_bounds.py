@@ -1,12 +1,14 @@
 """What a task holds or shuffles stays small however much it reads."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playtide.functions.markup import table_rows
 from playtide.operators import charts, extraction, joins, ordering
-from playtide.plans import collection
+from playtide.plans import collection, streams
+from playtide.streaming import activation
 from tests.support import awkward
 from tests.support.awkward import NOON, SITE
 from tests.support.spark import final_plan, frame, largest_task_share, monthly_records, settings
@@ -67,3 +69,34 @@ def test_rows_are_not_sorted_to_meet_the_requested_names(spark, monkeypatch, max
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         rows = joins.filter_games(monthly_records(spark, {"A": [1, 2], None: [3]}), names)
         assert "Sort" not in final_plan(rows) and rows.count() == 2
+
+
+def test_readings_are_bundled_before_many_have_gathered():
+    ids = np.arange(10_000)
+    batch = pa.record_batch({"appid": ids, "day": ids.astype("int32"), "stamp": ids})
+    waiting = iter([batch] * 100)
+    next(activation._bundle(waiting))
+    assert len(list(waiting)) > 80
+
+
+def test_a_state_gets_its_bundles_in_small_batches(spark, tmp_path, monkeypatch):
+    update_games = activation._update_games
+
+    def guarded(bundles):
+        if bundles["readings"].map(len).sum() > 3 << 20:
+            raise ValueError("too many readings in one batch")
+        return bundles
+
+    def update(run_length, id_range, arrivals, state):
+        return update_games(run_length, id_range, map(guarded, arrivals), state)
+
+    monkeypatch.setattr(activation, "_update_games", update)
+    spark.range(0, 256_000, numPartitions=8).selectExpr(
+        "id % 256 AS appid",
+        "concat('May ', 2000 + id DIV 256) AS month",
+        "600D AS avg_players",
+        "TIMESTAMP_NTZ '2025-08-01' AS scraped_at",
+    ).write.parquet(str(tmp_path / "raw_history.parquet"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        games = streams.stream_activation_month(spark, str(tmp_path))
+    assert games.where("n_months = 1000 AND active_from = '2000-05-01'").count() == 256
