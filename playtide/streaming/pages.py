@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.links import DEFAULT_SITE, id_from_url
 from playtide.operators import extraction
+from playtide.sources.storage import small_python_batches
 from playtide.streaming.job import StreamJob, keep_current
 
 
@@ -46,6 +47,7 @@ def page_ingest(game_pages: DataFrame, folder: str, site: str = DEFAULT_SITE) ->
             "rejected_rows": lambda: extraction.rejected_rows(scan(), "fetch_id", "url", "row_pos"),
             "failed_fetches": failed_fetches,
         },
+        settings=partial(small_python_batches, stored.sparkSession),
     )
 
 

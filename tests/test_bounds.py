@@ -100,3 +100,7 @@ def test_a_state_gets_its_bundles_in_small_batches(spark, tmp_path, monkeypatch)
     with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
         games = streams.stream_activation_month(spark, str(tmp_path))
     assert games.where("n_months = 1000 AND active_from = '2000-05-01'").count() == 256
+
+
+def test_arriving_pages_are_parsed_in_small_batches(spark, tmp_path, n_long_pages):
+    assert streams.stream_page_ingest(spark, str(tmp_path)).count() == n_long_pages
