@@ -7,7 +7,7 @@ from playtide.functions.links import DEFAULT_SITE, page_url
 from playtide.operators import extraction
 from playtide.operators.joins import join_lookup
 from playtide.operators.ordering import number_rows, top_rows
-from playtide.sources.storage import materialize
+from playtide.sources.storage import materialize, materialize_in_small_batches, small_python_batches
 
 LIST_ORDER = ("listing_id", "link_pos")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -20,7 +20,8 @@ _PREVIEW_GROWTH = 8
 
 def rank_listings(listings: DataFrame) -> DataFrame:
     """Add ``rank``, which numbers the listings of all pages from 1."""
-    return number_rows(listings, LIST_ORDER, "rank")
+    with small_python_batches(listings.sparkSession):
+        return number_rows(listings, LIST_ORDER, "rank")
 
 
 def limit_ranking(listings: DataFrame, limit: int | None) -> DataFrame:
@@ -88,7 +89,7 @@ def preview_rows(
     n_listings = _PREVIEW_GROWTH
     while True:
         history = ingest_history(ranking.where(F.col("rank") <= n_listings), game_pages, site)
-        first = materialize(top_rows(history, ["rank", "row_pos"], n, "pos"))
+        first = materialize_in_small_batches(top_rows(history, ["rank", "row_pos"], n, "pos"))
         if first.count() == n or ranking.where(F.col("rank") > n_listings).isEmpty():
             return first.select("pos", "appid", "game_name", "month", "avg_players", "peak_players")
         n_listings *= _PREVIEW_GROWTH
@@ -98,7 +99,7 @@ def ingest_report(ranking: DataFrame, game_pages: DataFrame, site: str = DEFAULT
     """The number of records that each ranked listing yields, zeros included."""
     rows = extraction.explode_rows(listed_pages(ranking, game_pages, site))
     accepted = extraction.accepted_rows(extraction.type_history_rows(rows), "url")
-    counts = accepted.groupBy("url").count()
+    counts = materialize_in_small_batches(accepted.groupBy("url").count())
     return join_lookup(_with_url(ranking, site), counts, ["url"], "left").select(
         "rank", "appid", "game_name", F.coalesce("count", F.lit(0)).alias("n_records")
     )

@@ -104,3 +104,8 @@ def test_a_state_gets_its_bundles_in_small_batches(spark, tmp_path, monkeypatch)
 
 def test_arriving_pages_are_parsed_in_small_batches(spark, tmp_path, n_long_pages):
     assert streams.stream_page_ingest(spark, str(tmp_path)).count() == n_long_pages
+
+
+def test_records_are_counted_from_small_batches(spark, tmp_path, n_long_pages):
+    report = collection.ingest_report(spark, str(tmp_path))
+    assert [row.n_records for row in report.collect()] == [1] * n_long_pages
