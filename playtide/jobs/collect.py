@@ -10,7 +10,7 @@ from playtide.jobs.actions import file_report, side_by_side
 from playtide.operators import collection, extraction
 from playtide.schemas import RAW_RECORD
 from playtide.sources.history_csv import records_path, write_csv
-from playtide.sources.storage import staged
+from playtide.sources.storage import small_python_batches, staged
 from playtide.sources.tables import write_table
 from playtide.sources.versions import new_version
 
@@ -40,7 +40,11 @@ def run_collection(
     """
     spark = game_pages.sparkSession
     listed = collection.limit_ranking(extraction.extract_listings(ranking_pages), limit)
-    with staged(listed) as listings, new_version(spark, output) as folder:
+    with (
+        small_python_batches(spark),
+        staged(listed) as listings,
+        new_version(spark, output) as folder,
+    ):
         with staged(collection.attach_pages(listings, game_pages, site)) as rows:
             result = _write(rows, listings.columns, folder)
         file_report(spark, folder, result.report | {"csv": records_path(folder)})

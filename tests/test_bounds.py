@@ -109,3 +109,7 @@ def test_arriving_pages_are_parsed_in_small_batches(spark, tmp_path, n_long_page
 def test_records_are_counted_from_small_batches(spark, tmp_path, n_long_pages):
     report = collection.ingest_report(spark, str(tmp_path))
     assert [row.n_records for row in report.collect()] == [1] * n_long_pages
+
+
+def test_history_is_collected_from_small_batches(spark, tmp_path, n_long_pages):
+    assert collection.collect_history(spark, str(tmp_path)).count() == n_long_pages
