@@ -7,13 +7,15 @@ from playtide.functions.metrics import mean_absolute_error
 from playtide.functions.months import month_label
 from playtide.functions.numbers import nan_to_null
 from playtide.operators.features import build_features
-from playtide.operators.joins import join_lookup
+from playtide.operators.joins import join_lookup, key_screen
 from playtide.operators.regression import forecast_ahead
 from playtide.sources import versions
 from playtide.sources.tables import replace_table, scan_parquet, table_path
 from playtide.streaming.job import StreamJob
 from playtide.streaming.upserts import UpsertTable
 
+_MATCH_KEY = ("game_name", "month")
+
 
 def forecast_errors(raw: DataFrame, folder: str, games: DataFrame, history: DataFrame) -> StreamJob:
     """Put each game's forecast for the month after its stored history beside the actual value.
@@ -26,9 +28,11 @@ def forecast_errors(raw: DataFrame, folder: str, games: DataFrame, history: Data
     actuals = raw.select(
         "game_name", "month", "scraped_at", nan_to_null(F.col("avg_players")).alias("actual")
     ).where(F.col("actual").isNotNull())
+    # A visit brings a game's whole history, of which one month at most is awaited.
+    screen = key_screen(awaited, _MATCH_KEY)
 
     def match(batch: DataFrame) -> DataFrame:
-        matches = join_lookup(batch, awaited, ["game_name", "month"])
+        matches = join_lookup(screen(batch), awaited, _MATCH_KEY)
         return matches.select(*forecasts.columns, "actual", "scraped_at")
 
     checked = UpsertTable(

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from playtide.functions.markup import table_rows
 from playtide.operators import charts, extraction, joins, ordering
+from playtide.operators.loading import load_tables
 from playtide.plans import collection, streams
-from playtide.streaming import activation
+from playtide.sources.tables import stream_table
+from playtide.streaming import activation, forecasts
 from tests.support import awkward
-from tests.support.awkward import NOON, SITE
-from tests.support.spark import final_plan, frame, largest_task_share, monthly_records, settings
+from tests.support.awkward import NOON, SITE, label
+from tests.support.spark import (
+    AS_OF,
+    final_plan,
+    frame,
+    largest_task_share,
+    monthly_records,
+    settings,
+)
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -113,3 +122,28 @@ def test_records_are_counted_from_small_batches(spark, tmp_path, n_long_pages):
 
 def test_history_is_collected_from_small_batches(spark, tmp_path, n_long_pages):
     assert collection.collect_history(spark, str(tmp_path)).count() == n_long_pages
+
+
+def test_months_that_no_forecast_awaits_do_not_reach_the_join(spark, tmp_path, monkeypatch):
+    n_joined = []
+
+    def counting(rows, *others):
+        if not rows.isStreaming:
+            n_joined.append(rows.count())
+        return joins.join_lookup(rows, *others)
+
+    monkeypatch.setattr(forecasts, "join_lookup", counting)
+    visit = [(1, "A", label(n), 100 + n, 0, NOON) for n in range(150)]
+    awkward.write_file(tmp_path / "raw_history.parquet", "raw_history", visit)
+    stored = load_tables(monthly_records(spark, {"A": range(20)}), AS_OF)
+    raw = stream_table(spark, str(tmp_path), "raw_history")
+    checked = forecasts.forecast_errors(raw, str(tmp_path / "job"), *stored).catch_up()
+    assert [row.actual for row in checked.collect()] == [120] and n_joined == [1]
+
+
+@pytest.mark.parametrize("n_slots", [1, 1000])
+def test_a_screen_loses_no_match_however_full_it_is(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(joins, "_SCREEN_SLOTS", n_slots)
+    passed = joins.key_screen(spark.range(0, 9000, 9), ["id"])(spark.range(9000))
+    assert passed.where("id % 9 = 0").count() == 1000
+    assert "Exchange hashpartitioning" not in final_plan(passed)
