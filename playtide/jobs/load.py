@@ -13,10 +13,13 @@ from playtide.operators.loading import distinct_games, project_history
 from playtide.schemas import RAW_RECORD, require_columns
 from playtide.sources import history_csv
 from playtide.sources.exports import DEFAULT_NAME_TOKEN, ExportFolder, Exports
-from playtide.sources.storage import staged, workspace
+from playtide.sources.storage import size_limit, staged, workspace
 from playtide.sources.tables import scan_parquet, scan_tables, table_path, write_table
 from playtide.sources.versions import new_version, resolve
 
+# A task sorts all the rows it reads, which take some twenty times their size in Parquet.
+_SORTED_BYTES_PER_TASK = 16 << 20
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -59,11 +62,13 @@ def _write_tables(records: DataFrame, folder: str, as_of: datetime.date) -> Load
         # Sorted files let a reader of one game skip the others by Parquet's statistics.
         .sortWithinPartitions("appid")
     )
-    games, history = side_by_side(
-        records.sparkSession,
-        lambda: write_table(game_rows, folder, "games"),
-        lambda: write_table(history_rows, folder, "player_history"),
-    )
+    spark = records.sparkSession
+    with size_limit(spark, "spark.sql.files.maxPartitionBytes", _SORTED_BYTES_PER_TASK):
+        games, history = side_by_side(
+            spark,
+            lambda: write_table(game_rows, folder, "games"),
+            lambda: write_table(history_rows, folder, "player_history"),
+        )
     return Loaded(games, history, read.get | named.get | stored.get)
 
 

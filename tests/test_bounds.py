@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.functions.markup import table_rows
+from playtide.jobs.load import run_load
 from playtide.operators import charts, extraction, joins, ordering
 from playtide.operators.loading import load_tables
 from playtide.plans import collection, streams
@@ -147,3 +148,20 @@ def test_a_screen_loses_no_match_however_full_it_is(spark, monkeypatch, n_slots)
     passed = joins.key_screen(spark.range(0, 9000, 9), ["id"])(spark.range(9000))
     assert passed.where("id % 9 = 0").count() == 1000
     assert "Exchange hashpartitioning" not in final_plan(passed)
+
+
+def test_a_load_sorts_a_large_file_in_parts(spark, tmp_path):
+    # About 40 MB, most of it made-up names.
+    spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS appid",
+        "rpad(string(id), 2000, 'x') AS game_name",
+        "'May 2020' AS month",
+        "1D AS avg_players",
+        "1L AS peak_players",
+    ).write.option("parquet.block.size", 1 << 20).parquet(str(tmp_path / "raw"), compression="none")
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        history = run_load(raw, str(tmp_path / "store"), AS_OF).history
+    files = [spark.read.parquet(f).toArrow()["appid"].to_pylist() for f in history.inputFiles()]
+    assert sum(map(len, files)) == 20_000
+    assert all(len(ids) < 10_000 and ids == sorted(ids) for ids in files)
